@@ -1,0 +1,132 @@
+"""Invented, labelled transactions for a table of customers, to rehearse the jobs without real payments.
+
+Every random number is a hash of a seed, a row's key and a tag. Unlike `rand`, that gives the same rows for
+any partitioning and after any retry.
+"""
+
+import math
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnrisk.functions.clock import DAY, SECOND, shifted, time_literal, with_hour
+from txnrisk.functions.statistics import at_least, clamp
+from txnrisk.runtime import collect_small, shuffle_partitions
+
+# A customer's usual spend is log-normal, and the usual hour is uniform over this range.
+SPEND_LOG_MEAN, SPEND_LOG_DEVIATION = 3.2, 0.6
+USUAL_HOURS = (7, 21)
+
+# Clean payments scatter normally around those habits.
+CLEAN_AMOUNT_SPREAD = 0.4
+CLEAN_MIN_AMOUNT = 1.0
+CLEAN_HOUR_DEVIATION = 2.5
+CLEAN_ONLINE_SHARE = 0.3
+
+# Fraud is online, in the small hours, and a multiple of the usual spend.
+FRAUD_AMOUNT_FACTORS = (3.0, 12.0)
+FRAUD_HOURS = (1, 4)
+
+MAX_CATEGORIES = 1_000
+
+
+@dataclass(frozen=True)
+class Traffic:
+    """How much traffic to invent. `drift` tilts the category mix and makes fraud that much more costly."""
+
+    start: datetime = datetime(2025, 1, 1)
+    days: int = 60
+    per_customer_and_day: int = 3
+    fraud_rate: float = 0.002
+    drift: float = 0.0
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class Dice:
+    """Repeatable random numbers for each value of a key column. Different tags are independent."""
+
+    seed: int
+    key: str
+
+    def uniform(self, tag: str, low: float = 0.0, high: float = 1.0) -> Column:
+        """A number strictly between `low` and `high`."""
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), self.key, F.lit(tag)), 12)
+        return low + (high - low) * ((bits + 0.5) / 2.0**52)
+
+    def whole(self, tag: str, first: int, last: int) -> Column:
+        """A whole number from `first` to `last`, both included."""
+        return first + F.pmod(F.xxhash64(F.lit(self.seed), self.key, F.lit(tag)), F.lit(last - first + 1))
+
+    def normal(self, tag: str) -> Column:
+        """A standard normal number, by the Box-Muller transform."""
+        radius = F.sqrt(-2 * F.ln(self.uniform(f"{tag} radius")))
+        return radius * F.cos(self.uniform(f"{tag} angle", 0.0, 2 * math.pi))
+
+
+def with_drawn_habits(profiles: DataFrame, seed: int = Traffic.seed) -> DataFrame:
+    """Give every customer an `avg_amount` and an `active_hour`, drawing the ones that are null."""
+    dice = Dice(seed, "customer_id")
+    spend = F.round(F.exp(SPEND_LOG_MEAN + SPEND_LOG_DEVIATION * dice.normal("spend")), 2)
+    return profiles.withColumns(
+        {
+            "avg_amount": F.coalesce("avg_amount", spend),
+            "active_hour": F.coalesce("active_hour", dice.whole("usual hour", *USUAL_HOURS)),
+        }
+    )
+
+
+def with_risk_shares(risks: DataFrame) -> DataFrame:
+    """Add each category's share of all `risk_weight`s, `risk_share`, and of their squares, `squared_share`."""
+    powers = {"risk_share": F.col("risk_weight"), "squared_share": F.pow("risk_weight", 2)}
+    return risks.withColumns({name: own / risks.select(F.sum(own)).scalar() for name, own in powers.items()})
+
+
+def invent_transactions(profiles: DataFrame, risks: DataFrame, traffic: Traffic) -> DataFrame:
+    """Transactions for the customers in `profiles`, over the categories in `risks`.
+
+    Clean payments pick a category in proportion to its risk, and fraud in proportion to the square of it.
+    """
+    per_customer = traffic.days * traffic.per_customer_and_day
+    # Customers are spread out first, as each of them grows into many rows.
+    customers = profiles.repartition(shuffle_partitions(profiles.sparkSession), "customer_id")
+    rows = (
+        with_drawn_habits(customers, traffic.seed)
+        .withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(per_customer - 1))))
+        .withColumn("transaction_id", F.col("customer_id") * per_customer + F.col("nth"))
+    )
+    dice, is_fraud, usual = Dice(traffic.seed, "transaction_id"), F.col("is_fraud"), F.col("avg_amount")
+    rows = rows.withColumns({"is_fraud": dice.uniform("fraud") < traffic.fraud_rate, "pick": dice.uniform("shop")})
+
+    moment = shifted(time_literal(traffic.start), dice.whole("time", 0, traffic.days * DAY // SECOND - 1) * SECOND)
+    clean_hour = F.floor(clamp(F.col("active_hour") + CLEAN_HOUR_DEVIATION * dice.normal("hour"), 0.0, 23.0))
+    hour = F.when(is_fraud, dice.whole("fraud hour", *FRAUD_HOURS)).otherwise(clean_hour)
+    clean_amount = at_least(usual * (1 + CLEAN_AMOUNT_SPREAD * dice.normal("amount")), CLEAN_MIN_AMOUNT)
+    fraud_amount = usual * dice.uniform("fraud amount", *FRAUD_AMOUNT_FACTORS) * (1 + traffic.drift)
+    is_online = is_fraud | (dice.uniform("channel") < CLEAN_ONLINE_SHARE)
+
+    tilt = 1 + traffic.drift * Dice(traffic.seed, "merchant_category").uniform("tilt")
+    tilted = with_risk_shares(risks.withColumn("risk_weight", F.col("risk_weight") * tilt))
+    mix = sorted(collect_small(tilted, MAX_CATEGORIES))
+    clean_category = _choice(F.col("pick"), {row.merchant_category: row.risk_share for row in mix})
+    fraud_category = _choice(F.col("pick"), {row.merchant_category: row.squared_share for row in mix})
+    return rows.select(
+        "transaction_id",
+        with_hour(moment, hour).alias("event_ts"),
+        "customer_id",
+        F.round(F.when(is_fraud, fraud_amount).otherwise(clean_amount), 2).alias("amount"),
+        F.when(is_fraud, fraud_category).otherwise(clean_category).alias("merchant_category"),
+        F.when(is_online, "online").otherwise("in_person").alias("channel"),
+        is_fraud.cast("long"),
+    )
+
+
+def _choice(pick: Column, shares: dict[str, float]) -> Column:
+    """The value whose stretch of [0, 1] holds `pick`, with the shares laid end to end."""
+    end, candidates = 0.0, []
+    for value, share in shares.items():
+        end += share
+        candidates.append(F.when(pick < end, value))
+    return F.coalesce(*candidates, F.lit(next(reversed(shares), None)).cast("string"))
