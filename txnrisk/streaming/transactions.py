@@ -1,0 +1,109 @@
+"""Streams of transactions: storing them, building their features and scoring them as they come."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, SCORE
+from txnrisk.functions.clock import week_start
+from txnrisk.operators.features import with_features
+from txnrisk.operators.refresh import refreshed_features
+from txnrisk.operators.revisions import DELIVERY_ORDER, last_deliveries, matching, newer_than_stored
+from txnrisk.plans.transactions import loaded_namespace
+from txnrisk.runtime import collect_small, empty_like, materialize
+from txnrisk.sources.inputs import stream_input
+from txnrisk.sources.layout import DELIVERED, FEATURES, LIVE_PREDICTIONS, TRANSACTIONS
+from txnrisk.sources.registry import Registry
+from txnrisk.sources.tables import Namespace
+from txnrisk.streaming.runner import maintain
+
+KEY = ["transaction_id"]
+
+
+def start_ingest(namespace: Namespace, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep one row per transaction, in its newest form. An older delivery that is read later is ignored."""
+    table = namespace.table(DELIVERED)
+    table.create(like=deliveries)
+
+    def apply_batch(batch: DataFrame) -> None:
+        newest = materialize(last_deliveries(batch))
+        table.upsert(newer_than_stored(newest, table.read(), KEY, DELIVERY_ORDER))
+
+    return maintain(table, deliveries, apply_batch, every)
+
+
+def start_features(namespace: Namespace, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Add features for new transactions, and correct the stored rows that late ones belong before.
+
+    The feature table holds every transaction's customer, time and amount, so it is its own history.
+    """
+    transactions = transactions.select(*KEY, *DELIVERED_FIELDS)
+    table = namespace.table(FEATURES)
+    like = with_features(empty_like(transactions), busy={}).select(*FEATURE_COLUMNS)
+    table.create(like, primary_key=["transaction_id", "event_ts"], time_key="event_ts")
+
+    def apply_batch(batch: DataFrame) -> None:
+        # A copy has the time of its original, so only the batch's own weeks can hold that.
+        weeks = [week for (week,) in collect_small(batch.select(week_start("event_ts")).distinct())]
+        unseen = materialize(batch.distinct().join(table.read(weeks), KEY, "left_anti"))
+        table.upsert(refreshed_features(table.read, unseen))
+
+    return maintain(table, transactions, apply_batch, every)
+
+
+def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Score deliveries with the champion, and score again the earlier ones whose history they change.
+
+    History is the transaction table overlaid with what was delivered so far. A prediction remembers which
+    delivery it came from, so each micro-batch needs one write, to one table.
+    """
+    stored, table = namespace.table(TRANSACTIONS), namespace.table(LIVE_PREDICTIONS)
+    fields = [*KEY, *DELIVERED_FIELDS, *DELIVERY_ORDER]
+
+    def scored(featured: DataFrame) -> DataFrame:
+        models = Registry(namespace).models()
+        return featured.select(
+            *FEATURE_COLUMNS,
+            models.champion().probability().alias(SCORE),
+            F.lit(models.champion_version).cast("long").alias("model_version"),
+            *DELIVERY_ORDER,
+        )
+
+    def read_history(weeks: Sequence[date] | None = None) -> DataFrame:
+        undelivered = stored.read(weeks).join(table.read().select(*KEY), KEY, "left_anti")
+        return undelivered.unionByName(table.read(weeks), allowMissingColumns=True).select(*fields)
+
+    def apply_batch(batch: DataFrame) -> None:
+        changes = materialize(newer_than_stored(last_deliveries(batch), table.read(), KEY, DELIVERY_ORDER))
+        fresh = refreshed_features(read_history, changes, vacated=matching(read_history(), changes, KEY))
+        table.upsert(scored(fresh.where(F.col("arrival_id").isNotNull())))
+
+    deliveries = deliveries.select(*fields)
+    if not table.exists():
+        table.create(like=scored(with_features(empty_like(deliveries), busy={})))
+    return maintain(table, deliveries, apply_batch, every)
+
+
+def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the deliveries into an empty table, and return it: each transaction once, as last delivered."""
+    namespace = Namespace.scratch(spark)
+    start_ingest(namespace, stream_input(spark, data_dir, "txn_arrivals")).awaitTermination()
+    return namespace.table(DELIVERED).read()
+
+
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the history into an empty feature table, and return it. It equals the one built in batch."""
+    namespace = Namespace.scratch(spark)
+    start_features(namespace, stream_input(spark, data_dir, "card_transactions")).awaitTermination()
+    return namespace.table(FEATURES).read()
+
+
+def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the deliveries past the champion, with the stored history behind them, and return the scores."""
+    namespace = loaded_namespace(spark, data_dir)
+    Registry(namespace).import_from(data_dir)
+    start_scoring(namespace, stream_input(spark, data_dir, "txn_arrivals")).awaitTermination()
+    return namespace.table(LIVE_PREDICTIONS).read().drop(*DELIVERY_ORDER)
