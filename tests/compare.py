@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from txnrisk.sources.inputs import SCHEMAS, input_path
@@ -40,6 +41,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert not wrong, f"{len(wrong)} rows differ, such as\n{wrong[0][0]} instead of\n{wrong[0][1]}"
 
 
+def average_precision(scores_and_labels: Iterable[tuple[float, int | None]]) -> float:
+    """By its definition: the mean, over frauds, of the fraud share among the rows that score at least as high."""
+    scores, labels = np.array([pair for pair in scores_and_labels if pair[1] is not None]).T
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     # The odd shift keeps values that sit exactly between two roundings, as means of cents do, together.

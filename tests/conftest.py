@@ -2,6 +2,7 @@ import os
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables, registry_tables, write_tables
 from txnrisk.operators.skew import BUSY_ROWS_SETTING
 from txnrisk.runtime import build_session
-from txnrisk.sources.tables import Namespace
+from txnrisk.sources.tables import Namespace, Table
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,11 @@ def larger_sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
@@ -74,3 +80,30 @@ def every_key_busy(spark) -> Iterator[None]:
 def zone_with_daylight_saving(spark) -> Iterator[None]:
     with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         yield
+
+
+@contextmanager
+def _stopping(table_name: str, after_write: bool) -> Iterator[None]:
+    commit = Table._commit
+
+    def commit_or_stop(table, version):
+        if after_write or table.spec.name != table_name:
+            commit(table, version)
+        if table.spec.name == table_name:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_commit", commit_or_stop)
+        yield
+
+
+@pytest.fixture
+def stopping_before():
+    """A block whose job dies when it has written files for a table, but before they take effect."""
+    return partial(_stopping, after_write=False)
+
+
+@pytest.fixture
+def stopping_after():
+    """A block whose job dies as soon as a write to a table has taken effect."""
+    return partial(_stopping, after_write=True)

@@ -19,7 +19,7 @@ WEEK = 7 * DAY
 NIGHT_ENDS_AT_HOUR = 6
 WEEKLY_BATCH_PREFIX = "week_"
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
@@ -29,12 +29,12 @@ def _column(value: Column | str) -> Column:
 
 def to_micros(time: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the same wall clock."""
-    return F.call_function("div", _column(time) - F.expr(_EPOCH), F.expr(_MICROSECOND))
+    return F.call_function("div", _column(time) - time_literal(EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: Column) -> Column:
     """The inverse of `to_micros`."""
-    return shifted(F.expr(_EPOCH), micros)
+    return shifted(time_literal(EPOCH), micros)
 
 
 def shifted(time: Column | str, micros: Column | int) -> Column:

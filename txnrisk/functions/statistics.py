@@ -1,4 +1,4 @@
-"""Formulas behind the drift and quality metrics."""
+"""Small numeric helpers, and the formulas behind the drift and quality metrics."""
 
 import operator
 from collections.abc import Iterable
@@ -44,6 +44,11 @@ def at_least(value: Column, low: float) -> Column:
     return F.when(value < low, low).otherwise(value)
 
 
+def rounded(value: Column, decimals: int) -> Column:
+    """`value` rounded, halves to even. Spark's `round` goes through text, which is far slower on every row."""
+    return F.rint(value * 10.0**decimals) / 10.0**decimals
+
+
 def psi_term(baseline_share: Column, current_share: Column) -> Column:
     """One bin's part of the population stability index. A null share stands for an empty bin."""
     expected = F.greatest(baseline_share, F.lit(MIN_SHARE))

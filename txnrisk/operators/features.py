@@ -15,9 +15,9 @@ UNIT_DEVIATION = 1.0
 
 
 def with_features(
-    transactions: DataFrame, busy: BusyKeys | None = None, within: Sequence[str] = ()
+    transactions: DataFrame, within: Sequence[str] = (), has_copies: bool = True, busy: BusyKeys | None = None
 ) -> DataFrame:
-    """Add the point-in-time features to transactions that each occur once.
+    """Each transaction once, with its point-in-time features added.
 
     A row sees only its customer's strictly earlier transactions, so no feature can leak the future:
 
@@ -25,6 +25,8 @@ def with_features(
     - `amount_zscore` sets the amount against the last seven days' mean and deviation, and is 0 if the amount
       or the history is missing.
     - `is_night` marks the hours 0 to 5.
+
+    `has_copies=False` skips the search for repeated rows. See `with_trailing` for `within` and `busy`.
     """
     statistics = {
         "txn_count_1h": trailing.row_count(HOUR),
@@ -34,21 +36,22 @@ def with_features(
         "usual_spread": trailing.amount_deviation(WEEK),
     }
     zscore = (F.col("amount") - F.col("usual_amount")) / F.greatest("usual_spread", F.lit(UNIT_DEVIATION))
+    event_id = "transaction_id" if has_copies else None
     return (
-        trailing.with_trailing(transactions, statistics, within=within, busy=busy)
+        trailing.with_trailing(transactions, statistics, within=within, event_id=event_id, busy=busy)
         .withColumns({"amount_zscore": F.coalesce(zscore, F.lit(0.0)), "is_night": is_night("event_ts")})
         .drop("usual_amount", "usual_spread")
     )
 
 
-def with_weekly_spending(transactions: DataFrame, busy: BusyKeys | None = None) -> DataFrame:
-    """Add the count, mean and deviation of the customer's amounts over the seven days before each row."""
+def with_weekly_spending(transactions: DataFrame) -> DataFrame:
+    """Each transaction once, with the count, mean and deviation of its customer's amounts in the last week."""
     statistics = {
         "n_amounts_7d": trailing.amount_count(WEEK),
         "amount_mean_7d": trailing.amount_mean(WEEK),
         "amount_std_7d": trailing.amount_deviation(WEEK),
     }
-    spending = trailing.with_trailing(transactions, statistics, busy=busy)
+    spending = trailing.with_trailing(transactions, statistics, event_id="transaction_id")
     return spending.withColumn("amount_std_7d", F.coalesce("amount_std_7d", F.lit(UNIT_DEVIATION)))
 
 

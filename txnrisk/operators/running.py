@@ -13,10 +13,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.runtime import broadcast_if_small, materialize, shuffle_partitions
+from txnrisk.runtime import broadcast_if_small, collect_small, materialize, shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
+DRAWS_PER_RANGE = 20
 
 
 def with_running_totals(
@@ -31,45 +32,52 @@ def with_running_totals(
     by_grouping = defaultdict(list)
     for weight, grouping in weights.items():
         by_grouping[tuple(grouping)].append(weight)
-    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    direction = "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
     ranged = _with_ranges(materialize(counts), value)
 
-    # Each range gets a first row that weighs as much as all earlier ranges. Unlike a join, this needs no
-    # shuffle or broadcast of its own.
-    rows = ranged.withColumn("_is_data", F.lit(True))
+    rows = ranged.selectExpr("*", "true AS _is_data")
     for grouping, names in by_grouping.items():
-        group = Window.partitionBy(*grouping).orderBy(direction("_range"))
-        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sizes = ranged.groupBy(*grouping, "_range").agg(*(F.sum(name).alias(f"_{name}") for name in names))
-        openers = sizes.select(
-            *grouping,
-            "_range",
-            *(F.sum(f"_{name}").over(earlier).alias(name) for name in names),
-            *(F.sum(f"_{name}").over(whole).alias(f"{name}_total") for name in names),
-        )
-        rows = rows.unionByName(openers, allowMissingColumns=True)
+        rows = rows.unionByName(_range_openers(ranged, grouping, names, direction), allowMissingColumns=True)
 
     # Coarse groupings go first, so that finer ones reuse their shuffle.
     for grouping in sorted(by_grouping, key=len):
-        so_far = Window.partitionBy(*grouping, "_range").orderBy(direction(value))
-        tied = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+        so_far = f"PARTITION BY {', '.join([*grouping, '_range'])} ORDER BY {value} {direction}"
+        tied = f"{so_far} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
         sums = {}
         for name in by_grouping[grouping]:
-            sums[f"{name}_running"] = F.sum(name).over(so_far)
-            sums[f"{name}_before"] = sums[f"{name}_running"] - F.sum(name).over(tied)
-            sums[f"{name}_total"] = F.max(f"{name}_total").over(so_far)
+            sums[f"{name}_before"] = F.expr(f"sum({name}) OVER ({so_far}) - sum({name}) OVER ({tied})")
+            sums[f"{name}_running"] = F.expr(f"sum({name}) OVER ({so_far})")
+            sums[f"{name}_total"] = F.expr(f"max({name}_total) OVER ({so_far})")
         rows = rows.withColumns(sums)
     return rows.where("_is_data").drop("_is_data", "_range")
 
 
+def _range_openers(ranged: DataFrame, grouping: Sequence[str], names: Sequence[str], direction: str) -> DataFrame:
+    """A first row for each range of a group, which weighs as much as all earlier ranges and knows the total.
+
+    Unlike a join, these rows reach their range in the shuffle that the data takes anyway. The window here has
+    at most `MAX_RANGES` rows per group.
+    """
+    group = f"PARTITION BY {', '.join(grouping)}" if grouping else ""
+    earlier = f"{group} ORDER BY _range {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    sizes = ranged.groupBy(*grouping, "_range").agg(*(F.expr(f"sum({name}) AS _{name}") for name in names))
+    return sizes.selectExpr(
+        *grouping,
+        "_range",
+        *(f"sum(_{name}) OVER ({earlier} 1 PRECEDING) AS {name}" for name in names),
+        *(f"sum(_{name}) OVER ({earlier} UNBOUNDED FOLLOWING) AS {name}_total" for name in names),
+    )
+
+
 def _with_ranges(counts: DataFrame, value: str) -> DataFrame:
-    """Add `_range`. The cuts are taken over all groups together, which bounds a range of any one group."""
+    """Add `_range`. The cuts are drawn from all groups together, which bounds a range of any one group."""
     n_ranges = min(RANGES_PER_TASK * shuffle_partitions(counts.sparkSession), MAX_RANGES)
-    cuts = counts.approxQuantile(value, [n / n_ranges for n in range(1, n_ranges)], 0.5 / n_ranges)
+    n_draws = n_ranges * DRAWS_PER_RANGE
+    drawn = counts.select(value).dropna().sample(n_draws / max(counts.count(), n_draws), seed=0)
+    cuts = sorted(found for (found,) in collect_small(drawn, 4 * n_draws))[::DRAWS_PER_RANGE]
     splits = sorted({-inf, 0.0, *cuts, inf})
     ranges = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep")
-    return ranges.transform(counts).withColumn("_range", F.col("_range").cast("int"))
+    return ranges.transform(counts).withColumn("_range", F.expr("int(_range)"))
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

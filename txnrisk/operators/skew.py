@@ -45,9 +45,10 @@ def busy_keys(rows: DataFrame, key: str) -> BusyKeys:
 
 
 def is_among(key: str, values: Collection[Any]) -> Column:
-    """Whether a key is one of `values`, where None stands for the null key."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return listed | F.col(key).isNull() if None in values else listed
+    """Whether a key is one of `values`, where None stands for the null key. The answer is never null."""
+    column = F.col(key)
+    listed = column.isin([value for value in values if value is not None])
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
 def lookup_join(

@@ -1,12 +1,13 @@
 """Splitting transactions by time, so that a model is judged only on rows newer than those it learnt from."""
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import DAY, time_literal, to_micros
+from txnrisk.functions.clock import DAY, EPOCH, time_literal, to_micros
 from txnrisk.operators.running import with_rank
 from txnrisk.runtime import collect_small, materialize
 
@@ -22,20 +23,20 @@ CUTOFF_ACCURACY = 5_000
 
 @dataclass(frozen=True)
 class TimeSplit:
-    """An exact split. `last_trained` is the time, in microseconds, and the id of the newest training row."""
+    """An exact split, given by the time and id of the newest training row if there is one."""
 
     n_train: int
     n_holdout: int
-    last_trained: tuple[int, int] | None
+    last_time: datetime | None = None
+    last_id: int | None = None
 
     @property
     def is_train(self) -> Column:
         """Whether a row lies on the older side."""
-        if self.last_trained is None:
+        if self.last_time is None:
             return F.lit(False)
-        micros, transaction_id = self.last_trained
-        at = to_micros("event_ts")
-        return (at < micros) | ((at == micros) & (F.col("transaction_id") <= transaction_id))
+        time, last_time = F.col("event_ts"), time_literal(self.last_time)
+        return (time < last_time) | ((time == last_time) & (F.col("transaction_id") <= self.last_id))
 
 
 def time_split(rows: DataFrame, share: Fraction = TRAIN_SHARE, max_sorted: int = MAX_SORTED_ROWS) -> TimeSplit:
@@ -49,7 +50,7 @@ def time_split(rows: DataFrame, share: Fraction = TRAIN_SHARE, max_sorted: int =
     n_rows = sum(found.size for found in slices)
     n_train = place = int(n_rows * share)
     if not n_train:
-        return TimeSplit(0, n_rows, None)
+        return TimeSplit(0, n_rows)
     while True:
         for found in slices:
             if place <= found.size:
@@ -59,8 +60,8 @@ def time_split(rows: DataFrame, share: Fraction = TRAIN_SHARE, max_sorted: int =
         keys = keys.where(F.col("micros").between(*spans["micros"]) & F.col("id").between(*spans["id"]))
         divisible = [(name, last - first) for name, (first, last) in spans.items() if first < last]
         if found.size <= max_sorted or not divisible:
-            boundary = keys.orderBy("micros", "id").offset(place - 1).first()
-            return TimeSplit(n_train, n_rows - n_train, tuple(boundary))
+            micros, last_id = keys.orderBy("micros", "id").offset(place - 1).first()
+            return TimeSplit(n_train, n_rows - n_train, EPOCH + timedelta(microseconds=micros), last_id)
         name, extent = divisible[0]
         slices = _slices(keys, name, extent // SLICES_PER_PASS + 1)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, SECOND, shifted, time_literal, with_hour
-from txnrisk.functions.statistics import at_least, clamp
+from txnrisk.functions.statistics import at_least, clamp, rounded
 from txnrisk.runtime import collect_small, shuffle_partitions
 
 # A customer's usual spend is log-normal, and the usual hour is uniform over this range.
@@ -69,7 +69,7 @@ class Dice:
 def with_drawn_habits(profiles: DataFrame, seed: int = Traffic.seed) -> DataFrame:
     """Give every customer an `avg_amount` and an `active_hour`, drawing the ones that are null."""
     dice = Dice(seed, "customer_id")
-    spend = F.round(F.exp(SPEND_LOG_MEAN + SPEND_LOG_DEVIATION * dice.normal("spend")), 2)
+    spend = rounded(F.exp(SPEND_LOG_MEAN + SPEND_LOG_DEVIATION * dice.normal("spend")), 2)
     return profiles.withColumns(
         {
             "avg_amount": F.coalesce("avg_amount", spend),
@@ -116,7 +116,7 @@ def invent_transactions(profiles: DataFrame, risks: DataFrame, traffic: Traffic)
         "transaction_id",
         with_hour(moment, hour).alias("event_ts"),
         "customer_id",
-        F.round(F.when(is_fraud, fraud_amount).otherwise(clean_amount), 2).alias("amount"),
+        rounded(F.when(is_fraud, fraud_amount).otherwise(clean_amount), 2).alias("amount"),
         F.when(is_fraud, fraud_category).otherwise(clean_category).alias("merchant_category"),
         F.when(is_online, "online").otherwise("in_person").alias("channel"),
         is_fraud.cast("long"),

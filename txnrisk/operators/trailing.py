@@ -1,4 +1,4 @@
-"""Statistics of each event's recent past, in time linear in the number of events.
+"""Statistics of each event's recent past, with one shuffle and in time linear in the number of events.
 
 Spark re-adds a sliding frame for every row, which is quadratic for a busy customer. Here a trailing window is
 the difference of two running totals instead. The totals are kept in whole cents, so the subtraction is exact
@@ -11,60 +11,81 @@ No event is copied, and a busy hour is spread as well as a busy customer.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import HOUR, floor_to, to_micros
+from txnrisk.functions.clock import HOUR, to_micros
 from txnrisk.operators.skew import BusyKeys, busy_key_rows, busy_keys, is_among
 
-LANE_COUNTS = (30, 300, 3600)
-CENTS = 100
+# Divisors of the seconds in an hour. A split key gets the first count that makes its lanes small enough.
+LANE_COUNTS = (30, 60, 150, 400, 1200, 3600)
 
-# Beyond this a double no longer tells cents apart.
-LARGEST_EXACT_AMOUNT = 1e13
+# From 1e13 on, a double no longer tells cents apart. The rest is what the exact totals cannot hold. It is 0
+# for real money, and lets fractions of a cent and absurd amounts still count, to floating-point accuracy.
+_CENTS = "if(abs(_amount) < 1e13, bigint(rint(_amount * 100)), 0)"
+_REST = f"coalesce((_amount - {_CENTS} / 100) * 100, 0)"
 
-Totals = Mapping[str, Column]
+# What one event adds to each running total.
+TERMS = {
+    "events": "1L",
+    "amounts": "bigint(_amount IS NOT NULL)",
+    "cents": _CENTS,
+    "squares": f"CAST({_CENTS} AS DECIMAL(19)) * {_CENTS}",
+    "rest": _REST,
+    "rest_squares": f"{_REST} * (2 * {_CENTS} + {_REST})",
+}
 
 
 @dataclass(frozen=True)
 class Statistic:
-    """A formula over the totals of some additive terms, taken over the `length` microseconds before a row."""
+    """A SQL formula in which each `{term}` is that term's total over the `length` microseconds before a row."""
 
     length: int
-    terms: tuple[str, ...]
-    formula: Callable[[Totals], Column]
+    formula: str
 
     def __post_init__(self) -> None:
         if self.length <= 0 or self.length % HOUR:
             raise ValueError("A trailing window must be a positive number of whole hours")
 
+    @property
+    def terms(self) -> list[str]:
+        return [term for term in TERMS if f"{{{term}}}" in self.formula]
+
 
 def row_count(length: int) -> Statistic:
     """The number of earlier events, with or without an amount."""
-    return Statistic(length, ("rows",), lambda totals: totals["rows"])
+    return Statistic(length, "{events}")
 
 
 def amount_count(length: int) -> Statistic:
     """The number of earlier amounts that are not null."""
-    return Statistic(length, ("amounts",), lambda totals: totals["amounts"])
+    return Statistic(length, "{amounts}")
 
 
 def amount_sum(length: int) -> Statistic:
     """The sum of earlier amounts; 0 if there are none."""
-    return Statistic(length, ("cents", "rest"), _sum)
+    return Statistic(length, "({cents} + {rest}) / 100")
 
 
 def amount_mean(length: int) -> Statistic:
     """The mean of earlier amounts; null if there are none."""
-    return Statistic(length, ("amounts", "cents", "rest"), _mean)
+    return Statistic(length, "try_divide({cents} + {rest}, {amounts} * 100)")
 
 
 def amount_deviation(length: int) -> Statistic:
-    """The sample standard deviation of earlier amounts; null if there are fewer than two."""
-    return Statistic(length, ("amounts", "cents", "squares", "rest", "rest_squares"), _deviation)
+    """The sample standard deviation of earlier amounts; null if there are fewer than two.
+
+    The squares are centred on a whole cent near the mean while they are still exact, so nothing cancels.
+    """
+    centre, excess = "({cents} div {amounts})", "({cents} % {amounts})"
+    exact = f"{{squares}} - CAST({centre} AS DECIMAL(19)) * ({{cents}} + {excess})"
+    about_centre = f"double({exact}) + {{rest_squares}} - 2 * {centre} * {{rest}}"
+    about_mean = f"{about_centre} - pow({excess} + {{rest}}, 2) / {{amounts}}"
+    deviation = f"sqrt(greatest({about_mean}, 0) / ({{amounts}} - 1)) / 100"
+    return Statistic(length, f"CASE WHEN {{amounts}} > 1 THEN {deviation} END")
 
 
 def with_trailing(
@@ -74,129 +95,87 @@ def with_trailing(
     time: str = "event_ts",
     amount: str = "amount",
     within: Sequence[str] = (),
+    event_id: str | None = None,
     busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Add one column per statistic, over the same key's events with a time in `[time - length, time)`.
 
     Events at the same instant never see each other, and a null key has no past. History does not cross a
-    change in the `within` columns. `busy` saves the search for keys that need several tasks.
+    change in the `within` columns. Given an `event_id`, exact copies of a row count once and come out once.
+    `busy` saves the search for keys that need several tasks.
     """
     busy = busy_keys(events, key) if busy is None else busy
-    busy = {value: size for value, size in busy.items() if value is not None}
-    needed = sorted({(term, stat.length) for stat in statistics.values() for term in stat.terms})
-    all_terms = _terms(F.col(amount))
-    terms = {term: all_terms[term] for term, _ in needed}
-    owner = [key, *within]
-
-    slot_width = _slot_width(key, busy, busy_key_rows(events.sparkSession))
-    rows = events.withColumn("_at", to_micros(time)).withColumn("_slot", floor_to(F.col("_at"), slot_width))
-    # Each instant of the null key is a lane of its own, in which there is nothing earlier to see.
-    lane = F.when(F.col(key).isNull(), F.col("_at")).otherwise(F.pmod("_slot", F.lit(HOUR)))
-    rows = rows.withColumn("_lane", lane)
-    if busy:
-        lengths = {length for _, length in needed}
-        carry = _carry_rows(rows.where(is_among(key, busy)), owner, terms, lengths)
+    split = {value: size for value, size in busy.items() if value is not None}
+    ends = {(term, age) for stat in statistics.values() for term in stat.terms for age in (0, stat.length)}
+    terms = sorted({term for term, _ in ends})
+    kept, owner = [name for name in events.columns if name not in statistics], [key, *within]
+
+    if event_id and busy:
+        # Copies are dropped after the shuffle, where they lie side by side. But a heap of them would sit in
+        # one lane, and can only belong to a busy key, so those rows are thinned out first.
+        is_busy = is_among(key, busy)
+        events = events.where(is_busy).distinct().union(events.where(~is_busy))
+    rows = _with_lanes(events.withColumns({"_at": to_micros(time), "_amount": F.col(amount)}), key, split)
+    own = {term: TERMS[term] for term in terms}
+    if split:
+        carry = _carry_rows(rows.where(is_among(key, split)), owner, terms, {age for _, age in ends})
         rows = rows.unionByName(carry, allowMissingColumns=True)
-        terms = {term: F.coalesce(F.col("_carry")[term], own) for term, own in terms.items()}
-
-    rows = rows.repartition(*owner, "_lane").withColumns({f"_{term}": own for term, own in terms.items()})
-    in_lane = Window.partitionBy(*owner, "_lane").orderBy("_at")
-    ends = sorted({(term, 0) for term in terms} | set(needed))
-    rows = rows.withColumns(
-        {
-            f"_{term}_{age}": F.sum(f"_{term}").over(in_lane.rangeBetween(Window.unboundedPreceding, -age - 1))
-            for term, age in ends
-        }
-    )
-    if busy:
-        rows = rows.where(F.col("_carry").isNull())
-
-    def window_totals(stat: Statistic) -> Totals:
-        return {
-            term: F.expr(f"coalesce(_{term}_0, 0) - coalesce(_{term}_{stat.length}, 0)") for term in stat.terms
-        }
-
-    results = [stat.formula(window_totals(stat)).alias(name) for name, stat in statistics.items()]
-    return rows.select(*(name for name in events.columns if name not in statistics), *results)
-
-
-def _terms(amount: Column) -> dict[str, Column]:
-    """What one event adds to each total.
-
-    `rest` is the part of an amount, in cents, that the exact totals cannot hold. It is 0 for real money, and
-    lets fractions of a cent and absurdly large amounts still count, with floating-point accuracy.
-    """
-    cents = F.when(F.abs(amount) < LARGEST_EXACT_AMOUNT, F.rint(amount * CENTS).cast("long")).otherwise(0)
-    rest = F.coalesce((amount - cents / CENTS) * CENTS, F.lit(0.0))
-    return {
-        "rows": F.lit(1).cast("long"),
-        "amounts": amount.isNotNull().cast("long"),
-        "cents": cents,
-        "squares": _exact_product(cents, cents),
-        "rest": rest,
-        "rest_squares": rest * (2 * cents + rest),
-    }
-
-
-def _exact_product(left: Column, right: Column) -> Column:
-    return left.cast("decimal(19, 0)") * right.cast("decimal(19, 0)")
-
-
-def _sum(totals: Totals) -> Column:
-    return (totals["cents"] + totals["rest"]) / CENTS
-
-
-def _mean(totals: Totals) -> Column:
-    return F.try_divide(totals["cents"] + totals["rest"], totals["amounts"] * CENTS)
-
-
-def _deviation(totals: Totals) -> Column:
-    """Centre the squares on a whole cent near the mean while they are exact, so that nothing cancels."""
-    count, cents, rest = totals["amounts"], totals["cents"], totals["rest"]
-    centre, excess = F.call_function("div", cents, count), cents % count
-    about_centre = (totals["squares"] - _exact_product(centre, cents + excess)).cast("double")
-    about_centre += totals["rest_squares"] - 2 * centre * rest
-    about_mean = about_centre - (excess + rest) * (excess + rest) / count
-    return F.when(count > 1, F.sqrt(F.greatest(about_mean, F.lit(0.0)) / (count - 1)) / CENTS)
-
-
-def _slot_width(key: str, busy: BusyKeys, rows_per_lane: int) -> Column:
-    """The microseconds of each hour that go to one lane: all of them, unless the key is busy."""
-    by_lane_count = defaultdict(list)
-    for value, size in busy.items():
-        lanes = next((n for n in LANE_COUNTS if size <= n * rows_per_lane), LANE_COUNTS[-1])
-        by_lane_count[lanes].append(value)
-    width = F.lit(HOUR)
-    for lanes, values in by_lane_count.items():
-        width = F.when(is_among(key, values), HOUR // lanes).otherwise(width)
-    return width
+        own = {term: f"coalesce(_carry.{term}, {TERMS[term]})" for term in terms}
+
+    rows = rows.repartition(*owner, "_lane")
+    if event_id:
+        previous_id = F.lag(event_id).over(Window.partitionBy(*owner, "_lane").orderBy("_at", event_id))
+        rows = rows.withColumn("_is_copy", previous_id == F.col(event_id)).where("_is_copy IS NOT TRUE")
+
+    in_lane = f"PARTITION BY {', '.join(owner)}, _lane ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    totals = [f"sum(_{term}) OVER ({in_lane} {age + 1}L PRECEDING) AS _{term}_{age}" for term, age in sorted(ends)]
+    rows = rows.selectExpr("*", *(f"{own[term]} AS _{term}" for term in terms)).selectExpr("*", *totals)
+    results = [f"{_over_window(stat)} AS {name}" for name, stat in statistics.items()]
+    return (rows.where("_carry IS NULL") if split else rows).selectExpr(*kept, *results)
+
+
+def _over_window(stat: Statistic) -> str:
+    """The formula with each term replaced by its running total now, less that of one window length ago."""
+    totals = {term: f"(coalesce(_{term}_0, 0) - coalesce(_{term}_{stat.length}, 0))" for term in stat.terms}
+    return stat.formula.format(**totals)
+
+
+def _with_lanes(rows: DataFrame, key: str, split: BusyKeys) -> DataFrame:
+    """Add the start of each row's time `_slot`, which is a whole hour unless its key is split, and its `_lane`."""
+    rows_per_lane, keys_by_lane_count = busy_key_rows(rows.sparkSession), defaultdict(list)
+    for value, size in split.items():
+        enough = (count for count in LANE_COUNTS if size <= count * rows_per_lane)
+        keys_by_lane_count[next(enough, LANE_COUNTS[-1])].append(value)
+    width: Column = F.lit(HOUR)
+    for count, values in keys_by_lane_count.items():
+        width = F.when(is_among(key, values), HOUR // count).otherwise(width)
+    # Each instant of the null key is a lane of its own, in which there is nothing earlier to see.
+    lane = F.expr(f"if({key} IS NULL, _at, pmod(_slot, {HOUR}))")
+    return rows.withColumn("_slot", F.col("_at") - F.pmod("_at", width)).withColumn("_lane", lane)
 
 
-def _carry_rows(rows: DataFrame, owner: Sequence[str], terms: Totals, lengths: set[int]) -> DataFrame:
+def _carry_rows(rows: DataFrame, owner: Sequence[str], terms: Sequence[str], ages: Collection[int]) -> DataFrame:
     """One row just before every slot in which a window starts or ends, with what its lane has not seen.
 
     A key has at most one slot per second however many events it has, so the calendar bounds these windows.
     """
-    occupied = rows.groupBy(*owner, "_slot").agg(*(F.sum(own).alias(term) for term, own in terms.items()))
     slots = (
-        occupied.withColumn("_age", F.explode(F.lit([0, *sorted(lengths)])))
-        .groupBy(*owner, (F.col("_slot") - F.col("_age")).alias("_slot"))
-        .agg(*(F.sum(F.when(F.col("_age") == 0, F.col(term)).otherwise(0)).alias(term) for term in terms))
+        rows.groupBy(*owner, "_slot")
+        .agg(*(F.expr(f"sum({TERMS[term]}) AS {term}") for term in terms))
+        .withColumn("_age", F.explode(F.lit(sorted(ages))))
+        .groupBy(*owner, F.expr("_slot - _age AS _slot"))
+        .agg(*(F.expr(f"sum(if(_age = 0, {term}, 0)) AS {term}") for term in terms))
     )
-    so_far = Window.partitionBy(*owner).orderBy("_slot")
-    running = slots.select(
+    of_owner = f"PARTITION BY {', '.join(owner)}"
+    so_far = f"{of_owner} ORDER BY _slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    running = slots.selectExpr(
         *owner,
-        (F.col("_slot") - 1).alias("_at"),
-        F.pmod("_slot", F.lit(HOUR)).alias("_lane"),
-        *(
-            F.sum(term).over(so_far.rowsBetween(Window.unboundedPreceding, end)).alias(f"{term}_{name}")
-            for term in terms
-            for name, end in (("before", -1), ("after", 0))
-        ),
+        "_slot - 1 AS _at",
+        f"pmod(_slot, {HOUR}) AS _lane",
+        *(f"coalesce(sum({term}) OVER ({so_far} 1 PRECEDING), 0) AS {term}_before" for term in terms),
+        *(f"sum({term}) OVER ({so_far} CURRENT ROW) AS {term}_after" for term in terms),
     )
-    in_lane = Window.partitionBy(*owner, "_lane").orderBy("_at")
     unseen = [
-        (F.zeroifnull(f"{term}_before") - F.lag(f"{term}_after", 1, 0).over(in_lane)).alias(term)
-        for term in terms
+        f"{term}_before - lag({term}_after, 1, 0) OVER ({of_owner}, _lane ORDER BY _at) AS {term}" for term in terms
     ]
-    return running.select(*owner, "_lane", "_at", F.struct(*unseen).alias("_carry"))
+    return running.selectExpr(*owner, "_lane", "_at", f"struct({', '.join(unseen)}) AS _carry")

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MODEL_INPUTS, SCORE
-from txnrisk.functions.clock import WEEK, to_micros
+from txnrisk.functions.clock import time_literal
 from txnrisk.functions.rules import PROMOTION_MARGIN, earns_promotion, is_flagged
 from txnrisk.operators.ensemble import TreeEnsemble
 from txnrisk.operators.features import with_features, with_weekly_batch
 from txnrisk.operators.ranking import compare_scores, ranking_quality
 from txnrisk.operators.split import time_split
 from txnrisk.plans.datasets import labelled, read_labels
-from txnrisk.plans.features import busy_customers, featured_history
+from txnrisk.plans.features import LOOKBACK, featured_history
 from txnrisk.runtime import collect_small, concurrently, local_frame, materialize
-from txnrisk.sources.inputs import read_input, read_transactions
+from txnrisk.sources.inputs import read_input
 from txnrisk.sources.registry import CHALLENGER, CHAMPION, Models
 
 TREES_PER_STEP = 20
@@ -26,13 +26,11 @@ def featured_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int
 
     Features are built only from a week before the holdout on, as nothing older can affect them.
     """
-    split, busy = concurrently(
-        spark, [lambda: time_split(read_labels(spark, data_dir)), lambda: busy_customers(spark, data_dir)]
-    )
-    transactions = read_transactions(spark, data_dir)
-    if split.last_trained is not None:
-        transactions = transactions.where(to_micros("event_ts") >= split.last_trained[0] - WEEK)
-    return labelled(with_features(transactions, busy)).where(~split.is_train), split.n_holdout
+    transactions = read_input(spark, data_dir, "card_transactions")
+    split = time_split(read_labels(spark, data_dir))
+    if split.last_time is not None:
+        transactions = transactions.where(F.col("event_ts") >= time_literal(split.last_time - LOOKBACK))
+    return labelled(with_features(transactions)).where(~split.is_train), split.n_holdout
 
 
 def average_precisions(rows: DataFrame, models: Mapping[int, TreeEnsemble]) -> dict[int, float | None]:

@@ -55,7 +55,7 @@ def looked_up_examples(namespace: Namespace, transactions: DataFrame) -> DataFra
 
 def joined_examples(namespace: Namespace, transactions: DataFrame) -> DataFrame:
     """The rows of the feature table whose transaction has a label, with that label."""
-    labels = labelled(transactions).select("transaction_id", LABEL)
+    labels = labelled(transactions).select("transaction_id", LABEL).dropDuplicates(["transaction_id"])
     return namespace.table(FEATURES).read().join(labels, "transaction_id").select(*EXAMPLE_COLUMNS)
 
 
@@ -67,7 +67,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published features matched with their labels by transaction id, as the promotion gate reads them."""
-    return joined_examples(featured_namespace(spark, data_dir), read_transactions(spark, data_dir, LABEL))
+    return joined_examples(featured_namespace(spark, data_dir), read_input(spark, data_dir, "card_transactions"))
 
 
 def training_set_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,12 @@ class Batches:
     def of(cls, predictions: DataFrame, baseline_name: str | None = None) -> "Batches":
         """Unless one is named, the baseline is the first batch in byte order of names."""
         if baseline_name is None:
-            baseline_name = predictions.agg(F.min("batch")).first()[0]
-        return cls(predictions, baseline_name)
+            return cls(predictions, predictions.agg(F.min("batch")).first()[0])
+        batches = cls(predictions, baseline_name)
+        if batches.baseline.isEmpty():
+            # Every metric would be null, and a null never alerts, so the monitor would look healthy.
+            raise LookupError(f"The baseline batch {baseline_name!r} has no rows")
+        return batches
 
     @classmethod
     def logged(cls, spark: SparkSession, data_dir: str) -> "Batches":

@@ -5,16 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS
+from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, IDENTIFIERS, LABEL
 from txnrisk.functions.clock import time_sql, weeks_between
 from txnrisk.operators.features import current_customer_features, with_features, with_weekly_spending
 from txnrisk.operators.refresh import refreshed_features
 from txnrisk.operators.revisions import compared_with_stored, last_deliveries
-from txnrisk.operators.skew import BusyKeys, busy_keys
 from txnrisk.plans.transactions import merged_transactions
 from txnrisk.runtime import materialize
 from txnrisk.sources.feature_store import publish
-from txnrisk.sources.inputs import read_input, read_transactions
+from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import CUSTOMER_FEATURES, FEATURES
 from txnrisk.sources.tables import Namespace
 
@@ -25,11 +24,11 @@ BACKFILL_START = datetime(2025, 12, 29)
 BACKFILL_END = datetime(2026, 1, 5)
 
 
-def store_features(namespace: Namespace, transactions: DataFrame, busy: BusyKeys | None = None) -> None:
+def store_features(namespace: Namespace, transactions: DataFrame) -> None:
     """Replace the feature table. The label stays out of it, so that no lookup can leak it."""
     publish(
         namespace.table(FEATURES),
-        with_features(transactions, busy).select(*FEATURE_COLUMNS),
+        with_features(transactions.drop(LABEL)).select(*FEATURE_COLUMNS),
         primary_key=["transaction_id", "event_ts"],
         time_key="event_ts",
         description="What each customer had done just before a transaction, and how unusual it is.",
@@ -45,12 +44,10 @@ def upsert_features(namespace: Namespace, deliveries: DataFrame) -> None:
     table.upsert(refreshed_features(table.read, changes.select(*fields), vacated=changes.select("stored.*")))
 
 
-def backfill_features(
-    namespace: Namespace, transactions: DataFrame, start: datetime, end: datetime, busy: BusyKeys | None = None
-) -> None:
+def backfill_features(namespace: Namespace, transactions: DataFrame, start: datetime, end: datetime) -> None:
     """Rebuild the stored features with an event time in `[start, end)` and leave all others as they are."""
     with_history = transactions.where(_during(start - LOOKBACK, end))
-    rows = with_features(with_history, busy).where(_during(start, end))
+    rows = with_features(with_history).where(_during(start, end))
     namespace.table(FEATURES).replace_where(_during(start, end), rows.select(*FEATURE_COLUMNS))
 
 
@@ -58,36 +55,26 @@ def _during(start: datetime, end: datetime) -> str:
     return f"event_ts >= {time_sql(start)} AND event_ts < {time_sql(end)}"
 
 
-def busy_customers(spark: SparkSession, data_dir: str, with_deliveries: bool = False) -> BusyKeys:
-    """The customers that need several tasks. The raw files show that without a shuffle to remove copies."""
-    customers = read_input(spark, data_dir, "card_transactions").select("customer_id")
-    if with_deliveries:
-        customers = customers.union(read_input(spark, data_dir, "txn_arrivals").select("customer_id"))
-    return busy_keys(customers, "customer_id")
-
-
 def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input history with its labels and features."""
-    return with_features(read_transactions(spark, data_dir), busy_customers(spark, data_dir))
+    """The input history, each transaction once, with its labels and features."""
+    return with_features(read_input(spark, data_dir, "card_transactions"))
 
 
 def featured_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`merged_transactions` with features built over all of them."""
-    busy = busy_customers(spark, data_dir, with_deliveries=True)
-    return with_features(merged_transactions(spark, data_dir), busy)
+    """`merged_transactions`, each once, with features built over all of them."""
+    return with_features(merged_transactions(spark, data_dir))
 
 
 def featured_namespace(spark: SparkSession, data_dir: str) -> Namespace:
     """A fresh namespace whose feature table is built from the input history."""
     namespace = Namespace.scratch(spark)
-    transactions = read_transactions(spark, data_dir, *DELIVERED_FIELDS)
-    store_features(namespace, transactions, busy_customers(spark, data_dir))
+    store_features(namespace, read_input(spark, data_dir, "card_transactions"))
     return namespace
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point-in-time features of every transaction, without storing them."""
-    return featured_history(spark, data_dir).select(*FEATURE_COLUMNS)
+    return with_features(read_input(spark, data_dir, "card_transactions").drop(LABEL)).select(*FEATURE_COLUMNS)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +94,14 @@ def feature_backfill(
 ) -> DataFrame:
     """Rebuild a time range of the feature table from history and deliveries together, and return that range."""
     namespace = featured_namespace(spark, data_dir)
-    busy = busy_customers(spark, data_dir, with_deliveries=True)
-    backfill_features(namespace, merged_transactions(spark, data_dir), start, end, busy)
+    backfill_features(namespace, merged_transactions(spark, data_dir), start, end)
     return namespace.table(FEATURES).read(weeks_between(start, end)).where(_during(start, end))
 
 
 def trailing_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level and spread of the customer's spending in the seven days before each transaction."""
-    transactions = read_transactions(spark, data_dir, "customer_id", "event_ts", "amount")
-    spending = with_weekly_spending(transactions, busy_customers(spark, data_dir))
+    transactions = read_input(spark, data_dir, "card_transactions")
+    spending = with_weekly_spending(transactions.select(*IDENTIFIERS, "amount"))
     return spending.select("transaction_id", "n_amounts_7d", "amount_mean_7d", "amount_std_7d")
 
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL, SCORE
 from txnrisk.functions.rules import DRIFT
 from txnrisk.operators.boosting import BoostingParams
-from txnrisk.operators.skew import BusyKeys
 from txnrisk.plans.datasets import SplitExamples, joined_examples, looked_up_examples
-from txnrisk.plans.features import busy_customers, store_features
+from txnrisk.plans.features import store_features
 from txnrisk.plans.monitoring import QUALITY_METRIC, MonitorResult, run_monitor, settled, stored_metrics
 from txnrisk.plans.promotion import DECISION_SCHEMA, GateDecision, gate_new_challenger
 from txnrisk.plans.scoring import ScoringResult, registry_namespace, store_predictions
@@ -27,11 +26,9 @@ from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace
 
 
-def scheduled_run(
-    namespace: Namespace, transactions: DataFrame, run_id: str, busy: BusyKeys | None = None
-) -> MonitorResult:
+def scheduled_run(namespace: Namespace, transactions: DataFrame, run_id: str) -> MonitorResult:
     """Score the transactions with the champion, then monitor the stored predictions."""
-    namespace.once(run_id, "score", lambda: store_predictions(namespace, transactions, busy), ScoringResult)
+    namespace.once(run_id, "score", lambda: store_predictions(namespace, transactions), ScoringResult)
     predictions = settled(namespace.table(PREDICTIONS).read())
     return namespace.once(run_id, "monitor", lambda: run_monitor(namespace, predictions), MonitorResult)
 
@@ -74,7 +71,7 @@ def retrain_if_needed(
 def score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run over the history: champion scores in weekly batches, and the metrics about them."""
     namespace = registry_namespace(spark, data_dir)
-    scheduled_run(namespace, read_transactions(spark, data_dir), "scheduled", busy_customers(spark, data_dir))
+    scheduled_run(namespace, read_input(spark, data_dir, "card_transactions"), "scheduled")
     return stored_metrics(namespace)
 
 
@@ -83,7 +80,7 @@ def retrain_on_alert(spark: SparkSession, data_dir: str, params: BoostingParams
     report, decision = retrain_if_needed(
         registry_namespace(spark, data_dir),
         read_input(spark, data_dir, "prediction_log"),
-        read_transactions(spark, data_dir),
+        read_input(spark, data_dir, "card_transactions"),
         "on-alert",
         params,
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MONITORED_INPUTS, MONITORED_NUMBERS, SCORE, TEXT_INPUTS
 from txnrisk.functions.rules import NO_ALERT, drift_alert, quality_alert
+from txnrisk.functions.statistics import rounded
 from txnrisk.operators.kolmogorov import ks_test
 from txnrisk.operators.quantiles import SKETCH_ACCURACY
 from txnrisk.operators.ranking import ranking_quality
@@ -33,22 +34,19 @@ CUSTOMER_SKETCH_BITS = 14
 
 @dataclass(frozen=True)
 class MonitorResult:
-    """The baseline's name, size and average precision, and the metric rows whose alert fired."""
+    """The baseline's name, size and average precision, the metric rows whose alert fired, and whether any did."""
 
     baseline: str | None
     baseline_rows: int
     baseline_pr_auc: float | None
     alerts: list[dict]
-
-    @property
-    def retrain_needed(self) -> bool:
-        return bool(self.alerts)
+    retrain_needed: bool
 
 
 def settled(rows: DataFrame) -> DataFrame:
     """Round away the floating-point noise in freshly computed features and scores before comparing them."""
     present = {name: decimals for name, decimals in SETTLED_DECIMALS.items() if name in rows.columns}
-    return rows.withColumns({name: F.round(name, decimals) for name, decimals in present.items()})
+    return rows.withColumns({name: rounded(F.col(name), decimals) for name, decimals in present.items()})
 
 
 def quality_by_batch(predictions: DataFrame) -> DataFrame:
@@ -104,14 +102,15 @@ def run_monitor(
 ) -> MonitorResult:
     """Measure every batch against the baseline and replace the metrics table.
 
-    All batches and features of a metric share one plan, and the three kinds of metric run side by side.
+    Unless one is named, the baseline stays that of the last run, so that a batch added since cannot take its
+    place. All batches and features of a metric share one plan, and the three kinds of metric run side by side.
     """
-    batches = Batches.of(predictions, baseline_name)
+    batches = _against_baseline(namespace, predictions, baseline_name)
     psi, ks, quality = concurrently(
         namespace.spark, [lambda: psi_rows(batches), lambda: ks_rows(batches), lambda: judged_quality(batches)]
     )
     metrics = psi.union(ks).union(quality_rows(quality, batches.baseline_name))
-    namespace.table(METRICS).replace(_stamped(metrics, checked_at))
+    namespace.table(METRICS).replace(_stamped(metrics, checked_at), baseline=batches.baseline_name)
     return _report(namespace, batches, quality)
 
 
@@ -122,13 +121,19 @@ def refresh_quality(
     checked_at: datetime | None = None,
 ) -> MonitorResult:
     """After new labels, update, add or drop the stored quality rows. Drift rows and their time are kept."""
-    batches = Batches.of(predictions, baseline_name)
+    batches = _against_baseline(namespace, predictions, baseline_name)
     quality = judged_quality(batches)
     rows = _stamped(quality_rows(quality, batches.baseline_name), checked_at)
     namespace.table(METRICS).replace_where(f"metric = '{QUALITY_METRIC}'", rows)
     return _report(namespace, batches, quality)
 
 
+def _against_baseline(namespace: Namespace, predictions: DataFrame, baseline_name: str | None) -> Batches:
+    if baseline_name is None:
+        baseline_name = namespace.table(METRICS).current().properties.get("baseline")
+    return Batches.of(predictions, baseline_name)
+
+
 def _stamped(metrics: DataFrame, checked_at: datetime | None) -> DataFrame:
     return metrics.withColumn("checked_at", F.lit(checked_at or datetime.now(UTC))).hint("rebalance")
 
@@ -155,7 +160,7 @@ def _report(namespace: Namespace, batches: Batches, quality: DataFrame) -> Monit
     log.info("Baseline %s has %d rows and an average precision of %s", batches.baseline_name, size, pr_auc)
     for alert in alerts:
         log.info("%(alert)s in %(batch)s: %(metric)s of %(feature)s is %(value).4f", alert)
-    return MonitorResult(batches.baseline_name, size, pr_auc, alerts)
+    return MonitorResult(batches.baseline_name, size, pr_auc, alerts, retrain_needed=bool(alerts))
 
 
 def monitored_namespace(spark: SparkSession, data_dir: str) -> tuple[Namespace, MonitorResult]:
@@ -181,7 +186,7 @@ def retrain_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     _, result = monitored_namespace(spark, data_dir)
     return local_frame(
         spark,
-        [{**vars(result), "n_alerts": len(result.alerts), "retrain_needed": result.retrain_needed}],
+        [{**vars(result), "n_alerts": len(result.alerts)}],
         "baseline string, baseline_rows bigint, baseline_pr_auc double, n_alerts bigint, retrain_needed boolean",
     )
 

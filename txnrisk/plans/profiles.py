@@ -8,7 +8,6 @@ from txnrisk.functions.statistics import at_least
 from txnrisk.operators.asof import asof_join
 from txnrisk.operators.revisions import latest_per_key
 from txnrisk.operators.skew import busy_keys, lookup_join
-from txnrisk.plans.features import busy_customers
 from txnrisk.runtime import materialize
 from txnrisk.sources.feature_store import publish
 from txnrisk.sources.inputs import read_input, read_transactions
@@ -73,7 +72,7 @@ def profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_transactions(spark, data_dir, "customer_id", "event_ts", "amount"),
         read_input(spark, data_dir, "customer_profiles"),
         ["customer_id"],
-        busy=busy_customers(spark, data_dir),
+        busy=busy_keys(read_input(spark, data_dir, "card_transactions"), "customer_id"),
     )
     return enriched.select(
         "transaction_id",

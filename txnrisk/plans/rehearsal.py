@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL, MONITORED_INPUTS, SCORE, TEXT_INPUTS
 from txnrisk.functions.clock import DAY, WEEK, shifted, time_literal
 from txnrisk.functions.rules import drift_alert
+from txnrisk.functions.statistics import rounded
 from txnrisk.operators.features import with_features
 from txnrisk.operators.split import time_split
 from txnrisk.operators.stability import stability_index
 from txnrisk.operators.synthetic import Traffic, invent_transactions, with_drawn_habits
 from txnrisk.plans.datasets import labelled, read_labels
-from txnrisk.plans.features import busy_customers, featured_history, featured_merge
+from txnrisk.plans.features import featured_history, featured_merge
 from txnrisk.plans.monitoring import settled
 from txnrisk.runtime import concurrently, materialize
-from txnrisk.sources.inputs import read_input, read_transactions
+from txnrisk.sources.inputs import read_input
 from txnrisk.sources.registry import Models
 
 # The rehearsed shift: amounts 60% higher for two weeks.
@@ -29,7 +30,8 @@ def drift_injection_check(
     spark: SparkSession, data_dir: str, shift: float = SHIFT, days: int = SHIFT_DAYS
 ) -> DataFrame:
     """Raise recent amounts, of fraud only and of all rows, rescore them and see whether the monitor fires."""
-    latest = read_input(spark, data_dir, "card_transactions").agg(F.max("event_ts")).first()[0]
+    transactions = read_input(spark, data_dir, "card_transactions")
+    latest = transactions.agg(F.max("event_ts")).first()[0]
 
     def in_last(length: int) -> Column:
         return F.col("event_ts") > shifted(time_literal(latest), -length)
@@ -37,12 +39,11 @@ def drift_injection_check(
     scenario, is_recent = F.col("scenario"), in_last(days * DAY)
     is_hit = is_recent & ((scenario == "all_rows") | ((scenario == "fraud_only") & (F.col(LABEL) == 1)))
     histories = (
-        read_transactions(spark, data_dir)
-        .where(in_last(days * DAY + WEEK))
+        transactions.where(in_last(days * DAY + WEEK))
         .withColumn("scenario", F.explode(F.lit(["original", "fraud_only", "all_rows"])))
-        .withColumn("amount", F.when(is_hit, F.round(F.col("amount") * (1 + shift), 2)).otherwise(F.col("amount")))
+        .withColumn("amount", F.when(is_hit, rounded(F.col("amount") * (1 + shift), 2)).otherwise(F.col("amount")))
     )
-    featured = with_features(histories, busy_customers(spark, data_dir), within=["scenario"]).where(is_recent)
+    featured = with_features(histories, within=["scenario"]).where(is_recent)
     scored = featured.withColumn(SCORE, Models.of_inputs(spark, data_dir).champion().probability())
     watched = ["amount", "amount_zscore", "amount_sum_24h", SCORE]
     samples = materialize(settled(scored.select("scenario", *watched)))

@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import DELIVERED_FIELDS, LABEL, MODEL_INPUTS, PREDICTION_COLUMNS, SCORE
+from txnrisk.columns import DELIVERED_FIELDS, LABEL, PREDICTION_COLUMNS, SCORE
 from txnrisk.functions.clock import WEEKLY_BATCH_PREFIX, time_literal
 from txnrisk.operators.ensemble import probability_by
 from txnrisk.operators.features import with_features, with_weekly_batch
 from txnrisk.operators.refresh import refreshed_features
 from txnrisk.operators.revisions import compared_with_stored, last_deliveries
-from txnrisk.operators.skew import BusyKeys, busy_keys
-from txnrisk.plans.features import busy_customers, featured_history, featured_namespace
+from txnrisk.operators.skew import busy_keys
+from txnrisk.plans.features import featured_history, featured_namespace
 from txnrisk.runtime import collect_small, materialize
 from txnrisk.sources.feature_store import with_looked_up
-from txnrisk.sources.inputs import SCHEMAS, input_path, read_input, read_transactions
+from txnrisk.sources.inputs import SCHEMAS, input_path, read_input
 from txnrisk.sources.layout import CHAMPION_EXPORT, PREDICTIONS
 from txnrisk.sources.registry import CHAMPION, TREES, VERSIONS, Models, Registry
 from txnrisk.sources.tables import Namespace
@@ -35,12 +35,10 @@ class ScoringResult:
     batches: list[dict]
 
 
-def store_predictions(
-    namespace: Namespace, transactions: DataFrame, busy: BusyKeys | None = None
-) -> ScoringResult:
+def store_predictions(namespace: Namespace, transactions: DataFrame) -> ScoringResult:
     """Score transactions with the champion and replace the predictions table with them, in weekly batches."""
     models = Registry(namespace).models()
-    scored = with_features(transactions, busy).withColumn(SCORE, models.champion().probability())
+    scored = with_features(transactions).withColumn(SCORE, models.champion().probability())
     table = namespace.table(PREDICTIONS)
     table.replace(with_weekly_batch(scored, transactions).select(*PREDICTION_COLUMNS))
 
@@ -50,15 +48,13 @@ def store_predictions(
     return result
 
 
-def append_batch(
-    namespace: Namespace, transactions: DataFrame, batch: str, busy: BusyKeys | None = None
-) -> None:
+def append_batch(namespace: Namespace, transactions: DataFrame, batch: str) -> None:
     """Score unlabelled transactions, with themselves as their only history, and add them as one batch.
 
     An earlier batch of that name is replaced, so a retry adds no duplicates.
     """
     score = Registry(namespace).models().champion().probability()
-    scored = with_features(transactions, busy).withColumns(
+    scored = with_features(transactions).withColumns(
         {SCORE: score, LABEL: F.lit(None).cast("long"), "batch": F.lit(batch)}
     )
     quoted = batch.replace("\\", "\\\\").replace("'", "\\'")
@@ -131,7 +127,7 @@ def registry_namespace(spark: SparkSession, data_dir: str) -> Namespace:
 def scored_namespace(spark: SparkSession, data_dir: str) -> Namespace:
     """A fresh namespace in which the input champion has scored the input history."""
     namespace = registry_namespace(spark, data_dir)
-    store_predictions(namespace, read_transactions(spark, data_dir), busy_customers(spark, data_dir))
+    store_predictions(namespace, read_input(spark, data_dir, "card_transactions"))
     return namespace
 
 
@@ -151,8 +147,7 @@ def append_scored_batch(spark: SparkSession, data_dir: str, batch: str = "drifte
     """The logged predictions after the waiting deliveries are scored and added as one more batch."""
     namespace = logged_namespace(spark, data_dir)
     Registry(namespace).import_from(data_dir)
-    deliveries = read_input(spark, data_dir, "txn_arrivals")
-    append_batch(namespace, last_deliveries(deliveries), batch, busy_keys(deliveries, "customer_id"))
+    append_batch(namespace, materialize(last_deliveries(read_input(spark, data_dir, "txn_arrivals"))), batch)
     return namespace.table(PREDICTIONS).read()
 
 
@@ -183,17 +178,19 @@ def score_with_past_champions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_history_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: how far features and scores go wrong if the week is scored without the days before it."""
-    busy = busy_customers(spark, data_dir)
+    transactions = read_input(spark, data_dir, "card_transactions").drop(LABEL)
+    busy = busy_keys(transactions, "customer_id")
     score = Models.of_inputs(spark, data_dir).champion().probability()
-    inputs = F.struct(*MODEL_INPUTS)
-    whole = with_features(with_weekly_batch(read_transactions(spark, data_dir, *DELIVERED_FIELDS)), busy)
-    alone = with_features(whole.withColumns({"whole": inputs, "whole_score": score}), busy, within=["batch"])
+    whole = with_features(with_weekly_batch(transactions), busy=busy).withColumns(
+        {"whole_count": F.col("txn_count_24h"), "whole_score": score}
+    )
+    alone = with_features(whole, within=["batch"], has_copies=False, busy=busy)
     return (
         alone.withColumn("change", F.abs(score - F.col("whole_score")))
         .groupBy("batch")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.col("txn_count_24h") != F.col("whole.txn_count_24h")).alias("n_count_changed"),
+            F.count_if(F.col("txn_count_24h") != F.col("whole_count")).alias("n_count_changed"),
             F.count_if(F.col("change") > SCORE_TOLERANCE).alias("n_score_changed"),
             F.avg("change").alias("mean_abs_change"),
             F.max("change").alias("max_abs_change"),

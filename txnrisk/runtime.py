@@ -26,6 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording the call site of every Column operation makes plans several times slower to build.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

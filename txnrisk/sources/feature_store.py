@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,12 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
 def publish(
     table: Table, rows: DataFrame, primary_key: Sequence[str], time_key: str, description: str
 ) -> None:
-    """Replace a feature table, after checking its key, and record its keys and description."""
-    check_primary_key(rows, primary_key)
-    table.replace(rows, primary_key=list(primary_key), time_key=time_key, description=description)
+    """Replace a feature table and record its keys and description.
+
+    The key is checked before the table is touched. The rows are staged for that, so they are computed once.
+    """
+    check = partial(check_primary_key, key=primary_key)
+    table.replace(rows, check, primary_key=list(primary_key), time_key=time_key, description=description)
 
 
 def with_looked_up(

@@ -136,10 +136,17 @@ class Table:
             columns = dict(local_frame(self.spark, [], schema).dtypes)
             self._commit(Version(1, columns, [Part(path)]))
 
-    def replace(self, rows: DataFrame, **properties: Any) -> None:
-        """Replace the rows, the schema and the recorded properties."""
-        number = self.current().number + 1
-        self._commit(Version(number, dict(rows.dtypes), [self._write(rows)], properties))
+    def replace(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **properties: Any
+    ) -> None:
+        """Replace the rows, the schema and the recorded properties.
+
+        `check` sees the computed rows before they become the table, and stops that by raising an error.
+        """
+        version = Version(self.current().number + 1, dict(rows.dtypes), [self._write(rows)], properties)
+        if check:
+            check(self._rows(version, version.parts))
+        self._commit(version)
 
     def replace_where(self, condition: str, rows: DataFrame) -> None:
         """Replace the rows that meet a SQL condition with `rows`, which must all meet it too."""
