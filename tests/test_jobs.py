@@ -93,7 +93,8 @@ def test_a_backfill_leaves_other_times_untouched(spark, awkward_dir):
     for _ in range(2):
         features.backfill_features(namespace, source, datetime(2025, 12, 24), datetime(2026, 1, 2, 12))
     inside = "event_ts >= '2025-12-24' AND event_ts < '2026-01-02 12:00'"
-    sql = f"{features_sql.MERGED_FEATURES} WHERE {inside} UNION ALL {features_sql.HISTORY_FEATURES} WHERE NOT ({inside})"
+    sql = f"""{features_sql.MERGED_FEATURES} WHERE {inside}
+        UNION ALL {features_sql.HISTORY_FEATURES} WHERE NOT ({inside})"""
     assert_matches_sql(namespace.table(FEATURES).read(), sql, awkward_dir)
 
 
@@ -106,8 +107,9 @@ def test_appending_a_batch_again_replaces_it(spark, inputs, awkward_dir):
     namespace = scoring.logged_namespace(spark, awkward_dir)
     Registry(namespace).import_from(awkward_dir)
     delivered, odd_name = last_deliveries(inputs["txn_arrivals"]), "it's \\ new"
-    for rows, batch in [(delivered, "drifted"), (delivered, odd_name), (delivered, "drifted"), (delivered.limit(0), odd_name)]:
-        scoring.append_batch(namespace, rows, batch)
+    for batch in ("drifted", odd_name, "drifted"):
+        scoring.append_batch(namespace, delivered, batch)
+    scoring.append_batch(namespace, delivered.limit(0), odd_name)
     assert_matches_sql(namespace.table(PREDICTIONS).read(), scoring_sql.EXTENDED_PREDICTIONS, awkward_dir)
 
 

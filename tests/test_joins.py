@@ -20,18 +20,15 @@ def at(hour):
 @pytest.mark.parametrize("busy", [{}, {1: 10**9, None: 10**9}], ids=["whole", "in slices"])
 def test_asof_join_takes_the_version_in_force(spark, busy):
     versions = [(1, 10, 1.0), (1, 12, 2.0), (1, 14, None), (1, None, 8.0), (None, 1, 9.0)]
-    expected = {(1, 9): None, (1, 10): 1.0, (1, 13): 2.0, (1, 15): None, (2, 13): None, (None, 13): None, (1, None): None}
-    joined = asof_join(
-        local_frame(spark, [{"k": k, "t": at(hour)} for k, hour in expected], "k long, t timestamp_ntz"),
-        local_frame(
-            spark, [{"k": k, "since": at(hour), "v": v} for k, hour, v in versions], "k long, since timestamp_ntz, v double"
-        ),
-        key="k",
-        time="t",
-        valid_from="since",
-        busy=busy,
-    )
-    assert_same_rows(joined.select("k", F.hour("t"), "v").collect(), [(*asked, v) for asked, v in expected.items()])
+    expected = [(1, 9, None), (1, 10, 1.0), (1, 13, 2.0), (1, 15, None)]
+    expected += [(2, 13, None), (None, 13, None), (1, None, None)]
+
+    def table(rows, time):
+        records = [{"k": key, time: at(hour), "v": value} for key, hour, value in rows]
+        return local_frame(spark, records, f"k long, {time} timestamp_ntz, v double")
+
+    joined = asof_join(table(expected, "asked").drop("v"), table(versions, "since"), "k", "asked", "since", busy)
+    assert_same_rows(joined.select("k", F.hour("asked"), "v").collect(), expected)
 
 
 def test_busy_keys_are_found_and_sized(spark):

@@ -181,8 +181,10 @@ def test_walking_forward_never_uses_labels_of_the_same_or_a_later_week(spark, aw
     sql = f"""SELECT transaction_id, batch, (SELECT count(is_fraud) FROM {weekly} old WHERE old.batch < new.batch)
         FROM {weekly} new WHERE batch > 'week_00'"""
     assert_same_rows([row[:3] for row in first], run_sql(sql, awkward_dir))
-    ((flipped_week,),) = run_sql(f"SELECT min(batch) FROM {shared_sql.split(weekly)} WHERE split = 'holdout'", awkward_dir)
-    assert {a.batch for a, b in zip(first, second) if a != b} == {row.batch for row in first if row.batch > flipped_week}
+    sql = f"SELECT min(batch) FROM {shared_sql.split(weekly)} WHERE split = 'holdout'"
+    ((first_flipped,),) = run_sql(sql, awkward_dir)
+    changed = {row.batch for row, other in zip(first, second) if row != other}
+    assert changed == {row.batch for row in first if row.batch > first_flipped}
 
 
 def test_weekly_models_find_fraud(spark, larger_sample_dir):

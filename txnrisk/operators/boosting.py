@@ -66,8 +66,9 @@ class Binning:
             return F.when(F.col(name).isNull(), 0).otherwise(1 + above).alias(name)
         values = self.codes[name]
         place = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(name))
+        # MLlib reads this mark, which makes it split on sets of codes, only from a double column.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(values) + 1, 2)}}
-        return F.when(place > 0, place - 1).otherwise(len(values)).cast("int").alias(name, metadata=nominal)
+        return F.when(place > 0, place - 1).otherwise(len(values)).cast("double").alias(name, metadata=nominal)
 
     def test(self, name: str, left_side: Sequence[float], left: int, right: int) -> Node:
         """Restate on raw values a split that MLlib made on bins."""

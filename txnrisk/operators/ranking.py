@@ -4,7 +4,7 @@ Rows are reduced to counts per distinct score before anything is ordered, so tie
 cost nothing. Every metric takes grouping columns, so all batches, segments or models share one plan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,7 +74,9 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = (), weight: str | Non
     )
 
 
-def compare_scores(rows: DataFrame, scores: dict, name: str, by: Sequence[str] = ()) -> DataFrame:
+def compare_scores(
+    rows: DataFrame, scores: Mapping[int | str, Column], name: str, by: Sequence[str] = ()
+) -> DataFrame:
     """`ranking_quality` of several score expressions on the same rows. Their keys go to the column `name`."""
     variants = [F.struct(F.lit(key).alias(name), score.alias(SCORE)) for key, score in scores.items()]
     return ranking_quality(rows.select(*by, LABEL, F.inline(F.array(*variants))), [name, *by])
