@@ -19,6 +19,11 @@ KOLMOGOROV_FLAT_BELOW = 0.2
 KOLMOGOROV_TERMS = 100
 
 
+def double_sql(number: float) -> str:
+    """A number as a SQL constant that reads back as exactly the same double."""
+    return f"double('{number!r}')"
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0 instead of null when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

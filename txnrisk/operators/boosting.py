@@ -1,36 +1,43 @@
-"""Fitting class-weighted gradient-boosted trees with MLlib.
+"""Fitting class-weighted gradient-boosted trees in few passes over the data.
 
-Boosting passes over its input once per level of every tree, 1,500 times at the default size. Trees see only
-which bin a value falls in, so rows that agree in every bin and in the label are interchangeable. The rows are
-therefore counted into such cells once, and MLlib fits on the weighted cells. Every row keeps its full weight,
-while the number of cells levels off as the table grows.
+Trees see only which bin a value falls in, so the rows are first counted into cells that agree in every bin.
+Every row keeps its full weight, while the number of cells levels off as the table grows. A pass is then one
+Spark aggregation of gradient histograms over all cells, and splits are chosen from those sums.
+
+MLlib's `GBTClassifier` makes one pass per level of every tree, 1,500 at the default size. Here trees go
+through the passes in groups, as on an assembly line: each pass starts a group, deepens those under way by a
+level and completes the oldest, which makes 20 passes. So a tree's splits are chosen while the few groups
+before it are unfinished, each among a random half of the inputs so that a group's trees differ. Its leaf
+values are still fitted to what all earlier trees leave unexplained.
 """
 
 import math
-import sys
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
-from txnrisk.functions.statistics import count_true, total
-from txnrisk.operators.ensemble import Node, TreeEnsemble
-from txnrisk.operators.quantiles import exact_edges, value_counts
-from txnrisk.runtime import collect_small, concurrently, materialize, scratch_path, shuffle_partitions
+from txnrisk.columns import LABEL, MODEL_INPUTS, TEXT_INPUTS
+from txnrisk.functions.statistics import total
+from txnrisk.operators.binning import Binning
+from txnrisk.operators.ensemble import Node, Tree, TreeEnsemble
+from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, GradientSums
+from txnrisk.runtime import materialize, materialize_measured
+
+INPUTS_PER_LEVEL = len(MODEL_INPUTS) // 2
+
+# A group is as many trees as make up one full Newton step. The sums of a pass grow with its square.
+MAX_GROUP_SIZE = 25
 
-# Each class contributes its own quantiles, which gives the rare frauds as many bins as the clean rows.
-BINS_PER_CLASS = 24
+# The furthest that a full step may move the log-odds, since the curvature behind it holds only nearby.
+MAX_STEP = 3.0
 
-# The most common values of a text input get a code each; rarer ones share the code of null and unseen text.
-MAX_CODED_VALUES = 2 * BINS_PER_CLASS - 1
+CELLS_PER_TASK = 15_000
 
-CELLS_PER_TASK = 10_000
-TREES_PER_CHECKPOINT = 15
+# The sums of this few tasks are fetched as they are. More are first added up in a shuffle.
+MAX_FETCHED_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -40,47 +47,22 @@ class BoostingParams:
     n_trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 5
-    min_cells_per_leaf: int = 20
+
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or not 0 < self.learning_rate <= 1 or not 2 <= self.max_leaves <= WORD_BITS:
+            raise ValueError(f"Expected some trees, a learning rate in (0, 1] and 2 to {WORD_BITS} leaves: {self}")
 
     @property
     def max_leaves(self) -> int:
         return 2**self.max_depth
 
+    @property
+    def group_size(self) -> int:
+        return min(int(1 / self.learning_rate), MAX_GROUP_SIZE)
 
-@dataclass(frozen=True)
-class Binning:
-    """The bin edges of each numeric input and the coded values of each text input, in ascending order."""
-
-    edges: Mapping[str, Sequence[float]]
-    codes: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Binning":
-        """Take the bins from training rows. They are exact, so the same rows always give the same model."""
-        return cls(*concurrently(rows.sparkSession, [lambda: _class_edges(rows), lambda: _common_values(rows)]))
-
-    def column(self, name: str) -> Column:
-        """An input's bin. A null number is in bin 0, and a number on an edge goes down, as it does in trees."""
-        if name in self.edges:
-            above = count_true(F.col(name) > edge for edge in self.edges[name])
-            return F.when(F.col(name).isNull(), 0).otherwise(1 + above).alias(name)
-        values = self.codes[name]
-        place = F.array_position(F.lit(list(values)).cast("array<string>"), F.col(name))
-        # MLlib reads this mark, which makes it split on sets of codes, only from a double column.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(values) + 1, 2)}}
-        return F.when(place > 0, place - 1).otherwise(len(values)).cast("double").alias(name, metadata=nominal)
-
-    def test(self, name: str, left_side: Sequence[float], left: int, right: int) -> Node:
-        """Restate on raw values a split that MLlib made on bins."""
-        if name in self.edges:
-            last_bin = math.floor(left_side[0])
-            threshold = self.edges[name][last_bin - 1] if last_bin else -sys.float_info.max
-            return Node(name, threshold, None, True, left, right)
-        values, listed = self.codes[name], {int(code) for code in left_side}
-        if len(values) in listed:
-            # Unlisted text can only go right, so the two sides change places.
-            listed, left, right = set(range(len(values))) - listed, right, left
-        return Node(name, None, [values[code] for code in sorted(listed)], False, left, right)
+    @property
+    def n_passes(self) -> int:
+        return math.ceil(self.n_trees / self.group_size) + self.max_depth
 
 
 @dataclass(frozen=True)
@@ -93,37 +75,36 @@ class FittedModel:
     category_codes: Mapping[str, Sequence[str]]
 
 
-def class_balance(rows: DataFrame, weight: str | None = None) -> DataFrame:
+def class_balance(rows: DataFrame) -> DataFrame:
     """One row with the size of each class and `scale_pos_weight`, the weight of a fraud that evens them out."""
-    copies = F.col(weight) if weight else F.lit(1)
-    negatives, positives = (total(F.when(F.col(LABEL) == label, copies)) for label in (0, 1))
-    return rows.agg(
-        total(copies).alias("n_train"),
+    return rows.agg(*_balance(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)))
+
+
+def _balance(negatives: Column, positives: Column) -> list[Column]:
+    return [
+        (negatives + positives).alias("n_train"),
         negatives.alias("n_negative"),
         positives.alias("n_positive"),
         (negatives / F.greatest(positives, F.lit(1))).alias("scale_pos_weight"),
-    )
+    ]
 
 
 class Trainer:
     """Labelled feature rows, reduced to cells once so that any number of models can be fitted on them.
 
-    The rows are scanned three times, so costly ones should be materialized first.
+    The rows are scanned three times, so costly ones should be staged first. The cells are checkpointed and
+    a pass keeps nothing on the executors, so losing one costs only its running tasks.
     """
 
     def __init__(self, rows: DataFrame):
-        self.spark = rows.sparkSession
         self.binning = Binning.of(rows)
-        binned = rows.select(*(self.binning.column(name) for name in MODEL_INPUTS), LABEL)
-        counts = materialize(binned.groupBy(*MODEL_INPUTS, LABEL).count())
-        self.balance = class_balance(counts, "count").first()
-
-        # Tasks are sized by the cells, and their order is fixed so that sums round the same way in every run.
-        tasks = min(counts.count() // CELLS_PER_TASK + 2, shuffle_partitions(self.spark))
-        ordered = counts.repartition(tasks, *MODEL_INPUTS).sortWithinPartitions(*MODEL_INPUTS, LABEL)
-        weight = F.col("count") * F.when(F.col(LABEL) == 1, self.balance.scale_pos_weight).otherwise(1.0)
-        vectors = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(ordered)
-        self.cells = materialize(vectors.select("features", LABEL, weight.alias("weight")))
+        counts = rows.groupBy(*map(self.binning.column, MODEL_INPUTS)).agg(
+            F.count_if(F.col(LABEL) == 1).alias("frauds"), F.count_if(F.col(LABEL) == 0).alias("cleans")
+        )
+        cells, self.balance = materialize_measured(counts, *_balance(total("cleans"), total("frauds")))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = min(self.balance.n_rows // CELLS_PER_TASK + 2, cores)
+        self.cells = materialize(cells.repartition(self.n_tasks, *MODEL_INPUTS))
 
     @property
     def has_both_labels(self) -> bool:
@@ -133,55 +114,95 @@ class Trainer:
     def fit(self, params: BoostingParams) -> FittedModel:
         """Fit a model. Without both labels it is a single leaf that holds the smoothed fraud share."""
         if self.has_both_labels:
-            ensemble = self.to_ensemble(self.boost(params))
+            forest = _Forest(self.binning, params, self.balance.scale_pos_weight, 2 * self.balance.n_negative)
+            for number in range(params.n_passes):
+                wanted = forest.sums_for_pass(number)
+                forest.advance(wanted, self._add_up(wanted))
+            trees = [forest.nodes(tree) for tree in range(params.n_trees)]
         else:
-            odds = (self.balance.n_positive + 1) / (self.balance.n_negative + 1)
-            ensemble = TreeEnsemble([[Node(leaf_value=math.log(odds))]])
-        return FittedModel(ensemble, params, self.balance.scale_pos_weight, self.binning.codes)
-
-    def boost(self, params: BoostingParams) -> GBTClassificationModel:
-        """MLlib's model, which works on bins."""
-        return GBTClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            maxIter=params.n_trees,
-            stepSize=params.learning_rate,
-            maxDepth=params.max_depth,
-            minInstancesPerNode=params.min_cells_per_leaf,
-            maxBins=2 * BINS_PER_CLASS,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-            seed=0,
-        ).fit(self.cells)
-
-    def to_ensemble(self, model: GBTClassificationModel) -> TreeEnsemble:
-        """The same model in the registry's form. Saving it is how MLlib hands out its nodes as a table."""
-        path = scratch_path(self.spark, "trees")
-        model.write().save(path)
-        weights = model.treeWeights
-        most_nodes = len(weights) * 2 ** (model.getMaxDepth() + 1)
-        nodes = collect_small(self.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*"), most_nodes)
-        trees = [[] for _ in weights]
-        for node in sorted(nodes, key=lambda node: (node.treeID, node.id)):
-            trees[node.treeID].append(self._node(node, weights[node.treeID]))
-        return TreeEnsemble(trees)
-
-    def _node(self, node: Row, tree_weight: float) -> Node:
-        if node.leftChild < 0:
-            # MLlib's margin is half the log-odds.
-            return Node(leaf_value=2 * tree_weight * node.prediction)
-        name = MODEL_INPUTS[node.split.featureIndex]
-        return self.binning.test(name, node.split.leftCategoriesOrThreshold, node.leftChild, node.rightChild)
-
-
-def _class_edges(rows: DataFrame) -> dict[str, list[float]]:
-    found = defaultdict(set)
-    for row in collect_small(exact_edges(rows, NUMERIC_INPUTS, [LABEL], BINS_PER_CLASS)):
-        found[row.feature].update(row.edges)
-    return {name: sorted(found[name]) for name in NUMERIC_INPUTS}
-
-
-def _common_values(rows: DataFrame) -> dict[str, list[str]]:
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n"), "value"))
-    counts = value_counts(rows, TEXT_INPUTS, kind="string").where("n > 0")
-    common = collect_small(counts.withColumn("place", place).where(F.col("place") <= MAX_CODED_VALUES))
-    return {name: sorted(row.value for row in common if row.feature == name) for name in TEXT_INPUTS}
+            trees = [[Node(leaf_value=math.log((self.balance.n_positive + 1) / (self.balance.n_negative + 1)))]]
+        return FittedModel(TreeEnsemble(trees), params, self.balance.scale_pos_weight, self.binning.codes)
+
+    def _add_up(self, wanted: GradientSums) -> np.ndarray:
+        sums = self.cells.mapInArrow(wanted.of_partition, "place long, amount double")
+        if self.n_tasks > MAX_FETCHED_TASKS:
+            sums = sums.groupBy("place").agg(F.sum("amount").alias("amount"))
+        fetched, vector = sums.toArrow(), wanted.zeros()
+        np.add.at(vector, fetched["place"].to_numpy(), fetched["amount"].to_numpy())
+        return vector
+
+
+class _Forest:
+    """The trees of a fit in progress, over bins. A node that is not split sends everything left."""
+
+    def __init__(self, binning: Binning, params: BoostingParams, fraud_weight: float, total_weight: int):
+        self.binning, self.params, self.fraud_weight = binning, params, fraud_weight
+        # Each leaf is pulled towards 0 by the weight of one row of the rarer class, so no single row decides it.
+        self.shrinkage = max(fraud_weight, 1.0)
+        self.unit = 2.0 ** (total_weight.bit_length() - 50)
+        self.reachable = np.full((len(MODEL_INPUTS), binning.n_bins, params.n_trees), FULL_WORD, np.uint32)
+        self.leaf_values = np.zeros((params.n_trees, params.max_leaves))
+        self.splits: dict[tuple[int, int, int], tuple[str, list[int]]] = {}
+
+    def sums_for_pass(self, number: int) -> GradientSums:
+        """What a pass has to add up. A group gains one level per pass, from the pass with its own number on."""
+        depth = self.params.max_depth
+        levels = number - np.arange(self.params.n_trees) // self.params.group_size
+        growing = levels[(0 <= levels) & (levels < depth)]
+        draws = np.random.default_rng(number).random((len(growing), len(MODEL_INPUTS)))
+        return GradientSums(
+            reachable=np.ascontiguousarray(self.reachable[:, :, levels >= 0]),
+            leaf_values=self.leaf_values[levels > depth],
+            n_shaped=int(np.sum(levels == depth)),
+            levels=growing.tolist(),
+            inputs=draws.argsort(axis=1)[:, :INPUTS_PER_LEVEL],
+            depth=depth,
+            fraud_weight=self.fraud_weight,
+            unit=self.unit,
+        )
+
+    def advance(self, sums: GradientSums, vector: np.ndarray) -> None:
+        """Give the shaped trees their leaf values, and the growing ones another level."""
+        (residuals, curvatures), by_leaf, shared = sums.results(vector)
+        first = len(sums.leaf_values)
+        values = self.leaf_values[first : first + sums.n_shaped]
+        for tree in range(sums.n_shaped):
+            unexplained = by_leaf[tree] - np.einsum("tij,tj->i", shared[tree, :tree], values[:tree])
+            step = unexplained / (shared[tree, tree].diagonal() + self.shrinkage)
+            values[tree] = self.params.learning_rate * step.clip(-MAX_STEP, MAX_STEP)
+        for tree, found in enumerate(zip(sums.levels, sums.inputs, residuals, curvatures), first + sums.n_shaped):
+            self._split_level(tree, *found)
+
+    def _split_level(
+        self, tree: int, level: int, inputs: np.ndarray, residual: np.ndarray, curvature: np.ndarray
+    ) -> None:
+        """Split each node of a level where that lowers the loss most. The sums are by input, node and bin."""
+        sums = np.array([residual[:, : 2**level], curvature[:, : 2**level]])
+        # Numbers are cut in their own order, and text in the order of how much fraud is unexplained in it.
+        is_text = np.array([MODEL_INPUTS[column] in TEXT_INPUTS for column in inputs])[:, None, None]
+        order = np.argsort(is_text * sums[0] / (sums[1] + self.shrinkage), kind="stable")
+        left = np.take_along_axis(sums, order[None], axis=-1).cumsum(axis=-1)
+        whole = left[..., -1:]
+        gains = self._loss_saved(left) + self._loss_saved(whole - left) - self._loss_saved(whole)
+
+        half = self.params.max_leaves >> (level + 1)
+        for node in np.flatnonzero(gains.max(axis=(0, 2)) > 0).tolist():
+            choice, last = divmod(gains[:, node].argmax(), self.binning.n_bins)
+            left_bins, right_bins = np.split(order[choice, node], [last + 1])
+            left_leaves = (2**half - 1) << (2 * half * node)
+            self.reachable[inputs[choice], right_bins, tree] &= FULL_WORD ^ left_leaves
+            self.splits[tree, level, node] = (MODEL_INPUTS[inputs[choice]], left_bins.tolist())
+
+    def _loss_saved(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + self.shrinkage)
+
+    def nodes(self, tree: int, level: int = 0, node: int = 0, position: int = 0) -> Tree:
+        """A finished tree, or the part of it below one node that starts at `position`, in the registry's form."""
+        if level == self.params.max_depth:
+            return [Node(leaf_value=float(self.leaf_values[tree, node]))]
+        if (tree, level, node) not in self.splits:
+            return self.nodes(tree, level + 1, 2 * node, position)
+        left = self.nodes(tree, level + 1, 2 * node, position + 1)
+        right = self.nodes(tree, level + 1, 2 * node + 1, position + 1 + len(left))
+        test = self.binning.node(*self.splits[tree, level, node], position + 1, position + 1 + len(left))
+        return [test, *left, *right]

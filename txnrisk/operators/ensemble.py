@@ -1,14 +1,13 @@
 """Scoring rows with a stored tree ensemble.
 
-As one SQL expression, hundreds of trees outgrow what the JVM will compile. So scoring is the one step that
-runs in Python, on Arrow batches and without a shuffle. It does not walk the trees. For every input, a table
-says which leaves each range of values can still reach, one bit per leaf; the AND of a row's table lines leaves
-one bit per tree (after Lucchese et al., "QuickScorer", SIGIR 2015).
+As one SQL expression, hundreds of trees outgrow what the JVM will compile. So a model is turned into the
+lookup tables that `kernels` describes, and applied to Arrow batches where the rows lie, without a shuffle.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnrisk.columns import MODEL_INPUTS, TEXT_INPUTS
-
-WORD_BITS = 32
-FULL_WORD = (1 << WORD_BITS) - 1
+from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, Scorer
 
 # The tables travel to every executor, so their size is checked.
 MAX_TABLE_BYTES = 512 * 2**20
 
-# Rows are scored in chunks of about this many words, which stay in the processor's cache.
-WORDS_PER_CHUNK = 40_000
-
 
 @dataclass(frozen=True)
 class Node:
@@ -57,22 +51,32 @@ class TreeEnsemble:
 
         `without` names an input to treat as null. Rows that fail `only` cost nothing and get null.
         """
-        return self.staged_probabilities([len(self.trees)], without, only)[0]
+        scorer, stops = self._scorer, self._first_words[-1:]
+
+        def fraud_score(*columns: pa.Array) -> pa.Array:
+            return scorer.scores(columns, stops)[0]
 
-    def staged_probabilities(
-        self, tree_counts: Sequence[int], without: str | None = None, only: Column | None = None
-    ) -> Column:
+        return F.arrow_udf(fraud_score, "double")(*self._arguments(without, only))
+
+    def staged_probabilities(self, tree_counts: Sequence[int]) -> Column:
         """An array with each row's score from the first n trees, for every n of `tree_counts`."""
-        inputs = [F.lit(None) if name == without else self._numeric_form(name) for name in MODEL_INPUTS]
-        wanted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
-        scorer = F.arrow_udf(self._batch_scorer(tree_counts), "array<double>")
-        return scorer(wanted, *(column.cast("double") for column in inputs))
+        scorer, stops = self._scorer, [self._first_words[count] for count in tree_counts]
+        names = [f"stage_{stage}" for stage in range(len(stops))]
 
-    def _numeric_form(self, name: str) -> Column:
-        """Text becomes its place among the tested values, counted from 1, or 0 if no node tests it."""
-        if name not in TEXT_INPUTS:
-            return F.col(name)
-        return F.array_position(F.lit(self._tested[name]).cast("array<string>"), F.col(name))
+        def fraud_scores(*columns: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(scorer.scores(columns, stops), names)
+
+        stages = F.arrow_udf(fraud_scores, ", ".join(f"{name} double" for name in names))(*self._arguments())
+        return F.array(*(stages[name] for name in names))
+
+    def _arguments(self, without: str | None = None, only: Column | None = None) -> list[Column]:
+        """Whether a row is wanted, and its inputs as numbers: text is its place among the tested values."""
+        numbers = {name: F.col(name) for name in MODEL_INPUTS}
+        numbers |= {name: place_among(name, self._tested[name]) for name in TEXT_INPUTS}
+        if without:
+            numbers[without] = F.lit(None)
+        wanted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
+        return [wanted, *(numbers[name].cast("double") for name in MODEL_INPUTS)]
 
     @cached_property
     def _tested(self) -> dict[str, list]:
@@ -99,25 +103,34 @@ class TreeEnsemble:
         return np.append(at_most, [False, bool(node.null_left)])
 
     @cached_property
-    def _tables(self) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Reachable leaves by input, range and word; leaf values by word and bit; each tree's first word."""
-        leaves = [[at for at, node in enumerate(tree) if node.feature is None] for tree in self.trees]
-        first_word = np.cumsum([0, *(-(-len(positions) // WORD_BITS) for positions in leaves)])
-        shapes = {name: (first_word[-1], len(ends) + 2) for name, ends in self._range_ends.items()}
+    def _leaves(self) -> list[list[int]]:
+        return [[at for at, node in enumerate(tree) if node.feature is None] for tree in self.trees]
+
+    @cached_property
+    def _first_words(self) -> list[int]:
+        """Where each tree's words start, and where the last one's end. A large tree takes several words."""
+        return list(accumulate((-(-len(leaves) // WORD_BITS) for leaves in self._leaves), initial=0))
+
+    @cached_property
+    def _scorer(self) -> Scorer:
+        n_words = self._first_words[-1]
+        shapes = {name: (n_words, len(ends) + 2) for name, ends in self._range_ends.items()}
         if sum(words * ranges for words, ranges in shapes.values()) * WORD_BITS // 8 > MAX_TABLE_BYTES:
             raise ValueError(f"A model of {len(self.trees):,} trees is too large to send to the executors")
 
         reachable = {name: np.full(shape, FULL_WORD, np.uint32) for name, shape in shapes.items()}
         # The extra value, 0, is for the words of a large tree that don't hold the reached leaf.
-        leaf_values = np.zeros((first_word[-1], WORD_BITS + 1))
-        for tree, positions, start in zip(self.trees, leaves, first_word):
+        leaf_values = np.zeros((n_words, WORD_BITS + 1))
+        for tree, positions, start in zip(self.trees, self._leaves, self._first_words):
             for word, offset in enumerate(range(0, len(positions), WORD_BITS), start):
                 in_word = positions[offset : offset + WORD_BITS]
                 leaf_values[word, : len(in_word)] = [tree[at].leaf_value for at in in_word]
                 lines = {name: table[word] for name, table in reachable.items()}
                 bits = {at: 1 << bit for bit, at in enumerate(in_word)}
                 lines[MODEL_INPUTS[0]] &= self._rule_out_leaves(tree, 0, bits, lines)
-        return [np.ascontiguousarray(table.T) for table in reachable.values()], leaf_values, first_word
+        # NumPy sorts NaN, which is how a null arrives, above infinity and so into the last range.
+        range_ends = [np.append(ends, np.inf) for ends in self._range_ends.values()]
+        return Scorer(range_ends, [np.ascontiguousarray(table.T) for table in reachable.values()], leaf_values)
 
     def _rule_out_leaves(
         self, tree: Tree, at: int, bits: Mapping[int, int], lines: dict[str, np.ndarray]
@@ -131,33 +144,10 @@ class TreeEnsemble:
         lines[node.feature] &= ~np.where(self._ranges_going_left(node), np.uint32(right), np.uint32(left))
         return left | right
 
-    def _batch_scorer(self, tree_counts: Sequence[int]) -> Callable[..., pa.Array]:
-        """The function that executors run. It holds only arrays, so they need not import this package."""
-        reachable, leaf_values, first_word = self._tables
-        # NumPy sorts NaN, which is how a null arrives, above infinity and so into the last range.
-        range_ends = [np.append(ends, np.inf) for ends in self._range_ends.values()]
-        stops = [int(first_word[count]) for count in tree_counts]
-        word_offsets = np.arange(len(leaf_values)) * leaf_values.shape[1]
-        chunk_rows = max(WORDS_PER_CHUNK // max(len(leaf_values), 1), 1)
 
-        def fraud_scores(*columns: pa.Array) -> pa.Array:
-            wanted, *inputs = (column.to_numpy(zero_copy_only=False) for column in columns)
-            rows = np.flatnonzero(wanted)
-            ranges = [np.searchsorted(ends, values[rows]) for ends, values in zip(range_ends, inputs)]
-            log_odds = np.zeros((len(wanted), len(stops)))
-            for start in range(0, len(rows), chunk_rows):
-                chunk = slice(start, start + chunk_rows)
-                words = reachable[0].take(ranges[0][chunk], axis=0)
-                for table, found in zip(reachable[1:], ranges[1:]):
-                    words &= table.take(found[chunk], axis=0)
-                reached = leaf_values.take(np.bitwise_count(words - 1) + word_offsets)
-                for stage, stop in enumerate(stops):
-                    log_odds[rows[chunk], stage] = reached[:, :stop].sum(axis=1)
-            scores = 1 / (1 + np.exp(-log_odds.ravel()))
-            offsets = np.arange(len(wanted) + 1, dtype=np.int32) * len(stops)
-            return pa.ListArray.from_arrays(offsets, scores, mask=pa.array(~wanted))
-
-        return fraud_scores
+def place_among(text: str, values: Sequence[str]) -> Column:
+    """A text column's place among `values`, counted from 1; 0 for other text and null for null."""
+    return F.array_position(F.lit(list(values)).cast("array<string>"), F.col(text))
 
 
 def probability_by(choice: Column, models: Mapping[object, TreeEnsemble]) -> Column:

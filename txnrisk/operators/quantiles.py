@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.operators.running import with_running_totals
@@ -44,22 +44,16 @@ def exact_edges(
     """
     group = [*by, "feature"]
     counts = value_counts(rows, features, by).where(F.col("value").isNotNull())
-    scaled = F.col("k") * (F.col("n_total") - 1)
-    position, fraction = F.call_function("div", scaled, F.lit(bins)), scaled % bins / bins
-
-    def holds(place: Column) -> Column:
-        return (F.col("n_running") - F.col("n") <= place) & (place < F.col("n_running"))
-
-    below, above = F.min("value"), F.max("value")
-    return (
-        with_running_totals(counts, "value", {"n": group})
-        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(bins - 1))))
-        .where(holds(position) | holds(position + 1))
-        .groupBy(*group, "k")
-        .agg(F.round(below + (above - below) * F.max(fraction), EDGE_DECIMALS).alias("edge"))
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    )
+
+    def edge(k: int) -> str:
+        scaled_position = f"{k} * (n_total - 1)"
+        below = f"min(if(n_running * {bins} > {scaled_position}, value, NULL))"
+        above = f"min(if((n_running - 1) * {bins} >= {scaled_position}, value, NULL))"
+        fraction = f"({k} * (max(n_total) - 1) % {bins} / {bins})"
+        return f"round({below} + ({above} - {below}) * {fraction}, {EDGE_DECIMALS})"
+
+    edges = F.expr(f"array({', '.join(map(edge, range(1, bins)))})")
+    return with_running_totals(counts, "value", {"n": group}).groupBy(*group).agg(edges.alias("edges"))
 
 
 def sketched_quantiles(

@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.runtime import broadcast_if_small, collect_small, materialize, shuffle_partitions
+from txnrisk.runtime import broadcast_if_small, materialize, materialize_measured, shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
@@ -33,7 +33,7 @@ def with_running_totals(
     for weight, grouping in weights.items():
         by_grouping[tuple(grouping)].append(weight)
     direction = "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
-    ranged = _with_ranges(materialize(counts), value)
+    ranged = _with_ranges(counts, value)
 
     rows = ranged.selectExpr("*", "true AS _is_data")
     for grouping, names in by_grouping.items():
@@ -73,11 +73,13 @@ def _with_ranges(counts: DataFrame, value: str) -> DataFrame:
     """Add `_range`. The cuts are drawn from all groups together, which bounds a range of any one group."""
     n_ranges = min(RANGES_PER_TASK * shuffle_partitions(counts.sparkSession), MAX_RANGES)
     n_draws = n_ranges * DRAWS_PER_RANGE
-    drawn = counts.select(value).dropna().sample(n_draws / max(counts.count(), n_draws), seed=0)
-    cuts = sorted(found for (found,) in collect_small(drawn, 4 * n_draws))[::DRAWS_PER_RANGE]
+    stored, size = materialize_measured(counts)
+    # About `n_draws` values are fetched, whatever the size of the table.
+    drawn = stored.select(value).dropna().sample(n_draws / max(size.n_rows, n_draws), seed=0).collect()
+    cuts = sorted(found for (found,) in drawn)[::DRAWS_PER_RANGE]
     splits = sorted({-inf, 0.0, *cuts, inf})
     ranges = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep")
-    return ranges.transform(counts).withColumn("_range", F.expr("int(_range)"))
+    return ranges.transform(stored).withColumn("_range", F.expr("int(_range)"))
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -20,6 +20,8 @@ SLICES_PER_PASS = 10_000
 # The approximate cut-off is at most one part in this many away from the wanted rank.
 CUTOFF_ACCURACY = 5_000
 
+_ORDER = ("micros", "id")
+
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -45,7 +47,7 @@ def time_split(rows: DataFrame, share: Fraction = TRAIN_SHARE, max_sorted: int =
     The table is not sorted. Counts per day show which day holds the boundary, finer counts narrow that down
     (by id once all remaining rows share an instant), and only the last few rows are put in order.
     """
-    keys = rows.select(to_micros("event_ts").alias("micros"), F.col("transaction_id").alias("id"))
+    keys = rows.select("event_ts", to_micros("event_ts").alias("micros"), F.col("transaction_id").alias("id"))
     slices = _slices(keys, "micros", DAY)
     n_rows = sum(found.size for found in slices)
     n_train = place = int(n_rows * share)
@@ -56,12 +58,14 @@ def time_split(rows: DataFrame, share: Fraction = TRAIN_SHARE, max_sorted: int =
             if place <= found.size:
                 break
             place -= found.size
-        spans = {name: (found[f"first_{name}"], found[f"last_{name}"]) for name in keys.columns}
-        keys = keys.where(F.col("micros").between(*spans["micros"]) & F.col("id").between(*spans["id"]))
+        spans = {name: (found[f"first_{name}"], found[f"last_{name}"]) for name in _ORDER}
+        # A condition on the stored columns reaches the scan, which then skips the other days.
+        times = (time_literal(EPOCH + timedelta(microseconds=micros)) for micros in spans["micros"])
+        keys = keys.where(F.col("event_ts").between(*times) & F.col("id").between(*spans["id"]))
         divisible = [(name, last - first) for name, (first, last) in spans.items() if first < last]
         if found.size <= max_sorted or not divisible:
-            micros, last_id = keys.orderBy("micros", "id").offset(place - 1).first()
-            return TimeSplit(n_train, n_rows - n_train, EPOCH + timedelta(microseconds=micros), last_id)
+            last = keys.orderBy(*_ORDER).offset(place - 1).first()
+            return TimeSplit(n_train, n_rows - n_train, EPOCH + timedelta(microseconds=last.micros), last.id)
         name, extent = divisible[0]
         slices = _slices(keys, name, extent // SLICES_PER_PASS + 1)
 
@@ -70,8 +74,8 @@ def _slices(keys: DataFrame, name: str, width: int) -> list[Row]:
     """The size and the key ranges of every occupied slice of one key column, in ascending order."""
     summary = keys.groupBy(F.expr(f"{name} div {width}").alias("number")).agg(
         F.count("*").alias("size"),
-        *(F.min(key).alias(f"first_{key}") for key in keys.columns),
-        *(F.max(key).alias(f"last_{key}") for key in keys.columns),
+        *(F.min(key).alias(f"first_{key}") for key in _ORDER),
+        *(F.max(key).alias(f"last_{key}") for key in _ORDER),
     )
     return sorted(collect_small(summary))
 

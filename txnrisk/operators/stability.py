@@ -5,41 +5,55 @@ the counts have the grouping columns, `feature`, `cell` and `n`. Nulls are left
 row with a null cell and `n` 0, so that a sample without values still gets its result row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.statistics import bin_number, psi_term, total
-from txnrisk.operators.quantiles import DECILES, exact_edges, long_form
-from txnrisk.runtime import broadcast_if_small, materialize
+from txnrisk.functions.statistics import double_sql, psi_term, total
+from txnrisk.operators.quantiles import DECILES, exact_edges, value_counts
+from txnrisk.runtime import broadcast_if_small, collect_small, materialize
 
 
-def cell_counts(
-    rows: DataFrame,
-    by: Sequence[str],
-    numeric: Sequence[str] = (),
-    edges: DataFrame | None = None,
-    text: Sequence[str] = (),
-    bins: int = DECILES,
-) -> DataFrame:
-    """Count the rows per group, feature and cell. It works on streams as well.
+@dataclass(frozen=True)
+class Bins:
+    """Where numeric features are cut, as SQL for each edge.
 
-    The `numeric` features are binned by `edges`, which are matched on all their other columns. Values for
-    which there are no edges share one cell.
+    Edges that hold for all rows are constants. Edges that differ by group are read from the table `by_group`,
+    which is matched on the `within` columns. Values for which there are no edges share one bin.
     """
-    cells = long_form(rows, text, by, "string").withColumnRenamed("value", "cell") if text else None
-    if numeric:
-        value = F.col("value")
-        number = bin_number(value, (F.col("edges")[k] for k in range(bins - 1)))
-        binned = (
-            long_form(rows, numeric, by)
-            .join(edges, edges.drop("edges").columns, "left")
-            .withColumn("cell", F.when(value.isNotNull(), F.zeroifnull(number)).cast("string"))
-            .select(*by, "feature", "cell")
-        )
-        cells = binned if cells is None else binned.unionByName(cells)
-    return cells.groupBy(*by, "feature", "cell").agg(F.count("cell").alias("n"))
+
+    edges: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    within: Sequence[str] = ()
+    by_group: DataFrame | None = None
+
+    @classmethod
+    def of(cls, edges: DataFrame, features: Sequence[str], bins: int = DECILES) -> "Bins":
+        """From a table of `feature`, `edges` and any grouping columns."""
+        within = edges.drop("feature", "edges").columns
+        if not within:
+            found = dict(collect_small(edges.select("feature", "edges"), len(features)))
+            return cls({name: [double_sql(edge) for edge in found.get(name, ())] for name in features})
+        columns = [F.max(F.when(F.col("feature") == name, F.col("edges"))).alias(f"{name}_edges") for name in features]
+        by_group = broadcast_if_small(edges.groupBy(*within).agg(*columns))
+        return cls({name: [f"{name}_edges[{k}]" for k in range(bins - 1)] for name in features}, within, by_group)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature with its bin, the number of edges at or below it. A null stays null."""
+        numbers = {}
+        for name, edges in self.edges.items():
+            tests = " ".join(f"WHEN {name} < {edge} THEN '{number}'" for number, edge in enumerate(edges))
+            numbers[name] = F.expr(f"CASE {tests} WHEN {name} IS NOT NULL THEN '{len(edges)}' END")
+        return (rows.join(self.by_group, list(self.within), "left") if self.within else rows).withColumns(numbers)
+
+
+NO_BINS = Bins()
+
+
+def cell_counts(rows: DataFrame, by: Sequence[str], bins: Bins = NO_BINS, text: Sequence[str] = ()) -> DataFrame:
+    """Count the rows per group, feature and cell, for the features of `bins` and `text`. Streams work too."""
+    return value_counts(bins.apply(rows), [*bins.edges, *text], by, "string").withColumnRenamed("value", "cell")
 
 
 def with_share(counts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -108,13 +122,14 @@ def stability_index(
 
     Both inputs are scanned more than once, so costly ones should be materialized first.
     """
-    if numeric and edges is None:
-        edges = broadcast_if_small(exact_edges(baseline, numeric, within, bins))
+    cuts = NO_BINS
+    if numeric:
+        cuts = Bins.of(exact_edges(baseline, numeric, within, bins) if edges is None else edges, numeric, bins)
     features = [*within, *numeric, *text]
     sides = current.select(*by, *features, F.lit(False).alias("_is_baseline")).unionByName(
         baseline.select(*features, F.lit(True).alias("_is_baseline")), allowMissingColumns=True
     )
-    counts = materialize(cell_counts(sides, ["_is_baseline", *by, *within], numeric, edges, text, bins))
+    counts = materialize(cell_counts(sides, ["_is_baseline", *by, *within], cuts, text))
     return index_from_counts(counts.where("_is_baseline"), counts.where("NOT _is_baseline"), by, within)
 
 

@@ -110,15 +110,18 @@ def with_trailing(
     terms = sorted({term for term, _ in ends})
     kept, owner = [name for name in events.columns if name not in statistics], [key, *within]
 
+    events = events.withColumns({"_at": to_micros(time), "_amount": F.col(amount)})
+    crowded = events.where(is_among(key, busy))
     if event_id and busy:
         # Copies are dropped after the shuffle, where they lie side by side. But a heap of them would sit in
         # one lane, and can only belong to a busy key, so those rows are thinned out first.
-        is_busy = is_among(key, busy)
-        events = events.where(is_busy).distinct().union(events.where(~is_busy))
-    rows = _with_lanes(events.withColumns({"_at": to_micros(time), "_amount": F.col(amount)}), key, split)
+        crowded = crowded.distinct()
+        events = crowded.union(events.where(~is_among(key, busy)))
+    rows = _with_lanes(events, key, split)
     own = {term: TERMS[term] for term in terms}
     if split:
-        carry = _carry_rows(rows.where(is_among(key, split)), owner, terms, {age for _, age in ends})
+        in_lanes = _with_lanes(crowded.where(F.col(key).isNotNull()), key, split)
+        carry = _carry_rows(in_lanes, owner, terms, {age for _, age in ends})
         rows = rows.unionByName(carry, allowMissingColumns=True)
         own = {term: f"coalesce(_carry.{term}, {TERMS[term]})" for term in terms}
 

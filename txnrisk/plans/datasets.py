@@ -11,7 +11,7 @@ from txnrisk.operators.encoding import category_codes, with_codes
 from txnrisk.operators.revisions import with_verdict
 from txnrisk.operators.split import approximate_cutoff, time_split, with_split
 from txnrisk.plans.features import featured_merge, featured_namespace
-from txnrisk.runtime import materialize
+from txnrisk.runtime import staged
 from txnrisk.sources.feature_store import with_looked_up
 from txnrisk.sources.inputs import read_input, read_transactions
 from txnrisk.sources.layout import CATEGORY_CODES, FEATURES
@@ -31,7 +31,7 @@ class SplitExamples:
 
     @classmethod
     def of(cls, examples: DataFrame) -> "SplitExamples":
-        rows = materialize(examples.select(*EXAMPLE_COLUMNS))
+        rows = staged(examples.select(*EXAMPLE_COLUMNS))
         split = time_split(rows)
         return cls(rows.where(split.is_train), rows.where(~split.is_train), split.n_train, split.n_holdout)
 

@@ -12,7 +12,7 @@ from txnrisk.functions.rules import drift_alert, psi_band
 from txnrisk.functions.statistics import total
 from txnrisk.operators.kolmogorov import approximate_ks, ks_test
 from txnrisk.operators.quantiles import DECILES, approximate_edges, exact_edges
-from txnrisk.operators.stability import aligned_shares, cell_counts, stability_index
+from txnrisk.operators.stability import Bins, aligned_shares, cell_counts, stability_index
 from txnrisk.runtime import broadcast_if_small, collect_small, local_frame, materialize
 from txnrisk.sources.inputs import read_input
 
@@ -106,11 +106,11 @@ def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def bin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each batch spreads over the baseline's decile bins, empty ones included: where a feature moved."""
     batches = Batches.logged(spark, data_dir)
-    edges = broadcast_if_small(exact_edges(batches.baseline, MONITORED_NUMBERS))
+    bins = Bins.of(exact_edges(batches.baseline, MONITORED_NUMBERS), MONITORED_NUMBERS)
     histogram = F.array(*(total(F.when(F.col("cell") == str(k), F.col("n"))) for k in range(DECILES)))
     return (
-        cell_counts(batches.rows, ["batch"], MONITORED_NUMBERS, edges)
-        .join(edges, "feature", "left_semi")
+        cell_counts(batches.rows, ["batch"], bins)
+        .where(F.col("feature").isin([name for name, edges in bins.edges.items() if edges]))
         .groupBy("batch", "feature")
         .agg(histogram.alias("histogram"), F.sum("n").alias("size"))
         .select("batch", "feature", "size", F.posexplode("histogram").alias("bin_no", "n_rows"))

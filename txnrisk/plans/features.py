@@ -10,6 +10,7 @@ from txnrisk.functions.clock import time_sql, weeks_between
 from txnrisk.operators.features import current_customer_features, with_features, with_weekly_spending
 from txnrisk.operators.refresh import refreshed_features
 from txnrisk.operators.revisions import compared_with_stored, last_deliveries
+from txnrisk.operators.skew import busy_keys
 from txnrisk.plans.transactions import merged_transactions
 from txnrisk.runtime import materialize
 from txnrisk.sources.feature_store import publish
@@ -46,8 +47,8 @@ def upsert_features(namespace: Namespace, deliveries: DataFrame) -> None:
 
 def backfill_features(namespace: Namespace, transactions: DataFrame, start: datetime, end: datetime) -> None:
     """Rebuild the stored features with an event time in `[start, end)` and leave all others as they are."""
-    with_history = transactions.where(_during(start - LOOKBACK, end))
-    rows = with_features(with_history).where(_during(start, end))
+    with_history = transactions.where(_during(start - LOOKBACK, end)).select("transaction_id", *DELIVERED_FIELDS)
+    rows = with_features(materialize(with_history)).where(_during(start, end))
     namespace.table(FEATURES).replace_where(_during(start, end), rows.select(*FEATURE_COLUMNS))
 
 
@@ -62,7 +63,9 @@ def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featured_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`merged_transactions`, each once, with features built over all of them."""
-    return with_features(merged_transactions(spark, data_dir))
+    stored, delivered = (read_input(spark, data_dir, name) for name in ("card_transactions", "txn_arrivals"))
+    busy = busy_keys(stored.unionByName(delivered, allowMissingColumns=True), "customer_id")
+    return with_features(merged_transactions(spark, data_dir), busy=busy)
 
 
 def featured_namespace(spark: SparkSession, data_dir: str) -> Namespace:

@@ -4,19 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, TEXT_INPUTS
-from txnrisk.functions.clock import calendar_date
+from txnrisk.functions.clock import calendar_date, time_literal
 from txnrisk.functions.statistics import count_true
 from txnrisk.operators.synthetic import with_risk_shares
 from txnrisk.runtime import collect_small, materialize
 from txnrisk.sources.inputs import read_input, read_transactions
 
 PREVIEW_ROWS = 5
+PREVIEW_GROUPS = 1_024
 KNOWN_CHANNELS = ("in_person", "online")
 
 
 def table_preview(spark: SparkSession, data_dir: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The earliest transactions: a look at a freshly loaded table that is the same every time."""
-    return read_transactions(spark, data_dir).orderBy("event_ts", "transaction_id").limit(n_rows)
+    """The earliest transactions: a look at a freshly loaded table that is the same every time.
+
+    The ids are hashed into groups. Their earliest times belong to different transactions, and so show how far
+    the preview can reach at most. Only the rows up to there have to be freed of copies.
+    """
+    transactions = read_input(spark, data_dir, "card_transactions")
+    groups = transactions.groupBy(F.hash("transaction_id") % PREVIEW_GROUPS).agg(F.min("event_ts").alias("first"))
+    earliest = groups.orderBy("first").take(n_rows)
+    if earliest and len(earliest) == n_rows:
+        transactions = transactions.where(F.col("event_ts") <= time_literal(earliest[-1].first))
+    return transactions.distinct().orderBy("event_ts", "transaction_id").limit(n_rows)
 
 
 def label_rate(spark: SparkSession, data_dir: str) -> DataFrame:

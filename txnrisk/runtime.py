@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +61,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """`materialize`, and from the same pass a row with `n_rows` and any further named aggregates."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("n_rows"), *aggregates))
+    return stored, Row(**observation.get)
+
+
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, as Parquet: for wide tables whose readers each need only some columns or folders."""
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -79,8 +93,8 @@ def broadcast_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
 
     A larger one enters its join through a plain shuffle, in which adaptive execution splits hot keys.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored.hint("merge")
+    stored, size = materialize_measured(rows)
+    return F.broadcast(stored) if size.n_rows <= limit else stored.hint("merge")
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

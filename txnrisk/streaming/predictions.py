@@ -9,9 +9,9 @@ from txnrisk.functions.clock import HOUR, calendar_date, truncated
 from txnrisk.functions.rules import drift_alert
 from txnrisk.operators.quantiles import exact_edges
 from txnrisk.operators.revisions import matching
-from txnrisk.operators.stability import cell_counts, index_from_counts
+from txnrisk.operators.stability import Bins, cell_counts, index_from_counts
 from txnrisk.plans.drift import Batches
-from txnrisk.runtime import broadcast_if_small, concurrently, materialize
+from txnrisk.runtime import concurrently, materialize
 from txnrisk.sources.inputs import stream_input
 from txnrisk.sources.layout import DAILY_CELLS, DAILY_DRIFT, HOURLY_SCORES
 from txnrisk.sources.tables import Namespace
@@ -40,10 +40,10 @@ def start_drift_monitor(
 
     The stream counts rows per day and cell. A micro-batch computes the index only for the days it touches.
     """
-    edges = broadcast_if_small(exact_edges(baseline, MONITORED_NUMBERS))
-    expected = materialize(cell_counts(baseline, [], MONITORED_NUMBERS, edges, TEXT_INPUTS))
+    bins = Bins.of(exact_edges(baseline, MONITORED_NUMBERS), MONITORED_NUMBERS)
+    expected = materialize(cell_counts(baseline, [], bins, TEXT_INPUTS))
     daily = predictions.withColumn("event_date", calendar_date("event_ts"))
-    counts = cell_counts(daily, ["event_date"], MONITORED_NUMBERS, edges, TEXT_INPUTS)
+    counts = cell_counts(daily, ["event_date"], bins, TEXT_INPUTS)
     cells, drift = namespace.table(DAILY_CELLS), namespace.table(DAILY_DRIFT)
 
     def measured(day_counts: DataFrame) -> DataFrame:
