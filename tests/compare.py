@@ -1,13 +1,15 @@
 """Comparing results without regard to row order or to noise in the last digits."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+from txnrisk.columns import TEXT_INPUTS
+from txnrisk.operators.ensemble import Tree
 from txnrisk.sources.inputs import SCHEMAS, input_path
 
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -47,6 +49,23 @@ def average_precision(scores_and_labels: Iterable[tuple[float, int | None]]) ->
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
 
 
+def walked_leaf(tree: Tree, row: Mapping) -> int:
+    """The position of the leaf that a row reaches, found one test at a time."""
+    position = 0
+    while (node := tree[position]).feature is not None:
+        value = row[node.feature]
+        if value is None:
+            goes_left = node.null_left
+        else:
+            goes_left = value in node.categories if node.feature in TEXT_INPUTS else value <= node.threshold
+        position = node.left_node if goes_left else node.right_node
+    return position
+
+
+def walked_score(trees: Iterable[Tree], row: Mapping) -> float:
+    return 1 / (1 + math.exp(-sum(tree[walked_leaf(tree, row)].leaf_value for tree in trees)))
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     # The odd shift keeps values that sit exactly between two roundings, as means of cents do, together.

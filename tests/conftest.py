@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, registry_tables, write_tables
 from txnrisk.operators.skew import BUSY_ROWS_SETTING
+from txnrisk.plans.datasets import SplitExamples, labelled
+from txnrisk.plans.features import featured_history
 from txnrisk.runtime import build_session
 from txnrisk.sources.tables import Namespace, Table
 
@@ -55,6 +57,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), registry)
 
 
+@pytest.fixture(scope="session")
+def examples(spark, awkward_dir) -> SplitExamples:
+    return SplitExamples.of(labelled(featured_history(spark, awkward_dir)))
+
+
 @pytest.fixture
 def namespace(spark, tmp_path) -> Namespace:
     return Namespace(spark, str(tmp_path / "tables"))

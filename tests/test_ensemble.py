@@ -1,6 +1,5 @@
 """Scoring by bit tables gives what walking the trees gives."""
 
-import math
 import pickle
 import random
 
@@ -9,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.awkward import random_tree
-from txnrisk.columns import TEXT_INPUTS
+from tests.compare import walked_score
 from txnrisk.operators import ensemble
 from txnrisk.operators.ensemble import Node, TreeEnsemble, probability_by
 from txnrisk.sources.inputs import read_input
@@ -21,18 +20,7 @@ def model_with(leaf_counts, seed=0):
 
 
 def walk(trees, row):
-    log_odds = 0.0
-    for tree in trees:
-        node = tree[0]
-        while node.feature is not None:
-            value = row[node.feature]
-            if value is None:
-                goes_left = node.null_left
-            else:
-                goes_left = value in node.categories if node.feature in TEXT_INPUTS else value <= node.threshold
-            node = tree[node.left_node if goes_left else node.right_node]
-        log_odds += node.leaf_value
-    return pytest.approx(1 / (1 + math.exp(-log_odds)), rel=1e-12)
+    return pytest.approx(walked_score(trees, row), rel=1e-12)
 
 
 @pytest.fixture
@@ -68,7 +56,7 @@ def test_executors_need_not_import_the_package(tmp_path):
             return super().find_class(module, name)
 
     shipped = tmp_path / "scorer"
-    shipped.write_bytes(cloudpickle.dumps(model_with([4])._batch_scorer([1])))
+    shipped.write_bytes(cloudpickle.dumps(model_with([4])._scorer.scores))
     with shipped.open("rb") as file:
         assert callable(WithoutPackage(file).load())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import setting
-from txnrisk.operators.asof import asof_join
+from txnrisk.operators.asof import asof_join, single_version_join
 from txnrisk.operators.encoding import category_codes, with_codes
 from txnrisk.operators.skew import BUSY_ROWS_SETTING, busy_keys, lookup_join
 from txnrisk.runtime import SMALL_ROWS, local_frame
@@ -31,6 +31,16 @@ def test_asof_join_takes_the_version_in_force(spark, busy):
     assert_same_rows(joined.select("k", F.hour("asked"), "v").collect(), expected)
 
 
+@pytest.mark.parametrize("busy", [{}, {1: 10**9, None: 10**9}], ids=["plain", "salted"])
+def test_a_join_on_single_versions_equals_the_asof_join(spark, busy):
+    asked = [{"k": key, "asked": at(hour)} for key in (1, 2, 3, None) for hour in (9, 10, 11, None)]
+    rows = local_frame(spark, asked * 2, "k long, asked timestamp_ntz")
+    stored = [{"k": 1, "since": at(10), "v": 1.0}, {"k": 2, "since": at(11), "v": None}]
+    versions = local_frame(spark, stored, "k long, since timestamp_ntz, v double")
+    joined, expected = (join(rows, versions, "k", "asked", "since", busy) for join in (single_version_join, asof_join))
+    assert_same_rows(joined.collect(), expected.collect())
+
+
 def test_busy_keys_are_found_and_sized(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS k")
     with setting(spark, BUSY_ROWS_SETTING, "5000"):

@@ -119,5 +119,5 @@ def test_reading_a_missing_table_fails(namespace):
 @pytest.mark.parametrize("second_id", [1, None], ids=["repeated", "null"])
 def test_a_feature_table_with_a_bad_key_is_not_published(spark, table, second_id):
     with pytest.raises(ValueError, match="primary key"):
-        publish(table, things(spark, (1, 0, "a"), (second_id, 0, "b")), ["id", "time"], "time", "Things.")
+        publish(table, things(spark, (1, 0, "a"), (second_id, 0, "b")), "time", "Things.")
     assert table.read().count() == 3

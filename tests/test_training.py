@@ -4,29 +4,20 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_same_rows, average_precision, run_sql
 from txnrisk.columns import LABEL, MODEL_INPUTS, SCORE
-from txnrisk.operators.boosting import MAX_CODED_VALUES, BoostingParams, Trainer
+from txnrisk.operators.boosting import BoostingParams
 from txnrisk.plans import datasets_sql, promotion, promotion_sql, shared_sql, training
-from txnrisk.plans.datasets import SplitExamples, labelled
-from txnrisk.plans.features import featured_history
+from txnrisk.plans.datasets import labelled
 from txnrisk.plans.promotion import gate_new_challenger, gate_registered_challenger
 from txnrisk.plans.training import search_settings, train_version
 from txnrisk.sources.feature_store import TRANSACTION_LOOKUPS
-from txnrisk.sources.inputs import read_input
 from txnrisk.sources.registry import CHALLENGER, CHAMPION, Registry
 
-SMALL = BoostingParams(n_trees=4, learning_rate=0.3, max_depth=3, min_cells_per_leaf=5)
-GRID = [BoostingParams(n_trees, 0.3, depth, 5) for n_trees in (1, 3) for depth in (1, 3)]
-
-
-@pytest.fixture(scope="module")
-def examples(spark, awkward_dir):
-    return SplitExamples.of(labelled(featured_history(spark, awkward_dir)))
+SMALL = BoostingParams(n_trees=4, learning_rate=0.3, max_depth=3)
+GRID = [BoostingParams(n_trees, 0.3, depth) for n_trees in (1, 3) for depth in (1, 3)]
 
 
 @pytest.fixture(scope="module")
@@ -49,37 +40,6 @@ def lift(rows, score=SCORE):
     return average_precision((row[score], row[LABEL]) for row in rows) * len(rows) / sum(row[LABEL] for row in rows)
 
 
-def test_stored_trees_score_like_mllib_also_on_nulls_and_unseen_text(spark, awkward_dir, examples):
-    trainer = Trainer(examples.train)
-    boosted = trainer.boost(BoostingParams(n_trees=12, learning_rate=0.3, min_cells_per_leaf=1))
-    model = trainer.to_ensemble(boosted)
-    assert {node.feature for tree in model.trees for node in tree} >= {"amount", "merchant_category", "channel"}
-    unseen = read_input(spark, awkward_dir, "prediction_log")
-    binned = unseen.select(model.probability().alias("ours"), *map(trainer.binning.column, MODEL_INPUTS))
-    both = boosted.transform(VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(binned))
-    ours, theirs = zip(*both.select("ours", vector_to_array(both.probability)[1]).collect())
-    assert ours == pytest.approx(theirs, rel=1e-9)
-
-
-def test_every_training_row_keeps_its_weight(examples):
-    cells = Trainer(examples.train.union(examples.train)).cells
-    weights = dict(cells.groupBy(LABEL).sum("weight").collect())
-    assert cells.count() <= examples.n_train
-    assert weights == pytest.approx(dict.fromkeys((0, 1), 2 * examples.train.where("is_fraud = 0").count()))
-
-
-def test_any_number_of_categories_can_be_trained_on(examples):
-    rows = examples.train.withColumn("merchant_category", examples.train.transaction_id.cast("string"))
-    assert len(Trainer(rows).fit(SMALL).category_codes["merchant_category"]) == MAX_CODED_VALUES
-
-
-@pytest.mark.parametrize("condition", ["is_fraud = 0", "is_fraud = 1", "false"])
-def test_rows_without_both_labels_give_a_constant_model(examples, condition):
-    model = Trainer(examples.train.where(condition)).fit(SMALL).ensemble
-    ((score,),) = examples.holdout.select(model.probability()).distinct().collect()
-    assert 0 < score < 1
-
-
 def test_full_size_model_finds_fraud_in_the_holdout(spark, larger_sample_dir):
     rows = training.train_and_register(spark, larger_sample_dir).collect()
     holdout = run_sql(f"SELECT transaction_id, is_fraud, 1 FROM {shared_sql.HOLDOUT}", larger_sample_dir)

@@ -24,7 +24,7 @@ from txnrisk.functions.statistics import total
 from txnrisk.operators.binning import Binning
 from txnrisk.operators.ensemble import Node, Tree, TreeEnsemble
 from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, GradientSums
-from txnrisk.runtime import materialize, materialize_measured
+from txnrisk.runtime import materialize_measured
 
 INPUTS_PER_LEVEL = len(MODEL_INPUTS) // 2
 
@@ -34,7 +34,8 @@ MAX_GROUP_SIZE = 25
 # The furthest that a full step may move the log-odds, since the curvature behind it holds only nearby.
 MAX_STEP = 3.0
 
-CELLS_PER_TASK = 15_000
+# Below this many cells times trees in a group, another task costs more to start than it saves.
+TREE_CELLS_PER_TASK = 300_000
 
 # The sums of this few tasks are fetched as they are. More are first added up in a shuffle.
 MAX_FETCHED_TASKS = 16
@@ -101,10 +102,10 @@ class Trainer:
         counts = rows.groupBy(*map(self.binning.column, MODEL_INPUTS)).agg(
             F.count_if(F.col(LABEL) == 1).alias("frauds"), F.count_if(F.col(LABEL) == 0).alias("cleans")
         )
-        cells, self.balance = materialize_measured(counts, *_balance(total("cleans"), total("frauds")))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.n_tasks = min(self.balance.n_rows // CELLS_PER_TASK + 2, cores)
-        self.cells = materialize(cells.repartition(self.n_tasks, *MODEL_INPUTS))
+        self.max_tasks = rows.sparkSession.sparkContext.defaultParallelism
+        self.cells, self.balance = materialize_measured(
+            counts.repartition(self.max_tasks, *MODEL_INPUTS), *_balance(total("cleans"), total("frauds"))
+        )
 
     @property
     def has_both_labels(self) -> bool:
@@ -115,17 +116,18 @@ class Trainer:
         """Fit a model. Without both labels it is a single leaf that holds the smoothed fraud share."""
         if self.has_both_labels:
             forest = _Forest(self.binning, params, self.balance.scale_pos_weight, 2 * self.balance.n_negative)
+            n_tasks = min(self.balance.n_rows * params.group_size // TREE_CELLS_PER_TASK + 1, self.max_tasks)
             for number in range(params.n_passes):
                 wanted = forest.sums_for_pass(number)
-                forest.advance(wanted, self._add_up(wanted))
+                forest.advance(wanted, self._add_up(wanted, n_tasks))
             trees = [forest.nodes(tree) for tree in range(params.n_trees)]
         else:
             trees = [[Node(leaf_value=math.log((self.balance.n_positive + 1) / (self.balance.n_negative + 1)))]]
         return FittedModel(TreeEnsemble(trees), params, self.balance.scale_pos_weight, self.binning.codes)
 
-    def _add_up(self, wanted: GradientSums) -> np.ndarray:
-        sums = self.cells.mapInArrow(wanted.of_partition, "place long, amount double")
-        if self.n_tasks > MAX_FETCHED_TASKS:
+    def _add_up(self, wanted: GradientSums, n_tasks: int) -> np.ndarray:
+        sums = self.cells.coalesce(n_tasks).mapInArrow(wanted.of_partition, "place long, amount double")
+        if n_tasks > MAX_FETCHED_TASKS:
             sums = sums.groupBy("place").agg(F.sum("amount").alias("amount"))
         fetched, vector = sums.toArrow(), wanted.zeros()
         np.add.at(vector, fetched["place"].to_numpy(), fetched["amount"].to_numpy())

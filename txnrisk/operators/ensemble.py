@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,7 @@ from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, Scorer
 MAX_TABLE_BYTES = 512 * 2**20
 
 
-@dataclass(frozen=True)
-class Node:
+class Node(NamedTuple):
     """A leaf if `feature` is None, otherwise a test. Children are positions in the tree's list of nodes.
 
     A number goes left if it is at most `threshold`, text if it is in `categories`, a null if `null_left`.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import DELIVERED_FIELDS, LABEL
+from txnrisk.functions.clock import week_start
 from txnrisk.operators.skew import BusyKeys, lookup_join
 
 DELIVERY_ORDER = ("arrived_at", "arrival_id")
@@ -69,6 +70,14 @@ def verdicts(findings: DataFrame, known_by: Column | None = None) -> DataFrame:
     return latest_per_key(conclusive(known), ["transaction_id"], FINDING_ORDER)
 
 
+def weekly_verdicts(findings: DataFrame) -> DataFrame:
+    """Per transaction, the array `verdicts`: how it stood at the end of each week in which a finding came in."""
+    dated = conclusive(findings).select("transaction_id", LABEL, *FINDING_ORDER, week_start("labeled_at").alias("week"))
+    closing = latest_per_key(dated, ["transaction_id", "week"], FINDING_ORDER)
+    # At most one entry per calendar week, however many findings a transaction has.
+    return closing.groupBy("transaction_id").agg(F.collect_list(F.struct("week", LABEL)).alias("verdicts"))
+
+
 def with_verdict(
     rows: DataFrame, findings: DataFrame, known_by: Column | None = None, busy: BusyKeys | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A window per group would send the whole group to one task. Here the order is cut into ranges of about equal
 size, each range is worked on alone, and a small table says what lies before it. Where the cuts fall affects
-only the balance, never the result.
+only the balance, never the result. A table that is counted and found to fit one task is not cut at all.
 """
 
 from collections import defaultdict
@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.operators.skew import busy_key_rows
 from txnrisk.runtime import broadcast_if_small, materialize, materialize_measured, shuffle_partitions
 
 RANGES_PER_TASK = 4
@@ -33,21 +34,28 @@ def with_running_totals(
     for weight, grouping in weights.items():
         by_grouping[tuple(grouping)].append(weight)
     direction = "DESC NULLS FIRST" if descending else "ASC NULLS FIRST"
-    ranged = _with_ranges(counts, value)
 
-    rows = ranged.selectExpr("*", "true AS _is_data")
-    for grouping, names in by_grouping.items():
-        rows = rows.unionByName(_range_openers(ranged, grouping, names, direction), allowMissingColumns=True)
+    stored, size = materialize_measured(counts)
+    stored = stored.selectExpr("*", "true AS _is_data")
+    fits_one_task = size.n_rows <= busy_key_rows(counts.sparkSession)
+    if fits_one_task:
+        rows = stored.coalesce(1).selectExpr("*", "spark_partition_id() AS _range")
+    else:
+        rows = ranged = _with_ranges(stored, value, size.n_rows)
+        for grouping, names in by_grouping.items():
+            rows = rows.unionByName(_range_openers(ranged, grouping, names, direction), allowMissingColumns=True)
 
     # Coarse groupings go first, so that finer ones reuse their shuffle.
     for grouping in sorted(by_grouping, key=len):
-        so_far = f"PARTITION BY {', '.join([*grouping, '_range'])} ORDER BY {value} {direction}"
+        so_far = f"PARTITION BY {', '.join(['_range', *grouping])} ORDER BY {value} {direction}"
         tied = f"{so_far} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+        whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         sums = {}
         for name in by_grouping[grouping]:
+            overall = f"sum({name})" if fits_one_task else f"max({name}_total)"
             sums[f"{name}_before"] = F.expr(f"sum({name}) OVER ({so_far}) - sum({name}) OVER ({tied})")
             sums[f"{name}_running"] = F.expr(f"sum({name}) OVER ({so_far})")
-            sums[f"{name}_total"] = F.expr(f"max({name}_total) OVER ({so_far})")
+            sums[f"{name}_total"] = F.expr(f"{overall} OVER ({whole})")
         rows = rows.withColumns(sums)
     return rows.where("_is_data").drop("_is_data", "_range")
 
@@ -69,13 +77,12 @@ def _range_openers(ranged: DataFrame, grouping: Sequence[str], names: Sequence[s
     )
 
 
-def _with_ranges(counts: DataFrame, value: str) -> DataFrame:
+def _with_ranges(stored: DataFrame, value: str, n_rows: int) -> DataFrame:
     """Add `_range`. The cuts are drawn from all groups together, which bounds a range of any one group."""
-    n_ranges = min(RANGES_PER_TASK * shuffle_partitions(counts.sparkSession), MAX_RANGES)
+    n_ranges = min(RANGES_PER_TASK * shuffle_partitions(stored.sparkSession), MAX_RANGES)
     n_draws = n_ranges * DRAWS_PER_RANGE
-    stored, size = materialize_measured(counts)
     # About `n_draws` values are fetched, whatever the size of the table.
-    drawn = stored.select(value).dropna().sample(n_draws / max(size.n_rows, n_draws), seed=0).collect()
+    drawn = stored.select(value).dropna().sample(n_draws / max(n_rows, n_draws), seed=0).collect()
     cuts = sorted(found for (found,) in drawn)[::DRAWS_PER_RANGE]
     splits = sorted({-inf, 0.0, *cuts, inf})
     ranges = Bucketizer(splits=splits, inputCol=value, outputCol="_range", handleInvalid="keep")

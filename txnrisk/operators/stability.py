@@ -8,12 +8,12 @@ row with a null cell and `n` 0, so that a sample without values still gets its r
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.statistics import double_sql, psi_term, total
 from txnrisk.operators.quantiles import DECILES, exact_edges, value_counts
-from txnrisk.runtime import broadcast_if_small, collect_small, materialize
+from txnrisk.runtime import broadcast_if_small, collect_small
 
 
 @dataclass(frozen=True)
@@ -62,50 +62,47 @@ def with_share(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     return counts.join(sizes, list(group)).withColumn("share", F.try_divide("n", "size"))
 
 
-def index_from_counts(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str] = (), within: Sequence[str] = ()
-) -> DataFrame:
-    """`n_baseline`, `n_current` and `psi` for every sample and feature of the `current` cell counts.
+def both_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of both sides in one table, told apart by `is_baseline`."""
+    marked = baseline.selectExpr("*", "true AS is_baseline")
+    return current.selectExpr("*", "false AS is_baseline").unionByName(marked, allowMissingColumns=True)
+
+
+def index_from_counts(counts: DataFrame, by: Sequence[str] = (), within: Sequence[str] = ()) -> DataFrame:
+    """`n_baseline`, `n_current` and `psi` for every current sample and feature, from cell counts of `both_sides`.
 
     `by` tells the current samples apart. Each is compared with the baseline that has the same values in
-    `within`. None of these columns may be null. `psi` is null if either side is empty.
+    `within`. `psi` is null if either side is empty.
 
-    The baseline is not repeated for every sample. Its cells that a sample lacks are accounted for as the cost
-    of lacking them all, less the cost of those that the sample has.
+    Cells with the same two counts add the same amount, so they are merged before any total is taken, and text
+    with millions of rare values shrinks to a few rows. The baseline is not repeated for every sample: its cells
+    that a sample lacks are accounted for as the cost of lacking them all, less the cost of those it has.
     """
     scope = [*within, "feature"]
-    expected = with_share(baseline.where("n > 0"), scope).select(
-        *scope,
-        "cell",
-        F.col("n").alias("n_expected"),
-        F.col("share").alias("expected"),
-        psi_term(F.col("share"), F.lit(0.0)).alias("cost_if_lacking"),
-    )
-    whole = expected.groupBy(*scope).agg(
-        F.sum("n_expected").alias("n_baseline"),
-        F.count("*").alias("all_cells"),
-        F.sum("cost_if_lacking").alias("all_cost"),
-    )
+    sample = [*scope, "is_baseline", *by]
+
+    def in_baseline(value: Column, *finer: str) -> Column:
+        return F.sum(F.when(F.col("is_baseline"), value).otherwise(0)).over(Window.partitionBy(*scope, *finer))
+
+    n, cells, is_expected = F.col("n"), F.col("cells"), F.col("n_expected") > 0
+    expected, observed = F.try_divide("n_expected", "n_baseline"), F.try_divide(n, "n_current")
     found = (
-        with_share(current, [*by, *scope])
-        .join(expected, [*scope, "cell"], "left")
-        .groupBy(*by, *scope)
+        counts.withColumn("n_expected", in_baseline(n, "cell"))
+        .groupBy(*sample, "n", "n_expected")
+        .agg(F.count("*").alias("cells"))
+        .withColumn("n_baseline", in_baseline(n * cells))
+        .withColumn("n_current", F.sum(n * cells).over(Window.partitionBy(*sample)))
+        .groupBy(*sample, "n_baseline", "n_current")
         .agg(
-            F.sum("n").alias("n_current"),
-            F.sum(psi_term(F.col("expected"), F.col("share"))).alias("found_psi"),
-            F.count("expected").alias("found_cells"),
-            total("cost_if_lacking").alias("found_cost"),
+            F.sum(cells * psi_term(expected, observed)).alias("found_psi"),
+            total(F.when(is_expected, cells)).alias("found_cells"),
+            total(F.when(is_expected, cells * psi_term(expected, F.lit(0.0)))).alias("found_cost"),
         )
     )
-    lacking = F.when(F.col("found_cells") < F.col("all_cells"), F.col("all_cost") - F.col("found_cost"))
-    comparable = (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
-    return found.join(whole, scope, "left").select(
-        *by,
-        *scope,
-        F.zeroifnull("n_baseline").alias("n_baseline"),
-        "n_current",
-        F.when(comparable, F.col("found_psi") + F.zeroifnull(lacking)).alias("psi"),
-    )
+    found_cells, found_cost = F.col("found_cells"), F.col("found_cost")
+    lacking = F.when(found_cells < in_baseline(found_cells), in_baseline(found_cost) - found_cost).otherwise(0)
+    psi = F.when(F.expr("n_baseline > 0 AND n_current > 0"), F.col("found_psi") + lacking)
+    return found.withColumn("psi", psi).where("NOT is_baseline").select(*by, *scope, "n_baseline", "n_current", "psi")
 
 
 def stability_index(
@@ -120,17 +117,18 @@ def stability_index(
 ) -> DataFrame:
     """`index_from_counts` for rows. Numbers are binned by `edges`, or else the baseline's exact quantiles.
 
-    Both inputs are scanned more than once, so costly ones should be materialized first.
+    The baseline is scanned twice, so a costly one should be materialized first.
     """
     cuts = NO_BINS
     if numeric:
         cuts = Bins.of(exact_edges(baseline, numeric, within, bins) if edges is None else edges, numeric, bins)
     features = [*within, *numeric, *text]
-    sides = current.select(*by, *features, F.lit(False).alias("_is_baseline")).unionByName(
-        baseline.select(*features, F.lit(True).alias("_is_baseline")), allowMissingColumns=True
-    )
-    counts = materialize(cell_counts(sides, ["_is_baseline", *by, *within], cuts, text))
-    return index_from_counts(counts.where("_is_baseline"), counts.where("NOT _is_baseline"), by, within)
+    sides = both_sides(baseline.select(*features), current.select(*by, *features))
+    counts = cell_counts(sides, ["is_baseline", *by, *within], cuts, text)
+    if not text:
+        # A sample has only a few bins, so one shuffle can serve all the steps that follow.
+        counts = counts.repartition(*within, "feature")
+    return index_from_counts(counts, by, within)
 
 
 def aligned_shares(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -41,9 +41,10 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(LABEL).isNotNull())
 
 
-def read_labels(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The id, time and label of every labelled input transaction, and any further `columns`."""
-    return labelled(read_transactions(spark, data_dir, "event_ts", LABEL, *columns))
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id, time and label of every labelled input transaction, partitioned for a join on the id."""
+    labels = labelled(read_input(spark, data_dir, "card_transactions")).select("transaction_id", "event_ts", LABEL)
+    return labels.dropDuplicates(["transaction_id"])
 
 
 def looked_up_examples(namespace: Namespace, transactions: DataFrame) -> DataFrame:

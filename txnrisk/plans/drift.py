@@ -28,7 +28,8 @@ class Batches:
     def of(cls, predictions: DataFrame, baseline_name: str | None = None) -> "Batches":
         """Unless one is named, the baseline is the first batch in byte order of names."""
         if baseline_name is None:
-            return cls(predictions, predictions.agg(F.min("batch")).first()[0])
+            first = predictions.select("batch").orderBy("batch").first()
+            return cls(predictions, first and first.batch)
         batches = cls(predictions, baseline_name)
         if batches.baseline.isEmpty():
             # Every metric would be null, and a null never alerts, so the monitor would look healthy.

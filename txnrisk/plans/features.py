@@ -13,7 +13,7 @@ from txnrisk.operators.revisions import compared_with_stored, last_deliveries
 from txnrisk.operators.skew import busy_keys
 from txnrisk.plans.transactions import merged_transactions
 from txnrisk.runtime import materialize
-from txnrisk.sources.feature_store import publish
+from txnrisk.sources.feature_store import key_properties, publish
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import CUSTOMER_FEATURES, FEATURES
 from txnrisk.sources.tables import Namespace
@@ -30,7 +30,6 @@ def store_features(namespace: Namespace, transactions: DataFrame) -> None:
     publish(
         namespace.table(FEATURES),
         with_features(transactions.drop(LABEL)).select(*FEATURE_COLUMNS),
-        primary_key=["transaction_id", "event_ts"],
         time_key="event_ts",
         description="What each customer had done just before a transaction, and how unusual it is.",
     )
@@ -112,5 +111,5 @@ def latest_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each customer's current velocity and spending, the table in which a serving layer looks them up."""
     table = Namespace.scratch(spark).table(CUSTOMER_FEATURES)
     current = current_customer_features(read_input(spark, data_dir, "card_transactions"))
-    table.replace(current, primary_key=["customer_id"], time_key="as_of")
+    table.replace(current, **key_properties(CUSTOMER_FEATURES, time_key="as_of"))
     return table.read()

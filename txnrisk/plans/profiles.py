@@ -38,7 +38,6 @@ def publish_snapshots(namespace: Namespace, snapshots: DataFrame) -> None:
     publish(
         namespace.table(PROFILE_FEATURES),
         judged.where(is_published).drop("status"),
-        primary_key=SNAPSHOT_KEY,
         time_key="snapshot_ts",
         description="Each customer's usual spend and hour, valid from the snapshot time on.",
     )

@@ -103,11 +103,6 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
-def empty_like(rows: DataFrame) -> DataFrame:
-    """A table without rows that has the columns of `rows`, which may be a stream."""
-    return local_frame(rows.sparkSession, [], rows.schema.toDDL())
-
-
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that one's short stages don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.statistics import count_true
-from txnrisk.operators.asof import asof_join
+from txnrisk.operators.asof import asof_join, single_version_join
 from txnrisk.operators.skew import BusyKeys
 from txnrisk.sources.layout import FEATURES
 from txnrisk.sources.tables import Namespace, Table, TableSpec
@@ -25,23 +26,29 @@ class FeatureLookup:
 TRANSACTION_LOOKUPS = (FeatureLookup(FEATURES.name, "transaction_id"),)
 
 
-def check_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
-    """Fail, with an example, unless the key is filled on every row and no two rows share it."""
-    has_null = count_true(F.col(name).isNull() for name in key) > 0
-    offender = rows.groupBy(*key).count().where(has_null | (F.col("count") > 1)).orderBy(*key).first()
+def check_primary_key(rows: DataFrame, primary_key: Sequence[str], unique_by: Sequence[str]) -> None:
+    """Fail, with an example, unless the key is filled on every row and no two rows share its `unique_by` part."""
+    has_null = count_true(F.col(name).isNull() for name in primary_key) > 0
+    is_faulty = (F.count("*") > 1) | F.bool_or(has_null)
+    offender = rows.groupBy(*unique_by).agg(is_faulty.alias("faulty")).where("faulty").orderBy(*unique_by).first()
     if offender is not None:
-        raise ValueError(f"The primary key {tuple(key)} is null or repeated, for example in {offender}")
+        raise ValueError(f"The primary key {tuple(primary_key)} is null or repeated, for example in {offender}")
 
 
-def publish(
-    table: Table, rows: DataFrame, primary_key: Sequence[str], time_key: str, description: str
-) -> None:
+def key_properties(spec: TableSpec, time_key: str) -> dict[str, Any]:
+    """What a feature table records about its keys. The primary key is its row key together with the time key."""
+    primary_key = list(dict.fromkeys([*spec.key, time_key]))
+    return {"primary_key": primary_key, "unique_by": list(spec.key), "time_key": time_key}
+
+
+def publish(table: Table, rows: DataFrame, time_key: str, description: str) -> None:
     """Replace a feature table and record its keys and description.
 
     The key is checked before the table is touched. The rows are staged for that, so they are computed once.
     """
-    check = partial(check_primary_key, key=primary_key)
-    table.replace(rows, check, primary_key=list(primary_key), time_key=time_key, description=description)
+    keys = key_properties(table.spec, time_key)
+    check = partial(check_primary_key, primary_key=keys["primary_key"], unique_by=keys["unique_by"])
+    table.replace(rows, check, **keys, description=description)
 
 
 def with_looked_up(
@@ -54,5 +61,7 @@ def with_looked_up(
     """Add the published features that were valid at each row's `time`; they are null where none were."""
     for lookup in lookups:
         table = namespace.table(TableSpec(lookup.table))
-        rows = asof_join(rows, table.read(), lookup.key, time, table.current().properties["time_key"], busy)
+        keys = table.current().properties
+        join = single_version_join if keys["unique_by"] == [lookup.key] else asof_join
+        rows = join(rows, table.read(), lookup.key, time, keys["time_key"], busy)
     return rows

@@ -81,9 +81,11 @@ class Models:
     def ensembles(self, versions: Collection[int]) -> dict[int, TreeEnsemble]:
         """The trees of several versions, from one scan."""
         trees = {version: [] for version in versions}
-        stored = collect_small(self.read(TREES).where(F.col("model_version").isin(list(trees))))
-        for tree in sorted(stored, key=lambda tree: (tree.tree_no, tree.tree_id)):
-            trees[tree.model_version].append([Node(*node) for node in tree.nodes])
+        wanted = self.read(TREES).where(F.col("model_version").isin(list(trees)))
+        # One array per field is fetched several times faster than an array of rows.
+        stored = wanted.select("tree_no", "tree_id", "model_version", *(f"nodes.{name}" for name in Node._fields))
+        for _, _, version, *fields in sorted(collect_small(stored)):
+            trees[version].append(list(map(Node, *fields)))
         missing = [version for version, found in trees.items() if not found]
         if missing:
             raise LookupError(f"No trees are stored for the model versions {missing}")
@@ -139,7 +141,7 @@ class Registry:
         version = max(models.versions, default=0) + 1
         first_id = (self._read(TREES).agg(F.max("tree_id")).first()[0] or 0) + 1
         trees = [
-            {"tree_id": first_id + n, "model_version": version, "tree_no": n, "nodes": list(map(vars, tree))}
+            {"tree_id": first_id + n, "model_version": version, "tree_no": n, "nodes": tree}
             for n, tree in enumerate(model.ensemble.trees)
         ]
         # A stopped run may have left trees under this number.
@@ -188,7 +190,7 @@ class Registry:
     def _add(self, name: str, records: Sequence[Mapping], keep: Column | None = None) -> None:
         kept = self._read(name) if keep is None else self._read(name).where(keep)
         added = local_frame(self.spark, records, STORED_SCHEMAS[name])
-        self._tables[name].replace(kept.unionByName(added).hint("rebalance"))
+        self._tables[name].replace(kept.unionByName(added).coalesce(1))
 
 
 def _utc_now() -> datetime:

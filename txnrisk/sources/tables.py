@@ -120,6 +120,10 @@ class Table:
         """Whether the table was ever written."""
         return self.current().number > 0
 
+    def is_blank(self) -> bool:
+        """Whether no rows have been written yet."""
+        return not self.current().parts
+
     def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
         """The table's rows. Given the Mondays of some `weeks`, only their folders are read."""
         version = self._existing()

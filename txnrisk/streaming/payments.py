@@ -12,9 +12,10 @@ from txnrisk.functions.clock import week_start
 from txnrisk.operators.features import with_features
 from txnrisk.operators.refresh import refreshed_features
 from txnrisk.operators.revisions import DELIVERY_ORDER, last_deliveries, matching, newer_than_stored
-from txnrisk.plans.transactions import loaded_namespace
-from txnrisk.runtime import collect_small, empty_like, materialize
-from txnrisk.sources.inputs import stream_input
+from txnrisk.plans.scoring import registry_namespace
+from txnrisk.runtime import collect_small, local_frame, materialize
+from txnrisk.sources.feature_store import key_properties
+from txnrisk.sources.inputs import SCHEMAS, input_path, stream_input
 from txnrisk.sources.layout import DELIVERED, FEATURES, LIVE_PREDICTIONS, TRANSACTIONS
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace
@@ -22,6 +23,11 @@ from txnrisk.streaming.runner import maintain
 
 KEY = ["transaction_id"]
 
+FEATURE_SCHEMA = """transaction_id bigint, customer_id bigint, event_ts timestamp_ntz, amount double,
+    amount_zscore double, txn_count_1h bigint, txn_count_24h bigint, amount_sum_24h double,
+    merchant_category string, channel string, is_night int"""
+LIVE_SCHEMA = f"{FEATURE_SCHEMA}, {SCORE} double, model_version bigint, arrived_at timestamp_ntz, arrival_id bigint"
+
 
 def start_ingest(namespace: Namespace, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per transaction, in its newest form. An older delivery that is read later is ignored."""
@@ -42,10 +48,14 @@ def start_features(namespace: Namespace, transactions: DataFrame, every: str | N
     """
     transactions = transactions.select(*KEY, *DELIVERED_FIELDS)
     table = namespace.table(FEATURES)
-    like = with_features(empty_like(transactions), busy={}).select(*FEATURE_COLUMNS)
-    table.create(like, primary_key=["transaction_id", "event_ts"], time_key="event_ts")
+    keys = key_properties(FEATURES, time_key="event_ts")
+    table.create(local_frame(namespace.spark, [], FEATURE_SCHEMA), **keys)
 
     def apply_batch(batch: DataFrame) -> None:
+        if table.is_blank():
+            # The first batch is often the whole backlog, and has nothing stored to be compared with.
+            table.replace(with_features(batch).select(*FEATURE_COLUMNS), **keys)
+            return
         # A copy has the time of its original, so only the batch's own weeks can hold that.
         weeks = [week for (week,) in collect_small(batch.select(week_start("event_ts")).distinct())]
         unseen = materialize(batch.distinct().join(table.read(weeks), KEY, "left_anti"))
@@ -82,8 +92,7 @@ def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None
         table.upsert(scored(fresh.where(F.col("arrival_id").isNotNull())))
 
     deliveries = deliveries.select(*fields)
-    if not table.exists():
-        table.create(like=scored(with_features(empty_like(deliveries), busy={})))
+    table.create(like=local_frame(namespace.spark, [], LIVE_SCHEMA))
     return maintain(table, deliveries, apply_batch, every)
 
 
@@ -103,7 +112,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries past the champion, with the stored history behind them, and return the scores."""
-    namespace = loaded_namespace(spark, data_dir)
-    Registry(namespace).import_from(data_dir)
+    namespace = registry_namespace(spark, data_dir)
+    namespace.table(TRANSACTIONS).start_from(input_path(data_dir, "card_transactions"), SCHEMAS["card_transactions"])
     start_scoring(namespace, stream_input(spark, data_dir, "txn_arrivals")).awaitTermination()
     return namespace.table(LIVE_PREDICTIONS).read().drop(*DELIVERY_ORDER)

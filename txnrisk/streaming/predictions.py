@@ -9,14 +9,16 @@ from txnrisk.functions.clock import HOUR, calendar_date, truncated
 from txnrisk.functions.rules import drift_alert
 from txnrisk.operators.quantiles import exact_edges
 from txnrisk.operators.revisions import matching
-from txnrisk.operators.stability import Bins, cell_counts, index_from_counts
+from txnrisk.operators.stability import Bins, both_sides, cell_counts, index_from_counts
 from txnrisk.plans.drift import Batches
-from txnrisk.runtime import concurrently, materialize
+from txnrisk.runtime import concurrently, local_frame, materialize
 from txnrisk.sources.inputs import stream_input
 from txnrisk.sources.layout import DAILY_CELLS, DAILY_DRIFT, HOURLY_SCORES
 from txnrisk.sources.tables import Namespace
 from txnrisk.streaming.runner import maintain
 
+DRIFT_SCHEMA = "event_date date, feature string, n_values bigint, psi double, alert string"
+
 
 def start_hourly_scores(
     namespace: Namespace, predictions: DataFrame, every: str | None = None
@@ -47,7 +49,7 @@ def start_drift_monitor(
     cells, drift = namespace.table(DAILY_CELLS), namespace.table(DAILY_DRIFT)
 
     def measured(day_counts: DataFrame) -> DataFrame:
-        return index_from_counts(expected, day_counts, ["event_date"]).select(
+        return index_from_counts(both_sides(expected, day_counts), ["event_date"]).select(
             *drift.spec.key, F.col("n_current").alias("n_values"), "psi", drift_alert(F.col("psi")).alias("alert")
         )
 
@@ -59,7 +61,7 @@ def start_drift_monitor(
         concurrently(namespace.spark, [lambda: cells.upsert(current), lambda: drift.upsert(measured(current))])
 
     cells.create(like=counts)
-    drift.create(like=measured(cells.read()))
+    drift.create(like=local_frame(namespace.spark, [], DRIFT_SCHEMA))
     return maintain(drift, counts, apply_batch, every)
 
 
