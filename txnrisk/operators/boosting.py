@@ -7,8 +7,8 @@ Spark aggregation of gradient histograms over all cells, and splits are chosen f
 MLlib's `GBTClassifier` makes one pass per level of every tree, 1,500 at the default size. Here trees go
 through the passes in groups, as on an assembly line: each pass starts a group, deepens those under way by a
 level and completes the oldest, which makes 20 passes. So a tree's splits are chosen while the few groups
-before it are unfinished, each among a random half of the inputs so that a group's trees differ. Its leaf
-values are still fitted to what all earlier trees leave unexplained.
+before it are unfinished, each among a few random inputs so that a group's trees differ. Its leaf values
+are still fitted to what all earlier trees leave unexplained.
 """
 
 import math
@@ -26,7 +26,10 @@ from txnrisk.operators.ensemble import Node, Tree, TreeEnsemble
 from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, GradientSums
 from txnrisk.runtime import materialize_measured
 
-INPUTS_PER_LEVEL = len(MODEL_INPUTS) // 2
+INPUTS_PER_LEVEL = 3
+
+# Each leaf is pulled towards 0 by this share of the weight of one row of the rarer class.
+LEAF_SHRINKAGE = 0.1
 
 # A group is as many trees as make up one full Newton step. The sums of a pass grow with its square.
 MAX_GROUP_SIZE = 25
@@ -139,8 +142,7 @@ class _Forest:
 
     def __init__(self, binning: Binning, params: BoostingParams, fraud_weight: float, total_weight: int):
         self.binning, self.params, self.fraud_weight = binning, params, fraud_weight
-        # Each leaf is pulled towards 0 by the weight of one row of the rarer class, so no single row decides it.
-        self.shrinkage = max(fraud_weight, 1.0)
+        self.shrinkage = LEAF_SHRINKAGE * max(fraud_weight, 1.0)
         self.unit = 2.0 ** (total_weight.bit_length() - 50)
         self.reachable = np.full((len(MODEL_INPUTS), binning.n_bins, params.n_trees), FULL_WORD, np.uint32)
         self.leaf_values = np.zeros((params.n_trees, params.max_leaves))
