@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.columns import LABEL, NUMERIC_INPUTS, TEXT_INPUTS
+from txnrisk.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from txnrisk.functions.statistics import double_sql
 from txnrisk.operators.ensemble import Node, place_among
 from txnrisk.operators.quantiles import long_form, value_counts
@@ -47,13 +47,17 @@ class Binning:
         """The number of bins of the input that has most."""
         return max([len(edges) + 2 for edges in self.edges.values()] + [len(v) + 1 for v in self.codes.values()])
 
-    def column(self, name: str) -> Column:
-        """An input's bin."""
+    def cell(self) -> Column:
+        """A row's bins as one number, a byte per input, which is far cheaper to group by and to send to Python."""
+        shifted = (F.shiftleft(self._bin(name).cast("long"), 8 * place) for place, name in enumerate(MODEL_INPUTS))
+        return sum(shifted, F.lit(0))
+
+    def _bin(self, name: str) -> Column:
         if name in self.codes:
-            return F.zeroifnull(place_among(name, self.codes[name])).cast("int").alias(name)
+            return F.zeroifnull(place_among(name, self.codes[name]))
         edges = self.edges[name]
         tests = " ".join(f"WHEN {name} <= {double_sql(edge)} THEN {n}" for n, edge in enumerate(edges, start=1))
-        return F.expr(f"CASE WHEN {name} IS NULL THEN 0 {tests} ELSE {len(edges) + 1} END").alias(name)
+        return F.expr(f"CASE WHEN {name} IS NULL THEN 0 {tests} ELSE {len(edges) + 1} END")
 
     def node(self, name: str, left_bins: Collection[int], left: int, right: int) -> Node:
         """The test on raw values that sends `left_bins` one way and all other bins the other."""

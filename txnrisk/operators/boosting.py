@@ -102,12 +102,12 @@ class Trainer:
 
     def __init__(self, rows: DataFrame):
         self.binning = Binning.of(rows)
-        counts = rows.groupBy(*map(self.binning.column, MODEL_INPUTS)).agg(
+        counts = rows.groupBy(self.binning.cell().alias("cell")).agg(
             F.count_if(F.col(LABEL) == 1).alias("frauds"), F.count_if(F.col(LABEL) == 0).alias("cleans")
         )
         self.max_tasks = rows.sparkSession.sparkContext.defaultParallelism
         self.cells, self.balance = materialize_measured(
-            counts.repartition(self.max_tasks, *MODEL_INPUTS), *_balance(total("cleans"), total("frauds"))
+            counts.repartition(self.max_tasks, "cell"), *_balance(total("cleans"), total("frauds"))
         )
 
     @property

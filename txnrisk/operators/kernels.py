@@ -73,7 +73,7 @@ class Scorer:
 
 @dataclass(frozen=True)
 class GradientSums:
-    """What one pass of boosting adds up over cells, which are rows of bins with a count of frauds and clean rows.
+    """What one pass of boosting adds up over cells: a byte of bin per input, and counts of frauds and clean rows.
 
     The trees of `reachable` come in three runs: finished ones, which have `leaf_values`; `n_shaped` that lack
     only those; and growing ones, each with its number of `levels` so far and the `inputs` it may split on next.
@@ -122,7 +122,8 @@ class GradientSums:
         yield pa.record_batch({"place": places, "amount": vector[places]})
 
     def _add(self, columns: Sequence[np.ndarray], by_bin: np.ndarray, by_leaf: np.ndarray, shared: np.ndarray) -> None:
-        *bins, frauds, cleans = columns
+        cells, frauds, cleans = columns
+        bins = [cells >> (8 * place) & 0xFF for place in range(len(self.reachable))]
         leaves = reached_leaves(self.reachable, bins)
         *_, log_odds = running_log_odds(leaves, self.leaf_values)
         score, target = probability(log_odds), self.fraud_weight * frauds

@@ -31,7 +31,12 @@ class SplitExamples:
 
     @classmethod
     def of(cls, examples: DataFrame) -> "SplitExamples":
-        rows = staged(examples.select(*EXAMPLE_COLUMNS))
+        """Compute the examples and divide them."""
+        return cls.of_stored(staged(examples.select(*EXAMPLE_COLUMNS)))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> "SplitExamples":
+        """Divide examples that are already cheap to read."""
         split = time_split(rows)
         return cls(rows.where(split.is_train), rows.where(~split.is_train), split.n_train, split.n_holdout)
 
