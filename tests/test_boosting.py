@@ -13,7 +13,7 @@ from tests.compare import average_precision, walked_leaf, walked_score
 from txnrisk.columns import LABEL, NUMERIC_INPUTS, TEXT_INPUTS
 from txnrisk.operators import boosting
 from txnrisk.operators.binning import MAX_CODED_VALUES
-from txnrisk.operators.boosting import MAX_STEP, BoostingParams, Trainer
+from txnrisk.operators.boosting import LEAF_SHRINKAGE, MAX_STEP, BoostingParams, Trainer
 from txnrisk.plans.datasets import SplitExamples, labelled
 from txnrisk.plans.features import featured_history
 
@@ -32,7 +32,7 @@ def test_each_stored_leaf_is_the_newton_step_on_what_earlier_trees_leave(example
             residuals[walked_leaf(tree, row)] += weight * (row[LABEL] - score)
             curvatures[walked_leaf(tree, row)] += weight * score * (1 - score)
         for leaf, residual in residuals.items():
-            step = max(-MAX_STEP, min(MAX_STEP, residual / (curvatures[leaf] + model.class_weight)))
+            step = max(-MAX_STEP, min(MAX_STEP, residual / (curvatures[leaf] + LEAF_SHRINKAGE * model.class_weight)))
             assert tree[leaf].leaf_value == pytest.approx(params.learning_rate * step, abs=1e-9)
 
 

@@ -1,5 +1,6 @@
 """Point-in-time features: window edges, exact arithmetic, and independence from how the work is split."""
 
+import random
 import statistics
 from datetime import datetime, timedelta
 
@@ -82,6 +83,18 @@ def test_features_equal_brute_force_whatever_is_split_or_repeated(spark, events,
     assert_same_rows(with_features(repeated, busy=busy).select(COMPUTED).collect(), brute_force(events))
 
 
+@pytest.mark.parametrize("has_copies", [True, False])
+@pytest.mark.usefixtures("every_key_busy")
+def test_events_that_bunch_at_a_few_instants_equal_brute_force(spark, has_copies):
+    start, rng = datetime(2025, 1, 1), random.Random(7)
+    at_midnight = [(rng.choice([1, 1, None]), start + timedelta(days=rng.randrange(9))) for _ in range(500)]
+    scattered = [(rng.choice([1, 2]), start + timedelta(seconds=rng.randrange(800_000))) for _ in range(200)]
+    events = [(*event, rng.choice([None, rng.randrange(9_000) / 100])) for event in at_midnight + scattered]
+    rows = transactions(spark, events)
+    featured = with_features(rows.union(rows) if has_copies else rows, has_copies=has_copies)
+    assert_same_rows(featured.select(COMPUTED).collect(), brute_force(events))
+
+
 @pytest.mark.parametrize("huge", [9e11 + 0.01, 1e15, 1e40])
 @pytest.mark.usefixtures("every_key_busy")
 def test_a_huge_amount_leaves_no_trace_after_seven_days(spark, huge):

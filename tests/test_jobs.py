@@ -195,12 +195,13 @@ def test_nothing_is_trained_without_an_alert(spark, inputs, awkward_dir):
 
 
 def test_the_weekly_loop_carries_on_with_the_winner_and_ignores_the_future(
-    spark, inputs, awkward_dir, tmp_path, stopping_before
+    spark, inputs, awkward_dir, tmp_path, stopping_before, stopping_after
 ):
     namespace = scoring.registry_namespace(spark, awkward_dir)
     history = features.featured_history(spark, awkward_dir)
-    with stopping_before("model_aliases"):
-        continuous.WeeklyLoop(namespace, history, inputs["label_arrivals"], "loop", SMALL).run()
+    for stopping in (stopping_before, stopping_after):
+        with stopping("model_aliases"):
+            continuous.WeeklyLoop(namespace, history, inputs["label_arrivals"], "loop", SMALL).run()
     weeks = continuous.WeeklyLoop(namespace, history, inputs["label_arrivals"], "loop", SMALL).run()
     assert [week.champion_version for week in weeks] == [2, *(week.champion_after for week in weeks[:-1])]
     assert all(week.retrained == (week.n_drift_alerts > 0 or week.quality_dropped) for week in weeks)

@@ -15,7 +15,11 @@ UNIT_DEVIATION = 1.0
 
 
 def with_features(
-    transactions: DataFrame, within: Sequence[str] = (), has_copies: bool = True, busy: BusyKeys | None = None
+    transactions: DataFrame,
+    within: Sequence[str] = (),
+    has_copies: bool = True,
+    source: DataFrame | None = None,
+    busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Each transaction once, with its point-in-time features added.
 
@@ -26,7 +30,7 @@ def with_features(
       or the history is missing.
     - `is_night` marks the hours 0 to 5.
 
-    `has_copies=False` skips the search for repeated rows. See `with_trailing` for `within` and `busy`.
+    The other arguments are those of `with_trailing`.
     """
     statistics = {
         "txn_count_1h": trailing.row_count(HOUR),
@@ -36,9 +40,8 @@ def with_features(
         "usual_spread": trailing.amount_deviation(WEEK),
     }
     zscore = (F.col("amount") - F.col("usual_amount")) / F.greatest("usual_spread", F.lit(UNIT_DEVIATION))
-    event_id = "transaction_id" if has_copies else None
     return (
-        trailing.with_trailing(transactions, statistics, within=within, event_id=event_id, busy=busy)
+        trailing.with_trailing(transactions, statistics, within=within, has_copies=has_copies, source=source, busy=busy)
         .withColumns({"amount_zscore": F.coalesce(zscore, F.lit(0.0)), "is_night": is_night("event_ts")})
         .drop("usual_amount", "usual_spread")
     )
@@ -51,7 +54,7 @@ def with_weekly_spending(transactions: DataFrame) -> DataFrame:
         "amount_mean_7d": trailing.amount_mean(WEEK),
         "amount_std_7d": trailing.amount_deviation(WEEK),
     }
-    spending = trailing.with_trailing(transactions, statistics, event_id="transaction_id")
+    spending = trailing.with_trailing(transactions, statistics)
     return spending.withColumn("amount_std_7d", F.coalesce("amount_std_7d", F.lit(UNIT_DEVIATION)))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators.skew import busy_key_rows
 from txnrisk.runtime import broadcast_if_small, materialize, materialize_measured, shuffle_partitions
 
+MIN_TASK_ROWS = 2_000
 RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
 DRAWS_PER_RANGE = 20
@@ -41,17 +42,19 @@ def with_running_totals(
     if fits_one_task:
         rows = stored.coalesce(1).selectExpr("*", "spark_partition_id() AS _range")
     else:
-        rows = ranged = _with_ranges(stored, value, size.n_rows)
+        n_tasks = min(shuffle_partitions(counts.sparkSession), size.n_rows // MIN_TASK_ROWS + 2)
+        rows = ranged = _with_ranges(stored, value, size.n_rows, min(RANGES_PER_TASK * n_tasks, MAX_RANGES))
         for grouping, names in by_grouping.items():
             rows = rows.unionByName(_range_openers(ranged, grouping, names, direction), allowMissingColumns=True)
+        # Dealing the ranges out in turn is more even than hashing them, and serves every grouping.
+        rows = rows.repartitionById(n_tasks, "_range")
 
-    # Coarse groupings go first, so that finer ones reuse their shuffle.
-    for grouping in sorted(by_grouping, key=len):
+    for grouping, names in by_grouping.items():
         so_far = f"PARTITION BY {', '.join(['_range', *grouping])} ORDER BY {value} {direction}"
         tied = f"{so_far} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
         whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
         sums = {}
-        for name in by_grouping[grouping]:
+        for name in names:
             overall = f"sum({name})" if fits_one_task else f"max({name}_total)"
             sums[f"{name}_before"] = F.expr(f"sum({name}) OVER ({so_far}) - sum({name}) OVER ({tied})")
             sums[f"{name}_running"] = F.expr(f"sum({name}) OVER ({so_far})")
@@ -77,9 +80,8 @@ def _range_openers(ranged: DataFrame, grouping: Sequence[str], names: Sequence[s
     )
 
 
-def _with_ranges(stored: DataFrame, value: str, n_rows: int) -> DataFrame:
+def _with_ranges(stored: DataFrame, value: str, n_rows: int, n_ranges: int) -> DataFrame:
     """Add `_range`. The cuts are drawn from all groups together, which bounds a range of any one group."""
-    n_ranges = min(RANGES_PER_TASK * shuffle_partitions(stored.sparkSession), MAX_RANGES)
     n_draws = n_ranges * DRAWS_PER_RANGE
     # About `n_draws` values are fetched, whatever the size of the table.
     drawn = stored.select(value).dropna().sample(n_draws / max(n_rows, n_draws), seed=0).collect()

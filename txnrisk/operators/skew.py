@@ -54,7 +54,7 @@ def is_among(key: str, values: Collection[Any]) -> Column:
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", busy: BusyKeys | None = None
 ) -> DataFrame:
-    """Left- or inner-join facts to a lookup table when values of the first join column may be very common.
+    """An inner, left, semi or anti join to a lookup table, when values of the first column may be very common.
 
     The facts of a busy key are salted, and its lookup rows are repeated once per salt. The salt is the
     number of the partition that a fact comes from: that also spreads exact copies, which no hash of the row

@@ -8,6 +8,9 @@ A key that is too big for one task is split into lanes by the time within the ho
 the first two minutes of every hour. Windows are whole hours long, so both ends of a row's window lie in its
 own lane. What the other lanes add in between is summed per time slot and handed to the lane as carry rows.
 No event is copied, and a busy hour is spread as well as a busy customer.
+
+Lanes cannot part events that share an instant, such as those stamped with only a date. If they overfill a
+lane, their key's events are summed per instant first, and each instant's statistics are joined back to them.
 """
 
 from collections import defaultdict
@@ -17,12 +20,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import HOUR, to_micros
-from txnrisk.operators.skew import BusyKeys, busy_key_rows, busy_keys, is_among
+from txnrisk.functions.clock import HOUR, floor_to, to_micros
+from txnrisk.operators.skew import BusyKeys, busy_key_rows, busy_keys, is_among, lookup_join
 
 # Divisors of the seconds in an hour. A split key gets the first count that makes its lanes small enough.
 LANE_COUNTS = (30, 60, 150, 400, 1200, 3600)
 
+# A lane is overfull when it holds this many times the rows that it was sized for.
+OVERFULL = 2
+
 # From 1e13 on, a double no longer tells cents apart. The rest is what the exact totals cannot hold. It is 0
 # for real money, and lets fractions of a cent and absurd amounts still count, to floating-point accuracy.
 _CENTS = "if(abs(_amount) < 1e13, bigint(rint(_amount * 100)), 0)"
@@ -94,47 +100,81 @@ def with_trailing(
     key: str = "customer_id",
     time: str = "event_ts",
     amount: str = "amount",
+    event_id: str = "transaction_id",
     within: Sequence[str] = (),
-    event_id: str | None = None,
+    has_copies: bool = True,
+    source: DataFrame | None = None,
     busy: BusyKeys | None = None,
 ) -> DataFrame:
     """Add one column per statistic, over the same key's events with a time in `[time - length, time)`.
 
     Events at the same instant never see each other, and a null key has no past. History does not cross a
-    change in the `within` columns. Given an `event_id`, exact copies of a row count once and come out once.
-    `busy` saves the search for keys that need several tasks.
+    change in the `within` columns, which must not be null. Rows with one `event_id`, a whole number, are exact
+    copies that count once and come out once; `has_copies=False` skips the search for them.
+
+    How to spread the work is decided from samples. If `events` are costly, `source` can name a cheaper table
+    with about the same keys and times, and `busy` the keys that are known to need several tasks.
     """
-    busy = busy_keys(events, key) if busy is None else busy
+    source = events if source is None else source
+    busy = busy_keys(source, key) if busy is None else busy
     split = {value: size for value, size in busy.items() if value is not None}
-    ends = {(term, age) for stat in statistics.values() for term in stat.terms for age in (0, stat.length)}
-    terms = sorted({term for term, _ in ends})
-    kept, owner = [name for name in events.columns if name not in statistics], [key, *within]
+    times = source.select(key, to_micros(time).alias("_at")).where(is_among(key, split)) if split else None
+    bunched = _overfilling_a_lane(times, key, split) if split else {}
+    in_lanes = {value: size for value, size in split.items() if value not in bunched}
 
+    events = events.drop(*statistics)
+    owner, columns = [key, *within], [*events.columns, *statistics]
     events = events.withColumns({"_at": to_micros(time), "_amount": F.col(amount)})
-    crowded = events.where(is_among(key, busy))
-    if event_id and busy:
-        # Copies are dropped after the shuffle, where they lie side by side. But a heap of them would sit in
-        # one lane, and can only belong to a busy key, so those rows are thinned out first.
-        crowded = crowded.distinct()
-        events = crowded.union(events.where(~is_among(key, busy)))
-    rows = _with_lanes(events, key, split)
-    own = {term: TERMS[term] for term in terms}
-    if split:
-        in_lanes = _with_lanes(crowded.where(F.col(key).isNotNull()), key, split)
-        carry = _carry_rows(in_lanes, owner, terms, {age for _, age in ends})
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.distinct() if has_copies else rows
+
+    # Copies are normally dropped in their lane, where they lie side by side. A heap of them would overfill it,
+    # which makes their key bunched or, for the null key, busy. Those rows are thinned out before the shuffle.
+    rows = events.where(~is_among(key, bunched)) if bunched else events
+    if None in busy and has_copies:
+        rows = rows.where(f"{key} IS NOT NULL").union(events.where(f"{key} IS NULL").distinct())
+    # Each event without a key is a lane of its own, in which there is nothing earlier to see.
+    rows = _with_lanes(rows, key, in_lanes).withColumn("_lane", F.expr(f"if({key} IS NULL, {event_id}, _lane)"))
+    if in_lanes:
+        amounts = once_each(events.where(is_among(key, in_lanes)).select(*owner, event_id, "_at", "_amount"))
+        carry = _carry_rows(_with_lanes(amounts, key, in_lanes), owner, statistics)
         rows = rows.unionByName(carry, allowMissingColumns=True)
-        own = {term: f"coalesce(_carry.{term}, {TERMS[term]})" for term in terms}
+    result = _with_statistics(rows, owner, statistics, event_id if has_copies else None).select(*columns)
+
+    if bunched:
+        piled = once_each(events.where(is_among(key, bunched)))
+        known = _by_instant(piled, owner, statistics, bunched)
+        joined = lookup_join(piled, known, ["_at", *owner], "inner", busy_keys(times, "_at"))
+        result = result.union(joined.select(*columns))
+    return result
+
+
+def _terms(statistics: Mapping[str, Statistic], rows: DataFrame) -> dict[str, str]:
+    """What a row adds to each total that is needed. A row with `_sums` stands for several events."""
+    needed = sorted({term for stat in statistics.values() for term in stat.terms})
+    if "_sums" not in rows.columns:
+        return {term: TERMS[term] for term in needed}
+    return {term: f"coalesce(_sums.{term}, {TERMS[term]})" for term in needed}
 
+
+def _with_statistics(
+    rows: DataFrame, owner: Sequence[str], statistics: Mapping[str, Statistic], copied_id: str | None = None
+) -> DataFrame:
+    """Compute the statistics lane by lane. Carry rows are used up, and repeats of a `copied_id` are dropped."""
     rows = rows.repartition(*owner, "_lane")
-    if event_id:
-        previous_id = F.lag(event_id).over(Window.partitionBy(*owner, "_lane").orderBy("_at", event_id))
-        rows = rows.withColumn("_is_copy", previous_id == F.col(event_id)).where("_is_copy IS NOT TRUE")
+    if copied_id:
+        previous_id = F.lag(copied_id).over(Window.partitionBy(*owner, "_lane").orderBy("_at", copied_id))
+        rows = rows.withColumn("_is_copy", previous_id == F.col(copied_id)).where("_is_copy IS NOT TRUE")
 
+    ends = {(term, age) for stat in statistics.values() for term in stat.terms for age in (0, stat.length)}
     in_lane = f"PARTITION BY {', '.join(owner)}, _lane ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND"
     totals = [f"sum(_{term}) OVER ({in_lane} {age + 1}L PRECEDING) AS _{term}_{age}" for term, age in sorted(ends)]
-    rows = rows.selectExpr("*", *(f"{own[term]} AS _{term}" for term in terms)).selectExpr("*", *totals)
-    results = [f"{_over_window(stat)} AS {name}" for name, stat in statistics.items()]
-    return (rows.where("_carry IS NULL") if split else rows).selectExpr(*kept, *results)
+    own = [f"{sql} AS _{term}" for term, sql in _terms(statistics, rows).items()]
+    rows = rows.selectExpr("*", *own).selectExpr("*", *totals)
+    if "_is_carry" in rows.columns:
+        rows = rows.where("_is_carry IS NULL")
+    return rows.selectExpr("*", *(f"{_over_window(stat)} AS {name}" for name, stat in statistics.items()))
 
 
 def _over_window(stat: Statistic) -> str:
@@ -152,19 +192,36 @@ def _with_lanes(rows: DataFrame, key: str, split: BusyKeys) -> DataFrame:
     width: Column = F.lit(HOUR)
     for count, values in keys_by_lane_count.items():
         width = F.when(is_among(key, values), HOUR // count).otherwise(width)
-    # Each instant of the null key is a lane of its own, in which there is nothing earlier to see.
-    lane = F.expr(f"if({key} IS NULL, _at, pmod(_slot, {HOUR}))")
-    return rows.withColumn("_slot", F.col("_at") - F.pmod("_at", width)).withColumn("_lane", lane)
+    return rows.withColumn("_slot", floor_to(F.col("_at"), width)).selectExpr("*", f"pmod(_slot, {HOUR}) AS _lane")
+
+
+def _overfilling_a_lane(times: DataFrame, key: str, split: BusyKeys) -> BusyKeys:
+    """The split keys whose events bunch at a few instants of the hour."""
+    lanes = _with_lanes(times, key, split).select(F.struct(key, "_lane").alias("lane"))
+    limit = OVERFULL * busy_key_rows(times.sparkSession)
+    return {lane[key]: split[lane[key]] for lane, size in busy_keys(lanes, "lane").items() if size > limit}
+
+
+def _by_instant(
+    events: DataFrame, owner: Sequence[str], statistics: Mapping[str, Statistic], split: BusyKeys
+) -> DataFrame:
+    """One row per owner and instant of `events`, which hold no copies, with the statistics at that instant."""
+    sums = ", ".join(f"sum({sql}) AS {term}" for term, sql in _terms(statistics, events).items())
+    instants = events.groupBy(*owner, "_at").agg(F.expr(f"struct({sums}) AS _sums"), F.expr("0D AS _amount"))
+    instants = _with_lanes(instants, owner[0], split)
+    rows = instants.unionByName(_carry_rows(instants, owner, statistics), allowMissingColumns=True)
+    return _with_statistics(rows, owner, statistics).select("_at", *owner, *statistics)
 
 
-def _carry_rows(rows: DataFrame, owner: Sequence[str], terms: Sequence[str], ages: Collection[int]) -> DataFrame:
+def _carry_rows(rows: DataFrame, owner: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
     """One row just before every slot in which a window starts or ends, with what its lane has not seen.
 
     A key has at most one slot per second however many events it has, so the calendar bounds these windows.
     """
+    terms, ages = _terms(statistics, rows), {0, *(stat.length for stat in statistics.values())}
     slots = (
         rows.groupBy(*owner, "_slot")
-        .agg(*(F.expr(f"sum({TERMS[term]}) AS {term}") for term in terms))
+        .agg(*(F.expr(f"sum({sql}) AS {term}") for term, sql in terms.items()))
         .withColumn("_age", F.explode(F.lit(sorted(ages))))
         .groupBy(*owner, F.expr("_slot - _age AS _slot"))
         .agg(*(F.expr(f"sum(if(_age = 0, {term}, 0)) AS {term}") for term in terms))
@@ -181,4 +238,4 @@ def _carry_rows(rows: DataFrame, owner: Sequence[str], terms: Sequence[str], age
     unseen = [
         f"{term}_before - lag({term}_after, 1, 0) OVER ({of_owner}, _lane ORDER BY _at) AS {term}" for term in terms
     ]
-    return running.selectExpr(*owner, "_lane", "_at", f"struct({', '.join(unseen)}) AS _carry")
+    return running.selectExpr(*owner, "_lane", "_at", f"struct({', '.join(unseen)}) AS _sums", "true AS _is_carry")

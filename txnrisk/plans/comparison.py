@@ -93,12 +93,11 @@ def decision_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
         alias: is_flagged(F.col(f"{alias}_probability"), models.threshold(version))
         for alias, version in versions.items()
     }
-    return (
-        featured_history(spark, data_dir)
-        .select("transaction_id", "amount", LABEL, *scores)
-        .where(flags[CHAMPION] != flags[CHALLENGER])
-        .withColumn("swap", F.when(flags[CHALLENGER], "newly_flagged").otherwise("newly_cleared"))
-    )
+    swap = F.when(flags[CHALLENGER], "newly_flagged").otherwise("newly_cleared")
+    # Exploding a null drops the row. Spark would move a filter below the scores, and then compute them again.
+    if_swapped = F.explode(F.when(flags[CHAMPION] != flags[CHALLENGER], F.array(swap)))
+    scored = featured_history(spark, data_dir).select("transaction_id", "amount", LABEL, *scores)
+    return scored.withColumn("swap", if_swapped)
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from txnrisk.functions.clock import time_sql, weeks_between
 from txnrisk.operators.features import current_customer_features, with_features, with_weekly_spending
 from txnrisk.operators.refresh import refreshed_features
 from txnrisk.operators.revisions import compared_with_stored, last_deliveries
-from txnrisk.operators.skew import busy_keys
 from txnrisk.plans.transactions import merged_transactions
 from txnrisk.runtime import materialize
 from txnrisk.sources.feature_store import key_properties, publish
@@ -63,8 +62,8 @@ def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def featured_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`merged_transactions`, each once, with features built over all of them."""
     stored, delivered = (read_input(spark, data_dir, name) for name in ("card_transactions", "txn_arrivals"))
-    busy = busy_keys(stored.unionByName(delivered, allowMissingColumns=True), "customer_id")
-    return with_features(merged_transactions(spark, data_dir), busy=busy)
+    unmerged = stored.unionByName(delivered, allowMissingColumns=True)
+    return with_features(merged_transactions(spark, data_dir), source=unmerged)
 
 
 def featured_namespace(spark: SparkSession, data_dir: str) -> Namespace:

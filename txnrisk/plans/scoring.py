@@ -181,10 +181,10 @@ def batch_history_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions = read_input(spark, data_dir, "card_transactions").drop(LABEL)
     busy = busy_keys(transactions, "customer_id")
     score = Models.of_inputs(spark, data_dir).champion().probability()
-    whole = with_features(with_weekly_batch(transactions), busy=busy).withColumns(
+    whole = with_features(with_weekly_batch(transactions), source=transactions, busy=busy).withColumns(
         {"whole_count": F.col("txn_count_24h"), "whole_score": score}
     )
-    alone = with_features(whole, within=["batch"], has_copies=False, busy=busy)
+    alone = with_features(whole, within=["batch"], has_copies=False, source=transactions, busy=busy)
     return (
         alone.withColumn("change", F.abs(score - F.col("whole_score")))
         .groupBy("batch")

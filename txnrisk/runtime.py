@@ -28,6 +28,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the call site of every Column operation makes plans several times slower to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The jobs repeat the same steps often. These two let generated code be compiled once and kept.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

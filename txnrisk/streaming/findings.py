@@ -78,6 +78,7 @@ def start_quality_monitor(
     """
     baseline_name = Batches.of(predictions).baseline_name
     scored = predictions.where(F.col(SCORE).isNotNull()).select(*KEY, "batch", SCORE)
+    busy = busy_keys(scored, "transaction_id")
     findings = conclusive(findings).select(*KEY, LABEL, *FINDING_ORDER)
     known, quality = namespace.table(LIVE_VERDICTS), namespace.table(LIVE_QUALITY)
     known.create(like=findings)
@@ -86,9 +87,9 @@ def start_quality_monitor(
     def apply_batch(batch: DataFrame) -> None:
         labels = _current_verdicts(known, batch)
         known.upsert(labels)
-        touched = collect_small(matching(scored, labels, KEY).select("batch").distinct())
+        touched = collect_small(lookup_join(scored, labels, KEY, "left_semi", busy).select("batch").distinct())
         is_touched = F.col("batch").isin([row.batch for row in touched])
-        measured = quality_by_batch(lookup_join(scored.where(is_touched), known.read(), KEY, "inner"))
+        measured = quality_by_batch(lookup_join(scored.where(is_touched), known.read(), KEY, "inner", busy))
         unchanged = quality.read().where(~is_touched).select(*measured.columns)
         quality.replace(with_quality_alert(measured.union(unchanged), baseline_name))
 

@@ -13,9 +13,10 @@ from txnrisk.operators.features import with_features
 from txnrisk.operators.refresh import refreshed_features
 from txnrisk.operators.revisions import DELIVERY_ORDER, last_deliveries, matching, newer_than_stored
 from txnrisk.plans.scoring import registry_namespace
+from txnrisk.plans.transactions import start_from_input
 from txnrisk.runtime import collect_small, local_frame, materialize
 from txnrisk.sources.feature_store import key_properties
-from txnrisk.sources.inputs import SCHEMAS, input_path, stream_input
+from txnrisk.sources.inputs import stream_input
 from txnrisk.sources.layout import DELIVERED, FEATURES, LIVE_PREDICTIONS, TRANSACTIONS
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace
@@ -113,6 +114,6 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries past the champion, with the stored history behind them, and return the scores."""
     namespace = registry_namespace(spark, data_dir)
-    namespace.table(TRANSACTIONS).start_from(input_path(data_dir, "card_transactions"), SCHEMAS["card_transactions"])
+    start_from_input(namespace.table(TRANSACTIONS), data_dir, "card_transactions")
     start_scoring(namespace, stream_input(spark, data_dir, "txn_arrivals")).awaitTermination()
     return namespace.table(LIVE_PREDICTIONS).read().drop(*DELIVERY_ORDER)
