@@ -229,6 +229,7 @@ def test_commands_hand_over_through_the_namespace(namespace, awkward_dir, capsys
     assert run("merge-deliveries", "--data", awkward_dir)["changed_transactions"] > 0
     run("append-batch", "--data", awkward_dir, "--batch", "added")
     assert run("merge-labels", "--data", awkward_dir)["baseline"] == "week_00"
+    assert run("report", "profiling.table_preview", "--data", awkward_dir)["n_rows"] == 5
     run("compact")
     assert_matches_sql(namespace.table(FEATURES).read(), features_sql.MERGED_FEATURES, awkward_dir)
     assert namespace.spark.read.parquet(run("export")["folder"]).count() == 2

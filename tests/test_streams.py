@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward import awkward_tables, write_file
 from tests.compare import assert_matches_sql
+from tests.conftest import setting
 from txnrisk.operators.revisions import DELIVERY_ORDER
 from txnrisk.plans.drift import Batches
 from txnrisk.plans.transactions import loaded_namespace
@@ -67,6 +68,15 @@ def test_hourly_scores(namespace, awkward_dir, feed):
     assert_matches_sql(namespace.table(layout.HOURLY_SCORES).read(), predictions_sql.HOURLY_SCORES, awkward_dir)
 
 
+def test_a_large_session_gets_few_state_files_and_keeps_its_setting(spark, namespace, awkward_dir):
+    arriving = stream_input(spark, awkward_dir, "prediction_log")
+    with setting(spark, "spark.sql.shuffle.partitions", "500"):
+        predictions.start_hourly_scores(namespace, arriving).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    stores = Path(namespace.table(layout.HOURLY_SCORES).folder.path).glob("_progress/state/0/[0-9]*")
+    assert len(list(stores)) == predictions.STATE_TASKS
+
+
 def test_drift_monitor(spark, namespace, awkward_dir, feed):
     logged = Batches.logged(spark, awkward_dir)
 

@@ -7,6 +7,7 @@ from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,7 @@ from txnrisk.streaming import findings, payments, predictions
 Job = Callable[[Namespace, Arguments], object]
 
 OPTIONS = {
+    "name": {"help": "module and function in txnrisk.plans, such as drift.bin_shares"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--run-id": {"required": True, "help": "name of this run; give the same one to resume it after a stop"},
     "--trees": {"type": int, "default": BoostingParams.n_trees},
@@ -213,6 +215,16 @@ def stream_monitor(namespace: Namespace, args: Arguments) -> None:
         streams = [stream for stream in streams if not stream.awaitTermination(timeout=1)]
 
 
+@command("name", "--data")
+def report(namespace: Namespace, args: Arguments) -> object:
+    """Compute a report on the input tables and store it as a table of the namespace."""
+    module, _, name = args.name.partition(".")
+    rows = getattr(import_module(f"txnrisk.plans.{module}"), name)(namespace.spark, args.data)
+    table = namespace.table(TableSpec(f"report_{name}"))
+    table.replace(rows)
+    return {"folder": table.current().parts[0].path, "n_rows": table.read().count()}
+
+
 @command()
 def compact(namespace: Namespace, args: Arguments) -> None:
     """Rewrite every table that has been updated in parts, which makes it cheaper to read."""

@@ -59,6 +59,11 @@ def compared_with_stored(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return delivered.join(before, "transaction_id", "left").withColumn("merge_action", action)
 
 
+def stored_form(compared: DataFrame) -> DataFrame:
+    """The stored rows that `compared_with_stored` has found."""
+    return compared.where(F.col("stored").isNotNull()).select("transaction_id", "stored.*")
+
+
 def conclusive(findings: DataFrame) -> DataFrame:
     """The findings that say fraud or clean, without their free-text notes."""
     return findings.where(F.col(LABEL).isNotNull()).drop("case_note")

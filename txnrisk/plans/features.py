@@ -9,7 +9,7 @@ from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, IDENTIFIERS, LABE
 from txnrisk.functions.clock import time_sql, weeks_between
 from txnrisk.operators.features import current_customer_features, with_features, with_weekly_spending
 from txnrisk.operators.refresh import refreshed_features
-from txnrisk.operators.revisions import compared_with_stored, last_deliveries
+from txnrisk.operators.revisions import compared_with_stored, last_deliveries, stored_form
 from txnrisk.plans.transactions import merged_transactions
 from txnrisk.runtime import materialize
 from txnrisk.sources.feature_store import key_properties, publish
@@ -40,7 +40,7 @@ def upsert_features(namespace: Namespace, deliveries: DataFrame) -> None:
     fields = ["transaction_id", *DELIVERED_FIELDS]
     compared = compared_with_stored(last_deliveries(deliveries).select(*fields), table.read().select(*fields))
     changes = materialize(compared.where(F.col("merge_action") != "unchanged"))
-    table.upsert(refreshed_features(table.read, changes.select(*fields), vacated=changes.select("stored.*")))
+    table.upsert(refreshed_features(table.read, changes.select(*fields), replaced=stored_form(changes)))
 
 
 def backfill_features(namespace: Namespace, transactions: DataFrame, start: datetime, end: datetime) -> None:

@@ -11,7 +11,7 @@ from txnrisk.functions.clock import WEEKLY_BATCH_PREFIX, time_literal
 from txnrisk.operators.ensemble import probability_by
 from txnrisk.operators.features import with_features, with_weekly_batch
 from txnrisk.operators.refresh import refreshed_features
-from txnrisk.operators.revisions import compared_with_stored, last_deliveries
+from txnrisk.operators.revisions import compared_with_stored, last_deliveries, stored_form
 from txnrisk.operators.skew import busy_keys
 from txnrisk.plans.features import featured_history, featured_namespace
 from txnrisk.runtime import collect_small, materialize
@@ -80,7 +80,7 @@ def rescore_stale(namespace: Namespace, deliveries: DataFrame) -> DataFrame:
         "transaction_id", *DELIVERED_FIELDS, *(f"stored.{name}" for name in kept), F.lit("corrected").alias("cause")
     )
     rescored = materialize(
-        refreshed_features(read_weekly, corrected, vacated=changes.select("stored.*"))
+        refreshed_features(read_weekly, corrected, replaced=stored_form(changes))
         .where(F.col("batch").isNotNull())
         .withColumnRenamed(SCORE, "old_probability")
         .withColumn(SCORE, Registry(namespace).models().champion().probability())

@@ -1,5 +1,7 @@
 """The Spark session, its shared scratch folder, and size-checked moves between cluster and client."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -40,7 +42,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that `spark.checkpoint.dir` names, and make sure that checkpoints can go there.
 
-    Only a local session may leave it unset: on a cluster, a machine's own disk is lost with its executor.
+    Only a local session may leave it unset, and then gets a temporary folder that lasts until Python exits. On
+    a cluster, a machine's own disk is lost with its executor.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -48,6 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="txnrisk-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

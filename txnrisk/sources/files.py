@@ -26,9 +26,10 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._child(name))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries that match a glob pattern, if any does."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def size_of(self, name: str) -> int:
         """The bytes held by an entry and everything below it."""

@@ -110,10 +110,10 @@ class Table:
 
     def current(self) -> Version:
         """The newest version; number 0 if the table was never written."""
-        number = self.folder.count("_versions/*.json")
-        if not number:
+        newest = self.folder.last_name("_versions/*.json")
+        if newest is None:
             return Version()
-        note = self.folder.read_note(f"_versions/{number:08d}.json")
+        note = self.folder.read_note(f"_versions/{newest}")
         return Version(**{**note, "parts": [Part(**part) for part in note["parts"]]})
 
     def exists(self) -> bool:

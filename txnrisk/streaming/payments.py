@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, SCORE
+from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, IDENTIFIERS, SCORE
 from txnrisk.functions.clock import week_start
 from txnrisk.operators.features import with_features
 from txnrisk.operators.refresh import refreshed_features
@@ -89,7 +89,8 @@ def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None
 
     def apply_batch(batch: DataFrame) -> None:
         changes = materialize(newer_than_stored(last_deliveries(batch), table.read(), KEY, DELIVERY_ORDER))
-        fresh = refreshed_features(read_history, changes, vacated=matching(read_history(), changes, KEY))
+        replaced = materialize(matching(read_history().select(*IDENTIFIERS), changes, KEY))
+        fresh = refreshed_features(read_history, changes, replaced)
         table.upsert(scored(fresh.where(F.col("arrival_id").isNotNull())))
 
     deliveries = deliveries.select(*fields)

@@ -17,6 +17,9 @@ from txnrisk.sources.layout import DAILY_CELLS, DAILY_DRIFT, HOURLY_SCORES
 from txnrisk.sources.tables import Namespace
 from txnrisk.streaming.runner import maintain
 
+# Rows are summed where they are read, so what reaches the state is small however large the cluster is.
+STATE_TASKS = 8
+
 DRIFT_SCHEMA = "event_date date, feature string, n_values bigint, psi double, alert string"
 
 
@@ -32,7 +35,7 @@ def start_hourly_scores(
     )
     table = namespace.table(HOURLY_SCORES)
     table.create(like=hours)
-    return maintain(table, hours, table.upsert, every)
+    return maintain(table, hours, table.upsert, every, STATE_TASKS)
 
 
 def start_drift_monitor(
@@ -62,7 +65,7 @@ def start_drift_monitor(
 
     cells.create(like=counts)
     drift.create(like=local_frame(namespace.spark, [], DRIFT_SCHEMA))
-    return maintain(drift, counts, apply_batch, every)
+    return maintain(drift, counts, apply_batch, every, STATE_TASKS)
 
 
 def stream_hourly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from txnrisk.runtime import shuffle_partitions
 from txnrisk.sources.tables import Table
 
 
@@ -13,18 +14,29 @@ def maintain(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], None],
     every: str | None = None,
+    max_tasks: int | None = None,
 ) -> StreamingQuery:
     """Keep `table` current by calling `apply_batch` with the new or changed rows of each micro-batch.
 
     By default the stream handles what has arrived and then stops, which suits a schedule. With `every`, such
     as '5 minutes', it keeps running. Its progress is kept beside the table, so the next start resumes there.
     The last micro-batch may then come again, and `apply_batch` must leave the same table when it does.
+
+    Each task of an aggregating stream writes state files in every micro-batch; `max_tasks` limits their number.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, _: apply_batch(rows))
         .option("checkpointLocation", f"{table.folder.path}/_progress")
         .trigger(**trigger)
-        .start()
     )
+    # A stream keeps the number of shuffle tasks that its session has at the moment it starts.
+    spark, usual_tasks = stream.sparkSession, shuffle_partitions(stream.sparkSession)
+    if max_tasks is None or usual_tasks <= max_tasks:
+        return writer.start()
+    spark.conf.set("spark.sql.shuffle.partitions", max_tasks)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual_tasks)
