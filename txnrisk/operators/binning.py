@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from txnrisk.functions.statistics import double_sql
 from txnrisk.operators.ensemble import Node, place_among
-from txnrisk.operators.quantiles import long_form, value_counts
-from txnrisk.runtime import collect_small, concurrently
+from txnrisk.operators.quantiles import value_counts
+from txnrisk.runtime import collect_small, concurrently, materialize
 
 # Each label adds its own quantiles as edges. Fraud adds more: where there is none, there is nothing to tell apart.
 BINS_BY_LABEL = {0: 4, 1: 16}
@@ -27,6 +28,33 @@ GRID_STEPS = 64
 GRID_POINTS = 2 * 711 * GRID_STEPS
 
 
+@dataclass(frozen=True)
+class InputCounts:
+    """How labelled rows spread over each input: numbers by label and grid point, and text by value."""
+
+    grid: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Sequence[str] = ()) -> "InputCounts":
+        """Given `by` columns, the counts are stored per group, so that `where` needs no further scan of the rows."""
+        numbers = F.posexplode(F.array(*NUMERIC_INPUTS)).alias("place", "value")
+        grid = (
+            rows.select(*by, LABEL, numbers)
+            .dropna()
+            .groupBy(*by, "place", LABEL, F.ceil(F.asinh("value") * GRID_STEPS).alias("point"))
+            .agg(F.max("value").alias("highest"), F.count("*").alias("n"))
+        )
+        tables = [grid, value_counts(rows, TEXT_INPUTS, by, "string")]
+        if by:
+            tables = concurrently(rows.sparkSession, [partial(materialize, table) for table in tables])
+        return cls(*tables)
+
+    def where(self, condition: Column) -> "InputCounts":
+        """The counts of the groups that meet a condition."""
+        return InputCounts(self.grid.where(condition), self.texts.where(condition))
+
+
 @dataclass(frozen=True)
 class Binning:
     """The bin edges of each numeric input and the coded values of each text input, in ascending order.
@@ -38,9 +66,10 @@ class Binning:
     codes: Mapping[str, Sequence[str]]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Binning":
-        """Take the bins from exact counts of labelled rows, so that the same rows always give the same bins."""
-        return cls(*concurrently(rows.sparkSession, [lambda: _label_edges(rows), lambda: _common_values(rows)]))
+    def of(cls, counts: InputCounts) -> "Binning":
+        """Take the bins from exact counts, so that the same rows always give the same bins."""
+        steps = [partial(_label_edges, counts.grid), partial(_common_values, counts.texts)]
+        return cls(*concurrently(counts.grid.sparkSession, steps))
 
     @property
     def n_bins(self) -> int:
@@ -70,25 +99,22 @@ class Binning:
         return Node(name, None, listed, False, *((right, left) if swapped else (left, right)))
 
 
-def _label_edges(rows: DataFrame) -> dict[str, list[float]]:
-    grid = (
-        long_form(rows, NUMERIC_INPUTS, [LABEL])
-        .dropna()
-        .groupBy("feature", LABEL, F.ceil(F.asinh("value") * GRID_STEPS))
-        .agg(F.max("value").alias("highest"), F.count("*").alias("n"))
-    )
+def _label_edges(grid: DataFrame) -> dict[str, list[float]]:
+    summed = grid.groupBy("place", LABEL, "point").agg(F.max("highest").alias("highest"), F.sum("n").alias("n"))
     points = defaultdict(list)
-    for point in sorted(collect_small(grid, len(NUMERIC_INPUTS) * len(BINS_BY_LABEL) * GRID_POINTS)):
-        points[point.feature, point[LABEL]].append(point)
+    for point in sorted(collect_small(summed, len(NUMERIC_INPUTS) * len(BINS_BY_LABEL) * GRID_POINTS)):
+        points[point[:2]].append(point[3:])
     edges = {name: set() for name in NUMERIC_INPUTS}
-    for (name, label), ascending in points.items():
-        running, bins = list(accumulate(point.n for point in ascending)), BINS_BY_LABEL[label]
-        edges[name].update(ascending[bisect_left(running, running[-1] * k / bins)].highest for k in range(1, bins))
+    for (place, label), ascending in points.items():
+        highest, sizes = zip(*ascending)
+        running, bins = list(accumulate(sizes)), BINS_BY_LABEL[label]
+        ranks = (running[-1] * k / bins for k in range(1, bins))
+        edges[NUMERIC_INPUTS[place]].update(highest[bisect_left(running, rank)] for rank in ranks)
     return {name: sorted(found) for name, found in edges.items()}
 
 
-def _common_values(rows: DataFrame) -> dict[str, list[str]]:
+def _common_values(texts: DataFrame) -> dict[str, list[str]]:
+    counts = texts.groupBy("feature", "value").agg(F.sum("n").alias("n")).where("n > 0")
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n"), "value"))
-    counts = value_counts(rows, TEXT_INPUTS, kind="string").where("n > 0")
     common = collect_small(counts.withColumn("place", place).where(F.col("place") <= MAX_CODED_VALUES))
     return {name: sorted(row.value for row in common if row.feature == name) for name in TEXT_INPUTS}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MODEL_INPUTS, TEXT_INPUTS
 from txnrisk.functions.statistics import total
-from txnrisk.operators.binning import Binning
+from txnrisk.operators.binning import Binning, InputCounts
 from txnrisk.operators.ensemble import Node, Tree, TreeEnsemble
 from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, GradientSums
 from txnrisk.runtime import materialize_measured
@@ -96,12 +96,12 @@ def _balance(negatives: Column, positives: Column) -> list[Column]:
 class Trainer:
     """Labelled feature rows, reduced to cells once so that any number of models can be fitted on them.
 
-    The rows are scanned three times, so costly ones should be staged first. The cells are checkpointed and
-    a pass keeps nothing on the executors, so losing one costs only its running tasks.
+    Without their `input_counts` the rows are scanned three times, so costly ones should be staged first. The
+    cells are checkpointed and a pass keeps nothing on the executors, so losing one costs only its running tasks.
     """
 
-    def __init__(self, rows: DataFrame):
-        self.binning = Binning.of(rows)
+    def __init__(self, rows: DataFrame, input_counts: InputCounts | None = None):
+        self.binning = Binning.of(input_counts or InputCounts.of(rows))
         counts = rows.groupBy(self.binning.cell().alias("cell")).agg(
             F.count_if(F.col(LABEL) == 1).alias("frauds"), F.count_if(F.col(LABEL) == 0).alias("cleans")
         )

@@ -20,7 +20,7 @@ from txnrisk.runtime import broadcast_if_small, collect_small
 class Bins:
     """Where numeric features are cut, as SQL for each edge.
 
-    Edges that hold for all rows are constants. Edges that differ by group are read from the table `by_group`,
+    Edges that hold for all rows are constants. Edges that differ by group are columns of the table `by_group`,
     which is matched on the `within` columns. Values for which there are no edges share one bin.
     """
 
@@ -35,9 +35,11 @@ class Bins:
         if not within:
             found = dict(collect_small(edges.select("feature", "edges"), len(features)))
             return cls({name: [double_sql(edge) for edge in found.get(name, ())] for name in features})
-        columns = [F.max(F.when(F.col("feature") == name, F.col("edges"))).alias(f"{name}_edges") for name in features]
-        by_group = broadcast_if_small(edges.groupBy(*within).agg(*columns))
-        return cls({name: [f"{name}_edges[{k}]" for k in range(bins - 1)] for name in features}, within, by_group)
+        # With arrays in place of plain columns, the generated code gets too long for the JVM to compile.
+        columns = {name: [f"{name}_edge_{k}" for k in range(bins - 1)] for name in features}
+        flat = (f"{name}[{k}] AS {column}" for name in features for k, column in enumerate(columns[name]))
+        by_group = edges.groupBy(*within).pivot("feature", list(features)).agg(F.max("edges"))
+        return cls(columns, within, broadcast_if_small(by_group.selectExpr(*within, *flat)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace each feature with its bin, the number of edges at or below it. A null stays null."""

@@ -47,14 +47,13 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id, time and label of every labelled input transaction, partitioned for a join on the id."""
-    labels = labelled(read_input(spark, data_dir, "card_transactions")).select("transaction_id", "event_ts", LABEL)
-    return labels.dropDuplicates(["transaction_id"])
+    """The id, time and label of every labelled input transaction."""
+    return labelled(read_transactions(spark, data_dir, "event_ts", LABEL))
 
 
 def looked_up_examples(namespace: Namespace, transactions: DataFrame) -> DataFrame:
     """The labelled transactions with the published features that were valid at their event time."""
-    labels = labelled(transactions).select("transaction_id", "event_ts", LABEL)
+    labels = labelled(transactions).select("transaction_id", "event_ts", LABEL).dropDuplicates(["transaction_id"])
     # Each id occurs once, so there is no busy key to look for.
     return with_looked_up(namespace, labels, "event_ts", busy={}).select(*EXAMPLE_COLUMNS)
 
@@ -67,8 +66,8 @@ def joined_examples(namespace: Namespace, transactions: DataFrame) -> DataFrame:
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs and the label of each labelled transaction, without anything that identifies it."""
-    examples = looked_up_examples(featured_namespace(spark, data_dir), read_labels(spark, data_dir))
-    return examples.select(*MODEL_INPUTS, LABEL)
+    transactions = read_input(spark, data_dir, "card_transactions")
+    return looked_up_examples(featured_namespace(spark, data_dir), transactions).select(*MODEL_INPUTS, LABEL)
 
 
 def feature_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
