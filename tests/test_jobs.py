@@ -13,6 +13,7 @@ from txnrisk.columns import LABEL, SCORE
 from txnrisk.operators.revisions import last_deliveries
 from txnrisk.plans import (
     continuous,
+    datasets_sql,
     features,
     features_sql,
     late_labels,
@@ -232,4 +233,7 @@ def test_commands_hand_over_through_the_namespace(namespace, awkward_dir, capsys
     assert run("report", "profiling.table_preview", "--data", awkward_dir)["n_rows"] == 5
     run("compact")
     assert_matches_sql(namespace.table(FEATURES).read(), features_sql.MERGED_FEATURES, awkward_dir)
+    labels = namespace.table(TRANSACTIONS).read().select("transaction_id", LABEL).dropna()
+    relabelled = f"SELECT transaction_id, is_fraud FROM ({datasets_sql.RELABELLED_TRAINING_ROWS})"
+    assert_matches_sql(labels, relabelled, awkward_dir)
     assert namespace.spark.read.parquet(run("export")["folder"]).count() == 2

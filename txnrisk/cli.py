@@ -172,8 +172,9 @@ def merge_deliveries(namespace: Namespace, args: Arguments) -> object:
 
 @command("--data", "--baseline")
 def merge_labels(namespace: Namespace, args: Arguments) -> object:
-    """Merge the input findings into the predictions, and refresh the quality metrics."""
-    late_labels.merge_verdicts(namespace, read_input(namespace.spark, args.data, "label_arrivals"))
+    """Merge the input findings into the transactions and predictions, and refresh the quality metrics."""
+    for spec in (layout.TRANSACTIONS, layout.PREDICTIONS):
+        late_labels.merge_verdicts(namespace, read_input(namespace.spark, args.data, "label_arrivals"), spec)
     return monitoring.refresh_quality(namespace, _predictions(namespace), args.baseline)
 
 
