@@ -68,12 +68,12 @@ def test_hourly_scores(namespace, awkward_dir, feed):
     assert_matches_sql(namespace.table(layout.HOURLY_SCORES).read(), predictions_sql.HOURLY_SCORES, awkward_dir)
 
 
-def test_a_large_session_gets_few_state_files_and_keeps_its_setting(spark, namespace, awkward_dir):
+def test_a_large_session_gets_few_state_files_and_keeps_its_setting(spark, namespace, awkward_dir, tmp_path):
     arriving = stream_input(spark, awkward_dir, "prediction_log")
     with setting(spark, "spark.sql.shuffle.partitions", "500"):
         predictions.start_hourly_scores(namespace, arriving).awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    stores = Path(namespace.table(layout.HOURLY_SCORES).folder.path).glob("_progress/state/0/[0-9]*")
+    stores = tmp_path.glob("**/_progress/state/0/[0-9]*")
     assert len(list(stores)) == predictions.STATE_TASKS
 
 

@@ -1,6 +1,8 @@
 """Stored tables: every kind of write, and what is left when one fails."""
 
+import os
 import random
+import shutil
 import uuid
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -111,6 +113,23 @@ def test_a_table_that_starts_from_other_files_never_changes_them(spark, namespac
     assert {path: path.read_bytes() for path in Path(source).iterdir()} == contents
 
 
+def test_a_copied_namespace_reads_its_own_files(spark, table, tmp_path):
+    table.upsert(things(spark, (4, 2, "new")))
+    shutil.copytree(tmp_path / "tables", tmp_path / "copy")
+    copied = Namespace(spark, str(tmp_path / "copy")).table(SPEC).read()
+    assert notes(copied) == notes(table.read())
+    assert all("/copy/" in file for file in copied.inputFiles())
+
+
+def test_relative_paths_are_not_recorded(spark, tmp_path):
+    table = Namespace(spark, os.path.relpath(tmp_path / "my tables")).table(SPEC)
+    table.start_from(os.path.relpath(tmp_path / "source"), SCHEMA)
+    assert table.current().parts[0].path == f"file:{tmp_path}/source"
+    table.replace(things(spark, (1, 0, "a")))
+    assert table.current().parts[0].path.startswith(f"file:{tmp_path}/my tables/things/")
+    assert notes(table.read()) == [(1, "a")]
+
+
 def test_reading_a_missing_table_fails(namespace):
     with pytest.raises(LookupError):
         namespace.table(SPEC).read()

@@ -11,9 +11,11 @@ class Folder:
     """A folder reached through Hadoop's file system API, so HDFS and object stores work like local disks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # With its scheme and from the root, the path means the same to a job that starts somewhere else.
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -114,6 +114,9 @@ class Table:
         if newest is None:
             return Version()
         note = self.folder.read_note(f"_versions/{newest}")
+        for part in note["parts"]:
+            if "/" not in part["path"]:
+                part["path"] = f"{self.folder.path}/{part['path']}"
         return Version(**{**note, "parts": [Part(**part) for part in note["parts"]]})
 
     def exists(self) -> bool:
@@ -138,7 +141,7 @@ class Table:
         """Start as a copy of the Parquet data at `path`, which is neither duplicated nor ever changed."""
         if not self.exists():
             columns = dict(local_frame(self.spark, [], schema).dtypes)
-            self._commit(Version(1, columns, [Part(path)]))
+            self._commit(Version(1, columns, [Part(Folder(self.spark, path).path)]))
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **properties: Any
@@ -225,7 +228,11 @@ class Table:
         self._commit(Version(version.number + 1, version.columns, parts, version.properties))
 
     def _commit(self, version: Version) -> None:
-        self.folder.write_note(f"_versions/{version.number:08d}.json", asdict(version))
+        note = asdict(version)
+        # The table's own folders are noted by name only, so a namespace can be moved or copied.
+        for part in note["parts"]:
+            part["path"] = part["path"].removeprefix(f"{self.folder.path}/")
+        self.folder.write_note(f"_versions/{version.number:08d}.json", note)
         if self.view:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {_view_sql(version, self.spec.key)}")
 
