@@ -9,11 +9,11 @@ WITH worded AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 10) AS size, unnest(list_transform(
-        range(1, greatest(len(words) - 9, 1) + 1), i -> array_to_string(words[i:i + 9], ' '))) AS phrase
+        range(1, greatest(len(words) - 9, 1) + 1), lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
     FROM worded WHERE is_item AND len(words) > 0
 ), stretches AS (
     SELECT id AS doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, unnest(list_transform(
-        range(1, len(words) - size + 2), i -> array_to_string(words[i:i + size - 1], ' '))) AS phrase
+        range(1, len(words) - size + 2), lambda i: array_to_string(words[i:i + size - 1], ' '))) AS phrase
     FROM worded JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(start, start + size)) AS position
