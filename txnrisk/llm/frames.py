@@ -1,9 +1,14 @@
-"""DataFrame steps that several corpus operators share: content keys and size-checked lookups."""
+"""DataFrame steps that several corpus operators share: content keys, size-checked lookups, batched calls."""
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from txnrisk.runtime import materialize_measured
 
@@ -61,3 +66,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     name = unused_name(rows, "fields")
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
+
+
+def per_row(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
+    """Turn a function of plain values into one of columns, which are passed in Arrow batches.
+
+    The function is broadcast with whatever model it refers to, so an executor fetches that once and not per task.
+    """
+    shipped, result_type = spark.sparkContext.broadcast(cloudpickle.dumps(function)), DataType.fromDDL(returns)
+    arrow_type, loaded = to_arrow_type(result_type), []
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        if not loaded:
+            loaded.append(cloudpickle.loads(shipped.value))
+        return pa.array([loaded[0](*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+
+    return F.arrow_udf(apply, result_type)

@@ -3,11 +3,19 @@
 Every function takes a session and a folder of Parquet tables, and returns a DataFrame.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.decontamination import with_benchmark_overlap
+from txnrisk.llm.line_templates import drop_recurring_lines
+from txnrisk.llm.packing import pack_pieces
 from txnrisk.llm.simhash import simhash_groups
+from txnrisk.llm.tokenization import tokenized_pieces
+from txnrisk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, with_toxicity
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +23,46 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation. A null id is not."""
+    return (F.crc32(doc_id.cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model to `docs`, with the labels that are not held out."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"))))
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenized pieces with the CRC-32 of their ids. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenized_pieces(docs, path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, the decision at 0.7, and the terms and examples behind it."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "terms",
+        "neighbours",
+    )
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template three different texts have, and their number."""
+    return drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a tokenized document, its place in a sequence of 1,024 tokens and a checksum of its ids."""
+    return pack_pieces(checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in a ten-word window of a benchmark item, and of which items.
 
