@@ -1,8 +1,9 @@
 """Toxicity scores from a text's nearest labelled examples, by exact TF-IDF cosine.
 
 Over all words, a text's neighbours share its topic and not its tone. So, as is usual for nearest-neighbour text
-classifiers, vectors use only the terms that the labels show to matter. Terms are words and their first few letters,
-a stemmer that suits any language. Document frequencies come from the whole corpus.
+classifiers, vectors use only the terms that the labels show to matter. Terms are words, stems (`abc*`, their first
+letters, which suits any language), and marks for either being used repeatedly (`abc*+`), since a cosine ignores
+sheer amount. Document frequencies come from the whole corpus.
 
 The examples sit in a block-max inverted index that every task holds, so scoring shuffles nothing. Neighbours vote
 with a weight that falls with their distance, and a logistic curve, fitted to each example's vote without itself,
@@ -24,7 +25,9 @@ from txnrisk.llm.frames import content_key, per_row, with_fields
 from txnrisk.runtime import collect_small, materialize_measured, staged
 
 THRESHOLD = 0.7
-STEM_LETTERS = (4, 6)
+STEM_LETTERS = (3, 5, 7)
+REPEATED_FROM = 3
+NOMINATION_SHARE = 0.25
 COUNTED_TERMS = 400_000
 VOTE_DECIMALS = 3
 
@@ -47,15 +50,19 @@ class ToxicitySettings:
     max_postings: int = 2_000_000
     max_terms: int = 50_000
     min_evidence: float = 15.1
-    terms_per_example: int = 4
+    terms_per_example: int = 16
 
 
 def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _terms(word: str) -> list[str]:
-    return [word, *(f"{word[:letters]}*" for letters in STEM_LETTERS if len(word) >= letters)]
+def _term_counts(words: list[str]) -> Counter[str]:
+    counts = Counter(words)
+    for letters in STEM_LETTERS:
+        counts.update([word[:letters] + "*" for word in words if len(word) >= letters])
+    counts.update([term + "+" for term, count in counts.items() if count >= REPEATED_FROM])
+    return counts
 
 
 class Vocabulary:
@@ -64,13 +71,13 @@ class Vocabulary:
     def __init__(self, terms: Sequence[str]):
         self.terms = sorted(terms)
         self._numbers = {term: number for number, term in enumerate(self.terms)}
-        self._openings = {term[: STEM_LETTERS[0]] for term in self.terms}
+        self._openings = {term.rstrip("*+")[: STEM_LETTERS[0]] for term in self.terms}
 
     def counts(self, text: str | None) -> dict[int, int]:
         """How often each term occurs, by its number."""
         letters, openings = STEM_LETTERS[0], self._openings
-        terms = [term for word in _words(text) if word[:letters] in openings for term in _terms(word)]
-        return Counter(self._numbers[term] for term in terms if term in self._numbers)
+        counts = _term_counts([word for word in _words(text) if word[:letters] in openings])
+        return {self._numbers[term]: counts[term] for term in counts.keys() & self._numbers.keys()}
 
 
 def tf_idf(counts: dict[int, int], idf: np.ndarray) -> SparseVector:
@@ -131,14 +138,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush() -> Iterator[pa.RecordBatch]:
         for label, counts in enumerate(by_label):
             if counts:
-                yield pa.record_batch({"term": list(counts), "toxic": [label] * len(counts), "n": list(counts.values())})
+                yield pa.record_batch({"term": [*counts], "toxic": [label] * len(counts), "n": [*counts.values()]})
                 counts.clear()
 
     for batch in batches:
         for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = set(_words(text.as_py()))
-            stems = {f"{word[:letters]}*" for letters in STEM_LETTERS for word in words if len(word) >= letters}
-            by_label[label].update(words | stems)
+            by_label[label].update(_term_counts(_words(text.as_py())).keys())
             if len(by_label[label]) > COUNTED_TERMS:
                 yield from flush()
     yield from flush()
@@ -148,7 +153,7 @@ def _significant_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings
     """The terms that are significantly commoner in toxic examples, with their G statistic."""
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
-        return sum(F.when(part > 0, part * F.ln(F.try_divide(part, toxic + clean))).otherwise(0) for part in (toxic, clean))
+        return sum(F.when(n > 0, n * F.ln(F.try_divide(n, toxic + clean))).otherwise(0) for n in (toxic, clean))
 
     toxic, clean = F.col("in_toxic"), F.col("in_all") - F.col("in_toxic")
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
@@ -167,15 +172,15 @@ def _significant_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings
 
 
 def _nominated_terms(examples: DataFrame, evidence: dict[str, float], settings: ToxicitySettings) -> list[str]:
-    """The terms that are among the strongest of some toxic example, with at least half the evidence of its best.
+    """The terms that are among the strongest of some toxic example, and not far weaker than its best.
 
     This leaves out the innocent words that are significant only because a toxic text has many near copies.
     """
 
     def nominate(text: str | None) -> list[str]:
-        ranked = (max((evidence.get(term, 0), term) for term in _terms(word)) for word in set(_words(text)))
-        best = sorted(set(ranked), reverse=True)[: settings.terms_per_example]
-        return [term for strength, term in best if 2 * strength > best[0][0]]
+        significant = _term_counts(_words(text)).keys() & evidence.keys()
+        best = sorted(significant, key=lambda term: (-evidence[term], term))[: settings.terms_per_example]
+        return [term for term in best if evidence[term] > NOMINATION_SHARE * evidence[best[0]]]
 
     nominations = per_row(examples.sparkSession, nominate, "array<string>")("text")
     nominated = examples.where("toxic = 1").select(F.explode(nominations).alias("term")).distinct()
@@ -222,12 +227,13 @@ def fit_toxicity(
     spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = _examples(texts, labels, settings.max_examples)
     n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    vocabulary = Vocabulary(_nominated_terms(examples, _significant_terms(examples, n_toxic, n_clean, settings), settings))
+    evidence = _significant_terms(examples, n_toxic, n_clean, settings)
+    vocabulary = Vocabulary(_nominated_terms(examples, evidence, settings))
     idf = _inverse_frequencies(texts, vocabulary)
 
+    counts = per_row(spark, vocabulary.counts, "map<int, int>")("text")
     counted, size = materialize_measured(
-        examples.select("key", "id", "toxic", per_row(spark, vocabulary.counts, "map<int, int>")("text").alias("counts")),
-        F.sum(F.size("counts")).alias("n_postings"),
+        examples.select("key", "id", "toxic", counts.alias("counts")), F.sum(F.size("counts")).alias("n_postings")
     )
     stride = (size.n_postings or 0) // settings.max_postings + 1
     indexed = counted.where((F.size("counts") > 0) & (F.pmod(F.xxhash64("key"), F.lit(stride)) == 0)).collect()
@@ -243,9 +249,9 @@ def fit_toxicity(
         base_rate=(n_toxic + 1) / (n_toxic + n_clean + 2),
     )
 
-    vote = per_row(spark, lambda counts, own_id: model.vote(*model.neighbours(dict(counts), own_id)), "double")
-    tallies = counted.select(F.round(vote("counts", "id"), VOTE_DECIMALS).alias("vote"), "toxic").groupBy("vote", "toxic")
-    slope, intercept = _logistic_curve(sorted(tallies.count().collect()), n_toxic, n_clean)
+    vote = per_row(spark, lambda pairs, own_id: model.vote(*model.neighbours(dict(pairs), own_id)), "double")
+    votes = counted.select(F.round(vote("counts", "id"), VOTE_DECIMALS).alias("vote"), "toxic")
+    slope, intercept = _logistic_curve(sorted(votes.groupBy("vote", "toxic").count().collect()), n_toxic, n_clean)
     return replace(model, slope=slope, intercept=intercept)
 
 
@@ -259,6 +265,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "tex
     return with_fields(docs, per_row(docs.sparkSession, model.verdict, _VERDICT)(text_col))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """Keep, unchanged, the rows whose text scores below `threshold`."""
     return docs.where(per_row(docs.sparkSession, lambda text: model.verdict(text)[0], "double")(text_col) < threshold)
