@@ -3,19 +3,30 @@
 Every function takes a session and a folder of Parquet tables, and returns a DataFrame.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.archiving import archive_inventory, archive_pages
 from txnrisk.llm.decontamination import with_benchmark_overlap
+from txnrisk.llm.embeddings import vector_groups
+from txnrisk.llm.extraction import with_main_text
+from txnrisk.llm.language import fit_text_model, identify_languages
 from txnrisk.llm.line_templates import drop_recurring_lines
 from txnrisk.llm.packing import pack_pieces
+from txnrisk.llm.pii import replace_personal_data
 from txnrisk.llm.simhash import simhash_groups
 from txnrisk.llm.tokenization import tokenized_pieces
 from txnrisk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, with_toxicity
+from txnrisk.runtime import scratch_path
+
+logger = logging.getLogger(__name__)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SURROGATE_KEY_SETTING = "spark.txnrisk.surrogate.secret"
+TRIAL_SURROGATE_KEY = "for trials only"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +51,33 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files in the shared folder, storing equal payloads once, and list what they hold."""
+    path = scratch_path(spark, "warc")
+    archive_pages(read_table(spark, data_dir, "pages"), path)
+    return archive_inventory(spark, path)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, its length, and the container path that it came from."""
+    extracted = with_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page with the evidence for it. The text model learns from `documents.lang`."""
+    model = fit_text_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, keyed by `spark.txnrisk.surrogate.secret`."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        logger.warning("%s is not set: surrogates come from a public key and protect little", SURROGATE_KEY_SETTING)
+    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key.encode())
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is toxic, the decision at 0.7, and the terms and examples behind it."""
     docs = read_table(spark, data_dir, "documents")
@@ -84,3 +122,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash over four-word shingles in hex, and the smallest id within steps of four bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.95 or more, its group, and whether it is the one that the group keeps."""
+    return vector_groups(read_table(spark, data_dir, "embeddings"))
