@@ -6,8 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Return where consecutive runs of these lengths start, followed by the end of the last."""
@@ -27,7 +25,7 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+def text_slices(texts: pa.Array, limit: int) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column into runs of whole texts of about `limit` bytes, each with its first row. Null becomes empty.
 
     Working arrays are many times the size of their texts, so this is what bounds a task's memory.

@@ -1,70 +1,98 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
-import re
+import json
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from txnrisk.llm.arrays import offsets_of, text_slices
 
 SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 200
+SLICE_BYTES = 8 << 20
 
-# The byte-level pre-tokenizer always starts a new token at such a space, whatever precedes it.
-_WORD_START = re.compile(r" (?=\S)")
+# How a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# In a text without a match of this, that split starts a new part at every space.
+_UNEVEN_SPACING = r"(?:^| )(?:[\s\v\x85\p{Z}]|$)"
 
 
 class _Encoder:
-    """Gives a tokenizer's ids as bytes. A byte-level tokenizer is asked about each distinct word only once."""
+    """Gives the ids of any `tokenizers` definition as bytes."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        for text in texts.to_pylist():
+            yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+
+
+class _ByteLevelEncoder:
+    """Gives the same ids for a plain byte-level BPE, several times faster.
+
+    Bytes are merged by rank with `tiktoken`, and each distinct word of a column is merged only once.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
+        self._merger = tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        lengths = {rank: len(token) for token, rank in ranks.items()}
+        self._token_bytes = np.array([lengths.get(rank, 0) for rank in range(self._merger.n_vocab)])
+        self._added = added
+
+    @staticmethod
+    def arguments_for(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+        """The ranks and added tokens of a definition, or None if merging by rank might give other ids."""
+        parsed = json.loads(Tokenizer.from_str(definition).to_str())
+        model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
+        added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        if (
+            model["type"] != "BPE"
+            or [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] != ["ByteLevel", True, False]
+            or parsed["normalizer"]
+            or any(model[key] for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+            or any(token[key] for token in parsed["added_tokens"] for key in ("lstrip", "rstrip", "single_word"))
+        ):
+            return None
+        vocabulary = {token: rank for token, rank in model["vocab"].items() if token not in added}
+        if [vocabulary.get(left + right) for left, right in model["merges"]] != list(range(256, len(vocabulary))):
+            return None
+        # The vocabulary spells visible bytes as themselves, and the others as the characters from 256 on.
+        invisible = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+        to_bytes = dict(enumerate(invisible, 256))
+        return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in vocabulary.items()}, added
 
-    def _learn(self, words: list[str]) -> None:
-        ids = self._ids(" " + " ".join(words))
-        word_starts = offsets_of([len(word.encode()) + 1 for word in words])
+    def _ids(self, text: str) -> np.ndarray:
+        return self._merger.encode_to_numpy(text, allowed_special="all").astype(ID_TYPE, copy=False)
+
+    def _by_word(self, texts: pa.Array) -> Iterator[bytes]:
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        all_distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        ids = self._ids(" " + pc.binary_join(all_distinct, " ")[0].as_py())
+        word_starts = offsets_of(pc.binary_length(words.dictionary).to_numpy() + 1)
         cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, exactly as the tokenizer gives them for the whole of it."""
-        splittable = (self._by_word and not any(token in text for token in self._added) for text in texts)
-        split = [_WORD_START.split(text) if by_word else [text] for text, by_word in zip(texts, splittable)]
-        heads = [words.pop(0) for words in split]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = list(set().union(*split).difference(self._known))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        for head, words in zip(heads, split):
-            yield self._ids(head).tobytes() + b"".join(map(self._known.__getitem__, words))
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids)]
+        encoded = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, encoded), b"")
+        for first, whole in zip(split.offsets.to_pylist(), joined):
+            # Only a text's first word has no space before it.
+            yield self._ids(words[first].as_py()).tobytes() + whole.as_py()[len(encoded[first].as_py()) :]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        pattern = "|".join([_UNEVEN_SPACING, *(rf"\Q{token}\E" for token in self._added)])
+        needs_context = pc.match_substring_regex(texts, pattern)
+        by_word = self._by_word(texts.filter(pc.invert(needs_context)))
+        for text, as_a_whole in zip(texts, needs_context.to_pylist()):
+            yield self._ids(text.as_py()).tobytes() if as_a_whole else next(by_word)
 
 
 def tokenized_pieces(
@@ -84,16 +112,17 @@ def tokenized_pieces(
     also if its id is null or repeated. Other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        definition = file.read()
+    byte_level = _ByteLevelEncoder.arguments_for(definition)
+    encoder_type = _ByteLevelEncoder if byte_level else _Encoder
+    arguments = docs.sparkSession.sparkContext.broadcast(byte_level or (definition,))
     width, ending = ID_TYPE.itemsize, np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
-            for first_row, texts in text_slices(batch["text"]):
+            encoder = encoder or encoder_type(*arguments.value)
+            for first_row, texts in text_slices(batch["text"], SLICE_BYTES):
                 pieces = []
                 for row, ids in enumerate(encoder.encode(texts.to_pylist()), first_row):
                     ids += ending
@@ -101,7 +130,8 @@ def tokenized_pieces(
                         piece = ids[start * width : (start + max_tokens) * width]
                         pieces.append((row, start, len(piece) // width, piece, len(ids) // width))
                 rows, *columns = map(pa.array, zip(*pieces))
-                yield pa.record_batch([batch["id"].take(rows), *columns], ["id", "start", "length", "ids", "doc_tokens"])
+                names = ["id", "start", "length", "ids", "doc_tokens"]
+                yield pa.record_batch([batch["id"].take(rows), *columns], names)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long"
