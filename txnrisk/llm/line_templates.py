@@ -11,6 +11,7 @@ A log parser grows templates line by line, so its result depends on their order
 Counting instead gives one result for every order and partitioning, and a leaf may hold any share of all lines.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,15 +48,16 @@ def _masked(line: Column) -> Column:
 
 
 def _lines_in_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per line, masked, with the `leaf` that it reaches. That is null for a blank line."""
+    """One row per line that is not blank, masked, with the `leaf` that it reaches."""
     line = F.col("line")
     n_gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     route = F.regexp_replace(F.substring_index(line, " ", tree.leading_tokens), _CAPITALISED_WORD, f" {WILDCARD}")
     return (
         texts.withColumn("key", content_key(F.col("text")))
         .select("key", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.ltrim(line, F.lit(string.whitespace)) != "")
         .withColumn("line", _masked(line))
-        .withColumn("leaf", F.when(line != "", F.xxhash64(n_gaps, route)))
+        .withColumn("leaf", F.xxhash64(n_gaps, route))
     )
 
 
