@@ -63,6 +63,7 @@ def awkward_tables(seed: int = 0) -> Tables:
             for name, weight in [("grocery", 0.5), ("fuel", 1.0), ("online", 3.0), ("", 0.1), ("unused", 2.0)]
         ],
         **registry_tables(rng),
+        "stored_label_times": _with_copies(rng, _label_times(rng, history)),
     }
 
 
@@ -220,6 +221,15 @@ def _findings(rng: random.Random, ids: list[int], log: list[dict]) -> list[dict]
     ]
 
 
+def _label_times(rng: random.Random, history: list[dict]) -> list[dict]:
+    """Most stored labels become known within days. A few do exactly when a week turns, or never."""
+    turn_of_week = datetime(2025, 12, 29)
+    return [
+        {**row, "known_at": rng.choice([None, turn_of_week, *[row["event_ts"] + rng.choice(GAPS[:3])] * 18])}
+        for row in history[10:]
+    ]
+
+
 def _snapshots(rng: random.Random, history: list[dict]) -> list[dict]:
     keys = [(row["customer_id"], row["event_ts"] + rng.choice(NUDGES)) for row in rng.sample(history, 60)]
     keys += [*rng.sample(keys, 20), (1, None), (None, None), (3, SKIPPED_HOUR)]

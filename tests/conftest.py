@@ -98,9 +98,9 @@ def zone_with_daylight_saving(spark) -> Iterator[None]:
 def _stopping(table_name: str, after_write: bool) -> Iterator[None]:
     commit = Table._commit
 
-    def commit_or_stop(table, version):
+    def commit_or_stop(table, pointer):
         if after_write or table.spec.name != table_name:
-            commit(table, version)
+            commit(table, pointer)
         if table.spec.name == table_name:
             raise RuntimeError("stopped by the test")
 

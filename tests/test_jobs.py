@@ -1,7 +1,7 @@
 """What the jobs leave in their tables, also when they are stopped or run twice."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -27,9 +27,12 @@ from txnrisk.plans import (
     shared_sql,
     transactions,
 )
+from txnrisk.plans.datasets import joined_examples, looked_up_examples
+from txnrisk.runtime import local_frame
 from txnrisk.sources.inputs import SCHEMAS, read_input
 from txnrisk.sources.layout import FEATURES, METRICS, PREDICTIONS, TRANSACTIONS, WEEKLY_EXPORT
 from txnrisk.sources.registry import Registry
+from txnrisk.sources.tables import Table
 
 
 @pytest.fixture
@@ -37,13 +40,8 @@ def inputs(spark, awkward_dir):
     return {name: read_input(spark, awkward_dir, name) for name in SCHEMAS}
 
 
-def newest_part(table):
-    version = table.current()
-    return table.spark.read.schema(version.schema).parquet(version.parts[-1].path)
-
-
 def test_loading_reports_the_size_and_the_fraud_share(namespace, inputs, awkward_dir):
-    result = transactions.store_transactions(namespace, inputs["card_transactions"].distinct())
+    result = transactions.store_transactions(namespace, inputs["card_transactions"])
     expected = run_sql(f"SELECT count(*), avg(is_fraud) FROM {shared_sql.HISTORY}", awkward_dir)
     assert_same_rows([(result.n_rows, result.fraud_share)], expected)
 
@@ -75,16 +73,21 @@ def test_the_feature_table_records_its_keys_and_holds_no_label(spark, awkward_di
     assert LABEL not in version.columns
 
 
-def test_a_feature_upsert_writes_only_what_a_delivery_can_touch(spark, inputs, awkward_dir):
+def test_a_feature_upsert_writes_only_what_a_delivery_can_touch(spark, inputs, awkward_dir, monkeypatch):
     namespace = features.featured_namespace(spark, awkward_dir)
     table = namespace.table(FEATURES)
     late = inputs["txn_arrivals"].where("customer_id = 1 AND transaction_id >= 2000").orderBy("event_ts").limit(1)
     time = f"TIMESTAMP_NTZ '{late.first().event_ts}'"
     followers = table.read().where(f"customer_id = 1 AND event_ts > {time} AND event_ts <= {time} + INTERVAL 7 DAYS")
-    written = []
+    written, upsert = [], Table.upsert
+
+    def counted_upsert(table, rows, replaced):
+        written.append(rows.count())
+        upsert(table, rows, replaced)
+
+    monkeypatch.setattr(Table, "upsert", counted_upsert)
     for _ in range(2):
         features.upsert_features(namespace, late)
-        written.append(newest_part(table).count())
     assert written == [1 + followers.count(), 0]
 
 
@@ -99,6 +102,25 @@ def test_a_backfill_leaves_other_times_untouched(spark, awkward_dir):
     assert_matches_sql(namespace.table(FEATURES).read(), sql, awkward_dir)
 
 
+def test_lookups_give_one_row_after_a_time_is_corrected_into_a_backfill(spark, namespace, awkward_dir):
+    stored = {"transaction_id": 1, "customer_id": 1, "event_ts": datetime(2025, 1, 1), "amount": 5.0, LABEL: 1}
+    corrected = {**stored, "event_ts": datetime(2025, 1, 8), "amount": 7.0}
+    before, after = (local_frame(spark, [row], SCHEMAS["card_transactions"]) for row in (stored, corrected))
+    features.store_features(namespace, before)
+    features.backfill_features(namespace, after, datetime(2025, 1, 6), datetime(2025, 1, 13))
+    assert namespace.table(FEATURES).read().count() == 2
+
+    for examples in (looked_up_examples, joined_examples):
+        assert [row.amount for row in examples(namespace, after).collect()] == [7.0]
+    Registry(namespace).import_from(awkward_dir)
+    request = {"request_id": 0, "transaction_id": 1, "lookup_ts": datetime(2025, 2, 1)}
+    assert scoring.score_requests(namespace, local_frame(spark, [request], SCHEMAS["score_requests"])).count() == 1
+
+    delivery = {**corrected, "arrival_id": 0, "arrived_at": datetime(2025, 2, 1)}
+    features.upsert_features(namespace, local_frame(spark, [delivery], SCHEMAS["txn_arrivals"]))
+    assert [(row.amount, row.amount_zscore) for row in namespace.table(FEATURES).read().collect()] == [(7.0, 0.0)]
+
+
 def test_scoring_needs_a_champion(namespace, inputs):
     with pytest.raises(LookupError, match="champion"):
         scoring.store_predictions(namespace, inputs["card_transactions"])
@@ -118,10 +140,28 @@ def test_rescoring_brings_stored_features_and_scores_up_to_date(spark, inputs, a
     namespace = scoring.scored_namespace(spark, awkward_dir)
     moved = [scoring.rescore_stale(namespace, inputs["txn_arrivals"]).count() for _ in range(2)]
     assert moved[0] > moved[1] == 0
-    stored = namespace.table(PREDICTIONS).read().drop("batch")
-    rebuilt = shared_sql.scored_by("champion", shared_sql.featured(shared_sql.MERGED))
-    sql = f"SELECT {', '.join(stored.columns)} FROM {rebuilt} SEMI JOIN card_transactions USING (transaction_id)"
-    assert_matches_sql(stored, sql, awkward_dir)
+    stored = namespace.table(PREDICTIONS).read()
+    rebuilt = shared_sql.scored_by("champion", shared_sql.batched(shared_sql.featured(shared_sql.MERGED)))
+    assert_matches_sql(stored, f"SELECT {', '.join(stored.columns)} FROM {rebuilt}", awkward_dir)
+
+
+def test_correcting_a_late_transaction_away_restores_the_scores_that_it_changed(
+    spark, inputs, awkward_dir, stopping_before
+):
+    namespace = scoring.scored_namespace(spark, awkward_dir)
+    before = namespace.table(PREDICTIONS).read().collect()
+    newest = inputs["card_transactions"].where("customer_id = 1").orderBy("event_ts", ascending=False).first()
+    late = {**newest.asDict(), "transaction_id": 9, "event_ts": newest.event_ts - timedelta(days=1), "amount": 9e4}
+    late |= {"arrival_id": 1, "arrived_at": datetime(2026, 2, 1)}
+    first, both = (
+        local_frame(spark, rows, SCHEMAS["txn_arrivals"])
+        for rows in ([late], [late, {**late, "customer_id": 777, "arrival_id": 2}])
+    )
+    assert scoring.rescore_stale(namespace, first).count() > 0
+    with stopping_before(PREDICTIONS.name):
+        scoring.rescore_stale(namespace, both)
+    scoring.rescore_stale(namespace, both)
+    assert_same_rows(namespace.table(PREDICTIONS).read().where("transaction_id != 9").collect(), before)
 
 
 def test_merging_verdicts_changes_only_labels_and_only_once(spark, inputs, awkward_dir):
@@ -231,7 +271,6 @@ def test_commands_hand_over_through_the_namespace(namespace, awkward_dir, capsys
     run("append-batch", "--data", awkward_dir, "--batch", "added")
     assert run("merge-labels", "--data", awkward_dir)["baseline"] == "week_00"
     assert run("report", "profiling.table_preview", "--data", awkward_dir)["n_rows"] == 5
-    run("compact")
     assert_matches_sql(namespace.table(FEATURES).read(), features_sql.MERGED_FEATURES, awkward_dir)
     labels = namespace.table(TRANSACTIONS).read().select("transaction_id", LABEL).dropna()
     relabelled = f"SELECT transaction_id, is_fraud FROM ({datasets_sql.RELABELLED_TRAINING_ROWS})"

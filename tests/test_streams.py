@@ -71,10 +71,10 @@ def test_hourly_scores(namespace, awkward_dir, feed):
 def test_a_large_session_gets_few_state_files_and_keeps_its_setting(spark, namespace, awkward_dir, tmp_path):
     arriving = stream_input(spark, awkward_dir, "prediction_log")
     with setting(spark, "spark.sql.shuffle.partitions", "500"):
-        predictions.start_hourly_scores(namespace, arriving).awaitTermination()
+        predictions.start_hourly_scores(namespace, arriving, state_tasks=3).awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     stores = tmp_path.glob("**/_progress/state/0/[0-9]*")
-    assert len(list(stores)) == predictions.STATE_TASKS
+    assert len(list(stores)) == 3
 
 
 def test_drift_monitor(spark, namespace, awkward_dir, feed):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import shutil
 import uuid
 from datetime import date, datetime, timedelta
@@ -17,6 +18,7 @@ from txnrisk.sources.feature_store import publish
 from txnrisk.sources.tables import Namespace, TableSpec
 
 SPEC = TableSpec("things", key=("id",), weekly_by="time")
+UNPARTITIONED = TableSpec("things", key=("id",))
 SCHEMA = "id long, time timestamp_ntz, note string"
 MONDAY = datetime(2025, 1, 6)
 
@@ -42,7 +44,7 @@ def test_replacing_changes_rows_schema_and_properties_but_not_earlier_reads(spar
     earlier = table.read()
     table.replace(things(spark, (9, 0, "z")).withColumn("extra", F.lit(1)))
     assert notes(table.read()) == [(9, "z")]
-    assert table.read().columns == spark.table(table.view).columns == ["id", "time", "note", "extra"]
+    assert table.read().columns == spark.table(table.sql_name).columns[:-1] == ["id", "time", "note", "extra"]
     assert table.current().properties == {}
     assert earlier.count() == 3
 
@@ -56,7 +58,7 @@ def test_an_upsert_can_move_a_row_to_another_week(spark, table):
 
 def test_replacing_by_condition_twice_adds_nothing_and_spares_nulls(spark, table):
     for _ in range(2):
-        table.replace_where("note = 'a'", things(spark, (7, 0, "a")))
+        table.replace_where(F.col("note") == "a", things(spark, (7, 0, "a")))
     assert notes(table.read()) == [(2, None), (3, "c"), (7, "a")]
 
 
@@ -67,16 +69,47 @@ def test_any_sequence_of_writes_equals_a_dictionary(spark, table):
         keys = rng.sample(range(12), rng.randrange(4))
         if step == 3:
             expected = {key: row for key, row in expected.items() if key >= 6}
-            table.replace_where("id < 6", things(spark))
+            table.replace_where(F.col("id") < 6, things(spark))
         expected |= {key: (key, rng.randrange(20), str(step)) for key in keys}
         table.upsert(things(spark, *(expected[key] for key in keys)))
     wanted = things(spark, *expected.values()).collect()
-    assert len(table.current().parts) < 12
-    assert_same_rows(table.read().collect(), wanted)
-    assert_same_rows(spark.table(table.view).collect(), wanted)
-    table.compact()
-    assert len(table.current().parts) == 1
     assert_same_rows(table.read().collect(), wanted)
+    assert_same_rows(spark.table(table.sql_name).drop("event_week").collect(), wanted)
+
+
+def test_an_upsert_rewrites_only_its_partitions_and_is_read_by_one_plain_scan(spark, table, capsys):
+    before = table.locations()
+    table.upsert(things(spark, (3, 9, "changed")))
+    assert [week for week, folder in table.locations().items() if folder != before[week]] == ["2025-01-13"]
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (1, 0, 0)
+
+
+def test_any_text_can_name_a_partition_that_filters_then_pick(spark, tmp_path, capsys):
+    names = ["", "a/b=c", "100%25", "it's \\ {x}", "007", "über"]
+    table = Namespace(spark, str(tmp_path), f"test_{uuid.uuid4().hex}").table(TableSpec("named", partition_by="note"))
+    table.replace(things(spark, *((key, 0, name) for key, name in enumerate(names))))
+    assert notes(table.read()) == list(enumerate(names))
+    assert notes(spark.table(table.sql_name).fillna("")) == list(enumerate(names))
+    for rows in (table.read(), spark.table(table.sql_name)):
+        rows.where("note = '007'").explain("formatted")
+        assert re.search(r"PartitionFilters: .*007", capsys.readouterr().out)
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
+    namespace = Namespace(spark, str(tmp_path), f"test_{uuid.uuid4().hex}")
+    spark.range(3).write.saveAsTable(f"{namespace.database}.things")
+    with pytest.raises(ValueError, match="not an external table"):
+        namespace.table(SPEC).replace(things(spark))
+    assert spark.table(f"{namespace.database}.things").count() == 3
+
+
+def test_notes_are_also_replaced_in_the_way_that_cluster_file_systems_need(namespace):
+    namespace.folder._is_local = False
+    for value in ("first", "second"):
+        namespace.folder.write_note("note.json", value)
+    assert namespace.folder.read_note("note.json") == "second"
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -86,7 +119,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
         with pytest.raises(PySparkException, match="stopped"):
             write(broken)
     with pytest.raises(PySparkException, match="outside of"):
-        table.replace_where("id = 1", table.read())
+        table.replace_where(F.col("id") == 1, table.read())
+    with pytest.raises(ValueError, match="not being rewritten"):
+        table.replace_where(F.col("id") == 1, things(spark, (1, 8, "x")), [MONDAY.date()])
     with pytest.raises(ValueError, match="schema"):
         table.upsert(things(spark, (1, 0, "x")).withColumn("id", F.col("id").cast("int")))
     assert notes(table.read()) == before
@@ -105,11 +140,10 @@ def test_a_table_that_starts_from_other_files_never_changes_them(spark, namespac
     source = tmp_path / "source"
     things(spark, (1, 0, "a"), (2, 8, "b")).write.parquet(str(source))
     contents = {path: path.read_bytes() for path in Path(source).iterdir()}
-    table = namespace.table(SPEC)
+    table = namespace.table(UNPARTITIONED)
     table.start_from(str(source), SCHEMA)
     table.upsert(things(spark, (1, 0, "changed")))
     assert notes(table.read()) == [(1, "changed"), (2, "b")]
-    assert notes(table.read([date(2025, 1, 13)])) == [(2, "b")]
     assert {path: path.read_bytes() for path in Path(source).iterdir()} == contents
 
 
@@ -122,11 +156,11 @@ def test_a_copied_namespace_reads_its_own_files(spark, table, tmp_path):
 
 
 def test_relative_paths_are_not_recorded(spark, tmp_path):
-    table = Namespace(spark, os.path.relpath(tmp_path / "my tables")).table(SPEC)
+    table = Namespace(spark, os.path.relpath(tmp_path / "my tables")).table(UNPARTITIONED)
     table.start_from(os.path.relpath(tmp_path / "source"), SCHEMA)
-    assert table.current().parts[0].path == f"file:{tmp_path}/source"
+    assert table.locations()[""] == f"file:{tmp_path}/source"
     table.replace(things(spark, (1, 0, "a")))
-    assert table.current().parts[0].path.startswith(f"file:{tmp_path}/my tables/things/")
+    assert table.locations()[""].startswith(f"file:{tmp_path}/my tables/things/")
     assert notes(table.read()) == [(1, "a")]
 
 

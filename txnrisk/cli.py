@@ -18,7 +18,7 @@ from txnrisk.plans.datasets import SplitExamples, joined_examples, looked_up_exa
 from txnrisk.plans.drift import Batches
 from txnrisk.runtime import build_session, materialize
 from txnrisk.sources import layout
-from txnrisk.sources.inputs import read_input, read_transactions, stream_input
+from txnrisk.sources.inputs import read_input, stream_input
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace, TableSpec
 from txnrisk.streaming import findings, payments, predictions
@@ -70,13 +70,14 @@ def _predictions(namespace: Namespace) -> DataFrame:
 @command("--data", "--run-id", *MODEL_SIZE)
 def deploy(namespace: Namespace, args: Arguments) -> object:
     """Load, build features, train, register, score and monitor."""
-    return lifecycle.deploy(namespace, read_transactions(namespace.spark, args.data), args.run_id, _params(args))
+    history = read_input(namespace.spark, args.data, "card_transactions")
+    return lifecycle.deploy(namespace, history, args.run_id, _params(args))
 
 
 @command("--data")
 def load(namespace: Namespace, args: Arguments) -> object:
     """Replace the transaction table with the input history."""
-    return transactions.store_transactions(namespace, read_transactions(namespace.spark, args.data))
+    return transactions.store_transactions(namespace, read_input(namespace.spark, args.data, "card_transactions"))
 
 
 @command()
@@ -166,7 +167,7 @@ def merge_deliveries(namespace: Namespace, args: Arguments) -> object:
     if namespace.table(layout.FEATURES).exists():
         features.upsert_features(namespace, deliveries)
     if namespace.table(layout.PREDICTIONS).exists():
-        scoring.rescore_stale(namespace, deliveries)
+        scoring.refresh_predictions(namespace)
     return {"changed_transactions": changes.count()}
 
 
@@ -223,22 +224,14 @@ def report(namespace: Namespace, args: Arguments) -> object:
     rows = getattr(import_module(f"txnrisk.plans.{module}"), name)(namespace.spark, args.data)
     table = namespace.table(TableSpec(f"report_{name}"))
     table.replace(rows)
-    return {"folder": table.current().parts[0].path, "n_rows": table.read().count()}
-
-
-@command()
-def compact(namespace: Namespace, args: Arguments) -> None:
-    """Rewrite every table that has been updated in parts, which makes it cheaper to read."""
-    for spec in vars(layout).values():
-        if isinstance(spec, TableSpec) and namespace.table(spec).exists():
-            namespace.table(spec).compact()
+    return {"folder": table.locations()[""], "n_rows": table.read().count()}
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="txnrisk", description=__doc__)
     parser.add_argument("--namespace", required=True, help="folder that holds the tables; created if missing")
-    parser.add_argument("--database", help="also offer the tables as views in this catalog database")
+    parser.add_argument("--database", help="also offer the tables by name in this catalog database")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

@@ -57,14 +57,9 @@ def epoch_seconds(time: Column | str) -> Column:
     return F.call_function("div", floor_to(to_micros(time), SECOND), F.lit(SECOND))
 
 
-def time_sql(moment: datetime) -> str:
-    """A wall-clock time as a SQL literal."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
-
-
 def time_literal(moment: datetime | None) -> Column:
     """A wall-clock time as a Column."""
-    return F.lit(None).cast("timestamp_ntz") if moment is None else F.expr(time_sql(moment))
+    return F.lit(None).cast("timestamp_ntz") if moment is None else F.expr(f"TIMESTAMP_NTZ '{moment}'")
 
 
 def calendar_date(time: Column | str) -> Column:

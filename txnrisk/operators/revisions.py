@@ -8,33 +8,32 @@ from pyspark.sql import functions as F
 from txnrisk.columns import DELIVERED_FIELDS, LABEL
 from txnrisk.functions.clock import week_start
 from txnrisk.operators.skew import BusyKeys, lookup_join
+from txnrisk.runtime import KEY_ROWS, as_join_side, materialize_measured
 
 DELIVERY_ORDER = ("arrived_at", "arrival_id")
 FINDING_ORDER = ("labeled_at", "label_id")
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes last in `order`. A busy key is thinned out before the shuffle."""
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The row of each key that comes last in `order`, with any further `aggregates` over the key's rows.
+
+    A busy key is thinned out before the shuffle. On a stream, this is what the state store keeps per key.
+    """
     others = [name for name in rows.columns if name not in key]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*rows.columns)
+    grouped = rows.groupBy(*key).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select(*key, "_latest.*", *aggregates).select(*rows.columns, *aggregates)
 
 
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in `wanted`.
+    """The stored rows whose key, which starts with a number or a date, occurs in `wanted`.
 
-    Done before an outer join with the big side, it lets Spark broadcast the keys of a small change.
+    The range of the wanted keys reaches the scan, and a few keys are broadcast, so that `stored` is not shuffled.
     """
-    return stored.join(wanted.select(*key), list(key), "left_semi")
-
-
-def newer_than_stored(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """The incoming rows, one per key, that are new or come later in `order` than the stored row."""
-    known = matching(stored, incoming, key).select(*key, F.struct(*order).alias("_known"))
-    is_newer = F.col("_known").isNull() | (F.struct(*order) > F.col("_known"))
-    return incoming.join(known, list(key), "left").where(is_newer).select(*incoming.columns)
+    ends = F.min(key[0]).alias("lowest"), F.max(key[0]).alias("highest")
+    keys, found = materialize_measured(wanted.select(*key), *ends)
+    in_range = stored.where(F.col(key[0]).between(F.lit(found.lowest), F.lit(found.highest)))
+    return in_range.join(as_join_side(keys, found.n_rows, KEY_ROWS), list(key), "left_semi")
 
 
 def last_deliveries(deliveries: DataFrame) -> DataFrame:

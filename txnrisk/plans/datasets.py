@@ -12,7 +12,7 @@ from txnrisk.operators.revisions import with_verdict
 from txnrisk.operators.split import approximate_cutoff, time_split, with_split
 from txnrisk.plans.features import featured_merge, featured_namespace
 from txnrisk.runtime import staged
-from txnrisk.sources.feature_store import with_looked_up
+from txnrisk.sources.feature_store import newest_rows, with_looked_up
 from txnrisk.sources.inputs import read_input, read_transactions
 from txnrisk.sources.layout import CATEGORY_CODES, FEATURES
 from txnrisk.sources.tables import Namespace
@@ -59,9 +59,9 @@ def looked_up_examples(namespace: Namespace, transactions: DataFrame) -> DataFra
 
 
 def joined_examples(namespace: Namespace, transactions: DataFrame) -> DataFrame:
-    """The rows of the feature table whose transaction has a label, with that label."""
+    """Each labelled transaction's newest row in the feature table, with that label."""
     labels = labelled(transactions).select("transaction_id", LABEL).dropDuplicates(["transaction_id"])
-    return namespace.table(FEATURES).read().join(labels, "transaction_id").select(*EXAMPLE_COLUMNS)
+    return newest_rows(namespace.table(FEATURES)).join(labels, "transaction_id").select(*EXAMPLE_COLUMNS)
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:

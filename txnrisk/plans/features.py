@@ -1,18 +1,19 @@
 """Building the transaction feature table, and keeping it right when transactions come late or change."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, IDENTIFIERS, LABEL
-from txnrisk.functions.clock import time_sql, weeks_between
+from txnrisk.functions.clock import time_literal, weeks_between
 from txnrisk.operators.features import current_customer_features, with_features, with_weekly_spending
 from txnrisk.operators.refresh import refreshed_features
-from txnrisk.operators.revisions import compared_with_stored, last_deliveries, stored_form
+from txnrisk.operators.revisions import compared_with_stored, last_deliveries, matching, stored_form
 from txnrisk.plans.transactions import merged_transactions
 from txnrisk.runtime import materialize
-from txnrisk.sources.feature_store import key_properties, publish
+from txnrisk.sources.feature_store import key_properties, newest_rows, publish
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import CUSTOMER_FEATURES, FEATURES
 from txnrisk.sources.tables import Namespace
@@ -35,23 +36,33 @@ def store_features(namespace: Namespace, transactions: DataFrame) -> None:
 
 
 def upsert_features(namespace: Namespace, deliveries: DataFrame) -> None:
-    """Apply deliveries to the feature table, writing only them and the rows whose history they can touch."""
+    """Apply deliveries to the feature table, computing only them and the rows whose history they can touch."""
     table = namespace.table(FEATURES)
     fields = ["transaction_id", *DELIVERED_FIELDS]
     compared = compared_with_stored(last_deliveries(deliveries).select(*fields), table.read().select(*fields))
     changes = materialize(compared.where(F.col("merge_action") != "unchanged"))
-    table.upsert(refreshed_features(table.read, changes.select(*fields), replaced=stored_form(changes)))
+    replaced = stored_form(changes)
+    fresh = refreshed_features(partial(newest_rows, table), changes.select(*fields), replaced)
+    table.upsert(materialize(fresh), replaced)
 
 
 def backfill_features(namespace: Namespace, transactions: DataFrame, start: datetime, end: datetime) -> None:
-    """Rebuild the stored features with an event time in `[start, end)` and leave all others as they are."""
+    """Rebuild the stored features with an event time in `[start, end)` and leave all others as they are.
+
+    A transaction whose time was corrected into the range keeps its old row outside it. The table then records
+    that only the id together with the time is unique, and readers choose between such rows by time.
+    """
+    table, in_range = namespace.table(FEATURES), _during(start, end)
     with_history = transactions.where(_during(start - LOOKBACK, end)).select("transaction_id", *DELIVERED_FIELDS)
-    rows = with_features(materialize(with_history)).where(_during(start, end))
-    namespace.table(FEATURES).replace_where(_during(start, end), rows.select(*FEATURE_COLUMNS))
+    with_history = materialize(with_history)
+    left_behind = matching(table.read().where(~in_range), with_history.where(in_range), FEATURES.key)
+    keys = {} if left_behind.isEmpty() else {"unique_by": table.current().properties["primary_key"]}
+    rows = with_features(with_history).where(in_range).select(*FEATURE_COLUMNS)
+    table.replace_where(in_range, rows, weeks_between(start, end - timedelta.resolution), **keys)
 
 
-def _during(start: datetime, end: datetime) -> str:
-    return f"event_ts >= {time_sql(start)} AND event_ts < {time_sql(end)}"
+def _during(start: datetime, end: datetime) -> Column:
+    return (F.col("event_ts") >= time_literal(start)) & (F.col("event_ts") < time_literal(end))
 
 
 def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:

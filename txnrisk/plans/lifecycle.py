@@ -20,7 +20,7 @@ from txnrisk.plans.scoring import ScoringResult, registry_namespace, store_predi
 from txnrisk.plans.training import FULL_SIZE, TrainingResult, train_version
 from txnrisk.plans.transactions import LoadResult, store_transactions
 from txnrisk.runtime import local_frame
-from txnrisk.sources.inputs import read_input, read_transactions
+from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import PREDICTIONS, TRANSACTIONS
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace
@@ -84,7 +84,7 @@ def retrain_on_alert(spark: SparkSession, data_dir: str, params: BoostingParams
         "on-alert",
         params,
     )
-    row = {"n_alerts": len(report.alerts), "retrain_needed": report.retrain_needed, **asdict(decision)}
+    row = {"n_alerts": report.n_alerts, "retrain_needed": report.retrain_needed, **asdict(decision)}
     schema = f"n_alerts bigint, retrain_needed boolean, champion_version bigint, {DECISION_SCHEMA}"
     return local_frame(spark, [row], schema)
 
@@ -93,8 +93,8 @@ def full_lifecycle_run(
     spark: SparkSession, data_dir: str, namespace: Namespace | None = None, params: BoostingParams = FULL_SIZE
 ) -> DataFrame:
     """Deploy into a namespace, by default a fresh one, and sum up each week from the stored tables."""
-    namespace = namespace or Namespace.scratch(spark, in_catalog=True)
-    report = deploy(namespace, read_transactions(spark, data_dir), "first-deployment", params)
+    namespace = namespace or Namespace.scratch(spark)
+    report = deploy(namespace, read_input(spark, data_dir, "card_transactions"), "first-deployment", params)
 
     weeks = namespace.table(PREDICTIONS).read().groupBy("batch").agg(
         F.lit(Registry(namespace).models().champion_version).cast("long").alias("model_version"),

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MONITORED_INPUTS, MONITORED_NUMBERS, SCORE, TEXT_INPUTS
+from txnrisk.functions.clock import time_literal
 from txnrisk.functions.rules import NO_ALERT, drift_alert, quality_alert
 from txnrisk.functions.statistics import rounded
 from txnrisk.operators.kolmogorov import ks_test
 from txnrisk.operators.quantiles import SKETCH_ACCURACY
 from txnrisk.operators.ranking import ranking_quality
 from txnrisk.plans.drift import Batches
-from txnrisk.runtime import collect_small, concurrently, local_frame, materialize
+from txnrisk.runtime import concurrently, local_frame, materialize
 from txnrisk.sources.inputs import read_input
-from txnrisk.sources.layout import METRICS
+from txnrisk.sources.layout import METRIC_HISTORY, METRICS
 from txnrisk.sources.tables import Namespace
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,9 @@ QUALITY_METRIC = "pr_auc"
 # Decimals at which computed values are compared, so that those equal on paper tie.
 SETTLED_DECIMALS = {"amount_sum_24h": 2, "amount_zscore": 6, SCORE: 6}
 
+# The log names this many alerts. `stored_alerts` lists them all.
+LOGGED_ALERTS = 100
+
 PROFILE_PERCENTILES = (50, 95, 99)
 
 # 2^14 registers give a distinct count with a standard error of 0.8%.
@@ -34,12 +38,12 @@ CUSTOMER_SKETCH_BITS = 14
 
 @dataclass(frozen=True)
 class MonitorResult:
-    """The baseline's name, size and average precision, the metric rows whose alert fired, and whether any did."""
+    """The baseline's name, size and average precision, the number of alerts that fired, and whether any did."""
 
     baseline: str | None
     baseline_rows: int
     baseline_pr_auc: float | None
-    alerts: list[dict]
+    n_alerts: int
     retrain_needed: bool
 
 
@@ -49,9 +53,9 @@ def settled(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: rounded(F.col(name), decimals) for name, decimals in present.items()})
 
 
-def quality_by_batch(predictions: DataFrame) -> DataFrame:
-    """The average precision of every batch whose scored rows hold both labels."""
-    quality = ranking_quality(predictions.dropna(subset=[SCORE, LABEL]), ["batch"])
+def quality_by_batch(predictions: DataFrame, weight: str | None = None) -> DataFrame:
+    """The average precision of every batch whose scored rows hold both labels. `weight` counts a row's copies."""
+    quality = ranking_quality(predictions.dropna(subset=[SCORE, LABEL]), ["batch"], weight)
     return quality.where(F.col("pr_auc").isNotNull()).select("batch", "n_labelled", "n_fraud", "pr_auc")
 
 
@@ -94,6 +98,23 @@ def quality_rows(quality: DataFrame, baseline_name: str | None) -> DataFrame:
     return _metric_rows(others, F.lit(QUALITY_METRIC), F.lit("model"), "pr_auc", F.col("alert"))
 
 
+def measure(drifting: Batches, judged: Batches) -> tuple[DataFrame, DataFrame]:
+    """All metric rows, for the drift of one set of batches and the quality of another, and `judged_quality`.
+
+    All batches and features of a metric share one plan, and the three kinds of metric run side by side.
+    """
+    steps = [lambda: psi_rows(drifting), lambda: ks_rows(drifting), lambda: judged_quality(judged)]
+    psi, ks, quality = concurrently(drifting.rows.sparkSession, steps)
+    return psi.union(ks).union(quality_rows(quality, judged.baseline_name)), quality
+
+
+def keep_metrics(namespace: Namespace, metrics: DataFrame, run_at: datetime) -> None:
+    """Add a run's metric rows to the history, in place of those of an earlier attempt."""
+    history, rows = namespace.table(METRIC_HISTORY), metrics.select(time_literal(run_at).alias("run_at"), "*")
+    history.create(like=rows)
+    history.replace_where(F.col("run_at") == time_literal(run_at), rows)
+
+
 def run_monitor(
     namespace: Namespace,
     predictions: DataFrame,
@@ -103,13 +124,10 @@ def run_monitor(
     """Measure every batch against the baseline and replace the metrics table.
 
     Unless one is named, the baseline stays that of the last run, so that a batch added since cannot take its
-    place. All batches and features of a metric share one plan, and the three kinds of metric run side by side.
+    place.
     """
     batches = _against_baseline(namespace, predictions, baseline_name)
-    psi, ks, quality = concurrently(
-        namespace.spark, [lambda: psi_rows(batches), lambda: ks_rows(batches), lambda: judged_quality(batches)]
-    )
-    metrics = psi.union(ks).union(quality_rows(quality, batches.baseline_name))
+    metrics, quality = measure(batches, batches)
     namespace.table(METRICS).replace(_stamped(metrics, checked_at), baseline=batches.baseline_name)
     return _report(namespace, batches, quality)
 
@@ -124,7 +142,7 @@ def refresh_quality(
     batches = _against_baseline(namespace, predictions, baseline_name)
     quality = judged_quality(batches)
     rows = _stamped(quality_rows(quality, batches.baseline_name), checked_at)
-    namespace.table(METRICS).replace_where(f"metric = '{QUALITY_METRIC}'", rows)
+    namespace.table(METRICS).replace_where(F.col("metric") == QUALITY_METRIC, rows)
     return _report(namespace, batches, quality)
 
 
@@ -149,18 +167,20 @@ def stored_alerts(namespace: Namespace) -> DataFrame:
 
 
 def _report(namespace: Namespace, batches: Batches, quality: DataFrame) -> MonitorResult:
-    size, pr_auc, alerts = concurrently(
+    alerts = stored_alerts(namespace)
+    size, pr_auc, n_alerts, first_alerts = concurrently(
         namespace.spark,
         [
             batches.baseline.count,
             lambda: quality.agg(F.max("baseline_pr_auc")).first()[0],
-            lambda: [row.asDict() for row in collect_small(stored_alerts(namespace))],
+            alerts.count,
+            lambda: alerts.take(LOGGED_ALERTS),
         ],
     )
     log.info("Baseline %s has %d rows and an average precision of %s", batches.baseline_name, size, pr_auc)
-    for alert in alerts:
-        log.info("%(alert)s in %(batch)s: %(metric)s of %(feature)s is %(value).4f", alert)
-    return MonitorResult(batches.baseline_name, size, pr_auc, alerts, retrain_needed=bool(alerts))
+    for alert in first_alerts:
+        log.info("%(alert)s in %(batch)s: %(metric)s of %(feature)s is %(value).4f", alert.asDict())
+    return MonitorResult(batches.baseline_name, size, pr_auc, n_alerts, retrain_needed=n_alerts > 0)
 
 
 def monitored_namespace(spark: SparkSession, data_dir: str) -> tuple[Namespace, MonitorResult]:
@@ -186,7 +206,7 @@ def retrain_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     _, result = monitored_namespace(spark, data_dir)
     return local_frame(
         spark,
-        [{**vars(result), "n_alerts": len(result.alerts)}],
+        [vars(result)],
         "baseline string, baseline_rows bigint, baseline_pr_auc double, n_alerts bigint, retrain_needed boolean",
     )
 

@@ -2,24 +2,26 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import DELIVERED_FIELDS, LABEL, PREDICTION_COLUMNS, SCORE
-from txnrisk.functions.clock import WEEKLY_BATCH_PREFIX, time_literal
+from txnrisk.columns import LABEL, PREDICTION_COLUMNS, SCORE
+from txnrisk.functions.clock import WEEKLY_BATCH_PREFIX, time_literal, week_start, weekly_batch
 from txnrisk.operators.ensemble import probability_by
 from txnrisk.operators.features import with_features, with_weekly_batch
 from txnrisk.operators.refresh import refreshed_features
-from txnrisk.operators.revisions import compared_with_stored, last_deliveries, stored_form
+from txnrisk.operators.revisions import last_deliveries, matching
 from txnrisk.operators.skew import busy_keys
 from txnrisk.plans.features import featured_history, featured_namespace
+from txnrisk.plans.transactions import loaded_namespace, merge_deliveries
 from txnrisk.runtime import collect_small, materialize
 from txnrisk.sources.feature_store import with_looked_up
-from txnrisk.sources.inputs import SCHEMAS, input_path, read_input
-from txnrisk.sources.layout import CHAMPION_EXPORT, PREDICTIONS
+from txnrisk.sources.inputs import read_input
+from txnrisk.sources.layout import CHAMPION_EXPORT, PREDICTIONS, TRANSACTIONS, UNSCORED_CHANGES
 from txnrisk.sources.registry import CHAMPION, TREES, VERSIONS, Models, Registry
-from txnrisk.sources.tables import Namespace
+from txnrisk.sources.tables import Namespace, Table
 
 log = logging.getLogger(__name__)
 
@@ -57,39 +59,51 @@ def append_batch(namespace: Namespace, transactions: DataFrame, batch: str) -> N
     scored = with_features(transactions).withColumns(
         {SCORE: score, LABEL: F.lit(None).cast("long"), "batch": F.lit(batch)}
     )
-    quoted = batch.replace("\\", "\\\\").replace("'", "\\'")
-    namespace.table(PREDICTIONS).replace_where(f"batch = '{quoted}'", scored.select(*PREDICTION_COLUMNS))
+    namespace.table(PREDICTIONS).replace_where(F.col("batch") == batch, scored.select(*PREDICTION_COLUMNS), [batch])
 
 
-def rescore_stale(namespace: Namespace, deliveries: DataFrame) -> DataFrame:
-    """Correct the weekly predictions that deliveries have made stale, and return those whose score moved.
+def refresh_predictions(namespace: Namespace) -> DataFrame:
+    """After merges, make the weekly predictions equal to a rebuild, and return the stored ones whose score moved.
 
-    `deliveries` are all that came since the table was scored. Those for transactions without a prediction
-    count as history only. A corrected row stays in the batch in which it was scored.
+    Only changed transactions and the rows whose history they can touch are scored. History comes from the
+    transaction table, and the noted changes are cleared last, so a rerun completes a run that was stopped.
     """
-    table = namespace.table(PREDICTIONS)
-    kept = [SCORE, LABEL, "batch"]
-
-    def read_weekly(weeks=None) -> DataFrame:
-        weekly = table.read(weeks).where(F.col("batch").startswith(WEEKLY_BATCH_PREFIX))
-        return weekly.select("transaction_id", *DELIVERED_FIELDS, *kept, F.lit("history").alias("cause"))
-
-    compared = compared_with_stored(last_deliveries(deliveries), read_weekly())
-    changes = materialize(compared.where(F.col("merge_action") != "unchanged"))
-    corrected = changes.select(
-        "transaction_id", *DELIVERED_FIELDS, *(f"stored.{name}" for name in kept), F.lit("corrected").alias("cause")
-    )
-    rescored = materialize(
-        refreshed_features(read_weekly, corrected, replaced=stored_form(changes))
-        .where(F.col("batch").isNotNull())
-        .withColumnRenamed(SCORE, "old_probability")
-        .withColumn(SCORE, Registry(namespace).models().champion().probability())
+    table, transactions, unscored = map(namespace.table, (PREDICTIONS, TRANSACTIONS, UNSCORED_CHANGES))
+    key, places = ["transaction_id"], unscored.read()
+    batch = weekly_batch("event_ts", F.lit(min(map(date.fromisoformat, transactions.locations()), default=None)))
+    _renumber_weeks(table, batch)
+
+    weeks = [week for (week,) in collect_small(places.select(week_start("event_ts")).distinct())]
+    corrected = matching(transactions.read(weeks), places, key).withColumn("cause", F.lit("corrected"))
+    fresh = refreshed_features(
+        lambda nearby: transactions.read(nearby).withColumn("cause", F.lit("history")), materialize(corrected), places
     )
-    table.upsert(rescored.select(*PREDICTION_COLUMNS))
+    score = Registry(namespace).models().champion().probability()
+    fresh = materialize(fresh.withColumns({SCORE: score, "batch": batch}))
+
+    touched = [name for (name,) in collect_small(fresh.select("batch").union(places.select(batch)).distinct())]
+    stale = materialize(matching(table.read(touched), fresh, key).select(*key, "batch", SCORE, LABEL))
+    rescored = fresh.join(stale.drop("batch").toDF(*key, "old_probability", "old_label"), key, "left")
+    table.upsert(rescored.withColumn(LABEL, F.coalesce("old_label", LABEL)).select(*PREDICTION_COLUMNS), stale)
+    unscored.replace(places.limit(0))
     moved = rescored.where(F.abs(F.col(SCORE) - F.col("old_probability")) > SCORE_TOLERANCE)
     return moved.select("transaction_id", "old_probability", F.col(SCORE).alias("new_probability"), "cause")
 
 
+def _renumber_weeks(predictions: Table, batch: Column) -> None:
+    """Weeks are counted from the earliest transaction, so all of them are renamed when that moves to another week."""
+    rows, is_weekly = predictions.read(), F.col("batch").rlike(rf"^{WEEKLY_BATCH_PREFIX}[\d-]+$")
+    probe = rows.where(is_weekly).select((F.col("batch") == batch).alias("is_right")).first()
+    if probe and not probe.is_right:
+        predictions.replace(rows.withColumn("batch", F.when(is_weekly, batch).otherwise(F.col("batch"))))
+
+
+def rescore_stale(namespace: Namespace, deliveries: DataFrame) -> DataFrame:
+    """Merge deliveries into the transaction table, and then `refresh_predictions`."""
+    merge_deliveries(namespace, deliveries)
+    return refresh_predictions(namespace)
+
+
 def score_requests(namespace: Namespace, requests: DataFrame) -> DataFrame:
     """Score rows that carry only a `transaction_id` and a `lookup_ts`, using the champion's own lookups."""
     models = Registry(namespace).models()
@@ -114,7 +128,7 @@ def export_champion(namespace: Namespace) -> str:
     record = models.read(VERSIONS).select("model_version", "decision_threshold", "feature_order")
     table = namespace.table(CHAMPION_EXPORT)
     table.replace(models.read(TREES).join(record, "model_version").where(is_champion))
-    return table.current().parts[0].path
+    return table.locations()[""]
 
 
 def registry_namespace(spark: SparkSession, data_dir: str) -> Namespace:
@@ -125,22 +139,25 @@ def registry_namespace(spark: SparkSession, data_dir: str) -> Namespace:
 
 
 def scored_namespace(spark: SparkSession, data_dir: str) -> Namespace:
-    """A fresh namespace in which the input champion has scored the input history."""
-    namespace = registry_namespace(spark, data_dir)
-    store_predictions(namespace, read_input(spark, data_dir, "card_transactions"))
+    """A fresh namespace with the input history, and the input champion's predictions for it."""
+    namespace = loaded_namespace(spark, data_dir)
+    Registry(namespace).import_from(data_dir)
+    store_predictions(namespace, namespace.table(TRANSACTIONS).read())
     return namespace
 
 
 def logged_namespace(spark: SparkSession, data_dir: str) -> Namespace:
     """A fresh namespace whose predictions table starts as the input prediction log."""
     namespace = Namespace.scratch(spark)
-    namespace.table(PREDICTIONS).start_from(input_path(data_dir, "prediction_log"), SCHEMAS["prediction_log"])
+    namespace.table(PREDICTIONS).replace(read_input(spark, data_dir, "prediction_log"))
     return namespace
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole history with the champion, store it in weekly batches and return the stored table."""
-    return scored_namespace(spark, data_dir).table(PREDICTIONS).read()
+    namespace = registry_namespace(spark, data_dir)
+    store_predictions(namespace, read_input(spark, data_dir, "card_transactions"))
+    return namespace.table(PREDICTIONS).read()
 
 
 def append_scored_batch(spark: SparkSession, data_dir: str, batch: str = "drifted") -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SMALL_ROWS = 50_000
+# Rows that hold little more than a key can be broadcast in larger numbers.
+KEY_ROWS = 500_000
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -95,13 +97,18 @@ def collect_small(rows: DataFrame, limit: int = SMALL_ROWS) -> list[Row]:
     return fetched
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
-    """Compute a lookup side once, and broadcast it if it has at most `limit` rows.
+def as_join_side(rows: DataFrame, n_rows: int, limit: int = SMALL_ROWS) -> DataFrame:
+    """Broadcast counted rows if there are at most `limit`.
 
-    A larger one enters its join through a plain shuffle, in which adaptive execution splits hot keys.
+    More enter their join through a plain shuffle, in which adaptive execution splits hot keys.
     """
+    return F.broadcast(rows) if n_rows <= limit else rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = SMALL_ROWS) -> DataFrame:
+    """Compute a lookup side once, count it, and hand it to `as_join_side`."""
     stored, size = materialize_measured(rows)
-    return F.broadcast(stored) if size.n_rows <= limit else stored.hint("merge")
+    return as_join_side(stored, size.n_rows, limit)
 
 
 def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.statistics import count_true
 from txnrisk.operators.asof import asof_join, single_version_join
+from txnrisk.operators.revisions import latest_per_key
 from txnrisk.operators.skew import BusyKeys
 from txnrisk.sources.layout import FEATURES
-from txnrisk.sources.tables import Namespace, Table, TableSpec
+from txnrisk.sources.tables import Namespace, Partitions, Table, TableSpec
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,15 @@ def publish(table: Table, rows: DataFrame, time_key: str, description: str) -> N
     table.replace(rows, check, **keys, description=description)
 
 
+def newest_rows(table: Table, partitions: Partitions | None = None) -> DataFrame:
+    """A feature table with one row per key: the latest, if the table is not known to hold each key once."""
+    keys = table.current().properties
+    if keys["unique_by"] == list(table.spec.key):
+        return table.read(partitions)
+    newest = latest_per_key(table.read(), table.spec.key, [keys["time_key"]])
+    return newest if partitions is None else newest.where(table.spec.partition().isin(list(partitions)))
+
+
 def with_looked_up(
     namespace: Namespace,
     rows: DataFrame,

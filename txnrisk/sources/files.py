@@ -11,31 +11,30 @@ class Folder:
     """A folder reached through Hadoop's file system API, so HDFS and object stores work like local disks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        given = self._hadoop_path(path)
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        given = self._hadoop.Path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         # With its scheme and from the root, the path means the same to a job that starts somewhere else.
         self.path: str = self._fs.makeQualified(given).toString()
+        self._is_local = self.path.startswith("file:")
+        if self._is_local:
+            # A checksum in a second file could not be renamed in the same step as its note.
+            self._fs = self._fs.getRawFileSystem()
 
     def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._hadoop.Path(f"{self.path}/{name}")
 
     def create(self) -> None:
         """Make the folder if it is missing."""
-        self._fs.mkdirs(self._hadoop_path(self.path))
+        self._fs.mkdirs(self._hadoop.Path(self.path))
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
         return self._fs.exists(self._child(name))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries that match a glob pattern, if any does."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
-    def size_of(self, name: str) -> int:
-        """The bytes held by an entry and everything below it."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders directly inside an entry."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._child(name)) if entry.isDirectory()]
 
     def read_note(self, name: str) -> Any:
         """The JSON value in a note."""
@@ -46,12 +45,21 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, value: Any) -> None:
-        """Write a new note under a draft name and then rename it, so that nobody sees half of it."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        """Write a note under a draft name and rename it into place, so that nobody sees half of it."""
+        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(json.dumps(value, indent=1).encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"Another job has already written {self.path}/{name}")
+        if not self._is_local:
+            self._rename_over(draft, target)
+        elif not self._fs.rename(draft, target):
+            raise OSError(f"Could not write {self.path}/{name}")
+
+    def _rename_over(self, draft, target) -> None:
+        """Unlike a local disk, other file systems replace a file only when they are told to."""
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(target.toUri(), self._fs.getConf())
+        context.rename(draft, target, options)

@@ -20,6 +20,7 @@ SCHEMAS = {
     "label_arrivals": """
         label_id bigint, transaction_id bigint, labeled_at timestamp_ntz, is_fraud bigint,
         label_source string, case_note string""",
+    "stored_label_times": "transaction_id bigint, known_at timestamp_ntz",
     "customer_profiles": "customer_id bigint, avg_amount double, active_hour bigint",
     "profile_snapshots": """
         snapshot_id bigint, customer_id bigint, snapshot_ts timestamp_ntz, avg_amount double,

@@ -4,7 +4,10 @@ from txnrisk.sources.tables import TableSpec
 
 TRANSACTIONS = TableSpec("transactions", key=("transaction_id",), weekly_by="event_ts")
 DELIVERED = TableSpec("delivered_transactions", key=("transaction_id",), weekly_by="event_ts")
-VERDICTS = TableSpec("verdicts", key=("transaction_id",))
+# The old and new places of the transactions that merges have changed since predictions were last refreshed.
+UNSCORED_CHANGES = TableSpec("unscored_changes")
+# The places of the stored transactions that a streamed delivery has replaced.
+SUPERSEDED = TableSpec("superseded_transactions", key=("transaction_id", "event_ts"), weekly_by="event_ts")
 
 FEATURES = TableSpec("txn_features", key=("transaction_id",), weekly_by="event_ts")
 CUSTOMER_FEATURES = TableSpec("customer_features", key=("customer_id",))
@@ -14,16 +17,17 @@ CATEGORY_CODES = TableSpec("category_codes")
 SEARCH_RESULTS = TableSpec("search_results")
 REPLAY_INPUT = TableSpec("replay_input", weekly_by="event_ts")
 
-PREDICTIONS = TableSpec("scored_predictions", key=("transaction_id", "batch"), weekly_by="event_ts")
+PREDICTIONS = TableSpec("scored_predictions", key=("transaction_id", "batch"), partition_by="batch")
 LIVE_PREDICTIONS = TableSpec("live_predictions", key=("transaction_id",), weekly_by="event_ts")
-SEEN_PREDICTIONS = TableSpec("seen_predictions", key=("transaction_id", "batch"))
-LABELLED_PREDICTIONS = TableSpec("labelled_predictions", key=("transaction_id", "batch"))
+LABELLED_PREDICTIONS = TableSpec("labelled_predictions", key=("transaction_id", "batch"), partition_by="batch")
+JUDGED_SCORES = TableSpec("judged_scores", key=("transaction_id", "batch"), partition_by="batch")
 
 METRICS = TableSpec("monitoring_metrics", key=("batch", "metric", "feature"))
+METRIC_HISTORY = TableSpec("metric_history")
+BATCH_TREND = TableSpec("batch_trend")
 HOURLY_SCORES = TableSpec("hourly_scores", key=("hour_start",))
-DAILY_CELLS = TableSpec("daily_cell_counts", key=("event_date", "feature"))
+DAILY_CELLS = TableSpec("daily_cell_counts", key=("event_date", "feature"), weekly_by="event_date")
 DAILY_DRIFT = TableSpec("daily_drift", key=("event_date", "feature"))
-LIVE_VERDICTS = TableSpec("live_verdicts", key=("transaction_id",))
 LIVE_QUALITY = TableSpec("live_quality", key=("batch",))
 
 WEEKLY_EXPORT = TableSpec("weekly_export", partition_by="batch")

@@ -1,39 +1,44 @@
 """Named Parquet tables that a stopped job cannot damage.
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe. Here every write goes to a
-new folder, and a numbered note, written last, lists the folders that make up the table. A job that stops
-early leaves the previous note in force, and a DataFrame that was read earlier stays valid.
-
-An update writes only its own rows, which hide the ones they replace when the table is read. So its cost
-follows the size of the change and not of the table. Nothing is ever deleted. A table has one writer at a time.
+Overwriting Parquet in place destroys the old rows before the new ones are safe. Here an update writes the
+partitions that it touches to a new folder, and then switches one pointer, which names each partition's folder. A
+job that stops early leaves the old pointer in force. Reading is a plain Parquet scan, and a DataFrame that was
+read earlier stays valid, because nothing is deleted. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import week_start
-from txnrisk.runtime import local_frame, scratch_path
+from txnrisk.operators.revisions import matching
+from txnrisk.runtime import KEY_ROWS, as_join_side, local_frame, materialize_measured, scratch_path
+from txnrisk.sources.catalog import register_external
 from txnrisk.sources.files import Folder
 
 T = TypeVar("T")
 
+# Mondays for a weekly table, otherwise values of the partition column.
+Partitions = Collection[date | str]
+
+DEFAULT_NAMESPACE = "fraud"
 WEEK_FOLDER = "event_week"
-MAX_UPSERT_PARTS = 4
+POINTER = "_current.json"
+_EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and layout.
 
-    `key` identifies the rows that an upsert replaces, and is never null. With `weekly_by`, a timestamp
-    column, each week gets its own folder; with `partition_by`, each value of that column does.
+    `key` identifies the rows that an upsert replaces. With `weekly_by`, a time column, each week is a partition;
+    with `partition_by`, a text column whose values fit a folder name, each value is. None of these is ever null.
     """
 
     name: str
@@ -41,36 +46,29 @@ class TableSpec:
     weekly_by: str | None = None
     partition_by: str | None = None
 
+    @property
+    def partition_column(self) -> str | None:
+        return WEEK_FOLDER if self.weekly_by else self.partition_by
 
-@dataclass(frozen=True)
-class Part:
-    """One written folder. It hides the older rows that share a key with it, or that meet a condition."""
-
-    path: str
-    size: int | None = None
-    hides_keys: bool = False
-    hides_where: str | None = None
+    def partition(self) -> Column:
+        """The partition that a row belongs to. An unpartitioned table has one, the empty text."""
+        if self.weekly_by:
+            return week_start(self.weekly_by)
+        return F.col(self.partition_by) if self.partition_by else F.lit("")
 
 
 @dataclass(frozen=True)
-class Version:
-    """What a table consists of at one moment: column types by name, and parts from oldest to newest."""
+class Pointer:
+    """What a table consists of: column types by name and folders by partition. `number` counts its writes."""
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    parts: Sequence[Part] = ()
+    folders: dict[str, str] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def schema(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
-
 
 class Namespace:
-    """A folder of tables, created if it is missing.
-
-    Given a `database`, it also keeps a view of each table in Spark's catalog, for SQL users and dashboards.
-    """
+    """A folder of tables, created if it is missing. Given a `database`, SQL can read them there by name."""
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
@@ -78,27 +76,36 @@ class Namespace:
         self.folder = Folder(spark, location)
         self.folder.create()
         if database:
-            spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+            _create_database(spark, database)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Namespace":
+    def named(cls, spark: SparkSession, database: str = DEFAULT_NAMESPACE) -> "Namespace":
+        """The namespace in a catalog database's own folder."""
+        _create_database(spark, database)
+        return cls(spark, spark.catalog.getDatabase(database).locationUri, database)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Namespace":
         """A new, empty namespace in the cluster's shared folder."""
-        database = f"txnrisk_{uuid.uuid4().hex}" if in_catalog else None
-        return cls(spark, scratch_path(spark, "tables"), database)
+        return cls(spark, scratch_path(spark, "tables"))
 
     def table(self, spec: TableSpec) -> "Table":
         """The table that `spec` names, whether or not it exists yet."""
         return Table(self, spec)
 
     def once(self, run_id: str, stage: str, work: Callable[[], T], result_type: type[T] | None = None) -> T:
-        """Do a stage of a run unless it is noted as done. Its result, a dataclass or None, is noted with it."""
+        """Do a stage of a run unless it is noted as done. A result of `result_type`, a dataclass, is noted too."""
         note = f"_runs/{run_id}/{stage}.json"
         if not self.folder.has(note):
             result = work()
-            self.folder.write_note(note, result and asdict(result))
+            self.folder.write_note(note, result_type and asdict(result))
         return result_type and result_type(**self.folder.read_note(note))
 
 
+def _create_database(spark: SparkSession, name: str) -> None:
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": name})
+
+
 class Table:
     """A table of a `Namespace`. Each write takes effect whole or not at all."""
 
@@ -106,162 +113,150 @@ class Table:
         self.spark = namespace.spark
         self.spec = spec
         self.folder = Folder(self.spark, f"{namespace.folder.path}/{spec.name}")
-        self.view = f"{namespace.database}.{spec.name}" if namespace.database else None
-
-    def current(self) -> Version:
-        """The newest version; number 0 if the table was never written."""
-        newest = self.folder.last_name("_versions/*.json")
-        if newest is None:
-            return Version()
-        note = self.folder.read_note(f"_versions/{newest}")
-        for part in note["parts"]:
-            if "/" not in part["path"]:
-                part["path"] = f"{self.folder.path}/{part['path']}"
-        return Version(**{**note, "parts": [Part(**part) for part in note["parts"]]})
+        self.sql_name = f"{namespace.database}.{spec.name}" if namespace.database else None
+
+    def current(self) -> Pointer:
+        """The pointer in force; number 0 if the table was never written."""
+        return Pointer(**self.folder.read_note(POINTER)) if self.exists() else Pointer()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return self.current().number > 0
+        return self.folder.has(POINTER)
 
-    def is_blank(self) -> bool:
-        """Whether no rows have been written yet."""
-        return not self.current().parts
+    def locations(self) -> dict[str, str]:
+        """Each partition's folder of Parquet files."""
+        return self._locations(self.current())
 
-    def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
-        """The table's rows. Given the Mondays of some `weeks`, only their folders are read."""
-        version = self._existing()
-        return self._rows(version, version.parts, weeks)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
+        return self._scan(self._existing(), partitions)
 
     def create(self, like: DataFrame, **properties: Any) -> None:
         """Start an empty table with the columns of `like`, unless the table exists."""
         if not self.exists():
-            self._commit(Version(1, dict(like.dtypes), [], properties))
+            self._commit(Pointer(1, dict(like.dtypes), {}, properties))
 
     def start_from(self, path: str, schema: str) -> None:
-        """Start as a copy of the Parquet data at `path`, which is neither duplicated nor ever changed."""
+        """Start an unpartitioned table as the Parquet data at `path`, which is neither duplicated nor changed."""
+        if self.spec.partition_column:
+            raise ValueError(f"{self.spec.name} is partitioned, so its rows have to be written")
         if not self.exists():
             columns = dict(local_frame(self.spark, [], schema).dtypes)
-            self._commit(Version(1, columns, [Part(Folder(self.spark, path).path)]))
+            self._commit(Pointer(1, columns, {"": Folder(self.spark, path).path}))
 
     def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **properties: Any
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        arranged: bool = False,
+        **properties: Any,
     ) -> None:
         """Replace the rows, the schema and the recorded properties.
 
-        `check` sees the computed rows before they become the table, and stops that by raising an error.
+        `check` sees the computed rows before they become the table, and stops that by raising an error. `arranged`
+        says that each task already holds only a few partitions, which spares the shuffle that gathers them.
         """
-        version = Version(self.current().number + 1, dict(rows.dtypes), [self._write(rows)], properties)
+        number = self.current().number + 1
+        folders = self._write(rows if arranged or not self.spec.partition_column else self._gathered(rows))
+        pointer = Pointer(number, dict(rows.dtypes), folders, properties)
         if check:
-            check(self._rows(version, version.parts))
-        self._commit(version)
-
-    def replace_where(self, condition: str, rows: DataFrame) -> None:
-        """Replace the rows that meet a SQL condition with `rows`, which must all meet it too."""
-        version = self._existing()
-        inside = F.assert_true(F.expr(condition), f"A new row lies outside of: {condition}").isNull()
-        part = self._write(self._conformed(rows, version).where(inside), hides_where=condition)
-        self._advance(version, [*(old for old in version.parts if old.hides_where != condition), part])
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add `rows`, replacing the stored ones that have the same key."""
-        version = self._existing()
-        parts = [*version.parts, self._write(self._conformed(rows, version), hides_keys=True)]
-        start = _first_part_to_combine(parts)
-        if start is not None:
-            parts[start:] = [self._write(self._rows(version, parts[start:]), hides_keys=True)]
-        self._advance(version, parts)
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which spares later readers the work of hiding replaced rows."""
-        version = self._existing()
-        if len(version.parts) > 1:
-            self._advance(version, [self._write(self._rows(version, version.parts))])
-
-    def _existing(self) -> Version:
-        version = self.current()
-        if not version.number:
+            check(self._scan(pointer))
+        self._commit(pointer)
+
+    def replace_where(
+        self, condition: Column, rows: DataFrame, partitions: Partitions | None = None, **properties: Any
+    ) -> None:
+        """Replace the rows that meet a condition with `rows`, which must all meet it too, and update `properties`.
+
+        Only `partitions` are rewritten, if given. The condition must then hold in no other.
+        """
+        pointer = self._existing()
+        inside = F.assert_true(condition, "A new row lies outside of what it replaces").isNull()
+        kept = self._scan(pointer, partitions).where(~condition.eqNullSafe(True))
+        self._rewrite(pointer, partitions, kept, self._conformed(rows, pointer).where(inside), properties)
+
+    def upsert(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Add `rows` in place of the stored ones that have the same key. Both arguments should be cheap to read.
+
+        Where a key can move to another partition, its stored row has to be looked for in the whole table. A caller
+        who knows better gives the key and the place of the rows that must go as `replaced`.
+        """
+        pointer, key = self._existing(), list(self.spec.key)
+        rows = self._conformed(rows, pointer)
+        if replaced is None and (self.spec.weekly_by or self.spec.partition_by) not in (None, *key):
+            replaced = matching(self._scan(pointer), rows, key)
+        place = [*key, self.spec.partition().alias("_partition")]
+        places = rows.select(place) if replaced is None else rows.select(place).union(replaced.select(place))
+        places, found = materialize_measured(places, F.collect_set("_partition").alias("partitions"))
+        if found.n_rows:
+            outdated = as_join_side(places.select(key), found.n_rows, KEY_ROWS)
+            kept = self._scan(pointer, found.partitions).join(outdated, key, "left_anti")
+            self._rewrite(pointer, found.partitions, kept, rows, {})
+
+    def _existing(self) -> Pointer:
+        pointer = self.current()
+        if not pointer.number:
             raise LookupError(f"There is no table at {self.folder.path}")
-        return version
+        return pointer
 
-    def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
-        different = sorted(set(rows.dtypes) ^ set(version.columns.items()))
+    def _conformed(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
+        different = sorted(set(rows.dtypes) ^ set(pointer.columns.items()))
         if different:
             raise ValueError(f"The new rows don't match the schema of {self.spec.name}: {different}")
-        return rows.select(*version.columns)
-
-    def _scan(self, version: Version, part: Part, weeks: Sequence[date] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(version.schema).parquet(part.path)
-        if weeks is not None:
-            week = F.col(WEEK_FOLDER) if WEEK_FOLDER in rows.columns else week_start(self.spec.weekly_by)
-            rows = rows.where(week.isin(list(weeks)))
-        return rows.select(*version.columns)
-
-    def _rows(
-        self, version: Version, parts: Sequence[Part], weeks: Sequence[date] | None = None
-    ) -> DataFrame:
-        visible, newer_keys, newer_conditions = [], [], []
-        for part in reversed(parts):
-            rows = self._scan(version, part, weeks)
-            for condition in newer_conditions:
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            if newer_keys:
-                rows = rows.join(reduce(DataFrame.union, newer_keys), list(self.spec.key), "left_anti")
-            visible.append(rows.select(*version.columns))
-            if part.hides_keys:
-                newer_keys.append(self._scan(version, part).select(*self.spec.key))
-            if part.hides_where:
-                newer_conditions.append(part.hides_where)
-        return reduce(DataFrame.union, visible) if visible else local_frame(self.spark, [], version.schema)
-
-    def _write(self, rows: DataFrame, hides_keys: bool = False, hides_where: str | None = None) -> Part:
-        folders = [self.spec.partition_by] if self.spec.partition_by else []
-        if self.spec.weekly_by:
-            rows, folders = rows.withColumn(WEEK_FOLDER, week_start(self.spec.weekly_by)), [WEEK_FOLDER]
-        if hides_keys:
-            # A change is spread thinly over many tasks; without this, each would write tiny files.
-            rows = rows.hint("rebalance", *folders)
-        name = f"rows-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*folders).parquet(f"{self.folder.path}/{name}")
-        return Part(f"{self.folder.path}/{name}", self.folder.size_of(name), hides_keys, hides_where)
-
-    def _advance(self, version: Version, parts: Sequence[Part]) -> None:
-        self._commit(Version(version.number + 1, version.columns, parts, version.properties))
-
-    def _commit(self, version: Version) -> None:
-        note = asdict(version)
-        # The table's own folders are noted by name only, so a namespace can be moved or copied.
-        for part in note["parts"]:
-            part["path"] = part["path"].removeprefix(f"{self.folder.path}/")
-        self.folder.write_note(f"_versions/{version.number:08d}.json", note)
-        if self.view:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {_view_sql(version, self.spec.key)}")
-
-
-def _first_part_to_combine(parts: Sequence[Part]) -> int | None:
-    """Where to start joining the newest upserts into one part, once there are too many of them.
-
-    An older part is taken along only if it is not much larger than the rest, so a long-running stream does
-    not rewrite its whole past again and again.
-    """
-    if len(parts) <= MAX_UPSERT_PARTS or not all(part.hides_keys for part in parts[-MAX_UPSERT_PARTS - 1 :]):
-        return None
-    start, gathered = len(parts) - 1, parts[-1].size
-    while start > 0 and parts[start - 1].hides_keys and parts[start - 1].size <= 2 * gathered:
-        start -= 1
-        gathered += parts[start].size
-    return start if start < len(parts) - 1 else None
-
-
-def _view_sql(version: Version, key: Sequence[str]) -> str:
-    """`Table.read` as a SQL query. The first branch fixes the schema, also for a table without files."""
-    names, keys = ", ".join(f"`{name}`" for name in version.columns), ", ".join(key)
-    typed_nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
-    branches = [f"SELECT {typed_nulls} WHERE false"]
-    for position, part in enumerate(version.parts):
-        newer = version.parts[position + 1 :]
-        upserts = [f"SELECT {keys} FROM parquet.`{p.path}`" for p in newer if p.hides_keys and p.size]
-        hidden = " OR ".join(["false", *(f"({p.hides_where})" for p in newer if p.hides_where)])
-        join = f"ANTI JOIN ({' UNION ALL '.join(upserts)}) USING ({keys})" if upserts else ""
-        if part.size != 0:
-            branches.append(f"SELECT {names} FROM parquet.`{part.path}` {join} WHERE ({hidden}) IS NOT TRUE")
-    return " UNION ALL ".join(branches)
+        return rows.select(*pointer.columns)
+
+    def _schema(self, pointer: Pointer) -> str:
+        columns = pointer.columns | ({WEEK_FOLDER: "date"} if self.spec.weekly_by else {})
+        return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+    def _locations(self, pointer: Pointer, partitions: Partitions | None = None) -> dict[str, str]:
+        """The table's own folders are noted without its path, so that a namespace can be moved or copied."""
+        wanted = pointer.folders.keys() if partitions is None else pointer.folders.keys() & set(map(str, partitions))
+        noted = {value: pointer.folders[value] for value in sorted(wanted)}
+        return {value: path if ":/" in path else f"{self.folder.path}/{path}" for value, path in noted.items()}
+
+    def _scan(self, pointer: Pointer, partitions: Partitions | None = None) -> DataFrame:
+        locations = self._locations(pointer, partitions)
+        if not locations:
+            return local_frame(self.spark, [], self._schema(pointer)).select(*pointer.columns)
+        reader = self.spark.read.schema(self._schema(pointer))
+        if self.spec.partition_column:
+            reader = reader.option("basePath", self.folder.path)
+        rows = reader.parquet(*locations.values()).select(*pointer.columns)
+        # Spark reads the folder of the empty text as null.
+        return rows.fillna({self.spec.partition_by: ""}) if self.spec.partition_by and "" in locations else rows
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, in as many tasks as it needs, or every task would write to all."""
+        if not self.spec.partition_column:
+            return rows.hint("rebalance")
+        return rows.withColumn("_partition", self.spec.partition()).hint("rebalance", "_partition").drop("_partition")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        # Named like a partition, so that one scan can read the folders of several writes.
+        name, column = f"revision=r{uuid.uuid4().hex}", self.spec.partition_column
+        if not column:
+            rows.write.parquet(f"{self.folder.path}/{name}")
+            return {"": name}
+        rows.withColumn(column, self.spec.partition()).write.partitionBy(column).parquet(f"{self.folder.path}/{name}")
+        values = {child: unquote(child.partition("=")[2]) for child in self.folder.subfolders(name)}
+        return {"" if value == _EMPTY_TEXT_FOLDER else value: f"{name}/{child}" for child, value in values.items()}
+
+    def _rewrite(
+        self, old: Pointer, partitions: Partitions | None, kept: DataFrame, added: DataFrame, properties: dict
+    ) -> None:
+        """Put some partitions in force anew. The rows that they keep are copied without a shuffle."""
+        outgoing = self._locations(old, partitions)
+        staying = {value: path for value, path in old.folders.items() if value not in outgoing}
+        written = self._write(self._gathered(added).unionByName(kept))
+        if strays := sorted(written.keys() & staying.keys()):
+            raise ValueError(f"New rows lie in partitions of {self.spec.name} that are not being rewritten: {strays}")
+        self._commit(Pointer(old.number + 1, old.columns, staying | written, old.properties | properties))
+
+    def _commit(self, pointer: Pointer) -> None:
+        if self.current().number != pointer.number - 1:
+            raise FileExistsError(f"Another job has written {self.folder.path} in the meantime")
+        self.folder.write_note(POINTER, asdict(pointer))
+        if self.sql_name:
+            layout = self._schema(pointer), self.folder.path, self.spec.partition_column, self._locations(pointer)
+            register_external(self.spark, self.sql_name, *layout)

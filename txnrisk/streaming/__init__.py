@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No job sets a watermark, because fraud data may come weeks late and none of it may be dropped. Spark's state
-store holds only aggregates that grow with the calendar; whatever grows with the rows lives in a table.
-Every micro-batch can be replayed, so a job may be stopped at any moment and started again.
+No job sets a watermark, because fraud data may come weeks late and none of it may be dropped. What a job has to
+remember about a transaction is in Spark's state store, where it is found by key. So a micro-batch shuffles only
+its own rows and their customers' recent ones. Every micro-batch can be replayed, so a job may be stopped at any
+moment and started again.
 """

@@ -6,19 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import LABEL, SCORE
 from txnrisk.operators.revisions import FINDING_ORDER, conclusive, matching, verdicts
-from txnrisk.operators.skew import busy_keys, lookup_join
 from txnrisk.plans.drift import Batches
 from txnrisk.plans.monitoring import quality_by_batch, with_quality_alert
-from txnrisk.runtime import collect_small, concurrently, local_frame, materialize
+from txnrisk.runtime import local_frame, materialize, materialize_measured
 from txnrisk.sources.inputs import read_input, stream_input
-from txnrisk.sources.layout import (
-    LABELLED_PREDICTIONS,
-    LIVE_QUALITY,
-    LIVE_VERDICTS,
-    SEEN_PREDICTIONS,
-    VERDICTS,
-)
-from txnrisk.sources.tables import Namespace, Table
+from txnrisk.sources.layout import JUDGED_SCORES, LABELLED_PREDICTIONS, LIVE_QUALITY
+from txnrisk.sources.tables import Namespace
 from txnrisk.streaming.runner import maintain
 
 KEY = ["transaction_id"]
@@ -26,47 +19,27 @@ QUALITY_SCHEMA = """batch string, n_labelled bigint, n_fraud bigint, pr_auc doub
     alert string"""
 
 
-def _current_verdicts(table: Table, findings: DataFrame) -> DataFrame:
-    """The verdicts on the transactions of some new findings, taking the stored ones into account."""
-    return materialize(verdicts(findings.unionByName(matching(table.read(), findings, KEY))))
-
-
 def start_label_join(
     namespace: Namespace, predictions: DataFrame, findings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of predictions with their verdict, whichever of the two comes first and however late.
 
-    A stream-stream join would have to hold both sides in its state for ever, and could not take a revised
-    verdict back. So each side waits in a table, and a micro-batch is matched against the other side's.
+    A stream-stream join could not take a revised verdict back. So both sides are aggregated by transaction: the
+    state holds its verdict and its prediction in each batch, and hands both over whenever either changes.
     """
-    predictions = predictions.select(*KEY, "batch", "event_ts", SCORE)
-    findings = conclusive(findings)
-    seen, known, matched = map(namespace.table, (SEEN_PREDICTIONS, VERDICTS, LABELLED_PREDICTIONS))
-
-    def match(scored: DataFrame, labels: DataFrame) -> DataFrame:
-        return scored.join(labels, KEY).select(*predictions.columns, LABEL, "labeled_at", "label_source")
-
-    def apply_batch(batch: DataFrame) -> None:
-        is_prediction = F.col("batch").isNotNull()
-        scored, labels = concurrently(
-            namespace.spark,
-            [
-                lambda: materialize(batch.where(is_prediction).select(*predictions.columns).distinct()),
-                lambda: _current_verdicts(known, batch.where(~is_prediction).select(*findings.columns)),
-            ],
-        )
-        waiting_scores = matching(seen.read(), labels, KEY).join(scored, list(seen.spec.key), "left_anti")
-        waiting_labels = matching(known.read(), scored, KEY).join(labels, KEY, "left_anti")
-        matches = match(scored.unionByName(waiting_scores), labels.unionByName(waiting_labels))
-        concurrently(
-            namespace.spark,
-            [lambda: seen.upsert(scored), lambda: known.upsert(labels), lambda: matched.upsert(matches)],
-        )
-
-    seen.create(like=predictions)
-    known.create(like=findings)
-    matched.create(like=match(seen.read(), known.read()))
-    return maintain(matched, predictions.unionByName(findings, allowMissingColumns=True), apply_batch, every)
+    prediction = F.struct("batch", "event_ts", SCORE).alias("prediction")
+    finding = F.struct(*FINDING_ORDER, LABEL, "label_source").alias("finding")
+    matches = (
+        predictions.select(*KEY, prediction)
+        .unionByName(conclusive(findings).select(*KEY, finding), allowMissingColumns=True)
+        .groupBy(*KEY)
+        .agg(F.collect_set("prediction").alias("predictions"), F.max("finding").alias("verdict"))
+        .where(F.col("verdict").isNotNull())
+        .select(*KEY, F.inline("predictions"), f"verdict.{LABEL}", "verdict.labeled_at", "verdict.label_source")
+    )
+    table = namespace.table(LABELLED_PREDICTIONS)
+    table.create(like=matches)
+    return maintain(table, matches, lambda batch: table.upsert(materialize(batch)), every)
 
 
 def start_quality_monitor(
@@ -74,26 +47,25 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Keep each batch's average precision and alert current, labelling stored predictions by verdicts alone.
 
-    A micro-batch measures again only the batches that hold one of its transactions.
+    The state holds each transaction's verdict. A micro-batch looks up the scores of its own transactions, stores
+    them with their labels, and measures again only the batches that they belong to.
     """
     baseline_name = Batches.of(predictions).baseline_name
     scored = predictions.where(F.col(SCORE).isNotNull()).select(*KEY, "batch", SCORE)
-    busy = busy_keys(scored, "transaction_id")
-    findings = conclusive(findings).select(*KEY, LABEL, *FINDING_ORDER)
-    known, quality = namespace.table(LIVE_VERDICTS), namespace.table(LIVE_QUALITY)
-    known.create(like=findings)
+    judged, quality = namespace.table(JUDGED_SCORES), namespace.table(LIVE_QUALITY)
+    judged.create(like=scored.selectExpr("*", "1L AS copies", f"0L AS {LABEL}"))
     quality.create(like=local_frame(namespace.spark, [], QUALITY_SCHEMA))
 
     def apply_batch(batch: DataFrame) -> None:
-        labels = _current_verdicts(known, batch)
-        known.upsert(labels)
-        touched = collect_small(lookup_join(scored, labels, KEY, "left_semi", busy).select("batch").distinct())
-        is_touched = F.col("batch").isin([row.batch for row in touched])
-        measured = quality_by_batch(lookup_join(scored.where(is_touched), known.read(), KEY, "inner", busy))
-        unchanged = quality.read().where(~is_touched).select(*measured.columns)
+        labels = materialize(batch.select(*KEY, LABEL))
+        scores = matching(scored, labels, KEY).groupBy(*scored.columns).agg(F.count("*").alias("copies"))
+        labelled, touched = materialize_measured(scores.join(labels, KEY), F.collect_set("batch").alias("batches"))
+        judged.upsert(labelled)
+        measured = quality_by_batch(judged.read(touched.batches), weight="copies")
+        unchanged = quality.read().where(~F.col("batch").isin(touched.batches)).select(*measured.columns)
         quality.replace(with_quality_alert(measured.union(unchanged), baseline_name))
 
-    return maintain(quality, findings, apply_batch, every)
+    return maintain(quality, verdicts(findings.select(*KEY, LABEL, *FINDING_ORDER)), apply_batch, every)
 
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,12 @@ from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, IDENTIFIERS, SCOR
 from txnrisk.functions.clock import week_start
 from txnrisk.operators.features import with_features
 from txnrisk.operators.refresh import refreshed_features
-from txnrisk.operators.revisions import DELIVERY_ORDER, last_deliveries, matching, newer_than_stored
-from txnrisk.plans.scoring import registry_namespace
-from txnrisk.plans.transactions import start_from_input
-from txnrisk.runtime import collect_small, local_frame, materialize
+from txnrisk.operators.revisions import DELIVERY_ORDER, latest_per_key, matching
+from txnrisk.plans.transactions import loaded_namespace
+from txnrisk.runtime import KEY_ROWS, broadcast_if_small, local_frame, materialize, materialize_measured
 from txnrisk.sources.feature_store import key_properties
 from txnrisk.sources.inputs import stream_input
-from txnrisk.sources.layout import DELIVERED, FEATURES, LIVE_PREDICTIONS, TRANSACTIONS
+from txnrisk.sources.layout import DELIVERED, FEATURES, LIVE_PREDICTIONS, SUPERSEDED, TRANSACTIONS
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace
 from txnrisk.streaming.runner import maintain
@@ -30,16 +29,21 @@ FEATURE_SCHEMA = """transaction_id bigint, customer_id bigint, event_ts timestam
 LIVE_SCHEMA = f"{FEATURE_SCHEMA}, {SCORE} double, model_version bigint, arrived_at timestamp_ntz, arrival_id bigint"
 
 
+def _newest_so_far(deliveries: DataFrame) -> DataFrame:
+    """For each transaction of a micro-batch, its last delivery of all time and the `weeks` that any has put it in."""
+    return latest_per_key(deliveries, KEY, DELIVERY_ORDER, weeks=F.collect_set(week_start("event_ts")))
+
+
 def start_ingest(namespace: Namespace, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep one row per transaction, in its newest form. An older delivery that is read later is ignored."""
     table = namespace.table(DELIVERED)
     table.create(like=deliveries)
 
     def apply_batch(batch: DataFrame) -> None:
-        newest = materialize(last_deliveries(batch))
-        table.upsert(newer_than_stored(newest, table.read(), KEY, DELIVERY_ORDER))
+        newest = materialize(batch)
+        table.upsert(newest.drop("weeks"), replaced=newest.select(*KEY, F.explode("weeks").alias("event_ts")))
 
-    return maintain(table, deliveries, apply_batch, every)
+    return maintain(table, _newest_so_far(deliveries), apply_batch, every)
 
 
 def start_features(namespace: Namespace, transactions: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -53,14 +57,14 @@ def start_features(namespace: Namespace, transactions: DataFrame, every: str | N
     table.create(local_frame(namespace.spark, [], FEATURE_SCHEMA), **keys)
 
     def apply_batch(batch: DataFrame) -> None:
-        if table.is_blank():
+        if not table.locations():
             # The first batch is often the whole backlog, and has nothing stored to be compared with.
             table.replace(with_features(batch).select(*FEATURE_COLUMNS), **keys)
             return
         # A copy has the time of its original, so only the batch's own weeks can hold that.
-        weeks = [week for (week,) in collect_small(batch.select(week_start("event_ts")).distinct())]
-        unseen = materialize(batch.distinct().join(table.read(weeks), KEY, "left_anti"))
-        table.upsert(refreshed_features(table.read, unseen))
+        arrived, found = materialize_measured(batch.distinct(), F.collect_set(week_start("event_ts")).alias("weeks"))
+        unseen = materialize(arrived.join(matching(table.read(found.weeks), arrived, KEY), KEY, "left_anti"))
+        table.upsert(materialize(refreshed_features(table.read, unseen)), replaced=unseen)
 
     return maintain(table, transactions, apply_batch, every)
 
@@ -68,10 +72,10 @@ def start_features(namespace: Namespace, transactions: DataFrame, every: str | N
 def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Score deliveries with the champion, and score again the earlier ones whose history they change.
 
-    History is the transaction table overlaid with what was delivered so far. A prediction remembers which
-    delivery it came from, so each micro-batch needs one write, to one table.
+    History is the transaction table, less the rows that deliveries have superseded, with what was delivered so
+    far. Apart from one look for the batch's ids in the transaction table, only the weeks next to a change are read.
     """
-    stored, table = namespace.table(TRANSACTIONS), namespace.table(LIVE_PREDICTIONS)
+    stored, superseded, table = map(namespace.table, (TRANSACTIONS, SUPERSEDED, LIVE_PREDICTIONS))
     fields = [*KEY, *DELIVERED_FIELDS, *DELIVERY_ORDER]
 
     def scored(featured: DataFrame) -> DataFrame:
@@ -83,19 +87,24 @@ def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None
             *DELIVERY_ORDER,
         )
 
-    def read_history(weeks: Sequence[date] | None = None) -> DataFrame:
-        undelivered = stored.read(weeks).join(table.read().select(*KEY), KEY, "left_anti")
+    def read_history(weeks: Sequence[date]) -> DataFrame:
+        gone = broadcast_if_small(superseded.read(weeks).select(*KEY), KEY_ROWS)
+        undelivered = stored.read(weeks).join(gone, KEY, "left_anti")
         return undelivered.unionByName(table.read(weeks), allowMissingColumns=True).select(*fields)
 
     def apply_batch(batch: DataFrame) -> None:
-        changes = materialize(newer_than_stored(last_deliveries(batch), table.read(), KEY, DELIVERY_ORDER))
-        replaced = materialize(matching(read_history().select(*IDENTIFIERS), changes, KEY))
-        fresh = refreshed_features(read_history, changes, replaced)
-        table.upsert(scored(fresh.where(F.col("arrival_id").isNotNull())))
+        newest = materialize(batch)
+        weeks = newest.select(F.explode("weeks").alias("week")).agg(F.collect_set("week")).first()[0]
+        in_history = stored.read().selectExpr(*IDENTIFIERS, "true AS is_stored")
+        streamed = table.read(weeks).selectExpr(*IDENTIFIERS, "false AS is_stored")
+        replaced = materialize(matching(in_history.union(streamed), newest, KEY))
+        superseded.upsert(replaced.where("is_stored").drop("is_stored"))
+        fresh = refreshed_features(read_history, newest.drop("weeks"), replaced)
+        table.upsert(materialize(scored(fresh.where("arrival_id IS NOT NULL"))), replaced.where("NOT is_stored"))
 
-    deliveries = deliveries.select(*fields)
     table.create(like=local_frame(namespace.spark, [], LIVE_SCHEMA))
-    return maintain(table, deliveries, apply_batch, every)
+    superseded.create(like=stored.read().select(*IDENTIFIERS))
+    return maintain(table, _newest_so_far(deliveries.select(*fields)), apply_batch, every)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +123,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries past the champion, with the stored history behind them, and return the scores."""
-    namespace = registry_namespace(spark, data_dir)
-    start_from_input(namespace.table(TRANSACTIONS), data_dir, "card_transactions")
+    namespace = loaded_namespace(spark, data_dir)
+    Registry(namespace).import_from(data_dir)
     start_scoring(namespace, stream_input(spark, data_dir, "txn_arrivals")).awaitTermination()
     return namespace.table(LIVE_PREDICTIONS).read().drop(*DELIVERY_ORDER)

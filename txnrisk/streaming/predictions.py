@@ -1,5 +1,7 @@
 """Streams of predictions: hourly figures for a dashboard, and daily drift against a fixed baseline."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,23 +10,22 @@ from txnrisk.columns import MONITORED_NUMBERS, SCORE, TEXT_INPUTS
 from txnrisk.functions.clock import HOUR, calendar_date, truncated
 from txnrisk.functions.rules import drift_alert
 from txnrisk.operators.quantiles import exact_edges
-from txnrisk.operators.revisions import matching
 from txnrisk.operators.stability import Bins, both_sides, cell_counts, index_from_counts
 from txnrisk.plans.drift import Batches
-from txnrisk.runtime import concurrently, local_frame, materialize
+from txnrisk.runtime import concurrently, local_frame, materialize, materialize_measured
 from txnrisk.sources.inputs import stream_input
 from txnrisk.sources.layout import DAILY_CELLS, DAILY_DRIFT, HOURLY_SCORES
 from txnrisk.sources.tables import Namespace
 from txnrisk.streaming.runner import maintain
 
-# Rows are summed where they are read, so what reaches the state is small however large the cluster is.
+# Rows are summed where they are read, so a few tasks can hold the state unless texts take very many values.
 STATE_TASKS = 8
 
 DRIFT_SCHEMA = "event_date date, feature string, n_values bigint, psi double, alert string"
 
 
 def start_hourly_scores(
-    namespace: Namespace, predictions: DataFrame, every: str | None = None
+    namespace: Namespace, predictions: DataFrame, every: str | None = None, state_tasks: int = STATE_TASKS
 ) -> StreamingQuery:
     """Keep the volume, the missing scores and the mean and highest score of every hour."""
     hours = predictions.groupBy(truncated("event_ts", HOUR).alias("hour_start")).agg(
@@ -35,15 +36,20 @@ def start_hourly_scores(
     )
     table = namespace.table(HOURLY_SCORES)
     table.create(like=hours)
-    return maintain(table, hours, table.upsert, every, STATE_TASKS)
+    return maintain(table, hours, lambda batch: table.upsert(materialize(batch)), every, state_tasks)
 
 
 def start_drift_monitor(
-    namespace: Namespace, baseline: DataFrame, predictions: DataFrame, every: str | None = None
+    namespace: Namespace,
+    baseline: DataFrame,
+    predictions: DataFrame,
+    every: str | None = None,
+    state_tasks: int = STATE_TASKS,
 ) -> StreamingQuery:
     """Keep each day's PSI and alert for every input and the score. The baseline must not change between runs.
 
-    The stream counts rows per day and cell. A micro-batch computes the index only for the days it touches.
+    The stream counts rows per day and cell. A micro-batch computes the index only for the days it touches. The
+    state grows with the days and the distinct texts, and is spread over `state_tasks` from the first start on.
     """
     bins = Bins.of(exact_edges(baseline, MONITORED_NUMBERS), MONITORED_NUMBERS)
     expected = materialize(cell_counts(baseline, [], bins, TEXT_INPUTS))
@@ -57,15 +63,16 @@ def start_drift_monitor(
         )
 
     def apply_batch(batch: DataFrame) -> None:
-        changed = materialize(batch)
+        changed, touched = materialize_measured(batch, F.collect_set("event_date").alias("days"))
+        stored = cells.read({day - timedelta(days=day.weekday()) for day in touched.days})
         # Counts only grow, so of a cell's stored and new count the larger is the current one.
-        both = changed.unionByName(matching(cells.read(), changed, cells.spec.key))
+        both = changed.unionByName(stored.where(F.col("event_date").isin(touched.days)))
         current = materialize(both.groupBy(*cells.spec.key, "cell").agg(F.max("n").alias("n")))
         concurrently(namespace.spark, [lambda: cells.upsert(current), lambda: drift.upsert(measured(current))])
 
     cells.create(like=counts)
     drift.create(like=local_frame(namespace.spark, [], DRIFT_SCHEMA))
-    return maintain(drift, counts, apply_batch, every, STATE_TASKS)
+    return maintain(drift, counts, apply_batch, every, state_tasks)
 
 
 def stream_hourly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Starting a stream whose micro-batches update stored tables."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +9,29 @@ from pyspark.sql.streaming import StreamingQuery
 from txnrisk.runtime import shuffle_partitions
 from txnrisk.sources.tables import Table
 
+# For state with an entry per transaction, which must not have to fit the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _with_settings(stream: DataFrame, defaults: Mapping[str, str], overrides: Mapping[str, str]) -> DataFrame:
+    """The same stream in a session of its own, so that no other job sees its settings."""
+    spark, name = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    inherited = own.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll, **overrides}.items():
+        if inherited.get(key) != value:
+            own.conf.set(key, value)
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
 
 def maintain(
     table: Table,
@@ -22,21 +46,16 @@ def maintain(
     as '5 minutes', it keeps running. Its progress is kept beside the table, so the next start resumes there.
     The last micro-batch may then come again, and `apply_batch` must leave the same table when it does.
 
-    Each task of an aggregating stream writes state files in every micro-batch; `max_tasks` limits their number.
+    State is kept in RocksDB unless the session chooses another store. Each task of an aggregating stream writes
+    state files in every micro-batch; `max_tasks` limits their number.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
+    usual_tasks = shuffle_partitions(stream.sparkSession)
+    tasks = {"spark.sql.shuffle.partitions": str(min(max_tasks or usual_tasks, usual_tasks))}
+    return (
+        _with_settings(stream, STATE_ON_DISK, tasks)
+        .writeStream.outputMode("update")
         .foreachBatch(lambda rows, _: apply_batch(rows))
         .option("checkpointLocation", f"{table.folder.path}/_progress")
-        .trigger(**trigger)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    # A stream keeps the number of shuffle tasks that its session has at the moment it starts.
-    spark, usual_tasks = stream.sparkSession, shuffle_partitions(stream.sparkSession)
-    if max_tasks is None or usual_tasks <= max_tasks:
-        return writer.start()
-    spark.conf.set("spark.sql.shuffle.partitions", max_tasks)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual_tasks)
