@@ -49,17 +49,21 @@ def average_precision(scores_and_labels: Iterable[tuple[float, int | None]]) ->
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
 
 
-def walked_leaf(tree: Tree, row: Mapping) -> int:
-    """The position of the leaf that a row reaches, found one test at a time."""
-    position = 0
-    while (node := tree[position]).feature is not None:
+def walked_path(tree: Tree, row: Mapping) -> list[int]:
+    """The positions of the nodes that a row visits, found one test at a time."""
+    path = [0]
+    while (node := tree[path[-1]]).feature is not None:
         value = row[node.feature]
         if value is None:
             goes_left = node.null_left
         else:
             goes_left = value in node.categories if node.feature in TEXT_INPUTS else value <= node.threshold
-        position = node.left_node if goes_left else node.right_node
-    return position
+        path.append(node.left_node if goes_left else node.right_node)
+    return path
+
+
+def walked_leaf(tree: Tree, row: Mapping) -> int:
+    return walked_path(tree, row)[-1]
 
 
 def walked_score(trees: Iterable[Tree], row: Mapping) -> float:

@@ -1,4 +1,4 @@
-"""Invented, labelled transactions for a table of customers, to rehearse the jobs without real payments.
+"""Labelled transactions made up for the tests, in any number, for a table of customers with small ids.
 
 Every random number is a hash of a seed, a row's key and a tag. Unlike `rand`, that gives the same rows for
 any partitioning and after any retry.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import DAY, SECOND, shifted, time_literal, with_hour
 from txnrisk.functions.statistics import at_least, clamp, rounded
+from txnrisk.plans.profiling import with_risk_shares
 from txnrisk.runtime import collect_small, shuffle_partitions
 
 # A customer's usual spend is log-normal, and the usual hour is uniform over this range.
@@ -78,12 +79,6 @@ def with_drawn_habits(profiles: DataFrame, seed: int = Traffic.seed) -> DataFram
     )
 
 
-def with_risk_shares(risks: DataFrame) -> DataFrame:
-    """Add each category's share of all `risk_weight`s, `risk_share`, and of their squares, `squared_share`."""
-    powers = {"risk_share": F.col("risk_weight"), "squared_share": F.pow("risk_weight", 2)}
-    return risks.withColumns({name: own / risks.select(F.sum(own)).scalar() for name, own in powers.items()})
-
-
 def invent_transactions(profiles: DataFrame, risks: DataFrame, traffic: Traffic) -> DataFrame:
     """Transactions for the customers in `profiles`, over the categories in `risks`.
 

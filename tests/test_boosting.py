@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from tests.compare import average_precision, walked_leaf, walked_score
 from txnrisk.columns import LABEL, NUMERIC_INPUTS, TEXT_INPUTS
 from txnrisk.operators import boosting
-from txnrisk.operators.binning import MAX_CODED_VALUES
-from txnrisk.operators.boosting import LEAF_SHRINKAGE, MAX_STEP, BoostingParams, Trainer
+from txnrisk.operators.boosting import MAX_STEP, BoostingParams, Trainer
+from txnrisk.operators.encoding import category_codes
 from txnrisk.plans.datasets import SplitExamples, labelled
 from txnrisk.plans.features import featured_history
 
@@ -23,7 +24,7 @@ SMALL = BoostingParams(n_trees=4, learning_rate=0.3, max_depth=3)
 def test_each_stored_leaf_is_the_newton_step_on_what_earlier_trees_leave(examples):
     params = BoostingParams(n_trees=8, learning_rate=0.6, max_depth=4)
     model, rows = Trainer(examples.train).fit(params), examples.train.collect()
-    trees = model.ensemble.trees
+    trees, shrinkage = model.ensemble.trees, params.leaf_shrinkage * model.class_weight
     assert {node.feature for tree in trees for node in tree} >= {"amount", *TEXT_INPUTS}
     for number, tree in enumerate(trees):
         residuals, curvatures = Counter(), Counter()
@@ -32,7 +33,7 @@ def test_each_stored_leaf_is_the_newton_step_on_what_earlier_trees_leave(example
             residuals[walked_leaf(tree, row)] += weight * (row[LABEL] - score)
             curvatures[walked_leaf(tree, row)] += weight * score * (1 - score)
         for leaf, residual in residuals.items():
-            step = max(-MAX_STEP, min(MAX_STEP, residual / (curvatures[leaf] + LEAF_SHRINKAGE * model.class_weight)))
+            step = max(-MAX_STEP, min(MAX_STEP, residual / (curvatures[leaf] + shrinkage)))
             assert tree[leaf].leaf_value == pytest.approx(params.learning_rate * step, abs=1e-9)
 
 
@@ -68,9 +69,40 @@ def test_every_training_row_keeps_its_weight(examples):
     assert trainer.balance.scale_pos_weight == sizes[0] / sizes[1]
 
 
-def test_any_number_of_categories_can_be_trained_on(examples):
-    rows = examples.train.withColumn("merchant_category", examples.train.transaction_id.cast("string"))
-    assert len(Trainer(rows).fit(SMALL).category_codes["merchant_category"]) == MAX_CODED_VALUES
+def test_fraud_in_the_rarest_of_a_thousand_categories_is_found(spark):
+    rows = spark.range(20_000).selectExpr(
+        "if(id < 10, 'rare', concat('shop ', id % 999)) AS merchant_category",
+        "'online' AS channel",
+        f"bigint(id < 10) AS {LABEL}",
+        *(f"0D AS {name}" for name in NUMERIC_INPUTS),
+    )
+    model = Trainer(rows).fit(BoostingParams(n_trees=9, learning_rate=0.3, max_depth=3))
+    assert average_precision(rows.select(model.ensemble.probability(), LABEL).collect()) == 1
+    stored = {(name, text, code) for name, texts in model.category_codes.items() for code, text in enumerate(texts)}
+    assert stored == set(map(tuple, category_codes(rows, TEXT_INPUTS).collect()))
+
+
+def test_without_shortcuts_each_root_is_the_best_split_after_all_earlier_trees(spark):
+    table = spark.range(600).selectExpr(
+        *(f"double(pmod(hash(id, '{name}'), 40)) AS {name}" for name in NUMERIC_INPUTS),
+        *(f"'same' AS {name}" for name in TEXT_INPUTS),
+    )
+    table = table.selectExpr("*", f"bigint(amount + txn_count_24h + amount_zscore > 75) AS {LABEL}")
+    params = BoostingParams(n_trees=3, learning_rate=0.5, max_depth=2).without_shortcuts()
+    model, rows = Trainer(table, params.resolution).fit(params), table.collect()
+    labels = np.array([row[LABEL] for row in rows])
+    weights = np.where(labels, model.class_weight, 1)
+
+    def gain(scores, name, threshold):
+        left = np.array([row[name] <= threshold for row in rows])
+        residuals, curvatures = weights * (labels - scores), weights * scores * (1 - scores)
+        shrinkage = params.leaf_shrinkage * model.class_weight
+        return sum(residuals[side].sum() ** 2 / (curvatures[side].sum() + shrinkage) for side in (left, ~left))
+
+    for number, (root, *_) in enumerate(model.ensemble.trees):
+        scores = np.array([walked_score(model.ensemble.trees[:number], row) for row in rows])
+        best = max(gain(scores, name, threshold) for name in NUMERIC_INPUTS for threshold in range(40))
+        assert gain(scores, root.feature, root.threshold) == pytest.approx(best)
 
 
 def test_unseen_text_is_scored_like_a_null(examples):

@@ -90,6 +90,7 @@ def test_events_that_bunch_at_a_few_instants_equal_brute_force(spark, has_copies
     at_midnight = [(rng.choice([1, 1, None]), start + timedelta(days=rng.randrange(9))) for _ in range(500)]
     scattered = [(rng.choice([1, 2]), start + timedelta(seconds=rng.randrange(800_000))) for _ in range(200)]
     events = [(*event, rng.choice([None, rng.randrange(9_000) / 100])) for event in at_midnight + scattered]
+    events.append((1, start - timedelta(days=3), 4e13))
     rows = transactions(spark, events)
     featured = with_features(rows.union(rows) if has_copies else rows, has_copies=has_copies)
     assert_same_rows(featured.select(COMPUTED).collect(), brute_force(events))
@@ -104,6 +105,23 @@ def test_a_huge_amount_leaves_no_trace_after_seven_days(spark, huge):
     assert (last.n_amounts_7d, last.amount_mean_7d, last.amount_std_7d) == (39, 0.1, 0.0)
 
 
+@pytest.mark.parametrize("busy", [{}, {0: 1, 1: 1, 2: 1}], ids=["whole", "in lanes"])
+def test_amounts_beyond_exact_cents_count_only_inside_their_window(spark, busy):
+    cases = [(1e22, [2e13, 10.0, 20.0]), (1e160, [30.0, 10.0, 20.0]), (9e12 + 0.004, [0.001, 0.002, 0.004])]
+    events = [
+        (who, datetime(2025, 1, 1) + timedelta(days=day, minutes=5 * day), amount)
+        for who, (old, window) in enumerate(cases)
+        for day, amount in zip([0, 30, 31, 32, 33], [old, *window, None])
+    ]
+    start, nudge = datetime(2025, 6, 1), timedelta(microseconds=1)
+    events += [(0, start, 3e13), (0, start, -5e13), (0, start + nudge, 1.0)]
+    events += [(0, start + timedelta(days) + late, 2.0) for days in (1, 7) for late in (timedelta(0), nudge)]
+    rows = transactions(spark, events)
+    assert_same_rows(with_features(rows.union(rows), busy=busy).select(COMPUTED).collect(), brute_force(events))
+    closing = with_weekly_spending(rows).where("amount IS NULL").orderBy("customer_id").collect()
+    assert [row.amount_std_7d for row in closing] == pytest.approx([statistics.stdev(last) for _, last in cases])
+
+
 def test_deviation_of_large_and_nearly_equal_amounts(spark):
     events = [(1, f"2025-01-0{day}", 5e9 + day / 100) for day in (1, 2, 3, 4)]
     last = with_weekly_spending(transactions(spark, events)).where("transaction_id = 3").first()

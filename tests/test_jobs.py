@@ -30,7 +30,7 @@ from txnrisk.plans import (
 from txnrisk.plans.datasets import joined_examples, looked_up_examples
 from txnrisk.runtime import local_frame
 from txnrisk.sources.inputs import SCHEMAS, read_input
-from txnrisk.sources.layout import FEATURES, METRICS, PREDICTIONS, TRANSACTIONS, WEEKLY_EXPORT
+from txnrisk.sources.layout import FEATURES, METRIC_HISTORY, METRICS, PREDICTIONS, TRANSACTIONS, WEEKLY_EXPORT
 from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Table
 
@@ -240,19 +240,25 @@ def test_the_weekly_loop_carries_on_with_the_winner_and_ignores_the_future(
 ):
     namespace = scoring.registry_namespace(spark, awkward_dir)
     history = features.featured_history(spark, awkward_dir)
+    labels = inputs["label_arrivals"], inputs["stored_label_times"]
     for stopping in (stopping_before, stopping_after):
         with stopping("model_aliases"):
-            continuous.WeeklyLoop(namespace, history, inputs["label_arrivals"], "loop", SMALL).run()
-    weeks = continuous.WeeklyLoop(namespace, history, inputs["label_arrivals"], "loop", SMALL).run()
+            continuous.WeeklyLoop(namespace, history, *labels, "loop", SMALL).run()
+    weeks = continuous.WeeklyLoop(namespace, history, *labels, "loop", SMALL).run()
     assert [week.champion_version for week in weeks] == [2, *(week.champion_after for week in weeks[:-1])]
     assert all(week.retrained == (week.n_drift_alerts > 0 or week.quality_dropped) for week in weeks)
     assert 0 < sum(week.promoted for week in weeks) == len(Registry(namespace).models().versions) - 4
     assert sum(week.n_rows for week in weeks) == namespace.table(PREDICTIONS).read().count() == history.count()
+    assert namespace.table(PREDICTIONS).current().number == 1 + len(weeks)
+    kinds = dict(namespace.table(METRIC_HISTORY).read().groupBy("metric").count().collect())
+    assert [kinds[name] / (len(weeks) - 1) for name in ("feature_psi", "feature_ks_pvalue")] == [7, 5]
 
     tables, last_monday = awkward_tables(), datetime(2026, 1, 5)
     tables["txn_arrivals"] = []
     tables["card_transactions"] = [row for row in tables["card_transactions"] if row["event_ts"] < last_monday]
     tables["label_arrivals"] = [row for row in tables["label_arrivals"] if row["labeled_at"] <= last_monday]
+    known = tables["stored_label_times"]
+    tables["stored_label_times"] = [row for row in known if row["known_at"] and row["known_at"] <= last_monday]
     shorter = continuous.continuous_retraining(spark, write_tables(tmp_path / "shorter", tables), SMALL)
     assert_same_rows(shorter.collect(), [[vars(week)[name] for name in shorter.columns] for week in weeks[:-1]])
 

@@ -1,18 +1,25 @@
 """What keeps the jobs workable on a cluster: the shape of their plans, and how a dominant key is spread."""
 
 import re
+from datetime import datetime
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import write_file
 from tests.conftest import setting
+from tests.synthetic import Traffic, invent_transactions
 from txnrisk.operators.asof import asof_join
 from txnrisk.operators.features import with_features
 from txnrisk.operators.ranking import score_curve
 from txnrisk.operators.skew import BUSY_ROWS_SETTING
-from txnrisk.plans import comparison, evaluation, features, profiling
-from txnrisk.runtime import broadcast_if_small, collect_small, scratch_path, shared_folder
+from txnrisk.plans import comparison, evaluation, features, profiling, scoring, transactions
+from txnrisk.runtime import broadcast_if_small, collect_small, materialize, scratch_path, shared_folder
+from txnrisk.sources.inputs import input_path, read_input, stream_input
+from txnrisk.sources.layout import FEATURES
+from txnrisk.streaming import payments
 
 N_ROWS = 30_000
 START = "TIMESTAMP_NTZ '2025-01-06'"
@@ -64,10 +71,12 @@ def test_features_spread_a_third_of_all_rows(spark, transaction_id, customer_id,
     assert largest_task(with_features(rows).where("txn_count_24h >= 0")) < N_ROWS / 8
 
 
-@pytest.mark.parametrize("key", ["-1", "NULL"])
+@pytest.mark.parametrize(
+    "key, time", [("-1", SCATTERED), ("NULL", SCATTERED), ("-1", START)], ids=["one key", "no key", "one instant"]
+)
 @pytest.mark.usefixtures("many_tasks")
-def test_the_asof_join_spreads_a_third_of_all_rows(spark, key):
-    rows = numbers(spark).selectExpr(f"if(id % 3 = 0, {key}, id) AS k", f"{SCATTERED} AS asked")
+def test_the_asof_join_spreads_a_third_of_all_rows(spark, key, time):
+    rows = numbers(spark).selectExpr(f"if(id % 3 = 0, {key}, id) AS k", f"if(id % 3 = 0, {time}, {SCATTERED}) AS asked")
     versions = rows.distinct().withColumnRenamed("asked", "since")
     joined = asof_join(rows, versions, "k", "asked", "since")
     assert largest_task(joined.where("since = asked OR k IS NULL")) < N_ROWS / 8
@@ -79,6 +88,45 @@ def test_one_ordering_of_all_scores_is_spread(spark):
     assert largest_task(score_curve(scored).where("tp >= 0")) < N_ROWS / 8
 
 
+def test_a_week_is_not_written_by_every_task(spark, namespace):
+    rows = numbers(spark).selectExpr("id AS transaction_id", f"{START} + INTERVAL 7 DAYS * (id % 9) AS event_ts")
+    table = namespace.table(FEATURES)
+    table.replace(rows)
+    assert len(table.read().inputFiles()) == 9
+
+
+def rows_shuffled_so_far(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    store, empty = context.statusStore(), spark._jvm.java.util.ArrayList()
+    stages = store.stageList(empty, False, False, spark.sparkContext._gateway.new_array(spark._jvm.double, 0), empty)
+    newest_first = stages.take(300).iterator()
+    while newest_first.hasNext():
+        stage = newest_first.next()
+        yield stage.stageId(), stage.shuffleWriteRecords()
+
+
+def test_a_micro_batch_shuffles_no_more_over_ten_times_the_history(spark, awkward_dir, tmp_path):
+    def shuffled_by_second_batch(n_customers):
+        folder, namespace = str(tmp_path / str(n_customers)), scoring.registry_namespace(spark, awkward_dir)
+        profiles = spark.range(n_customers).selectExpr("id AS customer_id", "50D AS avg_amount", "12L AS active_hour")
+        history = invent_transactions(profiles, read_input(spark, awkward_dir, "category_risk"), Traffic(days=14))
+        transactions.store_transactions(namespace, materialize(history))
+        for number in range(2):
+            when = datetime(2025, 1, 10 + number)
+            deliveries = [
+                {"transaction_id": n, "customer_id": n, "event_ts": when, "arrival_id": n, "arrived_at": when}
+                for n in range(10 * number, 10 * number + 10)
+            ]
+            write_file(Path(input_path(folder, "txn_arrivals")) / f"{number}.parquet", "txn_arrivals", deliveries)
+            last_stage, _ = next(rows_shuffled_so_far(spark))
+            payments.start_scoring(namespace, stream_input(spark, folder, "txn_arrivals")).awaitTermination()
+        return sum(n_rows for stage, n_rows in rows_shuffled_so_far(spark) if stage > last_stage)
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert 0 < shuffled_by_second_batch(1_000) < 1.2 * shuffled_by_second_batch(100)
+
+
 def test_features_take_one_shuffle_and_one_sort_and_no_python(spark, sample_dir, plan_of):
     plan = plan_of(features.build_features(spark, sample_dir))
     assert (plan.count("Exchange "), plan.count("Sort "), plan.count("Python")) == (1, 1, 0)

@@ -6,11 +6,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
-from txnrisk.operators.synthetic import Traffic, invent_transactions, with_drawn_habits
-from txnrisk.plans import rehearsal
+from tests.synthetic import Traffic, invent_transactions, with_drawn_habits
 from txnrisk.runtime import local_frame
-from txnrisk.sources.inputs import SCHEMAS, read_input
+from txnrisk.sources.inputs import SCHEMAS
 
 TRAFFIC = Traffic(fraud_rate=0.1)
 
@@ -61,14 +59,3 @@ def test_drawn_habits(spark):
     habits = with_drawn_habits(blank).toArrow().to_pandas()
     assert (np.log(habits.avg_amount).mean(), np.log(habits.avg_amount).std()) == pytest.approx((3.2, 0.6), rel=0.02)
     assert set(habits.active_hour) == set(range(7, 22))
-
-
-def test_declared_habits_stay_and_every_known_customer_gets_traffic(spark, awkward_dir):
-    known = "SELECT customer_id FROM customer_profiles UNION SELECT customer_id FROM card_transactions"
-    customers = [customer for (customer,) in run_sql(known, awkward_dir) if customer is not None]
-    profiles = rehearsal.synth_customers(spark, awkward_dir).dropna().collect()
-    assert len(profiles) == len(customers) and (1, 30.5, 2) in profiles
-    for query, each in [(rehearsal.synth_transactions, 180), (rehearsal.synth_drift, 42)]:
-        rows = query(spark, awkward_dir)
-        assert rows.dtypes == read_input(spark, awkward_dir, "card_transactions").dtypes
-        assert_same_rows(rows.dropna().groupBy("customer_id").count().collect(), [(c, each) for c in customers])

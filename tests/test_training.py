@@ -67,6 +67,7 @@ def test_only_the_first_model_becomes_champion_without_the_gate(namespace, examp
     assert (record.feature_order, tuple(record.params)) == (list(MODEL_INPUTS), (4, 0.3, 8))
     assert (record.decision_threshold, record.metrics["pr_auc"]) == (results[0].best_threshold, results[0].pr_auc)
     assert record.class_weight > 1 and "online" in record.category_codes["channel"]
+    assert record.settings == SMALL.recorded() and record.settings["fraud_quantiles"] == 16
     assert models.lookups(1) == list(TRANSACTION_LOOKUPS)
 
 

@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame
 
 from txnrisk.operators.boosting import BoostingParams
 from txnrisk.operators.revisions import last_deliveries
-from txnrisk.plans import features, late_labels, lifecycle, monitoring, promotion, scoring, training, transactions
+from txnrisk.plans import (
+    dashboard,
+    features,
+    late_labels,
+    lifecycle,
+    monitoring,
+    promotion,
+    recurring,
+    scoring,
+    training,
+    transactions,
+)
 from txnrisk.plans.datasets import SplitExamples, joined_examples, looked_up_examples
 from txnrisk.plans.drift import Batches
 from txnrisk.runtime import build_session, materialize
@@ -32,6 +43,8 @@ OPTIONS = {
     "--trees": {"type": int, "default": BoostingParams.n_trees},
     "--learning-rate": {"type": float, "default": BoostingParams.learning_rate},
     "--depth": {"type": int, "default": BoostingParams.max_depth},
+    "--no-shortcuts": {"action": "store_true", "help": "finest bins, all inputs, one tree at a time; much slower"},
+    "--run-at": {"required": True, "type": datetime.fromisoformat, "help": "take in what arrived before this time"},
     "--batch": {"required": True, "help": "name of the new batch"},
     "--baseline": {"help": "batch to compare with; by default the last run's, or else the first by name"},
     "--start": {"required": True, "type": datetime.fromisoformat, "help": "first event time to rebuild"},
@@ -40,7 +53,7 @@ OPTIONS = {
     "--version": {"required": True, "type": int},
     "--every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
 }
-MODEL_SIZE = ("--trees", "--learning-rate", "--depth")
+MODEL_SIZE = ("--trees", "--learning-rate", "--depth", "--no-shortcuts")
 
 COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -56,7 +69,8 @@ def command(*options: str) -> Callable[[Job], Job]:
 
 
 def _params(args: Arguments) -> BoostingParams:
-    return BoostingParams(args.trees, args.learning_rate, args.depth)
+    params = BoostingParams(args.trees, args.learning_rate, args.depth)
+    return params.without_shortcuts() if args.no_shortcuts else params
 
 
 def _transactions(namespace: Namespace) -> DataFrame:
@@ -179,6 +193,19 @@ def merge_labels(namespace: Namespace, args: Arguments) -> object:
     return monitoring.refresh_quality(namespace, _predictions(namespace), args.baseline)
 
 
+@command("--data", "--run-at")
+def refresh(namespace: Namespace, args: Arguments) -> object:
+    """Take in the deliveries and findings since the last refresh, update all tables and monitor them."""
+    deliveries, labels = (read_input(namespace.spark, args.data, name) for name in ("txn_arrivals", "label_arrivals"))
+    return recurring.refresh_run(namespace, deliveries, labels, args.run_at)
+
+
+@command()
+def publish_trend(namespace: Namespace, args: Arguments) -> None:
+    """Rebuild the table of headline figures per batch from the stored predictions and metrics."""
+    dashboard.publish_trend(namespace)
+
+
 @command("--data", "--every")
 def stream_ingest(namespace: Namespace, args: Arguments) -> None:
     """Store the deliveries that have arrived since the last run."""

@@ -4,33 +4,53 @@ import sys
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import astuple, dataclass
+from functools import cached_property, partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
-from txnrisk.functions.statistics import double_sql
-from txnrisk.operators.ensemble import Node, place_among
+from txnrisk.functions.statistics import double_sql, total
+from txnrisk.operators.ensemble import Node
 from txnrisk.operators.quantiles import value_counts
-from txnrisk.runtime import collect_small, concurrently, materialize
+from txnrisk.runtime import collect_small, concurrently, local_frame, materialize
 
-# Each label adds its own quantiles as edges. Fraud adds more: where there is none, there is nothing to tell apart.
-BINS_BY_LABEL = {0: 4, 1: 16}
+# A bin number is one byte, and bin 0 is for null.
+MAX_BINS = 255
 
-# The most common values of a text input get a bin each; rarer ones share the bin of null and unseen text.
-MAX_CODED_VALUES = 47
+# A model lists every text that it was trained on, so their number is checked before they are fetched.
+MAX_TEXTS_SETTING = "spark.txnrisk.maxModelTexts"
+DEFAULT_MAX_TEXTS = 1_000_000
 
 # Quantiles are read off counts on a logarithmic grid with steps of about 1.6%, which spans every double.
 GRID_STEPS = 64
 GRID_POINTS = 2 * 711 * GRID_STEPS
 
 
+@dataclass(frozen=True)
+class Resolution:
+    """How finely the inputs are cut.
+
+    A number's edges are the `clean_quantiles` of the clean rows together with the `fraud_quantiles` of the frauds.
+    Fraud gets more: where there is none, there is nothing to tell apart. Up to `text_bins` texts get a bin each.
+    More are ordered by their fraud share, and neighbours in that order share a bin.
+    """
+
+    clean_quantiles: int = 4
+    fraud_quantiles: int = 16
+    text_bins: int = 48
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 1 or max(self.clean_quantiles + self.fraud_quantiles - 1, self.text_bins) > MAX_BINS:
+            raise ValueError(f"An input can have 1 to {MAX_BINS} bins: {self}")
+
+
 @dataclass(frozen=True)
 class InputCounts:
-    """How labelled rows spread over each input: numbers by label and grid point, and text by value."""
+    """How labelled rows spread over each input: by label, and by grid point or text."""
 
     grid: DataFrame
     texts: DataFrame
@@ -45,7 +65,7 @@ class InputCounts:
             .groupBy(*by, "place", LABEL, F.ceil(F.asinh("value") * GRID_STEPS).alias("point"))
             .agg(F.max("value").alias("highest"), F.count("*").alias("n"))
         )
-        tables = [grid, value_counts(rows, TEXT_INPUTS, by, "string")]
+        tables = [grid, value_counts(rows, TEXT_INPUTS, [*by, LABEL], "string")]
         if by:
             tables = concurrently(rows.sparkSession, [partial(materialize, table) for table in tables])
         return cls(*tables)
@@ -57,33 +77,43 @@ class InputCounts:
 
 @dataclass(frozen=True)
 class Binning:
-    """The bin edges of each numeric input and the coded values of each text input, in ascending order.
+    """The ascending bin edges of each numeric input, and the bin of every seen value of each text input.
 
-    Bin 0 is for null and for text without a code. A number on an edge goes down, as it does in a tree.
+    Bin 0 is for null and for unseen text. A number on an edge goes down, as it does in a tree.
     """
 
     edges: Mapping[str, Sequence[float]]
-    codes: Mapping[str, Sequence[str]]
+    text_bins: Mapping[str, Mapping[str, int]]
 
     @classmethod
-    def of(cls, counts: InputCounts) -> "Binning":
+    def of(cls, counts: InputCounts, resolution: Resolution) -> "Binning":
         """Take the bins from exact counts, so that the same rows always give the same bins."""
-        steps = [partial(_label_edges, counts.grid), partial(_common_values, counts.texts)]
+        steps = [partial(_label_edges, counts.grid, resolution), partial(_text_bins, counts.texts, resolution)]
         return cls(*concurrently(counts.grid.sparkSession, steps))
 
     @property
+    def codes(self) -> dict[str, list[str]]:
+        """All seen values of each text input in byte order. A value's position is its code."""
+        return {name: list(bins) for name, bins in self.text_bins.items()}
+
+    @cached_property
     def n_bins(self) -> int:
         """The number of bins of the input that has most."""
-        return max([len(edges) + 2 for edges in self.edges.values()] + [len(v) + 1 for v in self.codes.values()])
-
-    def cell(self) -> Column:
-        """A row's bins as one number, a byte per input, which is far cheaper to group by and to send to Python."""
+        of_texts = [max(bins.values(), default=0) + 1 for bins in self.text_bins.values()]
+        return max([len(edges) + 2 for edges in self.edges.values()] + of_texts)
+
+    def cells(self, rows: DataFrame) -> DataFrame:
+        """Each row's label and `cell`: a byte of bin per input, which is cheap to group by and to send to Python."""
+        for name, bins in self.text_bins.items():
+            records = ({name: text, f"{name}_bin": number} for text, number in bins.items())
+            lookup = local_frame(rows.sparkSession, records, f"{name} string, {name}_bin int")
+            rows = rows.join(F.broadcast(lookup), name, "left")
         shifted = (F.shiftleft(self._bin(name).cast("long"), 8 * place) for place, name in enumerate(MODEL_INPUTS))
-        return sum(shifted, F.lit(0))
+        return rows.select(LABEL, sum(shifted, F.lit(0)).alias("cell"))
 
     def _bin(self, name: str) -> Column:
-        if name in self.codes:
-            return F.zeroifnull(place_among(name, self.codes[name]))
+        if name in self.text_bins:
+            return F.zeroifnull(f"{name}_bin")
         edges = self.edges[name]
         tests = " ".join(f"WHEN {name} <= {double_sql(edge)} THEN {n}" for n, edge in enumerate(edges, start=1))
         return F.expr(f"CASE WHEN {name} IS NULL THEN 0 {tests} ELSE {len(edges) + 1} END")
@@ -94,27 +124,49 @@ class Binning:
             upper_ends = [-sys.float_info.max, *self.edges[name]]
             return Node(name, upper_ends[max(left_bins)], None, True, left, right)
         # Text that a node doesn't list can only go right, so the side of bin 0 becomes the right one.
-        swapped = 0 in left_bins
-        listed = [text for code, text in enumerate(self.codes[name], start=1) if (code in left_bins) != swapped]
+        left_bins, swapped = set(left_bins), 0 in left_bins
+        listed = [text for text, number in self.text_bins[name].items() if (number in left_bins) != swapped]
         return Node(name, None, listed, False, *((right, left) if swapped else (left, right)))
 
 
-def _label_edges(grid: DataFrame) -> dict[str, list[float]]:
+def _label_edges(grid: DataFrame, resolution: Resolution) -> dict[str, list[float]]:
     summed = grid.groupBy("place", LABEL, "point").agg(F.max("highest").alias("highest"), F.sum("n").alias("n"))
     points = defaultdict(list)
-    for point in sorted(collect_small(summed, len(NUMERIC_INPUTS) * len(BINS_BY_LABEL) * GRID_POINTS)):
+    for point in sorted(collect_small(summed, len(NUMERIC_INPUTS) * 2 * GRID_POINTS)):
         points[point[:2]].append(point[3:])
     edges = {name: set() for name in NUMERIC_INPUTS}
     for (place, label), ascending in points.items():
         highest, sizes = zip(*ascending)
-        running, bins = list(accumulate(sizes)), BINS_BY_LABEL[label]
+        running, bins = list(accumulate(sizes)), resolution.fraud_quantiles if label else resolution.clean_quantiles
         ranks = (running[-1] * k / bins for k in range(1, bins))
         edges[NUMERIC_INPUTS[place]].update(highest[bisect_left(running, rank)] for rank in ranks)
     return {name: sorted(found) for name, found in edges.items()}
 
 
-def _common_values(texts: DataFrame) -> dict[str, list[str]]:
-    counts = texts.groupBy("feature", "value").agg(F.sum("n").alias("n")).where("n > 0")
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n"), "value"))
-    common = collect_small(counts.withColumn("place", place).where(F.col("place") <= MAX_CODED_VALUES))
-    return {name: sorted(row.value for row in common if row.feature == name) for name in TEXT_INPUTS}
+def _text_bins(texts: DataFrame, resolution: Resolution) -> dict[str, dict[str, int]]:
+    by_label = (total(F.when(F.col(LABEL) == label, F.col("n"))) for label in (0, 1))
+    counted = texts.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(*by_label)
+    limit = int(texts.sparkSession.conf.get(MAX_TEXTS_SETTING, str(DEFAULT_MAX_TEXTS)))
+    sizes = {name: {} for name in TEXT_INPUTS}
+    for name, text, *counts in sorted(collect_small(counted, limit)):
+        sizes[name][text] = counts
+    return {
+        name: dict(zip(by_text, _bins_by_fraud_share(np.array(list(by_text.values())), resolution.text_bins)))
+        for name, by_text in sizes.items()
+    }
+
+
+def _bins_by_fraud_share(counts: np.ndarray, n_bins: int) -> Sequence[int]:
+    """A bin for each row of clean and fraud counts.
+
+    Bins hold equal weight with the classes balanced, so a rare text with much of the fraud gets one to itself.
+    """
+    if len(counts) <= n_bins:
+        return range(1, len(counts) + 1)
+    # One row of the overall share is added to each text, so that a single row cannot put it at either end.
+    overall_share = counts[:, 1].sum() / max(counts.sum(), 1)
+    order = np.argsort((counts[:, 1] + overall_share) / (counts.sum(axis=1) + 1), kind="stable")
+    weights = (counts[order] / np.maximum(counts.sum(axis=0), 1)).mean(axis=1)
+    bins = np.empty(len(counts), int)
+    bins[order] = np.minimum((weights.cumsum() - weights / 2) * n_bins, n_bins - 1) + 1
+    return bins.tolist()

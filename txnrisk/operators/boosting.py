@@ -8,12 +8,12 @@ MLlib's `GBTClassifier` makes one pass per level of every tree, 1,500 at the def
 through the passes in groups, as on an assembly line: each pass starts a group, deepens those under way by a
 level and completes the oldest, which makes 20 passes. So a tree's splits are chosen while the few groups
 before it are unfinished, each among a few random inputs so that a group's trees differ. Its leaf values
-are still fitted to what all earlier trees leave unexplained.
+are still fitted to what all earlier trees leave unexplained. `BoostingParams` can turn each shortcut off.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,19 +21,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import LABEL, MODEL_INPUTS, TEXT_INPUTS
 from txnrisk.functions.statistics import total
-from txnrisk.operators.binning import Binning, InputCounts
+from txnrisk.operators.binning import MAX_BINS, Binning, InputCounts, Resolution
 from txnrisk.operators.ensemble import Node, Tree, TreeEnsemble
 from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, GradientSums
 from txnrisk.runtime import materialize_measured
 
-INPUTS_PER_LEVEL = 3
-
-# Each leaf is pulled towards 0 by this share of the weight of one row of the rarer class.
-LEAF_SHRINKAGE = 0.1
-
-# A group is as many trees as make up one full Newton step. The sums of a pass grow with its square.
-MAX_GROUP_SIZE = 25
-
 # The furthest that a full step may move the log-odds, since the curvature behind it holds only nearby.
 MAX_STEP = 3.0
 
@@ -46,15 +38,41 @@ MAX_FETCHED_TASKS = 16
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """The size of a model and the pace at which it learns."""
+    """The size of a model, the pace at which it learns, and the shortcuts taken to fit it.
+
+    - `leaf_shrinkage` pulls each leaf towards 0 by this share of the weight of one row of the rarer class.
+    - `resolution` says how finely the inputs are cut, and `inputs_per_split` among how many a level chooses.
+    - A group is as many trees as make up one full Newton step, up to `max_group_size`. The sums of a pass grow
+      with its square. With `overlap_groups`, a group starts before the earlier ones are finished.
+    """
 
     n_trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 5
+    leaf_shrinkage: float = 0.1
+    resolution: Resolution = Resolution()
+    inputs_per_split: int = 3
+    max_group_size: int = 25
+    overlap_groups: bool = True
 
     def __post_init__(self) -> None:
         if self.n_trees < 1 or not 0 < self.learning_rate <= 1 or not 2 <= self.max_leaves <= WORD_BITS:
             raise ValueError(f"Expected some trees, a learning rate in (0, 1] and 2 to {WORD_BITS} leaves: {self}")
+        if self.leaf_shrinkage <= 0 or self.inputs_per_split < 1 or self.max_group_size < 1:
+            raise ValueError(f"Expected some shrinkage, an input per split and a tree per group: {self}")
+
+    def without_shortcuts(self) -> "BoostingParams":
+        """Textbook boosting: the finest bins, all inputs at every split, and one tree after another."""
+        finest = Resolution(MAX_BINS // 2 + 1, MAX_BINS // 2 + 1, MAX_BINS)
+        return replace(
+            self, resolution=finest, inputs_per_split=len(MODEL_INPUTS), max_group_size=1, overlap_groups=False
+        )
+
+    def recorded(self) -> dict[str, float]:
+        """Every setting by name, as it is stored with a model."""
+        settings = asdict(self)
+        settings |= settings.pop("resolution")
+        return {name: float(value) for name, value in settings.items()}
 
     @property
     def max_leaves(self) -> int:
@@ -62,11 +80,16 @@ class BoostingParams:
 
     @property
     def group_size(self) -> int:
-        return min(int(1 / self.learning_rate), MAX_GROUP_SIZE)
+        return min(int(1 / self.learning_rate), self.max_group_size)
+
+    @property
+    def first_passes(self) -> np.ndarray:
+        """The pass in which each tree gets its first level."""
+        return np.arange(self.n_trees) // self.group_size * (1 if self.overlap_groups else self.max_depth + 1)
 
     @property
     def n_passes(self) -> int:
-        return math.ceil(self.n_trees / self.group_size) + self.max_depth
+        return int(self.first_passes[-1]) + self.max_depth + 1
 
 
 @dataclass(frozen=True)
@@ -100,9 +123,10 @@ class Trainer:
     cells are checkpointed and a pass keeps nothing on the executors, so losing one costs only its running tasks.
     """
 
-    def __init__(self, rows: DataFrame, input_counts: InputCounts | None = None):
-        self.binning = Binning.of(input_counts or InputCounts.of(rows))
-        counts = rows.groupBy(self.binning.cell().alias("cell")).agg(
+    def __init__(self, rows: DataFrame, resolution: Resolution = Resolution(), input_counts: InputCounts | None = None):
+        self.resolution = resolution
+        self.binning = Binning.of(input_counts or InputCounts.of(rows), resolution)
+        counts = self.binning.cells(rows).groupBy("cell").agg(
             F.count_if(F.col(LABEL) == 1).alias("frauds"), F.count_if(F.col(LABEL) == 0).alias("cleans")
         )
         self.max_tasks = rows.sparkSession.sparkContext.defaultParallelism
@@ -117,6 +141,8 @@ class Trainer:
 
     def fit(self, params: BoostingParams) -> FittedModel:
         """Fit a model. Without both labels it is a single leaf that holds the smoothed fraud share."""
+        if params.resolution != self.resolution:
+            raise ValueError(f"The rows were cut at {self.resolution}, not at {params.resolution}")
         if self.has_both_labels:
             forest = _Forest(self.binning, params, self.balance.scale_pos_weight, 2 * self.balance.n_negative)
             n_tasks = min(self.balance.n_rows * params.group_size // TREE_CELLS_PER_TASK + 1, self.max_tasks)
@@ -142,16 +168,16 @@ class _Forest:
 
     def __init__(self, binning: Binning, params: BoostingParams, fraud_weight: float, total_weight: int):
         self.binning, self.params, self.fraud_weight = binning, params, fraud_weight
-        self.shrinkage = LEAF_SHRINKAGE * max(fraud_weight, 1.0)
+        self.shrinkage = params.leaf_shrinkage * max(fraud_weight, 1.0)
         self.unit = 2.0 ** (total_weight.bit_length() - 50)
         self.reachable = np.full((len(MODEL_INPUTS), binning.n_bins, params.n_trees), FULL_WORD, np.uint32)
         self.leaf_values = np.zeros((params.n_trees, params.max_leaves))
         self.splits: dict[tuple[int, int, int], tuple[str, list[int]]] = {}
 
     def sums_for_pass(self, number: int) -> GradientSums:
-        """What a pass has to add up. A group gains one level per pass, from the pass with its own number on."""
+        """What a pass has to add up. From its first pass on, a tree gains one level in each."""
         depth = self.params.max_depth
-        levels = number - np.arange(self.params.n_trees) // self.params.group_size
+        levels = number - self.params.first_passes
         growing = levels[(0 <= levels) & (levels < depth)]
         draws = np.random.default_rng(number).random((len(growing), len(MODEL_INPUTS)))
         return GradientSums(
@@ -159,7 +185,7 @@ class _Forest:
             leaf_values=self.leaf_values[levels > depth],
             n_shaped=int(np.sum(levels == depth)),
             levels=growing.tolist(),
-            inputs=draws.argsort(axis=1)[:, :INPUTS_PER_LEVEL],
+            inputs=draws.argsort(axis=1)[:, : self.params.inputs_per_split],
             depth=depth,
             fraud_weight=self.fraud_weight,
             unit=self.unit,

@@ -4,7 +4,7 @@ As one SQL expression, hundreds of trees outgrow what the JVM will compile. So a
 lookup tables that `kernels` describes, and applied to Arrow batches where the rows lie, without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.columns import MODEL_INPUTS, TEXT_INPUTS
-from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, Scorer
+from txnrisk.operators.kernels import FULL_WORD, WORD_BITS, Scorer, chosen_scores
 
 # The tables travel to every executor, so their size is checked.
 MAX_TABLE_BYTES = 512 * 2**20
@@ -51,12 +52,7 @@ class TreeEnsemble:
 
         `without` names an input to treat as null. Rows that fail `only` cost nothing and get null.
         """
-        scorer, stops = self._scorer, self._first_words[-1:]
-
-        def fraud_score(*columns: pa.Array) -> pa.Array:
-            return scorer.scores(columns, stops)[0]
-
-        return F.arrow_udf(fraud_score, "double")(*self._arguments(without, only))
+        return _chosen_probability([self], F.lit(0) if only is None else F.when(only, 0), without)
 
     def staged_probabilities(self, tree_counts: Sequence[int]) -> Column:
         """An array with each row's score from the first n trees, for every n of `tree_counts`."""
@@ -66,41 +62,55 @@ class TreeEnsemble:
         def fraud_scores(*columns: pa.Array) -> pa.Array:
             return pa.StructArray.from_arrays(scorer.scores(columns, stops), names)
 
-        stages = F.arrow_udf(fraud_scores, ", ".join(f"{name} double" for name in names))(*self._arguments())
+        stages = F.arrow_udf(fraud_scores, ", ".join(f"{name} double" for name in names))(*_inputs())
         return F.array(*(stages[name] for name in names))
 
-    def _arguments(self, without: str | None = None, only: Column | None = None) -> list[Column]:
-        """Whether a row is wanted, and its inputs as numbers: text is its place among the tested values."""
-        numbers = {name: F.col(name) for name in MODEL_INPUTS}
-        numbers |= {name: place_among(name, self._tested[name]) for name in TEXT_INPUTS}
-        if without:
-            numbers[without] = F.lit(None)
-        wanted = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
-        return [wanted, *(numbers[name].cast("double") for name in MODEL_INPUTS)]
+    def leaf_counts(self, rows: DataFrame) -> list[dict[int, int]]:
+        """Per tree, how many rows reach each leaf, by its position. What is fetched is no larger than the model."""
+        partial_counts = rows.select(*_inputs()).mapInArrow(self._scorer.count_leaves, "place long, n long")
+        counts = np.zeros(self._scorer.leaf_values.shape, np.int64)
+        for place, n_rows in partial_counts.groupBy("place").sum("n").collect():
+            counts.flat[place] = n_rows
+        return [{at: int(counts[slot]) for at, slot in slots.items()} for slots in self._slots()]
+
+    def leaf_sums(self, vectors: Sequence[Mapping[int, np.ndarray]], names: Sequence[str]) -> Column:
+        """A struct of `names` that adds up the `vectors`, given by tree and position, of a row's leaves."""
+        scorer, table = self._scorer, np.zeros((*self._scorer.leaf_values.shape, len(names)))
+        for by_leaf, slots in zip(vectors, self._slots()):
+            for at, slot in slots.items():
+                table[slot] = by_leaf[at]
+
+        def summed_over_leaves(*columns: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays(list(scorer.sums(columns, table).T), names)
+
+        return F.arrow_udf(summed_over_leaves, ", ".join(f"{name} double" for name in names))(*_inputs())
+
+    def _slots(self) -> Iterator[dict[int, tuple[int, int]]]:
+        """Per tree, the word and the bit of the leaf at each position."""
+        for positions, start in zip(self._leaves, self._first_words):
+            yield {at: divmod(start * WORD_BITS + number, WORD_BITS) for number, at in enumerate(positions)}
 
     @cached_property
-    def _tested(self) -> dict[str, list]:
+    def _tested(self) -> dict[str, np.ndarray | pa.Array]:
         """The thresholds or texts that each input is compared with, in ascending order."""
         found = {name: set() for name in MODEL_INPUTS}
         for node in (node for tree in self.trees for node in tree if node.feature is not None):
             is_text = node.feature in TEXT_INPUTS
             found[node.feature].update((node.categories or ()) if is_text else [node.threshold])
-        return {name: sorted(values - {None}) for name, values in found.items()}
-
-    @cached_property
-    def _range_ends(self) -> dict[str, np.ndarray]:
-        """The upper ends of each input's value ranges. Above the last is one more range, and then null."""
+        ordered = {name: sorted(values - {None}) for name, values in found.items()}
         return {
-            name: np.arange(len(values), dtype=float) if name in TEXT_INPUTS else np.array(values, float)
-            for name, values in self._tested.items()
+            name: pa.array(values, pa.string()) if name in TEXT_INPUTS else np.array(values, float)
+            for name, values in ordered.items()
         }
 
-    def _ranges_going_left(self, node: Node) -> np.ndarray:
+    def _lines_going_left(self, node: Node) -> np.ndarray:
+        """A table has a line per tested text or per range up to a threshold, one for other values and one for null."""
+        tested = self._tested[node.feature]
         if node.feature in TEXT_INPUTS:
-            listed = [text in (node.categories or ()) for text in self._tested[node.feature]]
-            return np.array([False, *listed, bool(node.null_left)])
-        at_most = self._range_ends[node.feature] <= np.float64(node.threshold)
-        return np.append(at_most, [False, bool(node.null_left)])
+            goes_left = pc.is_in(tested, pa.array(node.categories or (), pa.string())).to_numpy(zero_copy_only=False)
+        else:
+            goes_left = tested <= np.float64(node.threshold)
+        return np.append(goes_left, [False, bool(node.null_left)])
 
     @cached_property
     def _leaves(self) -> list[list[int]]:
@@ -114,7 +124,7 @@ class TreeEnsemble:
     @cached_property
     def _scorer(self) -> Scorer:
         n_words = self._first_words[-1]
-        shapes = {name: (n_words, len(ends) + 2) for name, ends in self._range_ends.items()}
+        shapes = {name: (n_words, len(tested) + 2) for name, tested in self._tested.items()}
         if sum(words * ranges for words, ranges in shapes.values()) * WORD_BITS // 8 > MAX_TABLE_BYTES:
             raise ValueError(f"A model of {len(self.trees):,} trees is too large to send to the executors")
 
@@ -128,9 +138,8 @@ class TreeEnsemble:
                 lines = {name: table[word] for name, table in reachable.items()}
                 bits = {at: 1 << bit for bit, at in enumerate(in_word)}
                 lines[MODEL_INPUTS[0]] &= self._rule_out_leaves(tree, 0, bits, lines)
-        # NumPy sorts NaN, which is how a null arrives, above infinity and so into the last range.
-        range_ends = [np.append(ends, np.inf) for ends in self._range_ends.values()]
-        return Scorer(range_ends, [np.ascontiguousarray(table.T) for table in reachable.values()], leaf_values)
+        tables = [np.ascontiguousarray(table.T) for table in reachable.values()]
+        return Scorer(list(self._tested.values()), tables, leaf_values)
 
     def _rule_out_leaves(
         self, tree: Tree, at: int, bits: Mapping[int, int], lines: dict[str, np.ndarray]
@@ -141,16 +150,27 @@ class TreeEnsemble:
             return bits.get(at, 0)
         left = self._rule_out_leaves(tree, node.left_node, bits, lines)
         right = self._rule_out_leaves(tree, node.right_node, bits, lines)
-        lines[node.feature] &= ~np.where(self._ranges_going_left(node), np.uint32(right), np.uint32(left))
+        lines[node.feature] &= ~np.where(self._lines_going_left(node), np.uint32(right), np.uint32(left))
         return left | right
 
 
-def place_among(text: str, values: Sequence[str]) -> Column:
-    """A text column's place among `values`, counted from 1; 0 for other text and null for null."""
-    return F.array_position(F.lit(list(values)).cast("array<string>"), F.col(text))
+def _inputs(without: str | None = None) -> list[Column]:
+    return [
+        (F.lit(None) if name == without else F.col(name)).cast("string" if name in TEXT_INPUTS else "double")
+        for name in MODEL_INPUTS
+    ]
+
+
+def _chosen_probability(models: Sequence[TreeEnsemble], position: Column, without: str | None = None) -> Column:
+    scorers = [model._scorer for model in models]
+
+    def fraud_score(*columns: pa.Array) -> pa.Array:
+        return chosen_scores(scorers, columns[0], columns[1:])
+
+    return F.arrow_udf(fraud_score, "double")(position, *_inputs(without))
 
 
 def probability_by(choice: Column, models: Mapping[object, TreeEnsemble]) -> Column:
-    """Each row's score from the one model that `choice` names; null if it names none."""
-    scores = [model.probability(only=choice == name) for name, model in models.items()]
-    return F.coalesce(*scores, F.lit(None).cast("double"))
+    """Each row's score from the one model that `choice` names; null if it names none. A row goes to Python once."""
+    positions = (F.when(choice == name, position) for position, name in enumerate(models))
+    return _chosen_probability(list(models.values()), F.coalesce(*positions, F.lit(None).cast("int")))

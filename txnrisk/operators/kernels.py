@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # This module travels with each task, so executors need NumPy and PyArrow but not this package.
@@ -52,23 +53,53 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
+def _lines(tested: np.ndarray | pa.Array, column: pa.Array) -> np.ndarray:
+    """Each value's line in its input's table. The last two lines are for all other values and for null."""
+    if isinstance(tested, pa.Array):
+        lines = pc.index_in(column, tested).fill_null(len(tested)).to_numpy()
+        return lines + column.is_null().to_numpy(zero_copy_only=False)
+    # NumPy sorts NaN, which is how a null arrives, above infinity.
+    return np.searchsorted(np.append(tested, np.inf), column.to_numpy(zero_copy_only=False))
+
+
 @dataclass(frozen=True)
 class Scorer:
-    """A model as arrays: per input its range ends and reachable leaves, and per word its leaf values."""
+    """A model as arrays: per input its tested thresholds or texts and its reachable leaves, per word leaf values."""
 
-    range_ends: Sequence[np.ndarray]
+    tested: Sequence[np.ndarray | pa.Array]
     reachable: Sequence[np.ndarray]
     leaf_values: np.ndarray
 
-    def scores(self, columns: Sequence[pa.Array], stops: Sequence[int]) -> list[pa.Array]:
-        """The scores from the first n words, for each n of `stops`. The first column says which rows get one."""
-        wanted, *inputs = (column.to_numpy(zero_copy_only=False) for column in columns)
-        ranges = [np.searchsorted(ends, values[wanted]) for ends, values in zip(self.range_ends, inputs)]
-        scores = {stop: np.zeros(len(wanted)) for stop in stops}
-        for n_words, log_odds in enumerate(running_log_odds(reached_leaves(self.reachable, ranges), self.leaf_values)):
-            if n_words in scores:
-                scores[n_words][wanted] = probability(log_odds)
-        return [pa.array(scores[stop], mask=~wanted) for stop in stops]
+    def _leaves(self, inputs: Sequence[pa.Array]) -> np.ndarray:
+        return reached_leaves(self.reachable, list(map(_lines, self.tested, inputs)))
+
+    def scores(self, inputs: Sequence[pa.Array], stops: Sequence[int]) -> list[np.ndarray]:
+        """The scores from the first n words, for each n of `stops`."""
+        running = enumerate(running_log_odds(self._leaves(inputs), self.leaf_values))
+        scores = {n_words: probability(log_odds) for n_words, log_odds in running if n_words in stops}
+        return [scores[stop] for stop in stops]
+
+    def sums(self, inputs: Sequence[pa.Array], vectors: np.ndarray) -> np.ndarray:
+        """Per row, the sum of the `vectors`, given by word and leaf, of the leaves that it reaches."""
+        return sum(by_leaf.take(reached, axis=0) for by_leaf, reached in zip(vectors, self._leaves(inputs)))
+
+    def count_leaves(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many of a task's rows reach each leaf, by its `place` among the leaf values."""
+        counts = np.zeros(self.leaf_values.shape, np.int64)
+        for batch in batches:
+            for of_word, reached in zip(counts, self._leaves(batch.columns)):
+                of_word += np.bincount(reached, minlength=len(of_word))
+        yield pa.record_batch({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def chosen_scores(scorers: Sequence[Scorer], choice: pa.Array, inputs: Sequence[pa.Array]) -> pa.Array:
+    """Each row's score from the model whose position `choice` holds; null where it holds none."""
+    scores = np.zeros(len(choice))
+    for number in choice.unique().drop_null().to_pylist():
+        scorer, rows = scorers[number], pc.indices_nonzero(pc.equal(choice, number))
+        own = inputs if len(rows) == len(choice) else [column.take(rows) for column in inputs]
+        (scores[rows.to_numpy()],) = scorer.scores(own, [len(scorer.leaf_values)])
+    return pa.array(scores, mask=choice.is_null().to_numpy(zero_copy_only=False))
 
 
 @dataclass(frozen=True)

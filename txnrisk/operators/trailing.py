@@ -2,7 +2,7 @@
 
 Spark re-adds a sliding frame for every row, which is quadratic for a busy customer. Here a trailing window is
 the difference of two running totals instead. The totals are kept in whole cents, so the subtraction is exact
-and a huge amount leaves no trace once it has left the window.
+and a huge amount leaves no trace once it has left the window. `outsized` adds the few that cents cannot hold.
 
 A key that is too big for one task is split into lanes by the time within the hour: with 30 lanes, lane 0 has
 the first two minutes of every hour. Windows are whole hours long, so both ends of a row's window lie in its
@@ -20,8 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import HOUR, floor_to, to_micros
+from txnrisk.functions.clock import DAY, HOUR, floor_to, to_micros
+from txnrisk.operators import outsized
 from txnrisk.operators.skew import BusyKeys, busy_key_rows, busy_keys, is_among, lookup_join
+from txnrisk.runtime import concurrently
 
 # Divisors of the seconds in an hour. A split key gets the first count that makes its lanes small enough.
 LANE_COUNTS = (30, 60, 150, 400, 1200, 3600)
@@ -29,9 +31,8 @@ LANE_COUNTS = (30, 60, 150, 400, 1200, 3600)
 # A lane is overfull when it holds this many times the rows that it was sized for.
 OVERFULL = 2
 
-# From 1e13 on, a double no longer tells cents apart. The rest is what the exact totals cannot hold. It is 0
-# for real money, and lets fractions of a cent and absurd amounts still count, to floating-point accuracy.
-_CENTS = "if(abs(_amount) < 1e13, bigint(rint(_amount * 100)), 0)"
+# The rest is 0 for real money, and lets fractions of a cent still count, to floating-point accuracy.
+_CENTS = "coalesce(bigint(rint(_amount * 100)), 0)"
 _REST = f"coalesce((_amount - {_CENTS} / 100) * 100, 0)"
 
 # What one event adds to each running total.
@@ -44,13 +45,20 @@ TERMS = {
     "rest_squares": f"{_REST} * (2 * {_CENTS} + {_REST})",
 }
 
+_SUM = "(({cents} + {rest}) / 100)"
+_ALL_AMOUNTS = "({amounts} + {n_outsized})"
+
 
 @dataclass(frozen=True)
 class Statistic:
-    """A SQL formula in which each `{term}` is that term's total over the `length` microseconds before a row."""
+    """A SQL formula in which each `{term}` is that term's total over the `length` microseconds before a row.
+
+    For a window that holds outsized amounts, `with_outsized` replaces it, and may also use `outsized.FIELDS`.
+    """
 
     length: int
     formula: str
+    with_outsized: str | None = None
 
     def __post_init__(self) -> None:
         if self.length <= 0 or self.length % HOUR:
@@ -68,17 +76,18 @@ def row_count(length: int) -> Statistic:
 
 def amount_count(length: int) -> Statistic:
     """The number of earlier amounts that are not null."""
-    return Statistic(length, "{amounts}")
+    return Statistic(length, "{amounts}", _ALL_AMOUNTS)
 
 
 def amount_sum(length: int) -> Statistic:
     """The sum of earlier amounts; 0 if there are none."""
-    return Statistic(length, "({cents} + {rest}) / 100")
+    return Statistic(length, _SUM, f"{_SUM} + {{outsized_sum}}")
 
 
 def amount_mean(length: int) -> Statistic:
     """The mean of earlier amounts; null if there are none."""
-    return Statistic(length, "try_divide({cents} + {rest}, {amounts} * 100)")
+    with_outsized = f"({_SUM} + {{outsized_sum}}) / {_ALL_AMOUNTS}"
+    return Statistic(length, "try_divide({cents} + {rest}, {amounts} * 100)", with_outsized)
 
 
 def amount_deviation(length: int) -> Statistic:
@@ -91,7 +100,15 @@ def amount_deviation(length: int) -> Statistic:
     about_centre = f"double({exact}) + {{rest_squares}} - 2 * {centre} * {{rest}}"
     about_mean = f"{about_centre} - pow({excess} + {{rest}}, 2) / {{amounts}}"
     deviation = f"sqrt(greatest({about_mean}, 0) / ({{amounts}} - 1)) / 100"
-    return Statistic(length, f"CASE WHEN {{amounts}} > 1 THEN {deviation} END")
+
+    # The squares of two groups add up: those within each of them, and those between their means.
+    between_means = f"({_SUM} / {{amounts}} - {{outsized_sum}} / {{n_outsized}})"
+    between = f"{between_means} * sqrt({{amounts}} / {_ALL_AMOUNTS} * {{n_outsized}})"
+    of_ordinary = f"if({{amounts}} > 0, hypot(sqrt(greatest({about_mean}, 0)) / 100, {between}), 0)"
+    combined = f"hypot({of_ordinary}, {{outsized_spread}} * sqrt({{n_outsized}})) / sqrt({_ALL_AMOUNTS} - 1)"
+    return Statistic(
+        length, f"CASE WHEN {{amounts}} > 1 THEN {deviation} END", f"CASE WHEN {_ALL_AMOUNTS} > 1 THEN {combined} END"
+    )
 
 
 def with_trailing(
@@ -113,10 +130,12 @@ def with_trailing(
     copies that count once and come out once; `has_copies=False` skips the search for them.
 
     How to spread the work is decided from samples. If `events` are costly, `source` can name a cheaper table
-    with about the same keys and times, and `busy` the keys that are known to need several tasks.
+    that holds all of them and not many more, and `busy` the keys that are known to need several tasks.
     """
     source = events if source is None else source
-    busy = busy_keys(source, key) if busy is None else busy
+    is_outsized = outsized.is_outsized(F.col(amount))
+    probes = [lambda: busy_keys(source, key) if busy is None else busy, source.where(is_outsized).count]
+    busy, n_outsized = concurrently(source.sparkSession, probes)
     split = {value: size for value, size in busy.items() if value is not None}
     times = source.select(key, to_micros(time).alias("_at")).where(is_among(key, split)) if split else None
     bunched = _overfilling_a_lane(times, key, split) if split else {}
@@ -124,11 +143,16 @@ def with_trailing(
 
     events = events.drop(*statistics)
     owner, columns = [key, *within], [*events.columns, *statistics]
-    events = events.withColumns({"_at": to_micros(time), "_amount": F.col(amount)})
+    events = events.withColumns({"_at": to_micros(time), "_amount": F.when(~is_outsized, F.col(amount))})
 
     def once_each(rows: DataFrame) -> DataFrame:
         return rows.distinct() if has_copies else rows
 
+    steps = None
+    if n_outsized:
+        large = events.where(is_outsized & F.col(key).isNotNull()).select(*owner, event_id, "_at", amount)
+        steps = outsized.window_steps(once_each(large), owner, amount, {stat.length for stat in statistics.values()})
+
     # Copies are normally dropped in their lane, where they lie side by side. A heap of them would overfill it,
     # which makes their key bunched or, for the null key, busy. Those rows are thinned out before the shuffle.
     rows = events.where(~is_among(key, bunched)) if bunched else events
@@ -140,11 +164,12 @@ def with_trailing(
         amounts = once_each(events.where(is_among(key, in_lanes)).select(*owner, event_id, "_at", "_amount"))
         carry = _carry_rows(_with_lanes(amounts, key, in_lanes), owner, statistics)
         rows = rows.unionByName(carry, allowMissingColumns=True)
+    rows = _with_steps(rows, steps, key, in_lanes)
     result = _with_statistics(rows, owner, statistics, event_id if has_copies else None).select(*columns)
 
     if bunched:
         piled = once_each(events.where(is_among(key, bunched)))
-        known = _by_instant(piled, owner, statistics, bunched)
+        known = _by_instant(piled, owner, statistics, bunched, steps)
         joined = lookup_join(piled, known, ["_at", *owner], "inner", busy_keys(times, "_at"))
         result = result.union(joined.select(*columns))
     return result
@@ -170,29 +195,50 @@ def _with_statistics(
     ends = {(term, age) for stat in statistics.values() for term in stat.terms for age in (0, stat.length)}
     in_lane = f"PARTITION BY {', '.join(owner)}, _lane ORDER BY _at RANGE BETWEEN UNBOUNDED PRECEDING AND"
     totals = [f"sum(_{term}) OVER ({in_lane} {age + 1}L PRECEDING) AS _{term}_{age}" for term, age in sorted(ends)]
-    own = [f"{sql} AS _{term}" for term, sql in _terms(statistics, rows).items()]
-    rows = rows.selectExpr("*", *own).selectExpr("*", *totals)
+    own, has_steps = _terms(statistics, rows), "_outsized" in rows.columns
+    if has_steps:
+        own = {term: f"if(_outsized IS NULL, {sql}, NULL)" for term, sql in own.items()}
+        totals.append(f"last(_outsized, true) OVER ({in_lane} 1L PRECEDING) AS _step")
+    rows = rows.selectExpr("*", *(f"{sql} AS _{term}" for term, sql in own.items())).selectExpr("*", *totals)
     if "_is_carry" in rows.columns:
         rows = rows.where("_is_carry IS NULL")
-    return rows.selectExpr("*", *(f"{_over_window(stat)} AS {name}" for name, stat in statistics.items()))
+    return rows.selectExpr("*", *(f"{_over_window(stat, has_steps)} AS {name}" for name, stat in statistics.items()))
 
 
-def _over_window(stat: Statistic) -> str:
+def _over_window(stat: Statistic, has_steps: bool) -> str:
     """The formula with each term replaced by its running total now, less that of one window length ago."""
     totals = {term: f"(coalesce(_{term}_0, 0) - coalesce(_{term}_{stat.length}, 0))" for term in stat.terms}
-    return stat.formula.format(**totals)
+    if not (has_steps and stat.with_outsized):
+        return stat.formula.format(**totals)
+    totals |= {name: f"_step.over_{stat.length}.{name}" for name in outsized.FIELDS}
+    return f"if({{n_outsized}} > 0, {stat.with_outsized}, {stat.formula})".format(**totals)
 
 
-def _with_lanes(rows: DataFrame, key: str, split: BusyKeys) -> DataFrame:
-    """Add the start of each row's time `_slot`, which is a whole hour unless its key is split, and its `_lane`."""
+def _slot_width(rows: DataFrame, key: str, split: BusyKeys) -> Column:
+    """The length of a row's time slot, which is a whole hour unless its key is split."""
     rows_per_lane, keys_by_lane_count = busy_key_rows(rows.sparkSession), defaultdict(list)
     for value, size in split.items():
         enough = (count for count in LANE_COUNTS if size <= count * rows_per_lane)
         keys_by_lane_count[next(enough, LANE_COUNTS[-1])].append(value)
-    width: Column = F.lit(HOUR)
+    width = F.lit(HOUR)
     for count, values in keys_by_lane_count.items():
         width = F.when(is_among(key, values), HOUR // count).otherwise(width)
-    return rows.withColumn("_slot", floor_to(F.col("_at"), width)).selectExpr("*", f"pmod(_slot, {HOUR}) AS _lane")
+    return width
+
+
+def _with_lanes(rows: DataFrame, key: str, split: BusyKeys) -> DataFrame:
+    """Add the start of each row's time `_slot`, and its `_lane`."""
+    slotted = rows.withColumn("_slot", floor_to(F.col("_at"), _slot_width(rows, key, split)))
+    return slotted.selectExpr("*", f"pmod(_slot, {HOUR}) AS _lane")
+
+
+def _with_steps(rows: DataFrame, steps: DataFrame | None, key: str, split: BusyKeys) -> DataFrame:
+    """Hand the steps of outsized amounts, if there are any, to every lane of their key as carry rows."""
+    if steps is None:
+        return rows
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(HOUR - 1), _slot_width(steps, key, split)))
+    in_every_lane = steps.select("*", lanes.alias("_lane"), F.lit(True).alias("_is_carry"))
+    return rows.unionByName(in_every_lane, allowMissingColumns=True)
 
 
 def _overfilling_a_lane(times: DataFrame, key: str, split: BusyKeys) -> BusyKeys:
@@ -203,20 +249,25 @@ def _overfilling_a_lane(times: DataFrame, key: str, split: BusyKeys) -> BusyKeys
 
 
 def _by_instant(
-    events: DataFrame, owner: Sequence[str], statistics: Mapping[str, Statistic], split: BusyKeys
+    events: DataFrame,
+    owner: Sequence[str],
+    statistics: Mapping[str, Statistic],
+    split: BusyKeys,
+    steps: DataFrame | None,
 ) -> DataFrame:
     """One row per owner and instant of `events`, which hold no copies, with the statistics at that instant."""
     sums = ", ".join(f"sum({sql}) AS {term}" for term, sql in _terms(statistics, events).items())
     instants = events.groupBy(*owner, "_at").agg(F.expr(f"struct({sums}) AS _sums"), F.expr("0D AS _amount"))
     instants = _with_lanes(instants, owner[0], split)
     rows = instants.unionByName(_carry_rows(instants, owner, statistics), allowMissingColumns=True)
+    rows = _with_steps(rows, steps, owner[0], split)
     return _with_statistics(rows, owner, statistics).select("_at", *owner, *statistics)
 
 
 def _carry_rows(rows: DataFrame, owner: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
     """One row just before every slot in which a window starts or ends, with what its lane has not seen.
 
-    A key has at most one slot per second however many events it has, so the calendar bounds these windows.
+    A key has at most one slot per second however many events it has, and each day of slots is summed apart.
     """
     terms, ages = _terms(statistics, rows), {0, *(stat.length for stat in statistics.values())}
     slots = (
@@ -225,16 +276,22 @@ def _carry_rows(rows: DataFrame, owner: Sequence[str], statistics: Mapping[str,
         .withColumn("_age", F.explode(F.lit(sorted(ages))))
         .groupBy(*owner, F.expr("_slot - _age AS _slot"))
         .agg(*(F.expr(f"sum(if(_age = 0, {term}, 0)) AS {term}") for term in terms))
+        .withColumn("_day", floor_to(F.col("_slot"), DAY))
     )
     of_owner = f"PARTITION BY {', '.join(owner)}"
-    so_far = f"{of_owner} ORDER BY _slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    running = slots.selectExpr(
+    earlier_days = f"{of_owner} ORDER BY _day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    days = slots.groupBy(*owner, "_day").agg(*(F.sum(term).alias(f"{term}_of_day") for term in terms))
+    # A day's opener has no slot, so it comes first, and weighs as much as all earlier days.
+    openers = days.selectExpr(*owner, "_day", *(f"sum({t}_of_day) OVER ({earlier_days}) AS {t}" for t in terms))
+    so_far = f"{of_owner}, _day ORDER BY _slot ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    running = slots.unionByName(openers, allowMissingColumns=True).selectExpr(
         *owner,
         "_slot - 1 AS _at",
         f"pmod(_slot, {HOUR}) AS _lane",
         *(f"coalesce(sum({term}) OVER ({so_far} 1 PRECEDING), 0) AS {term}_before" for term in terms),
         *(f"sum({term}) OVER ({so_far} CURRENT ROW) AS {term}_after" for term in terms),
     )
+    running = running.where("_at IS NOT NULL")
     unseen = [
         f"{term}_before - lag({term}_after, 1, 0) OVER ({of_owner}, _lane ORDER BY _at) AS {term}" for term in terms
     ]

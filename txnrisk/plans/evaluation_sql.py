@@ -68,11 +68,12 @@ DAILY_TOP_SCORES = """
     FROM (SELECT DISTINCT * FROM prediction_log) WHERE fraud_probability IS NOT NULL QUALIFY queue_rank <= 20"""
 
 CHEAPEST_THRESHOLDS = f"""
+    WITH losses AS (
+        SELECT *, CASE WHEN is_fraud = 1 AND amount > 0 THEN round(amount * 100) ELSE 0 END AS cents FROM {JUDGED})
     SELECT batch, threshold, n_flagged, missed / 100 AS missed_amount, (missed + 500 * n_flagged) / 100 AS total_cost
     FROM (
         SELECT batch, fraud_probability AS threshold, count(*) OVER from_top AS n_flagged,
             sum(cents) OVER (PARTITION BY batch) - sum(cents) OVER from_top AS missed
-        FROM (SELECT *, CASE WHEN is_fraud = 1 AND amount > 0 THEN round(amount * 100) ELSE 0 END AS cents
-              FROM {JUDGED})
-        WINDOW from_top AS (PARTITION BY batch ORDER BY fraud_probability DESC))
-    QUALIFY row_number() OVER (PARTITION BY batch ORDER BY total_cost, threshold DESC) = 1"""
+        FROM losses WINDOW from_top AS (PARTITION BY batch ORDER BY fraud_probability DESC)
+        UNION ALL SELECT batch, NULL, 0, sum(cents) FROM losses GROUP BY batch)
+    QUALIFY row_number() OVER (PARTITION BY batch ORDER BY total_cost, n_flagged) = 1"""

@@ -120,13 +120,14 @@ def run_monitor(
     predictions: DataFrame,
     baseline_name: str | None = None,
     checked_at: datetime | None = None,
+    keep_baseline: bool = True,
 ) -> MonitorResult:
     """Measure every batch against the baseline and replace the metrics table.
 
     Unless one is named, the baseline stays that of the last run, so that a batch added since cannot take its
-    place.
+    place. For predictions that have replaced the last run's, `keep_baseline=False` takes the first batch by name.
     """
-    batches = _against_baseline(namespace, predictions, baseline_name)
+    batches = Batches.of(predictions, _or_last_baseline(namespace, baseline_name) if keep_baseline else baseline_name)
     metrics, quality = measure(batches, batches)
     namespace.table(METRICS).replace(_stamped(metrics, checked_at), baseline=batches.baseline_name)
     return _report(namespace, batches, quality)
@@ -139,17 +140,15 @@ def refresh_quality(
     checked_at: datetime | None = None,
 ) -> MonitorResult:
     """After new labels, update, add or drop the stored quality rows. Drift rows and their time are kept."""
-    batches = _against_baseline(namespace, predictions, baseline_name)
+    batches = Batches.of(predictions, _or_last_baseline(namespace, baseline_name))
     quality = judged_quality(batches)
     rows = _stamped(quality_rows(quality, batches.baseline_name), checked_at)
     namespace.table(METRICS).replace_where(F.col("metric") == QUALITY_METRIC, rows)
     return _report(namespace, batches, quality)
 
 
-def _against_baseline(namespace: Namespace, predictions: DataFrame, baseline_name: str | None) -> Batches:
-    if baseline_name is None:
-        baseline_name = namespace.table(METRICS).current().properties.get("baseline")
-    return Batches.of(predictions, baseline_name)
+def _or_last_baseline(namespace: Namespace, named: str | None) -> str | None:
+    return namespace.table(METRICS).current().properties.get("baseline") if named is None else named
 
 
 def _stamped(metrics: DataFrame, checked_at: datetime | None) -> DataFrame:

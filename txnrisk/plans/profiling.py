@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from txnrisk.columns import LABEL, TEXT_INPUTS
 from txnrisk.functions.clock import calendar_date, time_literal
 from txnrisk.functions.statistics import count_true
-from txnrisk.operators.synthetic import with_risk_shares
-from txnrisk.runtime import collect_small, materialize
+from txnrisk.runtime import broadcast_if_small, materialize
 from txnrisk.sources.inputs import read_input, read_transactions
 
 PREVIEW_ROWS = 5
@@ -45,17 +44,18 @@ def label_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the transactions, their extra copies, how many have each kind of fault, and how many none."""
-    categories = [row.merchant_category for row in collect_small(read_input(spark, data_dir, "category_risk"))]
+    listed = read_input(spark, data_dir, "category_risk").selectExpr("merchant_category", "true AS is_listed")
     faults = {
         "n_null_customer": F.col("customer_id").isNull(),
         "n_null_amount": F.col("amount").isNull(),
         "n_unlabelled": F.col(LABEL).isNull(),
         "n_non_positive": F.coalesce(F.col("amount") <= 0, F.lit(False)),
-        "n_unknown_category": F.coalesce(~F.col("merchant_category").isin(categories), F.lit(True)),
+        "n_unknown_category": F.col("is_listed").isNull(),
         "n_unknown_channel": F.coalesce(~F.col("channel").isin(*KNOWN_CHANNELS), F.lit(True)),
     }
     return (
         read_input(spark, data_dir, "card_transactions")
+        .join(broadcast_if_small(listed), "merchant_category", "left")
         .withColumns({"event_date": calendar_date("event_ts"), **faults})
         .groupBy("transaction_id", "event_date", *faults)
         .agg((F.count("*") - 1).alias("extra_copies"))
@@ -69,6 +69,12 @@ def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_risk_shares(risks: DataFrame) -> DataFrame:
+    """Add each category's share of all `risk_weight`s, `risk_share`, and of their squares, `squared_share`."""
+    powers = {"risk_share": F.col("risk_weight"), "squared_share": F.pow("risk_weight", 2)}
+    return risks.withColumns({name: own / risks.select(F.sum(own)).scalar() for name, own in powers.items()})
+
+
 def category_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior risk of each listed category, normalised, beside its observed share of clean and fraud rows."""
     observed = (

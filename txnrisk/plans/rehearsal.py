@@ -1,4 +1,4 @@
-"""Trying the monitor out before trusting it: on a known shift, on new deliveries and on invented traffic."""
+"""Trying the monitor out before trusting it: on a known shift and on new deliveries."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from txnrisk.functions.statistics import rounded
 from txnrisk.operators.features import with_features
 from txnrisk.operators.split import time_split
 from txnrisk.operators.stability import stability_index
-from txnrisk.operators.synthetic import Traffic, invent_transactions, with_drawn_habits
 from txnrisk.plans.datasets import labelled, read_labels
 from txnrisk.plans.features import featured_history, featured_merge
 from txnrisk.plans.monitoring import settled
@@ -22,9 +21,6 @@ from txnrisk.sources.registry import Models
 SHIFT = 0.6
 SHIFT_DAYS = 14
 
-CALM_TRAFFIC = Traffic()
-DRIFTED_TRAFFIC = Traffic(days=SHIFT_DAYS, drift=SHIFT, seed=7)
-
 
 def drift_injection_check(
     spark: SparkSession, data_dir: str, shift: float = SHIFT, days: int = SHIFT_DAYS
@@ -67,20 +63,3 @@ def training_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     indexes = stability_index(trained_on, served, MONITORED_INPUTS, TEXT_INPUTS)
     return indexes.withColumn("alert", drift_alert(F.col("psi")))
-
-
-def synth_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A complete profile for every known customer: the declared habits, and drawn ones where they are missing."""
-    paying = read_input(spark, data_dir, "card_transactions").select("customer_id").dropna().distinct()
-    return with_drawn_habits(read_input(spark, data_dir, "customer_profiles").join(paying, "customer_id", "full"))
-
-
-def synth_transactions(spark: SparkSession, data_dir: str, traffic: Traffic = CALM_TRAFFIC) -> DataFrame:
-    """An invented, labelled history for the known customers and categories, shaped like the real table."""
-    risks = read_input(spark, data_dir, "category_risk")
-    return invent_transactions(synth_customers(spark, data_dir), risks, traffic)
-
-
-def synth_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two invented weeks with a tilted category mix and costlier fraud, to score as a drifted batch."""
-    return synth_transactions(spark, data_dir, DRIFTED_TRAFFIC)

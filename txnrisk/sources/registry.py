@@ -24,7 +24,8 @@ VERSIONS, ALIASES, TREES = "model_versions", "model_aliases", "model_trees"
 # What is registered here records more than an imported registry does, in which these columns read as null.
 STORED_SCHEMAS = {
     VERSIONS: f"""{SCHEMAS[VERSIONS]}, class_weight double, metrics map<string, double>,
-        category_codes map<string, array<string>>, lookups array<struct<table string, key string>>""",
+        category_codes map<string, array<string>>, lookups array<struct<table string, key string>>,
+        settings map<string, double>""",
     ALIASES: f"{SCHEMAS[ALIASES]}, metrics map<string, double>",
     TREES: SCHEMAS[TREES],
 }
@@ -158,6 +159,7 @@ class Registry:
                 "learning_rate": params.learning_rate,
                 "num_leaves": params.max_leaves,
             },
+            "settings": params.recorded(),
             "class_weight": model.class_weight,
             "metrics": dict(metrics),
             "category_codes": dict(model.category_codes),
