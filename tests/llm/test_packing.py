@@ -52,7 +52,8 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, larger_sample_dir
 def test_odd_texts_get_the_ids_of_the_tokenizer(spark, name):
     rng = random.Random(0)
     parts = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "'", "it", "É", "漢字", "🙂", "12", "!?", "\0"]
-    texts = [None, "", " ", "a <|endoftext|> b", prose(rng, 20_000), *("".join(rng.choices(parts, k=40)) for _ in range(300))]
+    texts = [None, "", " ", "a <|endoftext|> b", prose(rng, 20_000), "ab" * 100_000, "a" + " " * 50_000 + "b"]
+    texts += ["".join(rng.choices(parts, k=40)) for _ in range(300)]
     rows = [*enumerate(texts), (None, "no id"), (3, "same id"), (3, "same id")]
     pieces = tokenized_pieces(with_clashing_columns(table(spark, rows), "id", "ids"), tokenizer_path(name), max_tokens=50)
     assert bag(pieces.collect()) == bag(plain_pieces(rows, 50, tokenizer_path(name)))

@@ -1,7 +1,7 @@
 """DataFrame steps that several corpus operators share: content keys, size-checked lookups, batched calls."""
 
 from collections.abc import Callable, Mapping
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType
 
 from txnrisk.runtime import materialize_measured
 
+T = TypeVar("T")
+
 BROADCAST_BYTES_SETTING = "spark.txnrisk.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 24 << 20
 NARROW_ROW_BYTES = 64
@@ -68,17 +70,29 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def shipped(spark: SparkSession, model: T) -> Callable[[], T]:
+    """Broadcast a model of bounded size, and return a function that gives it to a task. A worker unpacks it once."""
+    parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(model)})
+
+    def unpacked() -> T:
+        contents = parcel.value
+        if "model" not in contents:
+            contents["model"] = cloudpickle.loads(contents["packed"])
+        return contents["model"]
+
+    return unpacked
+
+
 def per_row(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """Turn a function of plain values into one of columns, which are passed in Arrow batches.
 
-    The function is broadcast with whatever model it refers to, so an executor fetches that once and not per task.
+    The function is `shipped` with whatever model it refers to.
     """
-    shipped, result_type = spark.sparkContext.broadcast(cloudpickle.dumps(function)), DataType.fromDDL(returns)
-    arrow_type, loaded = to_arrow_type(result_type), []
+    fetch, result_type = shipped(spark, function), DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        if not loaded:
-            loaded.append(cloudpickle.loads(shipped.value))
-        return pa.array([loaded[0](*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
+        call = fetch()
+        return pa.array([call(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
     return F.arrow_udf(apply, result_type)

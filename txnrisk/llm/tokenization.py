@@ -1,70 +1,78 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import os
-import re
+import json
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from txnrisk.llm.arrays import offsets_of, text_slices
+from txnrisk.llm.arrays import text_slices
+from txnrisk.llm.frames import shipped
 
 SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 200
-
-# The byte-level pre-tokenizer always starts a new token at such a space, whatever precedes it.
-_WORD_START = re.compile(r" (?=\S)")
+# Merging by rank is quadratic in a word's length, so a text with such a long unbroken stretch is not merged that way.
+UNBROKEN_CHARS = 2_000
+
+# How a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+
+
+def _merge_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """The ranks and added tokens of a plain byte-level BPE. None if merging by rank might give other ids."""
+    parsed = json.loads(Tokenizer.from_str(definition).to_str())
+    model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
+    if (
+        model["type"] != "BPE"
+        or [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] != ["ByteLevel", True, False]
+        or parsed["normalizer"]
+        or any(model[key] for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        or any(token[key] for token in parsed["added_tokens"] for key in ("lstrip", "rstrip", "single_word"))
+    ):
+        return None
+    added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    vocabulary = {token: rank for token, rank in model["vocab"].items() if token not in added}
+    if [vocabulary.get(left + right) for left, right in model["merges"]] != list(range(256, len(vocabulary))):
+        return None
+    # The vocabulary spells visible bytes as themselves, and the others as the characters from 256 on.
+    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    to_bytes = dict(enumerate(invisible, 256))
+    return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in vocabulary.items()}, added
+
+
+def _has_unbroken_stretch(text: str) -> bool:
+    starts = range(0, len(text) - UNBROKEN_CHARS, UNBROKEN_CHARS)
+    return any(len(text[start : start + UNBROKEN_CHARS].split(maxsplit=1)) < 2 for start in starts)
 
 
 class _Encoder:
-    """Gives a tokenizer's ids as bytes. A byte-level tokenizer is asked about each distinct word only once."""
+    """Gives the ids of a `tokenizers` definition. Where `tiktoken` gives the same ones, it does so much faster."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _learn(self, words: list[str]) -> None:
-        ids = self._ids(" " + " ".join(words))
-        word_starts = offsets_of([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_starts) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        self._known.update(zip(words, [packed[start:end] for start, end in pairwise(cuts.tolist())]))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, exactly as the tokenizer gives them for the whole of it."""
-        splittable = (self._by_word and not any(token in text for token in self._added) for text in texts)
-        split = [_WORD_START.split(text) if by_word else [text] for text, by_word in zip(texts, splittable)]
-        heads = [words.pop(0) for words in split]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = list(set().union(*split).difference(self._known))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        for head, words in zip(heads, split):
-            yield self._ids(head).tobytes() + b"".join(map(self._known.__getitem__, words))
+        self._definition, self._ranks = definition, _merge_ranks(definition)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        ranks, added = self._ranks
+        return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text, without any that the tokenizer would put around it."""
+        if self._ranks is None or _has_unbroken_stretch(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        return self._merger.encode_to_numpy(text, allowed_special="all").astype(ID_TYPE, copy=False)
 
 
 def tokenized_pieces(
@@ -84,24 +92,23 @@ def tokenized_pieces(
     also if its id is null or repeated. Other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        encoder = shipped(docs.sparkSession, _Encoder(file.read()))
     width, ending = ID_TYPE.itemsize, np.array([end_id], ID_TYPE).tobytes()
+    names = ["id", "start", "length", "ids", "doc_tokens"]
+
+    def pieces_of(text: str) -> Iterator[tuple[int, int, bytes, int]]:
+        ids = encoder().encode(text).tobytes() + ending
+        for start in range(0, len(ids) // width, max_tokens):
+            piece = ids[start * width : (start + max_tokens) * width]
+            yield start, len(piece) // width, piece, len(ids) // width
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
             for first_row, texts in text_slices(batch["text"]):
-                pieces = []
-                for row, ids in enumerate(encoder.encode(texts.to_pylist()), first_row):
-                    ids += ending
-                    for start in range(0, len(ids) // width, max_tokens):
-                        piece = ids[start * width : (start + max_tokens) * width]
-                        pieces.append((row, start, len(piece) // width, piece, len(ids) // width))
+                numbered = enumerate(texts.to_pylist(), first_row)
+                pieces = [(row, *piece) for row, text in numbered for piece in pieces_of(text)]
                 rows, *columns = map(pa.array, zip(*pieces))
-                yield pa.record_batch([batch["id"].take(rows), *columns], ["id", "start", "length", "ids", "doc_tokens"])
+                yield pa.record_batch([batch["id"].take(rows), *columns], names)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long"
