@@ -3,7 +3,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
+from txnrisk.llm import line_templates
 from txnrisk.llm.line_templates import drop_recurring_lines, recurring_templates
 from txnrisk.llm.queries import documents_without_recurring_lines, read_table
 
@@ -41,7 +44,9 @@ def plain_cleaning(docs: list[tuple[int, str]]) -> list[tuple]:
     return cleaned
 
 
-def test_the_sample_matches_a_tree_in_memory(spark, larger_sample_dir):
+@pytest.mark.parametrize("leaf_bytes", [line_templates.TASK_LEAF_BYTES, 300], ids=["gathered", "mostly spread"])
+def test_the_sample_matches_a_tree_in_memory(spark, larger_sample_dir, monkeypatch, leaf_bytes):
+    monkeypatch.setattr(line_templates, "TASK_LEAF_BYTES", leaf_bytes)
     expected = plain_cleaning(read_table(spark, larger_sample_dir, "documents").select("doc_id", "text").collect())
     assert 0 < sum(n_dropped > 0 for *_, n_dropped in expected) < len(expected)
     assert bag(documents_without_recurring_lines(spark, larger_sample_dir).collect()) == bag(expected)

@@ -14,13 +14,16 @@ Counting instead gives one result for every order and partitioning, and a leaf m
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import content_key, join_side, with_lookup
 from txnrisk.runtime import materialize, staged
 
 WILDCARD = "<*>"
+# A leaf with more text than this is too large for one task.
+TASK_LEAF_BYTES = 16 << 20
+
 _VARIABLE_PART = r"[0-9@]|://"
 _CAPITALISED_WORD = r" \p{Lu}\p{Ll}\S*"
 
@@ -61,23 +64,44 @@ def _lines_in_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _generalised(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Give each distinct masked line (`shape`, `leaf`, `line`, `n_texts`) its `template`."""
-    tokens = shapes.select("shape", "leaf", "n_texts", F.posexplode(F.split("line", " ")).alias("position", "token"))
-    tokens = tokens.select("shape", "n_texts", "position", F.xxhash64("leaf", "position", "token").alias("slot"))
-    support = tokens.groupBy("slot").agg(F.sum("n_texts").alias("support")).where(F.col("support") >= tree.min_texts)
-    recurring = (
-        tokens.join(join_side(support), "slot", "left")
-        .groupBy("shape")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "support"))).support.alias("supports"))
-    )
-    n_needed = F.ceil(F.round(F.size("supports") * tree.min_similarity, 9)).cast("int")
-    recurring = recurring.withColumn("bulk", F.get(F.sort_array("supports", asc=False), n_needed - 1))
-    fields = F.zip_with(
-        F.split("line", " "), "supports", lambda token, count: F.when(2 * count > F.col("bulk"), token)
+def _tokens(shapes: DataFrame) -> DataFrame:
+    """One row per token. Its `slot` stands for that token at that position of its leaf."""
+    tokens = shapes.select("leaf", "shape", "n_texts", F.posexplode(F.split("line", " ")).alias("position", "token"))
+    return tokens.withColumn("slot", F.xxhash64("leaf", "position", "token"))
+
+
+def _templates(tokens: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Put each line together again, with a wildcard for every token whose `support` falls behind the line's bulk."""
+    fields = F.sort_array(F.collect_list(F.struct("position", "support", "token"))).alias("fields")
+    n_needed = F.ceil(F.round(F.size("fields") * tree.min_similarity, 9)).cast("int")
+
+    def if_constant(field: Column) -> Column:
+        recurs = (field.support >= tree.min_texts) & (2 * field.support > F.col("bulk"))
+        return F.when(recurs | (F.col("bulk") < tree.min_texts), field.token)
+
+    return (
+        tokens.groupBy("leaf", "shape")
+        .agg(fields)
+        .withColumn("bulk", F.get(F.sort_array("fields.support", asc=False), n_needed - 1))
+        .select("shape", F.array_join(F.transform("fields", if_constant), " ", WILDCARD).alias("template"))
     )
-    template = F.when(F.col("bulk").isNull(), F.col("line")).otherwise(F.array_join(fields, " ", WILDCARD))
-    return shapes.join(recurring, "shape").select("shape", template.alias("template"))
+
+
+def _generalised(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Give each distinct masked line (`shape`, `leaf`, `line`, `n_texts`) its `template`.
+
+    The lines of an ordinary leaf meet in one task, which counts their tokens without shuffling them. Those of a
+    large leaf stay spread, and are joined with their aggregated counts. The result is the same.
+    """
+    sizes = shapes.groupBy("leaf").agg(F.sum(F.octet_length("line")).alias("n_bytes"))
+    large_leaves = join_side(sizes.where(F.col("n_bytes") > TASK_LEAF_BYTES).select("leaf"))
+    gathered = _tokens(shapes.join(large_leaves, "leaf", "left_anti").repartition("leaf"))
+    gathered = gathered.withColumn("support", F.sum("n_texts").over(Window.partitionBy("leaf", "slot")))
+
+    spread = _tokens(shapes.join(large_leaves, "leaf", "left_semi"))
+    support = spread.groupBy("slot").agg(F.sum("n_texts").alias("support")).where(F.col("support") >= tree.min_texts)
+    spread = spread.join(join_side(support), "slot", "left").fillna({"support": 0})
+    return _templates(gathered, tree).union(_templates(spread, tree))
 
 
 def _parse(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
