@@ -7,6 +7,7 @@ have to lie; the length and position bounds discard those that don't fit, and th
 Hashes only propose candidates, so the result is exact.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +18,17 @@ from txnrisk.runtime import collect_small, materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-# Digits, A to Z in either case, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Words consist of digits, A to Z in either case, and everything beyond ASCII.
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, with only A to Z lower-cased. Null has none."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), 0)
+    """The words of a text, with only A to Z lower-cased. Null has none.
+
+    Splitting at single spaces is several times faster than matching every word with a regular expression.
+    """
+    spaced = F.translate(text, string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS))
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -163,7 +165,7 @@ def with_benchmark_overlap(
 
     text = F.col(text_col)
     overlaps = _overlaps(docs.select(text.alias("text")), items, window_words, shingle_words, min_containment)
-    counted = docs.withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
+    counted = docs.withColumn("n_words", F.size(words_of(text)).cast("long"))
     return with_lookup(counted, content_key(text), overlaps, findings, 32 * (F.size("spans") + F.size("item_ids")))
 
 
