@@ -6,6 +6,7 @@ ending stay outside it, so they survive replacement and the result keeps its for
 
 import ipaddress
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import regex
@@ -30,6 +31,8 @@ TITLES = {
     **dict.fromkeys(["Herr", "Monsieur", "Mr", "Señor"], "male_name"),
     **dict.fromkeys(["Dr", "Prof"], "given_name"),
 }
+# Phrases with which people give their name.
+INTRODUCTIONS = ("my name is ", "mein name ist ", "ich heiße ", "je m'appelle ", "me llamo ", "меня зовут ")
 NUMBER_KINDS = {"card", "iban", "national_id", "phone"}
 
 
@@ -68,6 +71,7 @@ _SECRET_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|secre
 _RULES = {
     regex.compile(r"[=:]"): [
         _rule("secret", _SECRET_NAME + r"[ \t]*(?:=[ \t]*[\"']?|:[ \t]*(?:[\"']|(?=\S{0,64}?\d)))([^\s\"']{5,}[\w=])"),
+        _rule("secret", r"://[^\s:/@]{1,64}:([^\s/@]{1,256})@"),
         _rule("ipv6", r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])", _is_ipv6),
     ],
     regex.compile("@"): [_rule("email", r"(?<!\w)(\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24})")],
@@ -75,6 +79,8 @@ _RULES = {
         _rule("secret", r"(?<![A-Za-z0-9])AKIA([A-Z0-9]{16})(?![A-Za-z0-9])"),
         _rule("secret", r"(?<![\w-])(?:gh[pousr]_|[sr]k_(?:live|test)_|sk-|xox[abprs]-)([A-Za-z0-9_-]{20,})"),
     ],
+    regex.compile("eyJ"): [_rule("secret", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ([\w-]{8,}+\.[\w-]{16,}+)")],
+    regex.compile("Bearer "): [_rule("secret", r"\bBearer ([\w.~+/-]{19,}\w)")],
     regex.compile("[0-9]"): [
         _rule(
             "iban",
@@ -94,9 +100,15 @@ _RULES = {
         ),
         _rule("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?![\w-])"),
         _rule("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?[0-9]){6,12})(?!\w)"),
+        _rule("street", r"\b[0-9]{1,5} (\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)??) (?:Avenue|Boulevard|Lane|Road|Street)\b"),
+        _rule("street", r"\b(\p{Lu}\p{Ll}{2,30}?)(?:allee|gasse|strasse|straße) [0-9]{1,4}[a-z]?\b"),
     ],
 }
-_CAPITALISED = regex.compile(r"(?<![\w@])\p{Lu}(?:['’]\p{Lu})?\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}\p{Ll}++)?(?![\w@])")
+_PRIVATE_KEY = regex.compile(r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=]{32,}+(?:\r?\n[A-Za-z0-9+/=]++(?=[\r\n]|\Z))*+)")
+_CAPITALISED = regex.compile(r"(?<![\w@])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-\p{Lu}\p{L}++)?(?![\w@])")
+# Between the parts of a name may stand initials, and the particles of surnames.
+_GAP_IN_NAME = regex.compile(r"(?: \p{Lu}\.){0,2}(?: (?:al|bin|da|de|del|den|der|di|du|la|le|van|von)){0,2} ")
+_GAP_AFTER_TITLE = regex.compile(r"\.?" + _GAP_IN_NAME.pattern)
 # The endings that give a Slavic or Greek surname its gender.
 _GENDERED_ENDING = regex.compile(r"(?<=..)(?:(?:ов|ев|ёв|ин)а?|ский|ская|ος|ου|ης|ας|η|α)$")
 
@@ -120,39 +132,51 @@ def _patterned(text: str) -> Iterator[Mention]:
                         yield Mention(*match.span(1), kind, value)
 
 
+def _private_keys(text: str) -> Iterator[Mention]:
+    for match in _PRIVATE_KEY.finditer(text):
+        yield Mention(*match.span(1), "secret", match[1])
+
+
 def _names(text: str) -> Iterator[Mention]:
-    """Names that a title or a known given name introduces, and every other use of their parts in the text."""
+    """Names that a title, an introduction or a known given name marks, and every other use of their parts."""
     words = list(_CAPITALISED.finditer(text))
 
-    def following(at: int, gaps: tuple[str, ...] = (" ",)) -> list[str]:
+    def following(at: int, gap: regex.Pattern = _GAP_IN_NAME) -> list[str]:
+        """The further parts of a name. Capitals throughout don't show where it ends, so then there is only one."""
         run = []
-        while len(run) < 3 and at + 1 < len(words) and text[words[at].end() : words[at + 1].start()] in gaps:
-            at, gaps = at + 1, (" ",)
-            run.append(words[at][0])
-        return [word for word in run if word not in TITLES]
+        for before, word in pairwise(words[at : at + (2 if words[at][0].isupper() else 4)]):
+            if not (_GAP_IN_NAME if run else gap).fullmatch(text, before.end(), word.start()):
+                break
+            run.append(word[0])
+            if word[0].isupper():
+                break
+        return [part.lower() for part in run if part not in TITLES]
 
     kinds: dict[str, str] = {}
     for at, word in enumerate(words):
+        lowered = word[0].lower()
         if word[0] in TITLES:
-            parts, given_kind = following(at, (" ", ". ")), TITLES[word[0]]
-        elif (given_kind := NAME_KINDS.get(word[0].lower())) and (rest := following(at)):
-            parts = [word[0], *rest]
+            parts, given_kind = following(at, _GAP_AFTER_TITLE), TITLES[word[0]]
+        elif text[max(word.start() - 16, 0) : word.start()].lower().endswith(INTRODUCTIONS):
+            parts, given_kind = following(at), kinds.setdefault(lowered, NAME_KINDS.get(lowered, "given_name"))
+        elif (given_kind := NAME_KINDS.get(lowered)) and (rest := following(at)):
+            parts = [lowered, *rest]
         else:
             continue
         for place, part in enumerate(parts, 1):
-            kinds.setdefault(part, NAME_KINDS.get(part.lower(), given_kind if place < len(parts) else "family_name"))
+            kinds.setdefault(part, NAME_KINDS.get(part, given_kind if place < len(parts) else "family_name"))
 
-    for word in words:
-        if kind := kinds.get(word[0]):
-            stem = _GENDERED_ENDING.sub("", word[0]) if kind == "family_name" else word[0]
-            yield Mention(word.start(), word.start() + len(stem), kind, stem.lower())
+    for word in words if kinds else ():
+        if kind := kinds.get(lowered := word[0].lower()):
+            stem = _GENDERED_ENDING.sub("", lowered) if kind == "family_name" else lowered
+            yield Mention(word.start(), word.end() - len(lowered) + len(stem), kind, stem)
 
 
 def find_mentions(text: str | None) -> list[Mention]:
     """All mentions in a whole text, in order. Where they overlap, the earlier rule wins, and names come last."""
     text = text or ""
     kept, claimed = [], bytearray(len(text))
-    for mention in (*_patterned(text), *_names(text)):
+    for mention in (*_private_keys(text), *_patterned(text), *_names(text)):
         if not any(claimed[mention.start : mention.end]):
             claimed[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             kept.append(mention)

@@ -63,7 +63,7 @@ def _rewrite(text: str | None, edits: list[dict] | None) -> tuple[str | None, li
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, *, text_col: str = "text") -> DataFrame:
-    """Replace names, e-mail and IP addresses, phone, card, account and id numbers, and secrets in whole texts.
+    """Replace names, streets, e-mail and IP addresses, phone, card, account and id numbers, and secrets in texts.
 
     Adds `replacements`: the kind of each surrogate and where it lies in the new text, in code points. It replaces a
     column of that name; all others pass through. Null, empty and clean texts come back unchanged with no
