@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import bag, table, with_clashing_columns
 from txnrisk.llm import nn_descent
@@ -55,6 +56,32 @@ def test_the_audit_reports_what_a_weak_search_misses(spark, monkeypatch):
     assert recalls[0] < 0.8 and recalls[1] > 0.9
 
 
+def test_near_copies_in_a_dense_region_all_meet(spark):
+    rng = np.random.default_rng(2)
+    region = np.eye(64)[0] + 0.045 * rng.standard_normal((1000, 64))
+    vectors = np.concatenate([region, region[:200] + 0.005 * rng.standard_normal((200, 64))])
+    settings = DescentSettings(block_size=32, max_rounds=0, max_seedings=1)
+    found = vector_groups(table(spark, enumerate(vectors.tolist()), VECTORS), settings).collect()
+    expected = brute_force(vectors)
+    assert sum(row.n_links for row in found) == sum(n_links for _, n_links, *_ in expected)
+    assert bag(row[:4] for row in found) == bag(expected)
+
+
+def test_a_large_group_does_not_carry_a_weak_search_through_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "SEEDING_MISS_RATE", 0.9)
+    rng = np.random.default_rng(3)
+    pairs = np.repeat(rng.standard_normal((100, 48)), 2, axis=0) + 0.18 * rng.standard_normal((200, 48))
+    vectors = np.concatenate([pairs, rng.standard_normal(48) + 1e-4 * rng.standard_normal((800, 48))])
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = vector_groups(rows, DescentSettings(block_size=100, max_rounds=0, max_seedings=1)).collect()
+    n_found = sum(row.n_links for row in found if row.vec_id < len(pairs))
+    assert found[0].audited_recall == n_found / sum(n_links for _, n_links, *_ in brute_force(pairs)) < 0.9
+
+    monkeypatch.setattr(nn_descent, "HOPELESS_SEEDINGS", 1)
+    with pytest.raises(RuntimeError, match="audited recall"):
+        vector_groups(rows, DescentSettings(block_size=100, max_rounds=0))
+
+
 def test_odd_vectors_have_defined_results(spark, nothing_broadcast):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])]

@@ -4,20 +4,26 @@ Equal vectors are one weighted node, so a heap of copies costs nothing. A node w
 holds is *crowded*. Links among the crowded nodes of a component are counted exactly and without forming pairs. Those
 within half the threshold angle of their centre, the *core*, all link to each other by the triangle inequality, and
 only the rest are compared with everything, tile by tile.
+
+The finished counts of sampled nodes are checked against brute force, and too low a recall sends the search on.
 """
 
+import logging
 import math
 from functools import partial
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.frames import join_side, with_lookup
-from txnrisk.llm.nn_descent import DescentSettings, neighbour_graph
-from txnrisk.llm.vector_blocks import count_tile_links
+from txnrisk.llm.nn_descent import DescentSettings, NeighbourGraph, neighbour_graphs
+from txnrisk.llm.vector_blocks import count_tile_links, count_true_links
 from txnrisk.runtime import materialize, materialize_measured, shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 ROUNDING_MARGIN = 1e-9
 
 
@@ -72,10 +78,14 @@ def _links_among_crowded(crowded: DataFrame, settings: DescentSettings) -> DataF
     return compared.union(sized.where("is_core").select("node", F.col("core_weight") - F.col("weight")))
 
 
-def _link_counts(nodes: DataFrame, links: DataFrame, settings: DescentSettings) -> DataFrame:
-    """Per linked node, the number of vectors of other nodes that it links to. `nodes` carry their `label`."""
+def _with_links(nodes: DataFrame, graph: NeighbourGraph, settings: DescentSettings) -> DataFrame:
+    """Give each node `n_links` to the vectors of other nodes, `is_crowded`, and if it has links a component `label`."""
+    components = connected_components(graph.connections)
     is_full = F.count("*").over(Window.partitionBy("node")) >= settings.max_neighbours
-    links, size = materialize_measured(links.withColumn("is_full", is_full), F.bool_or("is_full").alias("any_full"))
+    links, size = materialize_measured(
+        graph.links.withColumn("is_full", is_full), F.bool_or("is_full").alias("any_full")
+    )
+    full = links.where("is_full").select("node", F.col("is_full").alias("is_crowded")).distinct()
     both_ways = F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
     counts = (
         links.where("NOT is_full")
@@ -85,9 +95,56 @@ def _link_counts(nodes: DataFrame, links: DataFrame, settings: DescentSettings)
         .select("node", F.col("weight").alias("n_links"))
     )
     if size.any_full:
-        crowded = materialize(nodes.join(links.where("is_full"), "node", "left_semi"))
+        crowded = materialize(nodes.join(full, "node", "left_semi").join(components, "node"))
         counts = counts.union(_links_among_crowded(crowded, settings))
-    return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return materialize(
+        nodes.join(components, "node", "left")
+        .join(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        .join(full, "node", "left")
+        .fillna({"n_links": 0, "is_crowded": False})
+    )
+
+
+def _audited_recall(nodes: DataFrame, seed: int, settings: DescentSettings) -> float:
+    """The mean share of its true links that a sampled node has, among the crowded or the others, whichever is lower.
+
+    The two kinds are sampled apart and every node weighs the same, so the many easy links of a large group hide no
+    loss elsewhere. One if no sampled node has a true link.
+    """
+    shuffled = F.xxhash64("node", F.lit(seed))
+    audited = nodes.select("node", "vector", "n_links", "is_crowded")
+    crowded, others = (
+        audited.where(kind).orderBy(shuffled).limit(settings.audit_size) for kind in ("is_crowded", "NOT is_crowded")
+    )
+    queries = crowded.union(others).toArrow()
+    if not len(queries):
+        return 1.0
+    truth = dict(
+        nodes.select("node", "vector", "weight")
+        .mapInArrow(partial(count_true_links, queries, settings.threshold), "node long, n_links long")
+        .groupBy("node")
+        .agg(F.sum("n_links"))
+        .collect()
+    )
+    shares: dict[bool, list[float]] = {}
+    for query in queries.drop_columns("vector").to_pylist():
+        if n_true := truth.get(query["node"]):
+            shares.setdefault(query["is_crowded"], []).append(min(query["n_links"] / n_true, 1.0))
+    return min(map(fmean, shares.values()), default=1.0)
+
+
+def _search(nodes: DataFrame, n_nodes: int, settings: DescentSettings) -> tuple[DataFrame, float]:
+    """Return the nodes `_with_links` of the first graph that passes the audit, and its recall."""
+    for seed, graph in enumerate(neighbour_graphs(nodes, n_nodes, settings)):
+        linked = _with_links(nodes, graph, settings)
+        recall = _audited_recall(linked, seed, settings)
+        if recall >= settings.min_recall:
+            return linked, recall
+    shortfall = f"The audited recall is {recall:.3f} after {seed + 1} seedings, short of {settings.min_recall}"
+    if settings.max_seedings is None:
+        raise RuntimeError(shortfall)
+    logger.warning(shortfall)
+    return linked, recall
 
 
 def vector_groups(
@@ -100,7 +157,8 @@ def vector_groups(
     """Return per row its id, `n_links`, the smallest id reachable as `component_id`, and whether it is `kept`.
 
     Rows link if their cosine, in double precision, is at least the threshold. No link is false, and
-    `audited_recall` says which share a brute-force check of sampled vectors found. A vector that is null, empty,
+    `audited_recall` says which share of its links a sampled vector has on average, among the crowded vectors or the
+    others, whichever is lower. `DescentSettings` says when too low a share is an error. A vector that is null, empty,
     zero or has a null or non-finite component links with nothing, nor do vectors of different lengths. Every row
     counts, so repeated rows link with each other. A null id names no component, and is kept only if its whole
     group has no id. Other columns are ignored.
@@ -115,16 +173,12 @@ def vector_groups(
         .sortWithinPartitions("key")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    graph = neighbour_graph(nodes, size.n_rows, settings)
+    linked, recall = _search(nodes, size.n_rows, settings)
 
-    labelled = nodes.join(connected_components(graph.connections), "node", "left")
-    grouped = materialize(
-        labelled.where("label IS NOT NULL OR weight > 1").withColumn("label", F.coalesce("label", "node"))
-    )
-    findings = (
-        grouped.join(join_side(grouped.groupBy("label").agg(F.min("id").alias("component_id"))), "label")
-        .join(_link_counts(grouped, graph.links, settings), "node", "left")
-        .select("key", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"))
+    grouped = linked.where("label IS NOT NULL OR weight > 1").withColumn("label", F.coalesce("label", "node"))
+    smallest = grouped.groupBy("label").agg(F.min("id").alias("component_id"))
+    findings = grouped.join(join_side(smallest), "label").select(
+        "key", "component_id", (F.col("n_links") + F.col("weight") - 1).alias("n_links")
     )
 
     def found(node: Column) -> dict[str, Column]:
@@ -135,5 +189,5 @@ def vector_groups(
         "n_links",
         "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
-        F.lit(graph.recall).alias("audited_recall"),
+        F.lit(recall).alias("audited_recall"),
     )

@@ -3,26 +3,26 @@
 Random hyperplanes give every vector its first neighbours. Each round then joins the graph with itself: the
 neighbours of a node, in both directions, meet in one small block and are compared, since a neighbour's neighbour is
 likely a neighbour. A list that fills up with links, pairs at or above the threshold, is doubled. When a round finds
-no new link, a sample of nodes is checked against brute force, and too low a recall starts a fresh seeding.
+no new link, the graph is handed to the caller, who may ask for a fresh seeding to improve it.
 """
 
-import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import per_row, with_lookup
-from txnrisk.llm.vector_blocks import LocalJoin, count_true_links
+from txnrisk.llm.vector_blocks import LocalJoin
 from txnrisk.runtime import materialize, materialize_measured, shuffle_partitions
 
-logger = logging.getLogger(__name__)
-
 # A seeding has enough tables that a pair right at the threshold shares no bucket with this probability.
 SEEDING_MISS_RATE = 0.01
+# Seedings miss independently, so a search that is still short of its target after this many will not reach it.
+HOPELESS_SEEDINGS = 8
 NO_FLOOR = -2.0
 
 
@@ -30,9 +30,10 @@ NO_FLOOR = -2.0
 class DescentSettings:
     """The cosine `threshold` of a link, and the effort spent on finding links.
 
-    Lists start at `neighbours` entries and may grow to `max_neighbours`. About `block_size` vectors at most are
-    compared at once. Up to `max_rounds` follow each of up to `max_seedings`, until `audit_size` sampled nodes have
-    `min_recall` of their links.
+    Lists start at `neighbours` entries and may grow to `max_neighbours`. Two blocks of about `block_size` vectors at
+    most are compared at once. Up to `max_rounds` follow each seeding. Seedings go on until `audit_size` sampled
+    nodes with full lists, and as many others, each have on average `min_recall` of their links. A search that cannot
+    get there fails. Only a caller who sets `max_seedings` gets what that many seedings found, with a warning.
     """
 
     threshold: float = 0.95
@@ -40,21 +41,20 @@ class DescentSettings:
     max_neighbours: int = 48
     block_size: int = 512
     max_rounds: int = 8
-    max_seedings: int = 4
+    max_seedings: int | None = None
     audit_size: int = 2_000
     min_recall: float = 0.97
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The links in each node's list, edges (`a`, `b`) that connect all the links seen, and the audited recall.
+    """The links in each node's list, and edges (`a`, `b`) that connect all the links seen.
 
     A node with `max_neighbours` links may have more. Every other list has all the links found for its node.
     """
 
     links: DataFrame
     connections: DataFrame
-    recall: float
 
 
 def _compare(members: DataFrame, settings: DescentSettings) -> DataFrame:
@@ -68,7 +68,11 @@ def _compare(members: DataFrame, settings: DescentSettings) -> DataFrame:
 
 
 def _seed_groups(nodes: DataFrame, n_nodes: int, seed: int, settings: DescentSettings) -> DataFrame:
-    """Group vectors by the sides of random hyperplanes that they lie on. A crowded bucket is dealt into several."""
+    """Group vectors by the sides of random hyperplanes that they lie on.
+
+    A crowded bucket is dealt into parts, and every two parts form a group. So all its pairs meet, as the number of
+    tables assumes, and no group outgrows a task.
+    """
     n_bits = (2 * n_nodes // settings.block_size).bit_length()
     together = (1 - math.acos(settings.threshold) / math.pi) ** n_bits
     n_tables = math.ceil(math.log(SEEDING_MISS_RATE) / math.log1p(-together)) if together < 1 else 1
@@ -83,11 +87,14 @@ def _seed_groups(nodes: DataFrame, n_nodes: int, seed: int, settings: DescentSet
     bucketed = nodes.select("node", "vector", codes).withColumn("group", F.xxhash64(F.size("vector"), "table", "code"))
     crowded = bucketed.groupBy(F.col("group").alias("key")).count().where(F.col("count") > settings.block_size)
 
-    def dealt(bucket: Column) -> dict[str, Column]:
-        part = F.pmod(F.xxhash64("node", "table", F.lit(seed)), F.ceil(bucket["count"] / settings.block_size))
-        return {"group": F.xxhash64("group", part), "floor": F.lit(NO_FLOOR)}
+    def tiled(bucket: Column) -> dict[str, Column]:
+        n_parts = F.ceil(bucket["count"] / settings.block_size)
+        part = F.pmod(F.xxhash64("node", "table", F.lit(seed)), n_parts)
+        others = F.filter(F.sequence(F.lit(0), n_parts - 1), lambda other: other != part)
+        tiles = F.transform(others, lambda other: F.xxhash64("group", F.least(part, other), F.greatest(part, other)))
+        return {"tiles": F.coalesce(tiles, F.array("group")), "floor": F.lit(NO_FLOOR)}
 
-    return with_lookup(bucketed, F.col("group"), crowded, dealt)
+    return with_lookup(bucketed, F.col("group"), crowded, tiled).withColumn("group", F.explode("tiles"))
 
 
 def _neighbourhoods(nodes: DataFrame, lists: DataFrame, turn: int, settings: DescentSettings) -> DataFrame:
@@ -131,27 +138,15 @@ def _best_lists(candidates: DataFrame, settings: DescentSettings) -> tuple[DataF
     return lists, size.n_links
 
 
-def _audited_recall(nodes: DataFrame, links: DataFrame, seed: int, settings: DescentSettings) -> float:
-    """The share of their true links, as far as a list has room, that sampled nodes have. One if they have none."""
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node", F.lit(seed))).limit(settings.audit_size)
-    queries = sample.toArrow()
-    if not len(queries):
-        return 1.0
-    truth = (
-        nodes.select("node", "vector")
-        .mapInArrow(partial(count_true_links, queries, settings.threshold), "node long, n_links long")
-        .groupBy("node")
-        .agg(F.least(F.sum("n_links"), F.lit(settings.max_neighbours)))
-    )
-    n_true = sum(n_links for _, n_links in truth.collect())
-    n_found = links.join(F.broadcast(sample.select("node")), "node", "left_semi").count()
-    return min(n_found / n_true, 1.0) if n_true else 1.0
-
+def neighbour_graphs(
+    nodes: DataFrame, n_nodes: int, settings: DescentSettings = DescentSettings()
+) -> Iterator[NeighbourGraph]:
+    """Search the links among `n_nodes` stored rows of a unique `node` and a finite, non-zero `vector`.
 
-def neighbour_graph(nodes: DataFrame, n_nodes: int, settings: DescentSettings = DescentSettings()) -> NeighbourGraph:
-    """Search the links among `n_nodes` stored rows of a unique `node` and a finite, non-zero `vector`."""
+    Yields the graph after each seeding and its rounds. Each builds on the one before.
+    """
     lists, n_links, offers = None, 0, []
-    for seed in range(settings.max_seedings):
+    for seed in range(settings.max_seedings or HOPELESS_SEEDINGS):
         members = _seed_groups(nodes, n_nodes, seed, settings)
         for round_no in range(settings.max_rounds + 1):
             offers.append(_compare(members, settings))
@@ -161,10 +156,5 @@ def neighbour_graph(nodes: DataFrame, n_nodes: int, settings: DescentSettings =
                 break
             members = _neighbourhoods(nodes, lists, len(offers), settings)
         links = lists.where(F.col("cosine") >= settings.threshold).drop("floor")
-        recall = _audited_recall(nodes, links, seed, settings)
-        if recall >= settings.min_recall:
-            break
-    else:
-        logger.warning("Only %.3f of the audited links were found after %d seedings", recall, settings.max_seedings)
-    seen = reduce(DataFrame.union, offers).where(F.col("cosine").isNull() | (F.col("cosine") >= settings.threshold))
-    return NeighbourGraph(links, seen.select(F.col("node").alias("a"), F.col("other").alias("b")), recall)
+        seen = reduce(DataFrame.union, offers).where(F.col("cosine").isNull() | (F.col("cosine") >= settings.threshold))
+        yield NeighbourGraph(links, seen.select(F.col("node").alias("a"), F.col("other").alias("b")))

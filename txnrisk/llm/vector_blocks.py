@@ -74,7 +74,7 @@ def count_tile_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Ite
 def count_true_links(
     queries: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count by brute force how many of a task's vectors each query links to."""
+    """Count by brute force how many of a task's vectors each query links to. A node counts by its `weight`."""
     query_nodes, query_vectors = queries["node"].to_numpy(), queries["vector"].combine_chunks()
     query_lengths, counts = pc.list_value_length(query_vectors).to_numpy(), np.zeros(len(queries), np.int64)
     for batch in batches:
@@ -85,5 +85,6 @@ def count_true_links(
             for start in range(0, len(comparable), AUDIT_ROWS):
                 block = comparable[start : start + AUDIT_ROWS]
                 is_other = query_nodes[asking, None] != block["node"].to_numpy()
-                counts[asking] += ((units @ unit_rows(block["vector"]).T >= threshold) & is_other).sum(axis=1)
+                linked = (units @ unit_rows(block["vector"]).T >= threshold) & is_other
+                counts[asking] += linked @ block["weight"].to_numpy()
     yield pa.record_batch({"node": query_nodes[counts > 0], "n_links": counts[counts > 0]})
