@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, table, with_clashing_columns
 from txnrisk.llm import nn_descent
@@ -82,6 +83,26 @@ def test_a_large_group_does_not_carry_a_weak_search_through_the_audit(spark, mon
         vector_groups(rows, DescentSettings(block_size=100, max_rounds=0))
 
 
+def test_a_single_link_joins_large_groups_that_share_no_bucket(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    # In each plane lie two groups 0.5 apart. One member of each leans towards the other group, and only these link.
+    angles = np.array([*[0.0] * 40, 0.095, 0.405, *[0.5] * 40])
+    arc = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    vectors = np.kron(np.eye(8), arc) + 1e-6 * rng.standard_normal((8 * len(arc), 16))
+    vectors = np.concatenate([vectors, vectors[40 :: len(arc)]])
+    settings = DescentSettings(neighbours=4, max_neighbours=16, block_size=32)
+
+    def groups_apart(nodes, *_):
+        side = F.array_max("vector") > math.cos(0.25)
+        plane = F.array_position("vector", F.array_max("vector"))
+        return nodes.withColumns({"group": F.xxhash64(plane, side), "floor": F.lit(nn_descent.NO_FLOOR)})
+
+    monkeypatch.setattr(nn_descent, "_seed_groups", groups_apart)
+    found = vector_groups(table(spark, enumerate(vectors.tolist()), VECTORS), settings).collect()
+    assert sum(row.kept for row in found) == 8
+    assert bag(row[:4] for row in found) == bag(brute_force(vectors))
+
+
 def test_odd_vectors_have_defined_results(spark, nothing_broadcast):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, 1.0, 0.0])]

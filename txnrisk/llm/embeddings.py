@@ -5,6 +5,9 @@ holds is *crowded*. Links among the crowded nodes of a component are counted exa
 within half the threshold angle of their centre, the *core*, all link to each other by the triangle inequality, and
 only the rest are compared with everything, tile by tile.
 
+A full list holds only its own group, so the descent never crosses from one large group to another. Components whose
+centres and radii allow a link between their crowded nodes are therefore compared exactly too, and merged if they link.
+
 The finished counts of sampled nodes are checked against brute force, and too low a recall sends the search on.
 """
 
@@ -19,12 +22,14 @@ from pyspark.sql import functions as F
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.frames import join_side, with_lookup
 from txnrisk.llm.nn_descent import DescentSettings, NeighbourGraph, neighbour_graphs
-from txnrisk.llm.vector_blocks import count_tile_links, count_true_links
+from txnrisk.llm.vector_blocks import count_tile_links, count_true_links, pair_close_balls
 from txnrisk.runtime import materialize, materialize_measured, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
-ROUNDING_MARGIN = 1e-9
+# In radians. The arc cosine magnifies the rounding error of a cosine near one to about 1e-8.
+ROUNDING_MARGIN = 1e-6
+TILE_COUNTS = "node long, n_links long, other long"
 
 
 def _is_usable(vector: Column) -> Column:
@@ -36,46 +41,106 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def _with_core_flag(crowded: DataFrame, threshold: float) -> DataFrame:
-    scaled = crowded.withColumn("scale", F.greatest(F.array_max("vector"), -F.array_min("vector")))
-    scaled = scaled.withColumn("scaled", F.transform("vector", lambda value: value / F.col("scale")))
-    centres = (
+def _angle_to_centre() -> Column:
+    cosine = _dot("scaled", "centre") / F.sqrt(_dot("scaled", "scaled") * _dot("centre", "centre"))
+    return F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0)))
+
+
+def _with_scaled(nodes: DataFrame) -> DataFrame:
+    scaled = nodes.withColumn("scale", F.greatest(F.array_max("vector"), -F.array_min("vector")))
+    return scaled.withColumn("scaled", F.transform("vector", lambda value: value / F.col("scale")))
+
+
+def _centred(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the nodes with their `angle` to the centre of their `label`, and per label that `centre` and `radius`."""
+    scaled = _with_scaled(crowded)
+    # The bounds hold around any direction, so members that cancel out get an arbitrary one.
+    has_direction = F.exists("centre", lambda value: F.abs(value) > ROUNDING_MARGIN)
+    direction = F.when(has_direction, F.col("centre")).otherwise(F.array_repeat(F.lit(1.0), F.size("centre")))
+    centres = join_side(
         scaled.select("label", F.posexplode("scaled").alias("axis", "value"))
         .groupBy("label", "axis")
         .agg(F.avg("value").alias("value"))
         .groupBy("label")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "value"))).value.alias("centre"))
+        .withColumn("centre", direction),
+        8 * F.size("centre"),
+    )
+    members = materialize(
+        scaled.join(centres, "label").select("label", "node", "vector", "weight", _angle_to_centre().alias("angle"))
     )
-    cosine = F.try_divide(_dot("scaled", "centre"), F.sqrt(_dot("scaled", "scaled") * _dot("centre", "centre")))
-    is_core = F.coalesce(cosine >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN, F.lit(False))
-    centred = scaled.join(join_side(centres, 8 * F.size("centre")), "label")
-    return centred.select(*crowded.columns, is_core.alias("is_core"))
+    return members, members.groupBy("label").agg(F.max("angle").alias("radius")).join(centres, "label")
 
 
-def _links_among_crowded(crowded: DataFrame, settings: DescentSettings) -> DataFrame:
+def _tiles(rows: DataFrame, columns: DataFrame, keys: list[str], *fields: str | Column) -> DataFrame:
+    """Let each row meet each column with equal `keys` in one tile of a grid of `n_row_blocks` by `n_column_blocks`."""
+
+    def placed(side: DataFrame, own: str, across: str) -> DataFrame:
+        side = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}_blocks")))
+        side = side.withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{across}_blocks") - 1)))
+        tile = F.xxhash64(*keys, "row", "column").alias("group")
+        return side.select(tile, "node", "vector", *fields, F.lit(own == "row").alias("is_row"))
+
+    has_tiles = "n_row_blocks > 0 AND n_column_blocks > 0"
+    return (
+        placed(rows.where(has_tiles), "row", "column")
+        .union(placed(columns.where(has_tiles), "column", "row"))
+        .repartition(shuffle_partitions(rows.sparkSession), "group")
+        .sortWithinPartitions("group")
+    )
+
+
+def _links_within_components(members: DataFrame, settings: DescentSettings) -> DataFrame:
     """Partial counts (`node`, `n_links`) of the links between crowded nodes with one `label`."""
-    members = materialize(_with_core_flag(crowded, settings.threshold))
+    members = members.withColumn("is_core", F.col("angle") <= math.acos(settings.threshold) / 2 - ROUNDING_MARGIN)
     sizes = members.groupBy("label").agg(
         F.sum(F.when(F.col("is_core"), F.col("weight"))).alias("core_weight"),
         F.ceil(F.count_if(~F.col("is_core")) / settings.block_size).alias("n_row_blocks"),
         F.ceil(F.count("*") / settings.block_size).alias("n_column_blocks"),
     )
     sized = members.join(join_side(sizes), "label")
+    tiles = _tiles(sized.where("NOT is_core"), sized, ["label"], "weight", F.col("is_core").alias("is_only_column"))
+    compared = tiles.mapInArrow(partial(count_tile_links, settings.threshold), TILE_COUNTS).drop("other")
+    return compared.union(sized.where("is_core").select("node", F.col("core_weight") - F.col("weight")))
 
-    def tiles(side: DataFrame, own: str, across: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}_blocks")))
-        placed = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"n_{across}_blocks") - 1)))
-        tile = F.xxhash64("label", "row", "column").alias("group")
-        return placed.select(tile, "node", "vector", "weight", "is_core", F.lit(own == "row").alias("is_row"))
 
-    compared = (
-        tiles(sized.where("NOT is_core"), "row", "column")
-        .union(tiles(sized.where("n_row_blocks > 0"), "column", "row"))
-        .repartition(shuffle_partitions(crowded.sparkSession), "group")
-        .sortWithinPartitions("group")
-        .mapInArrow(partial(count_tile_links, settings.threshold), "node long, n_links long")
+def _close_components(balls: DataFrame, reach: float, block_size: int) -> DataFrame | None:
+    """Each `label` with the `centre` and `radius` of every ball `facing` its own within `reach`. None if none does."""
+    balls, size = materialize_measured(balls)
+    if size.n_rows < 2:
+        return None
+    n_blocks = F.lit(math.ceil(size.n_rows / block_size))
+    sides = balls.select(F.col("label").alias("node"), F.col("centre").alias("vector"), "radius").withColumns(
+        {"length": F.size("vector"), "n_row_blocks": n_blocks, "n_column_blocks": n_blocks}
     )
-    return compared.union(sized.where("is_core").select("node", F.col("core_weight") - F.col("weight")))
+    tiles = _tiles(sides, sides, ["length"], "radius")
+    pairs, size = materialize_measured(tiles.mapInArrow(partial(pair_close_balls, reach), "label long, facing long"))
+    return pairs.join(balls.withColumnRenamed("label", "facing"), "facing") if size.n_rows else None
+
+
+def _links_between_components(members: DataFrame, balls: DataFrame, settings: DescentSettings) -> DataFrame | None:
+    """Partial counts of the links between crowded nodes of different labels, each with one `other` end. None if none.
+
+    Of two close components, only the nodes that are within the threshold angle of the other's ball are compared.
+    """
+    reach = math.acos(settings.threshold) + ROUNDING_MARGIN
+    if (close := _close_components(balls, reach, settings.block_size)) is None:
+        return None
+    border = materialize(
+        _with_scaled(members)
+        .join(join_side(close, 8 * F.size("centre")), "label")
+        .where(_angle_to_centre() <= F.col("radius") + reach)
+        .withColumns({"low": F.least("label", "facing"), "high": F.greatest("label", "facing")})
+        .select("low", "high", "node", "vector", "weight", (F.col("label") < F.col("facing")).alias("is_low"))
+    )
+    sizes = border.groupBy("low", "high").agg(
+        F.ceil(F.count_if("is_low") / settings.block_size).alias("n_row_blocks"),
+        F.ceil(F.count_if(~F.col("is_low")) / settings.block_size).alias("n_column_blocks"),
+    )
+    sized = border.join(join_side(sizes), ["low", "high"]).withColumn("is_only_column", ~F.col("is_low"))
+    tiles = _tiles(sized.where("is_low"), sized.where("NOT is_low"), ["low", "high"], "weight", "is_only_column")
+    counts, size = materialize_measured(tiles.mapInArrow(partial(count_tile_links, settings.threshold), TILE_COUNTS))
+    return counts if size.n_rows else None
 
 
 def _with_links(nodes: DataFrame, graph: NeighbourGraph, settings: DescentSettings) -> DataFrame:
@@ -96,7 +161,11 @@ def _with_links(nodes: DataFrame, graph: NeighbourGraph, settings: DescentSettin
     )
     if size.any_full:
         crowded = materialize(nodes.join(full, "node", "left_semi").join(components, "node"))
-        counts = counts.union(_links_among_crowded(crowded, settings))
+        members, balls = _centred(crowded)
+        counts = counts.union(_links_within_components(members, settings))
+        if (bridges := _links_between_components(members, balls, settings)) is not None:
+            counts = counts.union(bridges.drop("other"))
+            components = connected_components(components.union(bridges.drop("n_links")).toDF("a", "b"))
     return materialize(
         nodes.join(components, "node", "left")
         .join(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

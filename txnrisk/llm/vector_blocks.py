@@ -56,19 +56,38 @@ class LocalJoin:
 
 
 def count_tile_links(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tile, count the links of its rows to its columns, and of its core columns to its rows. No pair leaves."""
+    """Per tile, count the links of its rows to its columns, and back for the columns that are nowhere a row.
+
+    Each count names one `other` node that it includes. No further pair leaves.
+    """
     for batch, cuts in whole_groups(batches, "group"):
         for start, end in pairwise(cuts):
             tile = batch[start:end]
-            nodes, weights, is_row, is_core = (
-                tile[name].to_numpy(zero_copy_only=False) for name in ("node", "weight", "is_row", "is_core")
+            nodes, weights, is_row, is_only_column = (
+                tile[name].to_numpy(zero_copy_only=False) for name in ("node", "weight", "is_row", "is_only_column")
             )
             units = unit_rows(tile["vector"])
             linked = (units[is_row] @ units[~is_row].T >= threshold) & (nodes[is_row, None] != nodes[~is_row])
-            counts = np.zeros(len(nodes), np.int64)
+            if not linked.any():
+                continue
+            counts, others = np.zeros(len(nodes), np.int64), np.empty_like(nodes)
             counts[is_row] = linked @ weights[~is_row]
-            counts[~is_row] = weights[is_row] @ linked * is_core[~is_row]
-            yield pa.record_batch({"node": nodes[counts > 0], "n_links": counts[counts > 0]})
+            counts[~is_row] = weights[is_row] @ linked * is_only_column[~is_row]
+            others[is_row] = nodes[~is_row][linked.argmax(axis=1)]
+            others[~is_row] = nodes[is_row][linked.argmax(axis=0)]
+            yield pa.record_batch({"node": nodes, "n_links": counts, "other": others}).filter(counts > 0)
+
+
+def pair_close_balls(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per tile, pair the rows and columns whose balls, an angle `radius` around `vector`, are at most `reach` apart."""
+    for batch, cuts in whole_groups(batches, "group"):
+        for start, end in pairwise(cuts):
+            tile = batch[start:end]
+            nodes, radii, is_row = (tile[name].to_numpy(zero_copy_only=False) for name in ("node", "radius", "is_row"))
+            units = unit_rows(tile["vector"])
+            gaps = np.arccos(np.clip(units[is_row] @ units[~is_row].T, -1, 1)) - radii[is_row, None] - radii[~is_row]
+            rows, columns = np.nonzero((gaps <= reach) & (nodes[is_row, None] != nodes[~is_row]))
+            yield pa.record_batch({"label": nodes[is_row][rows], "facing": nodes[~is_row][columns]})
 
 
 def count_true_links(
