@@ -36,10 +36,14 @@ def plain_cleaning(docs: list[tuple[int, str]]) -> list[tuple]:
     for text in texts:
         for found in set(map(template, text.split("\n"))) - {()}:
             holders[found].append(text)
+
+    def min_texts(line: str) -> int:
+        return 2 if len(line.split()) > 50 else 3
+
     cleaned = []
     for doc_id, text in docs:
         lines = text.split("\n")
-        kept = [line for line in lines if len(among := holders[template(line)]) < 3 or among[0] == text]
+        kept = [line for line in lines if len(among := holders[template(line)]) < min_texts(line) or among[0] == text]
         cleaned.append((doc_id, "\n".join(kept), len(lines) - len(kept)))
     return cleaned
 
@@ -62,6 +66,19 @@ def test_variable_fields_become_wildcards(spark):
     assert {row.n_lines_dropped for row in drop_recurring_lines(docs, keep_first=False).collect()} == {1}
 
 
+def test_a_long_line_recurs_from_two_different_texts(spark):
+    rng = random.Random(2)
+    long, short, only_copied = prose(rng, 51), prose(rng, 50), prose(rng, 80)
+    first, second = f"one\n{long}\n{short}", f"{short}\n{long}\ntwo"
+    docs = table(spark, [(1, first), (2, second), (3, second), (4, only_copied), (5, only_copied)])
+    rest = f"{short}\ntwo"
+    expected = [(1, first, 0), (2, rest, 1), (3, rest, 1), (4, only_copied, 0), (5, only_copied, 0)]
+    cleaned = drop_recurring_lines(docs).collect()
+    assert sum(row.n_lines_dropped for row in cleaned) == 2
+    assert bag(cleaned) == bag(expected)
+    assert bag(recurring_templates(docs).collect()) == bag([(long, 2)])
+
+
 def test_odd_rows_keep_everything_that_does_not_recur(spark, nothing_broadcast):
     rng = random.Random(1)
     passage, many_lines = prose(rng, 3000), "\n".join(prose(rng, 9) for _ in range(5000))

@@ -5,7 +5,7 @@
    is likely a name, and takes the wildcard branch.
 3. In each leaf, every token is counted at its position. A line's template keeps the tokens that are about as
    common as the bulk of the line, and has wildcards for its variable fields.
-4. A template recurs if enough different texts have it.
+4. A template recurs if enough different texts have it. A long line is not shared by chance, so it needs fewer.
 
 A log parser grows templates line by line, so its result depends on their order and a leaf lives in one place.
 Counting instead gives one result for every order and partitioning, and a leaf may hold any share of all lines.
@@ -34,12 +34,16 @@ class TemplateTree:
 
     `leading_tokens` is the depth of the tree below the token count. `min_similarity` is the share of a line's
     tokens that must recur at their positions for the others to count as variable. `min_texts` is the number of
-    different texts from which a template recurs: exact copies of a document count once.
+    different texts from which a template recurs: exact copies of a document count once. The template of a line of
+    more than `long_line_tokens` tokens recurs from `min_texts_of_long_line` already. Variable words are told from
+    constant ones by `min_texts` at every length, since two texts may well agree on a name.
     """
 
     leading_tokens: int = 3
     min_similarity: float = 0.7
     min_texts: int = 3
+    long_line_tokens: int = 50
+    min_texts_of_long_line: int = 2
 
 
 def _masked(line: Column) -> Column:
@@ -51,16 +55,18 @@ def _masked(line: Column) -> Column:
 
 
 def _lines_in_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """One row per line that is not blank, masked, with the `leaf` that it reaches."""
+    """One row per line that is not blank, masked, with the `leaf` that it reaches and the `min_texts` to recur."""
     line = F.col("line")
     n_gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     route = F.regexp_replace(F.substring_index(line, " ", tree.leading_tokens), _CAPITALISED_WORD, f" {WILDCARD}")
+    if_long = F.when(n_gaps + 1 > tree.long_line_tokens, tree.min_texts_of_long_line)
     return (
         texts.withColumn("key", content_key(F.col("text")))
         .select("key", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.ltrim(line, F.lit(string.whitespace)) != "")
         .withColumn("line", _masked(line))
         .withColumn("leaf", F.xxhash64(n_gaps, route))
+        .withColumn("min_texts", F.least(if_long, F.lit(tree.min_texts)))
     )
 
 
@@ -107,27 +113,29 @@ def _generalised(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 def _parse(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """Return the lines that might recur, each with its `template_key`, and the `template` of each such key."""
     lines = _lines_in_leaves(texts, tree)
-    visited = lines.groupBy("leaf").agg(F.count_distinct("key").alias("n_texts"))
-    shared_leaves = visited.where(F.col("n_texts") >= tree.min_texts).select("leaf")
+    visited = lines.groupBy("leaf", "min_texts").agg(F.count_distinct("key").alias("n_texts"))
+    shared_leaves = visited.where("n_texts >= min_texts").select("leaf")
     candidates = staged(
         lines.join(join_side(shared_leaves), "leaf", "left_semi").withColumn("shape", content_key(F.col("line")))
     )
     shapes = materialize(candidates.groupBy("shape", "leaf", "line").agg(F.count_distinct("key").alias("n_texts")))
     templates = staged(_generalised(shapes, tree).withColumn("template_key", content_key(F.col("template"))))
-    uses = candidates.select("key", "id", "line_no", "shape").join(join_side(templates.drop("template")), "shape")
+    uses = candidates.drop("line", "leaf").join(join_side(templates.drop("template")), "shape")
     return materialize(uses.drop("shape")), templates.drop("shape")
 
 
-def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(uses: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("id").isNull(), "id", "key")).key
-    counted = uses.groupBy("template_key").agg(F.count_distinct("key").alias("n_texts"), first.alias("first_key"))
-    return counted.where(F.col("n_texts") >= tree.min_texts)
+    counted = uses.groupBy("template_key", "min_texts").agg(
+        F.count_distinct("key").alias("n_texts"), first.alias("first_key")
+    )
+    return counted.where("n_texts >= min_texts").drop("min_texts")
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), *, text_col: str = "text") -> DataFrame:
     """List every recurring `template` with `n_texts`, the number of different texts that have it."""
     uses, templates = _parse(docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text")), tree)
-    return _recurring(uses, tree).join(templates.distinct(), "template_key").select("template", "n_texts")
+    return _recurring(uses).join(templates.distinct(), "template_key").select("template", "n_texts")
 
 
 def drop_recurring_lines(
@@ -148,7 +156,7 @@ def drop_recurring_lines(
     """
     text = F.col(text_col)
     uses, _ = _parse(docs.select(F.col(id_col).alias("id"), text.alias("text")), tree)
-    dropped = uses.join(join_side(_recurring(uses, tree)), "template_key")
+    dropped = uses.join(join_side(_recurring(uses)), "template_key")
     if keep_first:
         dropped = dropped.where(F.col("key") != F.col("first_key"))
     edits = dropped.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))

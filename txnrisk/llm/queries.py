@@ -92,7 +92,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines whose template three different texts have, and their number."""
+    """Every document's text without the lines whose template three texts have (two, if long), and their number."""
     return drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
