@@ -1,6 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,24 +14,41 @@ from txnrisk.runtime import materialize, materialize_measured
 TASK_EDGES = 500_000
 
 
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_in_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := list(batches):
         edges = pa.concat_batches(parts)
         nodes, roots = smallest_connected(edges["a"].to_numpy(), edges["b"].to_numpy())
         yield pa.record_batch({"node": nodes, "label": roots})
 
 
+def _forests(task_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges, about `task_edges` at a time, by stars that connect the same nodes."""
+    pending, n_pending = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), task_edges):
+            pending.append(batch[start : start + task_edges])
+            n_pending += len(pending[-1])
+            if n_pending >= task_edges:
+                yield from _label_in_memory(pending)
+                pending, n_pending = [], 0
+    yield from _label_in_memory(pending)
+
+
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES, level: int = 0) -> DataFrame:
     """Give the nodes of the edges (`a`, `b`, both long) a `label` that is equal exactly within a component.
 
-    Every node merges into the member of its neighbourhood that a hash ranks first. That shrinks the graph by a
-    constant factor whatever its shape, with combinable aggregates only, so a giant component or a hub is never in
-    one place. What is left once there are at most `task_edges` edges is finished by a task. Returns `node` and
-    `label`; a node that only links to itself has no row.
+    Each partition first reduces its edges to a forest. Then every node merges into the member of its neighbourhood
+    that a hash ranks first. That shrinks the graph by a constant factor whatever its shape, with combinable
+    aggregates only, so a giant component or a hub is never in one place. A graph of any size is contracted at least
+    once, and a task finishes what is left once there are at most `task_edges` edges. Returns `node` and `label`,
+    which is a node of the component; a node that only links to itself has no row.
     """
+    if level == 0:
+        forests = partial(_forests, max(task_edges, 1))
+        edges = edges.select("a", "b").where("a != b").mapInArrow(forests, "node long, label long").toDF("a", "b")
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges, size = materialize_measured(ordered.where("a != b").distinct())
-    if size.n_rows <= task_edges:
+    if size.n_rows <= (task_edges if level else 0):
         return materialize(edges.coalesce(1).mapInArrow(_label_in_memory, "node long, label long"))
 
     first = F.when(F.xxhash64(F.lit(level), "a") < F.xxhash64(F.lit(level), "b"), F.col("a")).otherwise(F.col("b"))
