@@ -27,6 +27,30 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
 
 
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum the integers between consecutive offsets. An empty run gives zero."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column with the values between consecutive offsets. Spark moves those without looking at each."""
+    ends = (np.asarray(offsets) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a binary column without nulls."""
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if not len(column):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int64)[column.offset : column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]].view(dtype)
+    return values, (ends - ends[0]) // values.itemsize
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a column into runs of whole texts of about `limit` bytes, each with its first row. Null becomes empty.
 

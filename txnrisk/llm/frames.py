@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share: content keys, size-checked lookups, batched calls."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -32,6 +32,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a lookup table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_side(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """Compute one side of a join once, and broadcast it if its measured size allows.
 
@@ -40,8 +45,7 @@ def join_side(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """
     row_bytes = F.lit(NARROW_ROW_BYTES) + (0 if extra_bytes is None else F.coalesce(extra_bytes, F.lit(0)))
     stored, size = materialize_measured(rows, F.sum(row_bytes).alias("n_bytes"))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if (size.n_bytes or 0) <= limit else stored.hint("merge")
+    return F.broadcast(stored) if (size.n_bytes or 0) <= broadcast_bytes(rows.sparkSession) else stored.hint("merge")
 
 
 def with_lookup(
@@ -83,6 +87,26 @@ def shipped(spark: SparkSession, model: T) -> Callable[[], T]:
     return unpacked
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and idle ones count against their executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def per_task(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Broadcast a function of a task's batches, with whatever model of bounded size it refers to.
+
+    Each task unpacks its own copy and frees it at its end, so that later stages find the executor's memory empty.
+    """
+    parcel = spark.sparkContext.broadcast(cloudpickle.dumps(function))
+
+    def run(batches: Iterator) -> Iterator:
+        yield from cloudpickle.loads(parcel.value)(batches)
+        release_memory()
+
+    return run
+
+
 def per_row(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """Turn a function of plain values into one of columns, which are passed in Arrow batches.
 

@@ -21,6 +21,13 @@ UNBROKEN_CHARS = 2_000
 
 # How a byte-level tokenizer splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+# A vocabulary spells visible bytes as themselves, and the others as the characters from 256 on.
+_SPELT_BYTES = dict(enumerate((byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()), 256))
+
+
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_SPELT_BYTES).encode("latin-1")
 
 
 def _merge_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
@@ -39,10 +46,7 @@ def _merge_ranks(definition: str) -> tuple[dict[bytes, int], dict[str, int]] | N
     vocabulary = {token: rank for token, rank in model["vocab"].items() if token not in added}
     if [vocabulary.get(left + right) for left, right in model["merges"]] != list(range(256, len(vocabulary))):
         return None
-    # The vocabulary spells visible bytes as themselves, and the others as the characters from 256 on.
-    invisible = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    to_bytes = dict(enumerate(invisible, 256))
-    return {token.translate(to_bytes).encode("latin-1"): rank for token, rank in vocabulary.items()}, added
+    return {entry_bytes(token): rank for token, rank in vocabulary.items()}, added
 
 
 def _has_unbroken_stretch(text: str) -> bool:
@@ -50,17 +54,28 @@ def _has_unbroken_stretch(text: str) -> bool:
     return any(len(text[start : start + UNBROKEN_CHARS].split(maxsplit=1)) < 2 for start in starts)
 
 
-class _Encoder:
-    """Gives the ids of a `tokenizers` definition. Where `tiktoken` gives the same ones, it does so much faster."""
+class Encoder:
+    """Gives the ids of a `tokenizers` definition. Where `tiktoken` gives the same ones, it does so much faster.
+
+    With `specials_as_text`, the string of a special token inside a text is encoded like any other text.
+    """
+
+    def __init__(self, definition: str, specials_as_text: bool = False):
+        self._definition, self._ranks, self._specials_as_text = definition, _merge_ranks(definition), specials_as_text
+        added = json.loads(definition).get("added_tokens", [])
+        self._recognised = {token["content"] for token in added if not (specials_as_text and token["special"])}
 
-    def __init__(self, definition: str):
-        self._definition, self._ranks = definition, _merge_ranks(definition)
+    @property
+    def is_word_by_word(self) -> bool:
+        """Whether a text is known to get the ids of its words, each encoded alone with the space before it."""
+        return self._ranks is not None and not self._recognised
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
 
     @cached_property
@@ -70,9 +85,10 @@ class _Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, without any that the tokenizer would put around it."""
-        if self._ranks is None or _has_unbroken_stretch(text):
+        if self._ranks is None or len(text) > UNBROKEN_CHARS and _has_unbroken_stretch(text):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-        return self._merger.encode_to_numpy(text, allowed_special="all").astype(ID_TYPE, copy=False)
+        ids = self._merger.encode_to_numpy(text, allowed_special=self._recognised, disallowed_special=())
+        return ids.astype(ID_TYPE, copy=False)
 
 
 def tokenized_pieces(
@@ -92,7 +108,7 @@ def tokenized_pieces(
     also if its id is null or repeated. Other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        encoder = shipped(docs.sparkSession, _Encoder(file.read()))
+        encoder = shipped(docs.sparkSession, Encoder(file.read()))
     width, ending = ID_TYPE.itemsize, np.array([end_id], ID_TYPE).tobytes()
     names = ["id", "start", "length", "ids", "doc_tokens"]
 
