@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.alignment import TokenAlignment
 from txnrisk.llm.archiving import archive_inventory, archive_pages
 from txnrisk.llm.decontamination import with_benchmark_overlap
 from txnrisk.llm.embeddings import vector_groups
@@ -16,15 +17,19 @@ from txnrisk.llm.extraction import with_main_text
 from txnrisk.llm.language import fit_text_model, identify_languages
 from txnrisk.llm.line_templates import drop_recurring_lines
 from txnrisk.llm.packing import pack_pieces
+from txnrisk.llm.phrases import best_collocations, collocations, frequent_phrases
 from txnrisk.llm.pii import replace_personal_data
 from txnrisk.llm.simhash import simhash_groups
+from txnrisk.llm.substrings import with_repeats_removed
 from txnrisk.llm.tokenization import tokenized_pieces
+from txnrisk.llm.tokenizer_pair import TokenizerPair
 from txnrisk.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, with_toxicity
 from txnrisk.runtime import scratch_path
 
 logger = logging.getLogger(__name__)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 SURROGATE_KEY_SETTING = "spark.txnrisk.surrogate.secret"
 TRIAL_SURROGATE_KEY = "for trials only"
 
@@ -44,10 +49,14 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
     return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"))))
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Where a tokenizer's file lies. The folder defaults to `$TOKENIZER_DIR`."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenized pieces with the CRC-32 of their ids. The tokenizer's folder defaults to `$TOKENIZER_DIR`."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenized_pieces(docs, path)
+    """Tokenized pieces with the CRC-32 of their ids."""
+    pieces = tokenized_pieces(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
@@ -127,3 +136,34 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links at a cosine of 0.95 or more, its group, and whether it is the one that the group keeps."""
     return vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def aligned_tokenizations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, with a digest of their groups, if any."""
+    tokenizers = TokenizerPair(*(tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, SENTENCEPIECE_FILE)))
+    summary = TokenAlignment(read_table(spark, data_dir, "documents"), tokenizers).summary()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return summary.withColumn("groups_sha256", digest).drop("groups")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases of two or three words among those that occur ten times or more.
+
+    `a` counts the phrase, `l` and `r` its parts at the weakest cut, and `n` all words of the language.
+    """
+    best = best_collocations(collocations(frequent_phrases(read_table(spark, data_dir, "documents"))))
+    return best.selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 100-byte strings that also start earlier, and a digest of the rest."""
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return with_repeats_removed(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
