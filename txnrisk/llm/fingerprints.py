@@ -7,6 +7,7 @@ common a fingerprint is, its bucket gets one entry from each block.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import offsets_of, packed, run_offsets, run_sums, unpacked
+from txnrisk.llm.frames import tidily
 from txnrisk.runtime import shuffle_partitions
 
 # Any odd number with irregular bits will do. This one is 2^64 divided by the golden ratio.
@@ -118,4 +120,4 @@ def frequent_entries(tallies: DataFrame, min_count: int, n_buckets: int) -> Data
     """
     schema = f"{tallies.schema.toDDL()}, totals binary, least_marks binary"
     buckets = tallies.repartition(n_buckets, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda rows: _frequent_in_bucket(min_count, rows), schema)
+    return buckets.applyInArrow(lambda rows: tidily(partial(_frequent_in_bucket, min_count), rows), schema)

@@ -93,6 +93,13 @@ def release_memory() -> None:
         pool.release_unused()
 
 
+def tidily(function: Callable[..., T], *groups: pa.Table) -> T:
+    """Call a function of whole groups, and then `release_memory`."""
+    result = function(*groups)
+    release_memory()
+    return result
+
+
 def per_task(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Broadcast a function of a task's batches, with whatever model of bounded size it refers to.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import fingerprints as fp
 from txnrisk.llm.arrays import offsets_of, packed, ranges, unpacked
-from txnrisk.llm.frames import join_side, with_lookup
+from txnrisk.llm.frames import join_side, tidily, with_lookup
 from txnrisk.runtime import materialize_measured, shuffle_partitions, staged
 
 UNKNOWN_LANGUAGE = "und"
@@ -153,17 +153,26 @@ def frequent_phrases(
     # Both readers of the blocks share one shuffle.
     blocks = with_lookup(texts, F.col("lang"), sizes, placed, F.octet_length("key"))
     blocks = blocks.repartition(n_tasks, "block").groupBy("block")
-    tallies = blocks.applyInArrow(lambda rows: counter.tally(rows), f"{fp.TALLY_SCHEMA}, n_words long")
+    tallies = blocks.applyInArrow(lambda rows: tidily(counter.tally, rows), f"{fp.TALLY_SCHEMA}, n_words long")
     pointers = fp.frequent_entries(tallies, min_count, n_tasks).select("block", "bucket", "n_words", "counts", "marks")
     spelt = blocks.cogroup(pointers.repartition(n_tasks, "block").groupBy("block")).applyInArrow(
-        lambda rows, frequent: counter.spell_out(rows, frequent),
+        lambda rows, frequent: tidily(counter.spell_out, rows, frequent),
         "bucket long, lang binary, phrases binary, counts binary",
     )
-    buckets = spelt.repartition(n_tasks, "bucket").groupBy("bucket")
-    counted = buckets.applyInArrow(lambda rows: counter.verified(rows), "lang binary, phrase binary, count long")
+    counted = spelt.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(
+        lambda rows: tidily(counter.verified, rows), "lang binary, phrase binary, count long"
+    )
     return counted.select(F.col("lang").cast("string"), F.col("phrase").cast("string"), "count")
 
 
+def _score() -> Column:
+    """Dividing decimals is very slow, so they are used only where 64 bits don't suffice."""
+    count, left, right = (f"CAST({name} AS DECIMAL(15))" for name in ("count", "left_count", "right_count"))
+    narrow = F.expr(f"{SCORE_SCALE} * count * count DIV left_count DIV right_count")
+    wide = F.expr(f"{SCORE_SCALE} * {count} * {count} DIV ({left} * {right})")
+    return F.when(F.col("count") <= math.isqrt(2**63 // SCORE_SCALE), narrow).otherwise(wide)
+
+
 def collocations(phrases: DataFrame, nested_percent: int = 50) -> DataFrame:
     """Score the `frequent_phrases` of two or more words by how firmly their parts stick together.
 
@@ -198,11 +207,7 @@ def collocations(phrases: DataFrame, nested_percent: int = 50) -> DataFrame:
     # A part is at least as frequent as the whole, so it is always there. Adaptive execution splits common words.
     for side in ("left", "right"):
         cuts = cuts.join(phrases.toDF("lang", side, f"{side}_count"), ["lang", side])
-    score = F.expr(
-        f"{SCORE_SCALE} * CAST(count AS DECIMAL(15)) * CAST(count AS DECIMAL(15))"
-        " DIV (CAST(left_count AS DECIMAL(15)) * CAST(right_count AS DECIMAL(15)))"
-    )
-    weakest = F.min(F.struct(score.alias("score"), "cut", "left_count", "right_count")).alias("weakest")
+    weakest = F.min(F.struct(_score().alias("score"), "cut", "left_count", "right_count")).alias("weakest")
     totals = phrases.where(F.col("phrase") == "").select("lang", count.alias("n_words"))
     return (
         cuts.groupBy("lang", "phrase", "count")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import fingerprints as fp
 from txnrisk.llm.arrays import offsets_of, ranges, run_offsets, run_sums, unpacked
-from txnrisk.llm.frames import content_key, join_side, per_task, with_lookup
+from txnrisk.llm.frames import content_key, join_side, per_task, tidily, with_lookup
 from txnrisk.llm.induced_sort import sorted_suffixes
 from txnrisk.llm.spilling import Scratch
 from txnrisk.runtime import materialize_measured, staged
@@ -235,10 +235,11 @@ def _pieces(regions: DataFrame, n_windows: int, number: int, min_length: int, sh
     # Both readers of the blocks share one shuffle.
     places = {"origin": F.xxhash64("document", "start"), "block": fp.block_number("text", n_blocks)}
     blocks = regions.withColumns(places).repartition(n_blocks, "block").groupBy("block")
-    shared = fp.frequent_entries(blocks.applyInArrow(lambda rows: router.tally(rows), fp.TALLY_SCHEMA), 2, n_blocks)
-    answers = shared.drop("counts", "marks").repartition(n_blocks, "block").groupBy("block")
+    tallies = blocks.applyInArrow(lambda rows: tidily(router.tally, rows), fp.TALLY_SCHEMA)
+    shared = fp.frequent_entries(tallies, 2, n_blocks).drop("counts", "marks")
+    answers = shared.repartition(n_blocks, "block").groupBy("block")
     cut_out = blocks.cogroup(answers).applyInArrow(
-        lambda rows, entries: router.pieces(rows, entries), f"{document}, {_PIECE_COLUMNS}"
+        lambda rows, entries: tidily(router.pieces, rows, entries), f"{document}, {_PIECE_COLUMNS}"
     )
     return staged(cut_out.distinct().withColumn("key", content_key(F.col("text").cast("string"))))
 
