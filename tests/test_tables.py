@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from txnrisk.runtime import local_frame
+from txnrisk.sources import tables
 from txnrisk.sources.feature_store import publish
 from txnrisk.sources.tables import Namespace, TableSpec
 
@@ -86,6 +87,28 @@ def test_an_upsert_rewrites_only_its_partitions_and_is_read_by_one_plain_scan(sp
     assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (1, 0, 0)
 
 
+def test_new_keys_copy_nothing_and_a_replaced_one_only_its_folder(spark, table):
+    first = set(table.read().inputFiles())
+    table.upsert(things(spark, (4, 0, "new"), (5, 0, "too")))
+    second = set(table.read().inputFiles())
+    table.upsert(things(spark, (4, 1, "changed")))
+    assert first < second and second & set(table.read().inputFiles()) == first
+    assert notes(spark.table(table.sql_name)) == [(1, "a"), (2, None), (3, "c"), (4, "changed"), (5, "too")]
+
+
+def test_a_partition_keeps_a_bounded_number_of_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    n_folders = []
+    for key in (4, 5):
+        table.upsert(things(spark, (key, 0, "upserted")))
+        n_folders.append(len(table.current().folders["2025-01-06"]))
+    for _ in range(2):
+        table.append(things(spark, (5, 0, "upserted")), condense=lambda rows: rows.distinct())
+        n_folders.append(len(table.current().folders["2025-01-06"]))
+    assert n_folders == [2, 1, 2, 1]
+    assert [key for key, _ in notes(spark.table(table.sql_name))] == [1, 2, 3, 4, 5, 5]
+
+
 def test_any_text_can_name_a_partition_that_filters_then_pick(spark, tmp_path, capsys):
     names = ["", "a/b=c", "100%25", "it's \\ {x}", "007", "über"]
     table = Namespace(spark, str(tmp_path), f"test_{uuid.uuid4().hex}").table(TableSpec("named", partition_by="note"))

@@ -1,6 +1,6 @@
 """Records that are stated several times, of which the newest counts: deliveries, findings and snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ from txnrisk.runtime import KEY_ROWS, as_join_side, materialize_measured
 DELIVERY_ORDER = ("arrived_at", "arrival_id")
 FINDING_ORDER = ("labeled_at", "label_id")
 
+# Up to this many ids are named to a scan one by one.
+FEW_IDS = 100
+# Parquet skips pages by each value of a list only up to this length, and beyond it by the list's range.
+_IDS_PER_LIST = 10
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """The row of each key that comes last in `order`, with any further `aggregates` over the key's rows.
@@ -25,14 +30,27 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **
     return grouped.select(*key, "_latest.*", *aggregates).select(*rows.columns, *aggregates)
 
 
+def one_of(column: str, ids: Collection[int | None]) -> str:
+    """A condition in SQL that lets a scan of sorted files skip to some ids. For more than a few it is always true."""
+    if len(ids) > FEW_IDS:
+        return "true"
+    known = [f"{value}L" for value in sorted(set(ids) - {None})]
+    lists = (", ".join(known[start : start + _IDS_PER_LIST]) for start in range(0, len(known), _IDS_PER_LIST))
+    tests = [f"{column} IN ({listed})" for listed in lists] + [f"{column} IS NULL"] * (None in ids)
+    return " OR ".join(tests) or "false"
+
+
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key, which starts with a number or a date, occurs in `wanted`.
 
-    The range of the wanted keys reaches the scan, and a few keys are broadcast, so that `stored` is not shuffled.
+    The range of the wanted keys reaches the scan, and so do very few ids themselves. Keys are broadcast if their
+    number allows, so that `stored` is not shuffled.
     """
     ends = F.min(key[0]).alias("lowest"), F.max(key[0]).alias("highest")
     keys, found = materialize_measured(wanted.select(*key), *ends)
     in_range = stored.where(F.col(key[0]).between(F.lit(found.lowest), F.lit(found.highest)))
+    if found.n_rows <= FEW_IDS and isinstance(found.lowest, int):
+        in_range = in_range.where(one_of(key[0], [row[0] for row in keys.collect()]))
     return in_range.join(as_join_side(keys, found.n_rows, KEY_ROWS), list(key), "left_semi")
 
 

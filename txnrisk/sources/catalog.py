@@ -1,33 +1,151 @@
-"""Offering stored tables by name, to SQL users and dashboards."""
+"""Offering stored tables by name, to SQL users and dashboards, without ever taking the name away.
 
-from collections.abc import Mapping
+A name is a view over an external table, `name__v1`, `name__v2` and so on, whose partitions are the table's folders.
+Every change reaches readers through one catalog statement, so they get all of the old rows or all of the new ones:
 
-from pyspark.sql import SparkSession
+- New folders are added to the external table, or a single one is moved. That costs the same however large it is.
+- For anything else, new columns included, the next external table is built unseen, and the view is switched to it.
 
+Last, the external table is stamped with what it holds. A stamp that is missing or different shows that a job stopped
+on the way, and the next `publish` makes up for it.
+"""
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else "NULL"
+import hashlib
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+STAMP = "txnrisk.contents"
+FOLDER_NUMBER = "folder_number"
+# A query may have resolved the view just before a switch, so the external tables behind the newest stay for a while.
+KEPT_VERSIONS = 3
+# Spark hands the catalog at most this many new partitions in one call.
+PARTITIONS_PER_CALL = 100
 
 
-def register_external(
-    spark: SparkSession, name: str, schema: str, root: str, partition_column: str | None, folders: Mapping[str, str]
-) -> None:
-    """Make `name` an external table over existing folders, so that SQL filters prune its partitions.
+@dataclass(frozen=True)
+class Contents:
+    """What a name should show: column types by name, and the folders of each partition value.
 
-    `folders` are given by partition value; a table without partitions has one, under the empty text.
+    A table without a `partition_column` has at most one folder, under the empty text. `root` is an empty folder.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so replacing it would delete what it holds")
-        spark.sql(f"DROP TABLE {name}")
-    create = f"CREATE TABLE {name} ({schema}) USING parquet"
-    if partition_column is None:
-        spark.sql(f"{create} LOCATION {_literal(folders.get('', root))}")
-        return
-    spark.sql(f"{create} PARTITIONED BY ({partition_column}) LOCATION {_literal(root)}")
-    if folders:
-        partitions = (
-            f"PARTITION ({partition_column} = {_literal(value)}) LOCATION {_literal(path)}"
-            for value, path in folders.items()
+
+    columns: Mapping[str, str]
+    root: str
+    partition_column: str | None
+    folders: Mapping[str, Sequence[str]]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
+    @property
+    def selection(self) -> str:
+        """The columns of the view. The catalog knows the partition of the empty text as null."""
+        restored = self.partition_column if "" in self.folders else None
+        return ", ".join(f"nvl({name}, '') AS {name}" if name == restored else f"`{name}`" for name in self.columns)
+
+    @property
+    def partitions(self) -> dict[str, str]:
+        """The clause that locates each folder, by the clause that names it."""
+        return {
+            f"PARTITION ({self.partition_column} = {_literal(value)}, {FOLDER_NUMBER} = {number})": _location(path)
+            for value, paths in sorted(self.folders.items())
+            for number, path in enumerate(paths)
+        }
+
+    @property
+    def stamp(self) -> str:
+        return hashlib.sha256(repr((self.schema, self.root, self.partitions)).encode()).hexdigest()
+
+
+class NamedTable:
+    """A name in a catalog database."""
+
+    def __init__(self, spark: SparkSession, database: str, name: str):
+        self._spark, self._database, self._name = spark, database, name
+        self.sql_name = f"{database}.{name}"
+
+    def publish(self, contents: Contents, before: Contents | None = None) -> None:
+        """Make the name show `contents`, unless it does. What it showed `before` may allow a change in place."""
+        versions = self._versions()
+        kind = self._kind(has_versions=bool(versions))
+        stamp = self._stamp(versions[-1]) if kind == "VIEW" else None
+        if stamp == contents.stamp:
+            return
+        if before and stamp == before.stamp and (change := _change_in_place(before, contents)):
+            self._spark.sql(f"ALTER TABLE {self._version(versions[-1])} {change}")
+        else:
+            versions.append(max(versions, default=0) + 1)
+            self._build(self._version(versions[-1]), contents)
+            self._switch(kind, f"SELECT {contents.selection} FROM {self._version(versions[-1])}")
+        self._spark.sql(f"ALTER TABLE {self._version(versions[-1])} SET TBLPROPERTIES ('{STAMP}' = '{contents.stamp}')")
+        for outdated in versions[:-KEPT_VERSIONS]:
+            if self._spark.catalog.getTable(self._version(outdated)).tableType == "EXTERNAL":
+                self._spark.sql(f"DROP TABLE {self._version(outdated)}")
+
+    def _version(self, number: int) -> str:
+        return f"{self.sql_name}__v{number}"
+
+    def _versions(self) -> list[int]:
+        listed = self._spark.sql(f"SHOW TABLES IN {self._database} LIKE '{self._name}__v*'").collect()
+        matches = (re.fullmatch(rf"{self._name}__v(\d+)", table.tableName, re.IGNORECASE) for table in listed)
+        return sorted(int(match[1]) for match in matches if match)
+
+    def _stamp(self, number: int) -> str | None:
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._version(number)}").collect()).get(STAMP)
+
+    def _kind(self, has_versions: bool) -> str | None:
+        """What has the name now. Only our own view or an external table, which owns no data, may give it up."""
+        if not self._spark.catalog.tableExists(self.sql_name):
+            return None
+        kind = self._spark.catalog.getTable(self.sql_name).tableType
+        if kind != "EXTERNAL" and not (kind == "VIEW" and has_versions):
+            raise ValueError(f"{self.sql_name} is not an external table, so replacing it would delete what it holds")
+        return kind
+
+    def _build(self, table: str, contents: Contents) -> None:
+        if contents.partition_column is None:
+            (path,) = contents.folders.get("", [contents.root])
+            self._spark.sql(f"CREATE TABLE {table} ({contents.schema}) USING parquet {_location(path)}")
+            return
+        self._spark.sql(
+            f"""CREATE TABLE {table} ({contents.schema}, {FOLDER_NUMBER} int) USING parquet
+            PARTITIONED BY ({contents.partition_column}, {FOLDER_NUMBER}) {_location(contents.root)}"""
         )
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        if contents.folders:
+            self._spark.sql(f"ALTER TABLE {table} {_addition(contents.partitions)}")
+
+    def _switch(self, kind: str | None, query: str) -> None:
+        if kind == "EXTERNAL":
+            # No statement turns a table into a view, so taking one over is the only change that has a gap.
+            self._spark.sql(f"DROP TABLE {self.sql_name}")
+        # CREATE OR REPLACE would drop the view first.
+        self._spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {self.sql_name} AS {query}")
+
+
+def _change_in_place(before: Contents, after: Contents) -> str | None:
+    """The one `ALTER TABLE` action that leads from one contents to the other, if there is one."""
+    if not after.partition_column or (before.schema, before.selection) != (after.schema, after.selection):
+        return None
+    old, new = before.partitions, after.partitions
+    changed = {partition: location for partition, location in new.items() if old.get(partition) != location}
+    if not changed or not old.keys() <= new.keys():
+        return None
+    if old.keys().isdisjoint(changed) and len(changed) <= PARTITIONS_PER_CALL:
+        return _addition(changed)
+    return " SET ".join(*changed.items()) if len(changed) == 1 and "" not in after.folders else None
+
+
+def _addition(partitions: Mapping[str, str]) -> str:
+    return " ".join(["ADD", *map(" ".join, partitions.items())])
+
+
+def _location(path: str) -> str:
+    return f"LOCATION {_literal(path)}"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" if text else "NULL"

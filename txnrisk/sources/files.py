@@ -1,12 +1,18 @@
 """Small JSON notes on whichever file system the cluster uses."""
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """The pattern with which Spark's readers find exactly this path."""
+    return re.sub(r"[\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, so HDFS and object stores work like local disks."""
 

@@ -1,10 +1,9 @@
 """The input tables: one Parquet file or folder each, always read with a declared schema."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.columns import TRANSACTION_COLUMNS
+from txnrisk.sources.files import as_pattern
 
 _PAYMENT = """
     transaction_id bigint, event_ts timestamp_ntz, customer_id bigint, amount double,
@@ -67,5 +66,4 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source wants a folder or a pattern, and this pattern matches a single file as well.
-    literal_dir = re.sub(r"[\[\]{}*?]", r"\\\g<0>", data_dir)
-    return reader.parquet(input_path(literal_dir, f"{{{name}}}"))
+    return reader.parquet(input_path(as_pattern(data_dir), f"{{{name}}}"))

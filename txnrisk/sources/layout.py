@@ -2,14 +2,16 @@
 
 from txnrisk.sources.tables import TableSpec
 
-TRANSACTIONS = TableSpec("transactions", key=("transaction_id",), weekly_by="event_ts")
+TRANSACTIONS = TableSpec("transactions", key=("transaction_id",), weekly_by="event_ts", sorted_by="customer_id")
 DELIVERED = TableSpec("delivered_transactions", key=("transaction_id",), weekly_by="event_ts")
 # The old and new places of the transactions that merges have changed since predictions were last refreshed.
 UNSCORED_CHANGES = TableSpec("unscored_changes")
 # The places of the stored transactions that a streamed delivery has replaced.
-SUPERSEDED = TableSpec("superseded_transactions", key=("transaction_id", "event_ts"), weekly_by="event_ts")
+SUPERSEDED = TableSpec(
+    "superseded_transactions", key=("transaction_id", "event_ts"), weekly_by="event_ts", sorted_by="customer_id"
+)
 
-FEATURES = TableSpec("txn_features", key=("transaction_id",), weekly_by="event_ts")
+FEATURES = TableSpec("txn_features", key=("transaction_id",), weekly_by="event_ts", sorted_by="customer_id")
 CUSTOMER_FEATURES = TableSpec("customer_features", key=("customer_id",))
 PROFILE_FEATURES = TableSpec("profile_features", key=("customer_id", "snapshot_ts"))
 PROFILE_QUARANTINE = TableSpec("profile_quarantine")
@@ -18,12 +20,18 @@ SEARCH_RESULTS = TableSpec("search_results")
 REPLAY_INPUT = TableSpec("replay_input", weekly_by="event_ts")
 
 PREDICTIONS = TableSpec("scored_predictions", key=("transaction_id", "batch"), partition_by="batch")
-LIVE_PREDICTIONS = TableSpec("live_predictions", key=("transaction_id",), weekly_by="event_ts")
-LABELLED_PREDICTIONS = TableSpec("labelled_predictions", key=("transaction_id", "batch"), partition_by="batch")
-JUDGED_SCORES = TableSpec("judged_scores", key=("transaction_id", "batch"), partition_by="batch")
+LIVE_PREDICTIONS = TableSpec("live_predictions", key=("transaction_id",), weekly_by="event_ts", sorted_by="customer_id")
+LABELLED_PREDICTIONS = TableSpec(
+    "labelled_predictions", key=("transaction_id", "batch"), partition_by="batch", sorted_by="transaction_id"
+)
+# Signed numbers of predictions, which add up to how many have each batch, score and verdict.
+SCORE_COUNTS = TableSpec("judged_score_counts", partition_by="batch")
 
 METRICS = TableSpec("monitoring_metrics", key=("batch", "metric", "feature"))
 METRIC_HISTORY = TableSpec("metric_history")
+WEEKLY_RUNS = TableSpec("weekly_runs")
+BEFORE_ROLLOUT = TableSpec("figures_before_rollout")
+CALIBRATIONS = TableSpec("model_calibrations")
 BATCH_TREND = TableSpec("batch_trend")
 HOURLY_SCORES = TableSpec("hourly_scores", key=("hour_start",))
 DAILY_CELLS = TableSpec("daily_cell_counts", key=("event_date", "feature"), weekly_by="event_date")

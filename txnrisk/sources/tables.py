@@ -1,15 +1,19 @@
 """Named Parquet tables that a stopped job cannot damage.
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe. Here an update writes the
-partitions that it touches to a new folder, and then switches one pointer, which names each partition's folder. A
-job that stops early leaves the old pointer in force. Reading is a plain Parquet scan, and a DataFrame that was
-read earlier stays valid, because nothing is deleted. A table has one writer at a time.
+Overwriting Parquet in place destroys the old rows before the new ones are safe. Here an update writes new folders,
+and then switches one pointer, which names the folders of each partition. A job that stops early leaves the old
+pointer in force. Reading is a plain Parquet scan, and a DataFrame that was read earlier stays valid, because nothing
+is deleted. A table has one writer at a time.
 """
 
+import threading
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
+from itertools import chain
 from typing import Any, TypeVar
 from urllib.parse import unquote
 
@@ -18,20 +22,28 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import week_start
 from txnrisk.operators.revisions import matching
-from txnrisk.runtime import KEY_ROWS, as_join_side, local_frame, materialize_measured, scratch_path
-from txnrisk.sources.catalog import register_external
+from txnrisk.runtime import KEY_ROWS, as_join_side, collect_small, local_frame, materialize_measured, scratch_path
+from txnrisk.sources.catalog import Contents, NamedTable
 from txnrisk.sources.files import Folder
 
 T = TypeVar("T")
 
-# Mondays for a weekly table, otherwise values of the partition column.
-Partitions = Collection[date | str]
+# Mondays for a weekly table, otherwise values of the partition column. A mapping gives each a condition in SQL.
+Partitions = Collection[date | str] | Mapping[date | str, str]
 
 DEFAULT_NAMESPACE = "fraud"
 WEEK_FOLDER = "event_week"
 POINTER = "_current.json"
+REVISION = "revision"
+# A partition with this many folders is written anew as one, the next time that rows are added to it.
+MAX_FOLDERS = 16
+# A reader of a sorted table skips rows in pages of this size.
+PAGE_ROWS = 500
 _EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Steps of one job run side by side, and one that opens a table must not publish a pointer that another is replacing.
+_publishing = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -39,12 +51,14 @@ class TableSpec:
 
     `key` identifies the rows that an upsert replaces. With `weekly_by`, a time column, each week is a partition;
     with `partition_by`, a text column whose values fit a folder name, each value is. None of these is ever null.
+    With `sorted_by`, files are in the order of that column, so that a filter on a few of its values reads little.
     """
 
     name: str
     key: tuple[str, ...] = ()
     weekly_by: str | None = None
     partition_by: str | None = None
+    sorted_by: str | None = None
 
     @property
     def partition_column(self) -> str | None:
@@ -63,9 +77,29 @@ class Pointer:
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_note(cls, note: dict) -> "Pointer":
+        """The pointer in a note, which may give a partition's only folder without a list."""
+        folders = {value: [paths] if isinstance(paths, str) else paths for value, paths in note["folders"].items()}
+        return cls(**note | {"folders": folders})
+
+    def only(self, is_wanted: Callable[[str, str], bool]) -> "Pointer":
+        """The part of the table in the folders for whose partition and path `is_wanted` holds."""
+        kept = {value: [path for path in paths if is_wanted(value, path)] for value, paths in self.folders.items()}
+        return replace(self, folders={value: paths for value, paths in kept.items() if paths})
+
+    def within(self, partitions: Partitions | None) -> "Pointer":
+        """The part of the table in some partitions; all of it for None."""
+        wanted = self.folders if partitions is None else set(map(str, partitions))
+        return self.only(lambda value, _: value in wanted)
+
+    def crowded(self, partitions: Partitions) -> set[str]:
+        """Those of some partitions that should not get another folder."""
+        return {value for value, paths in self.within(partitions).folders.items() if len(paths) >= MAX_FOLDERS}
+
 
 class Namespace:
     """A folder of tables, created if it is missing. Given a `database`, SQL can read them there by name."""
@@ -89,9 +123,18 @@ class Namespace:
         """A new, empty namespace in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "tables"))
 
+    @classmethod
+    def named_or_fresh(cls, spark: SparkSession, database: str | None) -> "Namespace":
+        """The namespace of a database, or for None a `scratch` one with a new database of its own."""
+        if database is not None:
+            return cls.named(spark, database)
+        return cls(spark, scratch_path(spark, "tables"), f"scratch_{uuid.uuid4().hex}")
+
     def table(self, spec: TableSpec) -> "Table":
-        """The table that `spec` names, whether or not it exists yet."""
-        return Table(self, spec)
+        """The table that `spec` names, whether or not it exists yet. If its SQL name lags behind, that is mended."""
+        table = Table(self, spec)
+        table.mend_name()
+        return table
 
     def once(self, run_id: str, stage: str, work: Callable[[], T], result_type: type[T] | None = None) -> T:
         """Do a stage of a run unless it is noted as done. A result of `result_type`, a dataclass, is noted too."""
@@ -113,23 +156,43 @@ class Table:
         self.spark = namespace.spark
         self.spec = spec
         self.folder = Folder(self.spark, f"{namespace.folder.path}/{spec.name}")
-        self.sql_name = f"{namespace.database}.{spec.name}" if namespace.database else None
+        self._named = NamedTable(self.spark, namespace.database, spec.name) if namespace.database else None
+        self.sql_name = self._named and self._named.sql_name
 
     def current(self) -> Pointer:
         """The pointer in force; number 0 if the table was never written."""
-        return Pointer(**self.folder.read_note(POINTER)) if self.exists() else Pointer()
+        return Pointer.from_note(self.folder.read_note(POINTER)) if self.exists() else Pointer()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self.folder.has(POINTER)
 
     def locations(self) -> dict[str, str]:
-        """Each partition's folder of Parquet files."""
-        return self._locations(self.current())
+        """Each partition's newest folder of Parquet files. It is the only one unless rows were added later."""
+        return {value: paths[-1] for value, paths in self._contents(self.current()).folders.items()}
+
+    def mend_name(self) -> None:
+        """Make the SQL name show what the pointer does. After a stop, or in a new catalog, it may not."""
+        if self._named and self.exists():
+            with _publishing:
+                self._publish(self.current())
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of the table, or of some of its partitions."""
-        return self._scan(self._existing(), partitions)
+        """The rows of the table, or of some of its partitions. A partition's condition reaches only its own files."""
+        pointer = self._existing().within(partitions)
+        if not isinstance(partitions, Mapping) or not pointer.folders:
+            return self._scan(pointer)
+        by_condition = defaultdict(list)
+        for value, condition in partitions.items():
+            if str(value) in pointer.folders:
+                by_condition[condition].append(value)
+        scans = (self._scan(pointer.within(values)).where(condition) for condition, values in by_condition.items())
+        return reduce(DataFrame.union, scans)
+
+    def written_rows(self) -> DataFrame:
+        """A stream of every row ever written to a table that is not partitioned by text, replaced ones included."""
+        reader = self.spark.readStream.schema(self.read().schema)
+        return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(self.folder.path)
 
     def create(self, like: DataFrame, **properties: Any) -> None:
         """Start an empty table with the columns of `like`, unless the table exists."""
@@ -142,7 +205,7 @@ class Table:
             raise ValueError(f"{self.spec.name} is partitioned, so its rows have to be written")
         if not self.exists():
             columns = dict(local_frame(self.spark, [], schema).dtypes)
-            self._commit(Pointer(1, columns, {"": Folder(self.spark, path).path}))
+            self._commit(Pointer(1, columns, {"": [Folder(self.spark, path).path]}))
 
     def replace(
         self,
@@ -171,27 +234,46 @@ class Table:
         Only `partitions` are rewritten, if given. The condition must then hold in no other.
         """
         pointer = self._existing()
+        outgoing = pointer.within(partitions)
         inside = F.assert_true(condition, "A new row lies outside of what it replaces").isNull()
-        kept = self._scan(pointer, partitions).where(~condition.eqNullSafe(True))
-        self._rewrite(pointer, partitions, kept, self._conformed(rows, pointer).where(inside), properties)
+        kept = self._scan(outgoing).where(~condition.eqNullSafe(True))
+        written = self._write(self._gathered(self._conformed(rows, pointer).where(inside)).unionByName(kept))
+        if strays := sorted(written.keys() & pointer.folders.keys() - outgoing.folders.keys()):
+            raise ValueError(f"New rows lie in partitions of {self.spec.name} that are not being rewritten: {strays}")
+        self._exchange(pointer, outgoing, written, properties)
 
     def upsert(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Add `rows` in place of the stored ones that have the same key. Both arguments should be cheap to read.
 
+        The rows get folders of their own. Only a folder that holds a replaced key is copied, without a shuffle.
         Where a key can move to another partition, its stored row has to be looked for in the whole table. A caller
         who knows better gives the key and the place of the rows that must go as `replaced`.
         """
         pointer, key = self._existing(), list(self.spec.key)
         rows = self._conformed(rows, pointer)
-        if replaced is None and (self.spec.weekly_by or self.spec.partition_by) not in (None, *key):
-            replaced = matching(self._scan(pointer), rows, key)
         place = [*key, self.spec.partition().alias("_partition")]
         places = rows.select(place) if replaced is None else rows.select(place).union(replaced.select(place))
         places, found = materialize_measured(places, F.collect_set("_partition").alias("partitions"))
-        if found.n_rows:
-            outdated = as_join_side(places.select(key), found.n_rows, KEY_ROWS)
-            kept = self._scan(pointer, found.partitions).join(outdated, key, "left_anti")
-            self._rewrite(pointer, found.partitions, kept, rows, {})
+        if not found.n_rows:
+            return
+        outgoing = pointer
+        if self.spec.partition_column:
+            may_move = replaced is None and (self.spec.weekly_by or self.spec.partition_by) not in key
+            holding = self._folders_holding(pointer if may_move else pointer.within(found.partitions), places)
+            crowded = pointer.crowded(found.partitions)
+            outgoing = pointer.only(lambda value, path: value in crowded or (value, path.split("/")[0]) in holding)
+        kept = self._scan(outgoing).join(as_join_side(places.select(key), found.n_rows, KEY_ROWS), key, "left_anti")
+        self._exchange(pointer, outgoing, self._write(self._gathered(rows).unionByName(kept)), {})
+
+    def append(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], **properties: Any) -> None:
+        """Add rows to a partitioned table without reading it, and update `properties`.
+
+        A partition that has too many folders is written anew along with them, as what `condense` makes of its rows.
+        """
+        pointer = self._existing()
+        outgoing = pointer.within(pointer.crowded(pointer.folders))
+        rows = self._conformed(rows, pointer).unionByName(condense(self._scan(outgoing)))
+        self._exchange(pointer, outgoing, self._write(self._gathered(rows)), properties)
 
     def _existing(self) -> Pointer:
         pointer = self.current()
@@ -205,26 +287,33 @@ class Table:
             raise ValueError(f"The new rows don't match the schema of {self.spec.name}: {different}")
         return rows.select(*pointer.columns)
 
-    def _schema(self, pointer: Pointer) -> str:
-        columns = pointer.columns | ({WEEK_FOLDER: "date"} if self.spec.weekly_by else {})
-        return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
-    def _locations(self, pointer: Pointer, partitions: Partitions | None = None) -> dict[str, str]:
+    def _contents(self, pointer: Pointer) -> Contents:
         """The table's own folders are noted without its path, so that a namespace can be moved or copied."""
-        wanted = pointer.folders.keys() if partitions is None else pointer.folders.keys() & set(map(str, partitions))
-        noted = {value: pointer.folders[value] for value in sorted(wanted)}
-        return {value: path if ":/" in path else f"{self.folder.path}/{path}" for value, path in noted.items()}
-
-    def _scan(self, pointer: Pointer, partitions: Partitions | None = None) -> DataFrame:
-        locations = self._locations(pointer, partitions)
-        if not locations:
-            return local_frame(self.spark, [], self._schema(pointer)).select(*pointer.columns)
-        reader = self.spark.read.schema(self._schema(pointer))
+        columns = pointer.columns | ({WEEK_FOLDER: "date"} if self.spec.weekly_by else {})
+        folders = {
+            value: [path if ":/" in path else f"{self.folder.path}/{path}" for path in paths]
+            for value, paths in sorted(pointer.folders.items())
+        }
+        return Contents(columns, f"{self.folder.path}/empty", self.spec.partition_column, folders)
+
+    def _scan(self, pointer: Pointer, *folder_columns: str) -> DataFrame:
+        contents = self._contents(pointer)
+        if not contents.folders:
+            return local_frame(self.spark, [], contents.schema).select(*pointer.columns)
+        reader = self.spark.read.schema(contents.schema)
         if self.spec.partition_column:
             reader = reader.option("basePath", self.folder.path)
-        rows = reader.parquet(*locations.values()).select(*pointer.columns)
+        rows = reader.parquet(*chain(*contents.folders.values())).select(*pointer.columns, *folder_columns)
         # Spark reads the folder of the empty text as null.
-        return rows.fillna({self.spec.partition_by: ""}) if self.spec.partition_by and "" in locations else rows
+        return rows.fillna({self.spec.partition_by: ""}) if self.spec.partition_by and "" in pointer.folders else rows
+
+    def _folders_holding(self, searched: Pointer, keys: DataFrame) -> set[tuple[str, str]]:
+        """The partition and the revision of each folder with one of the keys. Only the key's columns are read."""
+        if not searched.folders:
+            return set()
+        stored = self._scan(searched, *{REVISION, self.spec.partition_column} - searched.columns.keys())
+        holding = matching(stored, keys, self.spec.key).select(self.spec.partition_column, REVISION).distinct()
+        return {(str(value), f"{REVISION}={revision}") for value, revision in collect_small(holding)}
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, in as many tasks as it needs, or every task would write to all."""
@@ -232,31 +321,38 @@ class Table:
             return rows.hint("rebalance")
         return rows.withColumn("_partition", self.spec.partition()).hint("rebalance", "_partition").drop("_partition")
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         # Named like a partition, so that one scan can read the folders of several writes.
-        name, column = f"revision=r{uuid.uuid4().hex}", self.spec.partition_column
+        name, column = f"{REVISION}=r{uuid.uuid4().hex}", self.spec.partition_column
         if not column:
             rows.write.parquet(f"{self.folder.path}/{name}")
-            return {"": name}
-        rows.withColumn(column, self.spec.partition()).write.partitionBy(column).parquet(f"{self.folder.path}/{name}")
+            return {"": [name]}
+        rows, options = rows.withColumn(column, self.spec.partition()), {}
+        if self.spec.sorted_by:
+            rows = rows.sortWithinPartitions(column, self.spec.sorted_by)
+            options = {"parquet.page.row.count.limit": PAGE_ROWS}
+        rows.write.options(**options).partitionBy(column).parquet(f"{self.folder.path}/{name}")
         values = {child: unquote(child.partition("=")[2]) for child in self.folder.subfolders(name)}
-        return {"" if value == _EMPTY_TEXT_FOLDER else value: f"{name}/{child}" for child, value in values.items()}
+        return {"" if value == _EMPTY_TEXT_FOLDER else value: [f"{name}/{child}"] for child, value in values.items()}
 
-    def _rewrite(
-        self, old: Pointer, partitions: Partitions | None, kept: DataFrame, added: DataFrame, properties: dict
-    ) -> None:
-        """Put some partitions in force anew. The rows that they keep are copied without a shuffle."""
-        outgoing = self._locations(old, partitions)
-        staying = {value: path for value, path in old.folders.items() if value not in outgoing}
-        written = self._write(self._gathered(added).unionByName(kept))
-        if strays := sorted(written.keys() & staying.keys()):
-            raise ValueError(f"New rows lie in partitions of {self.spec.name} that are not being rewritten: {strays}")
-        self._commit(Pointer(old.number + 1, old.columns, staying | written, old.properties | properties))
+    def _exchange(self, old: Pointer, outgoing: Pointer, written: dict[str, list[str]], properties: dict) -> None:
+        """Put newly written folders in force in place of the outgoing ones."""
+        staying = old.only(lambda value, path: path not in outgoing.folders.get(value, ())).folders
+        folders = {value: staying.get(value, []) + written.get(value, []) for value in staying | written}
+        self._commit(Pointer(old.number + 1, old.columns, folders, old.properties | properties))
 
     def _commit(self, pointer: Pointer) -> None:
-        if self.current().number != pointer.number - 1:
-            raise FileExistsError(f"Another job has written {self.folder.path} in the meantime")
-        self.folder.write_note(POINTER, asdict(pointer))
-        if self.sql_name:
-            layout = self._schema(pointer), self.folder.path, self.spec.partition_column, self._locations(pointer)
-            register_external(self.spark, self.sql_name, *layout)
+        with _publishing:
+            if (before := self.current()).number != pointer.number - 1:
+                raise FileExistsError(f"Another job has written {self.folder.path} in the meantime")
+            self.folder.write_note(POINTER, asdict(pointer))
+            if self._named:
+                self._publish(pointer, before)
+
+    def _publish(self, pointer: Pointer, before: Pointer | None = None) -> None:
+        contents = self._contents(pointer)
+        Folder(self.spark, contents.root).create()
+        self._named.publish(contents, before and self._contents(before))
+        # A job that only opened the table may have been overtaken by its writer.
+        if (latest := self.current()).number != pointer.number:
+            self._publish(latest)

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import LABEL, SCORE
-from txnrisk.operators.revisions import FINDING_ORDER, conclusive, matching, verdicts
-from txnrisk.plans.drift import Batches
+from txnrisk.operators.revisions import FINDING_ORDER, conclusive
 from txnrisk.plans.monitoring import quality_by_batch, with_quality_alert
 from txnrisk.runtime import local_frame, materialize, materialize_measured
 from txnrisk.sources.inputs import read_input, stream_input
-from txnrisk.sources.layout import JUDGED_SCORES, LABELLED_PREDICTIONS, LIVE_QUALITY
+from txnrisk.sources.layout import LABELLED_PREDICTIONS, LIVE_QUALITY, SCORE_COUNTS
 from txnrisk.sources.tables import Namespace
-from txnrisk.streaming.runner import maintain
+from txnrisk.streaming.runner import maintain, maintain_in_steps
+from txnrisk.streaming.score_counts import COUNT_SCHEMA, ScoreFeed, count_differences, netted
 
 KEY = ["transaction_id"]
 QUALITY_SCHEMA = """batch string, n_labelled bigint, n_fraud bigint, pr_auc double, baseline_pr_auc double,
@@ -25,7 +25,8 @@ def start_label_join(
     """Keep a table of predictions with their verdict, whichever of the two comes first and however late.
 
     A stream-stream join could not take a revised verdict back. So both sides are aggregated by transaction: the
-    state holds its verdict and its prediction in each batch, and hands both over whenever either changes.
+    state holds its verdict and its prediction in each batch, and hands both over whenever either changes. A first
+    verdict only adds rows, and a revised one copies no more than the folder that held the old.
     """
     prediction = F.struct("batch", "event_ts", SCORE).alias("prediction")
     finding = F.struct(*FINDING_ORDER, LABEL, "label_source").alias("finding")
@@ -47,25 +48,24 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Keep each batch's average precision and alert current, labelling stored predictions by verdicts alone.
 
-    The state holds each transaction's verdict. A micro-batch looks up the scores of its own transactions, stores
-    them with their labels, and measures again only the batches that they belong to.
+    Average precision needs only how many frauds and clean rows have each score. A micro-batch adds its signed
+    differences to those counts, and measures again the batches that they belong to. It reads no prediction.
     """
-    baseline_name = Batches.of(predictions).baseline_name
-    scored = predictions.where(F.col(SCORE).isNotNull()).select(*KEY, "batch", SCORE)
-    judged, quality = namespace.table(JUDGED_SCORES), namespace.table(LIVE_QUALITY)
-    judged.create(like=scored.selectExpr("*", "1L AS copies", f"0L AS {LABEL}"))
+    counts, quality = namespace.table(SCORE_COUNTS), namespace.table(LIVE_QUALITY)
+    counts.create(like=local_frame(namespace.spark, [], COUNT_SCHEMA), step=-1)
     quality.create(like=local_frame(namespace.spark, [], QUALITY_SCHEMA))
+    scores = ScoreFeed(namespace.spark, f"{quality.folder.path}_scores")
+    baseline_name = scores.catch_up(predictions)
 
-    def apply_batch(batch: DataFrame) -> None:
-        labels = materialize(batch.select(*KEY, LABEL))
-        scores = matching(scored, labels, KEY).groupBy(*scored.columns).agg(F.count("*").alias("copies"))
-        labelled, touched = materialize_measured(scores.join(labels, KEY), F.collect_set("batch").alias("batches"))
-        judged.upsert(labelled)
-        measured = quality_by_batch(judged.read(touched.batches), weight="copies")
+    def apply_step(batch: DataFrame, step: int) -> None:
+        differences, touched = materialize_measured(netted(batch), F.collect_set("batch").alias("batches"))
+        if step > counts.current().properties["step"]:
+            counts.append(differences, condense=netted, step=step)
+        measured = quality_by_batch(counts.read(touched.batches), weight="copies")
         unchanged = quality.read().where(~F.col("batch").isin(touched.batches)).select(*measured.columns)
         quality.replace(with_quality_alert(measured.union(unchanged), baseline_name))
 
-    return maintain(quality, verdicts(findings.select(*KEY, LABEL, *FINDING_ORDER)), apply_batch, every)
+    return maintain_in_steps(counts, count_differences(scores.stream(), findings), apply_step, every)
 
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:

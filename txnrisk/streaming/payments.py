@@ -1,24 +1,24 @@
 """Streams of transactions: storing them, building their features and scoring them as they come."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.columns import DELIVERED_FIELDS, FEATURE_COLUMNS, IDENTIFIERS, SCORE
 from txnrisk.functions.clock import week_start
 from txnrisk.operators.features import with_features
-from txnrisk.operators.refresh import refreshed_features
+from txnrisk.operators.refresh import refreshed_features, weekly_conditions
 from txnrisk.operators.revisions import DELIVERY_ORDER, latest_per_key, matching
 from txnrisk.plans.transactions import loaded_namespace
-from txnrisk.runtime import KEY_ROWS, broadcast_if_small, local_frame, materialize, materialize_measured
+from txnrisk.runtime import KEY_ROWS, broadcast_if_small, local_frame, materialize
 from txnrisk.sources.feature_store import key_properties
 from txnrisk.sources.inputs import stream_input
 from txnrisk.sources.layout import DELIVERED, FEATURES, LIVE_PREDICTIONS, SUPERSEDED, TRANSACTIONS
 from txnrisk.sources.registry import Registry
-from txnrisk.sources.tables import Namespace
+from txnrisk.sources.tables import Namespace, Table
 from txnrisk.streaming.runner import maintain
 
 KEY = ["transaction_id"]
@@ -29,9 +29,24 @@ FEATURE_SCHEMA = """transaction_id bigint, customer_id bigint, event_ts timestam
 LIVE_SCHEMA = f"{FEATURE_SCHEMA}, {SCORE} double, model_version bigint, arrived_at timestamp_ntz, arrival_id bigint"
 
 
-def _newest_so_far(deliveries: DataFrame) -> DataFrame:
+def _newest_so_far(deliveries: DataFrame, **aggregates: Column) -> DataFrame:
     """For each transaction of a micro-batch, its last delivery of all time and the `weeks` that any has put it in."""
-    return latest_per_key(deliveries, KEY, DELIVERY_ORDER, weeks=F.collect_set(week_start("event_ts")))
+    return latest_per_key(deliveries, KEY, DELIVERY_ORDER, weeks=F.collect_set(week_start("event_ts")), **aggregates)
+
+
+def _with_stored_places(deliveries: DataFrame, stored: Table) -> DataFrame:
+    """`_newest_so_far`, with the `stored_places` (`customer_id`, `week`) where a table has ever had the transaction.
+
+    The table's rows pass through the same state once, when they are written. After that, finding an id's place is one
+    lookup in that state, and reads nothing of the table.
+    """
+    places = stored.written_rows().select(*KEY, F.struct("customer_id", _week()).alias("place"))
+    both = deliveries.unionByName(places, allowMissingColumns=True)
+    return _newest_so_far(both, stored_places=F.collect_set("place")).where("arrival_id IS NOT NULL").drop("place")
+
+
+def _week() -> Column:
+    return week_start("event_ts").alias("week")
 
 
 def start_ingest(namespace: Namespace, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -61,9 +76,10 @@ def start_features(namespace: Namespace, transactions: DataFrame, every: str | N
             # The first batch is often the whole backlog, and has nothing stored to be compared with.
             table.replace(with_features(batch).select(*FEATURE_COLUMNS), **keys)
             return
-        # A copy has the time of its original, so only the batch's own weeks can hold that.
-        arrived, found = materialize_measured(batch.distinct(), F.collect_set(week_start("event_ts")).alias("weeks"))
-        unseen = materialize(arrived.join(matching(table.read(found.weeks), arrived, KEY), KEY, "left_anti"))
+        # A copy has the customer and the time of its original, so only the batch's own places can hold that.
+        arrived = materialize(batch.distinct())
+        nearby = table.read(weekly_conditions(arrived.select("customer_id", _week())))
+        unseen = materialize(arrived.join(matching(nearby, arrived, KEY), KEY, "left_anti"))
         table.upsert(materialize(refreshed_features(table.read, unseen)), replaced=unseen)
 
     return maintain(table, transactions, apply_batch, every)
@@ -73,7 +89,8 @@ def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None
     """Score deliveries with the champion, and score again the earlier ones whose history they change.
 
     History is the transaction table, less the rows that deliveries have superseded, with what was delivered so
-    far. Apart from one look for the batch's ids in the transaction table, only the weeks next to a change are read.
+    far. The first run loads the place of every stored id into the stream's state. From then on, a micro-batch reads
+    only the weeks next to a change, and of a week in which it reaches few customers only their pages.
     """
     stored, superseded, table = map(namespace.table, (TRANSACTIONS, SUPERSEDED, LIVE_PREDICTIONS))
     fields = [*KEY, *DELIVERED_FIELDS, *DELIVERY_ORDER]
@@ -87,7 +104,7 @@ def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None
             *DELIVERY_ORDER,
         )
 
-    def read_history(weeks: Sequence[date]) -> DataFrame:
+    def read_history(weeks: Mapping[date, str]) -> DataFrame:
         gone = broadcast_if_small(superseded.read(weeks).select(*KEY), KEY_ROWS)
         undelivered = stored.read(weeks).join(gone, KEY, "left_anti")
         return undelivered.unionByName(table.read(weeks), allowMissingColumns=True).select(*fields)
@@ -95,16 +112,17 @@ def start_scoring(namespace: Namespace, deliveries: DataFrame, every: str | None
     def apply_batch(batch: DataFrame) -> None:
         newest = materialize(batch)
         weeks = newest.select(F.explode("weeks").alias("week")).agg(F.collect_set("week")).first()[0]
-        in_history = stored.read().selectExpr(*IDENTIFIERS, "true AS is_stored")
+        places = weekly_conditions(newest.select(F.inline("stored_places")))
+        in_history = stored.read(places).selectExpr(*IDENTIFIERS, "true AS is_stored")
         streamed = table.read(weeks).selectExpr(*IDENTIFIERS, "false AS is_stored")
         replaced = materialize(matching(in_history.union(streamed), newest, KEY))
         superseded.upsert(replaced.where("is_stored").drop("is_stored"))
-        fresh = refreshed_features(read_history, newest.drop("weeks"), replaced)
+        fresh = refreshed_features(read_history, newest.select(*fields), replaced)
         table.upsert(materialize(scored(fresh.where("arrival_id IS NOT NULL"))), replaced.where("NOT is_stored"))
 
     table.create(like=local_frame(namespace.spark, [], LIVE_SCHEMA))
     superseded.create(like=stored.read().select(*IDENTIFIERS))
-    return maintain(table, _newest_so_far(deliveries.select(*fields)), apply_batch, every)
+    return maintain(table, _with_stored_places(deliveries.select(*fields), stored), apply_batch, every)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,12 +51,23 @@ def maintain(
     State is kept in RocksDB unless the session chooses another store. Each task of an aggregating stream writes
     state files in every micro-batch; `max_tasks` limits their number.
     """
+    return maintain_in_steps(table, stream, lambda rows, _: apply_batch(rows), every, max_tasks)
+
+
+def maintain_in_steps(
+    table: Table,
+    stream: DataFrame,
+    apply_step: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    max_tasks: int | None = None,
+) -> StreamingQuery:
+    """Like `maintain`, for changes that must not be made twice: each micro-batch comes with its ascending number."""
     usual_tasks = shuffle_partitions(stream.sparkSession)
     tasks = {"spark.sql.shuffle.partitions": str(min(max_tasks or usual_tasks, usual_tasks))}
     return (
         _with_settings(stream, STATE_ON_DISK, tasks)
         .writeStream.outputMode("update")
-        .foreachBatch(lambda rows, _: apply_batch(rows))
+        .foreachBatch(apply_step)
         .option("checkpointLocation", f"{table.folder.path}/_progress")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
