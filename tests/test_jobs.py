@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, average_precision, run_sql
@@ -246,12 +247,14 @@ def test_the_weekly_loop_carries_on_with_the_winner_and_ignores_the_future(
             continuous.WeeklyLoop(namespace, history, *labels, "loop", SMALL).run()
     weeks = continuous.WeeklyLoop(namespace, history, *labels, "loop", SMALL).run()
     assert [week.champion_version for week in weeks] == [2, *(week.champion_after for week in weeks[:-1])]
-    assert all(week.retrained == (week.n_drift_alerts > 0 or week.quality_dropped) for week in weeks)
+    assert all(week.retrained == (week.n_alerts > 0) for week in weeks)
     assert 0 < sum(week.promoted for week in weeks) == len(Registry(namespace).models().versions) - 4
-    assert sum(week.n_rows for week in weeks) == namespace.table(PREDICTIONS).read().count() == history.count()
-    assert namespace.table(PREDICTIONS).current().number == 1 + len(weeks)
+    assert weeks[-1].n_rows == namespace.table(PREDICTIONS).read().count() == history.count()
+    assert namespace.table(PREDICTIONS).current().number == len(weeks)
     kinds = dict(namespace.table(METRIC_HISTORY).read().groupBy("metric").count().collect())
-    assert [kinds[name] / (len(weeks) - 1) for name in ("feature_psi", "feature_ks_pvalue")] == [7, 5]
+    assert [kinds[name] / sum(range(len(weeks))) for name in ("feature_psi", "feature_ks_pvalue")] == [7, 5]
+    last_scores = Registry(namespace).models().ensemble(weeks[-1].champion_version).probability()
+    assert namespace.table(PREDICTIONS).read().where(last_scores != F.col(SCORE)).isEmpty()
 
     tables, last_monday = awkward_tables(), datetime(2026, 1, 5)
     tables["txn_arrivals"] = []
@@ -260,9 +263,31 @@ def test_the_weekly_loop_carries_on_with_the_winner_and_ignores_the_future(
     known = tables["stored_label_times"]
     tables["stored_label_times"] = [row for row in known if row["known_at"] and row["known_at"] <= last_monday]
     shorter = continuous.continuous_retraining(spark, write_tables(tmp_path / "shorter", tables), SMALL)
+    shorter = shorter.drop("run_at")
     assert_same_rows(shorter.collect(), [[vars(week)[name] for name in shorter.columns] for week in weeks[:-1]])
 
 
+def test_each_weekly_run_measures_all_weeks_on_the_labels_known_by_then(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(continuous.WeeklyLoop, "_retrain", lambda *_: None)
+    runs = continuous.continuous_retraining(spark, awkward_dir, SMALL, "weekly_loop").collect()
+    stored = spark.table("weekly_loop.metric_history").collect()
+    assert len(runs) > 3 and runs[-1].n_rows == spark.table("weekly_loop.scored_predictions").count()
+    for run in runs:
+        before = f"< TIMESTAMP '{run.run_at}'"
+        known = f"""(
+            SELECT m.* REPLACE (coalesce(v.is_fraud, CASE WHEN known_at {before} THEN m.is_fraud END) AS is_fraud)
+            FROM {shared_sql.MERGED} m LEFT JOIN {shared_sql.verdicts(f"labeled_at {before}")} v USING (transaction_id)
+            LEFT JOIN (SELECT DISTINCT * FROM stored_label_times) USING (transaction_id) WHERE event_ts {before})"""
+        scores = shared_sql.scored_by("champion", shared_sql.batched(shared_sql.featured(known)))
+        metrics = shared_sql.metrics(shared_sql.settled("scores"))
+        expected = run_sql(f"WITH scores AS MATERIALIZED {scores} FROM {metrics}", awkward_dir)
+        assert_same_rows([row[1:] for row in stored if row.run_at == run.run_at], expected)
+        sizes = run_sql(f"SELECT count(*), count(is_fraud), count(*) FILTER (is_fraud = 1) FROM {known}", awkward_dir)
+        assert [(run.n_rows, run.n_labelled, run.n_fraud)] == sizes
+        fired = [metric for _, metric, *_, alert in expected if alert != "ok"]
+        assert (run.n_alerts, run.n_feature_alerts) == (len(fired), fired.count("feature_psi"))
+
+
 def test_commands_hand_over_through_the_namespace(namespace, awkward_dir, capsys):
     def run(*words):
         cli.main(["--namespace", namespace.folder.path, *words])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from txnrisk.operators.boosting import BoostingParams
 from txnrisk.operators.revisions import last_deliveries
 from txnrisk.plans import (
+    calibration,
     dashboard,
     features,
     late_labels,
@@ -21,6 +22,7 @@ from txnrisk.plans import (
     monitoring,
     promotion,
     recurring,
+    rollout,
     scoring,
     training,
     transactions,
@@ -127,6 +129,18 @@ def compare(namespace: Namespace, args: Arguments) -> object:
     return promotion.gate_registered_challenger(namespace, examples.holdout)
 
 
+@command("--run-id")
+def roll_out(namespace: Namespace, args: Arguments) -> object:
+    """Gate the registered challenger and, if it wins, replace the live predictions and metrics with its own."""
+    return rollout.roll_out(namespace, _transactions(namespace), args.run_id)
+
+
+@command()
+def recalibrate(namespace: Namespace, args: Arguments) -> object:
+    """Learn and store the correction that turns the champion's scores into fraud probabilities."""
+    return {"model_version": calibration.calibrate_champion(namespace, _transactions(namespace))}
+
+
 @command("--data")
 def import_models(namespace: Namespace, args: Arguments) -> None:
     """Start the registry from the one among the input tables, which must then stay where they are."""

@@ -16,7 +16,7 @@ from txnrisk.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from txnrisk.functions.statistics import double_sql, total
 from txnrisk.operators.ensemble import Node
 from txnrisk.operators.quantiles import value_counts
-from txnrisk.runtime import collect_small, concurrently, local_frame, materialize
+from txnrisk.runtime import collect_small, concurrently, local_frame, materialize, materialize_measured
 
 # A bin number is one byte, and bin 0 is for null.
 MAX_BINS = 255
@@ -24,6 +24,7 @@ MAX_BINS = 255
 # A model lists every text that it was trained on, so their number is checked before they are fetched.
 MAX_TEXTS_SETTING = "spark.txnrisk.maxModelTexts"
 DEFAULT_MAX_TEXTS = 1_000_000
+MAX_TEXT_BYTES = 128 << 20
 
 # Quantiles are read off counts on a logarithmic grid with steps of about 1.6%, which spans every double.
 GRID_STEPS = 64
@@ -147,6 +148,9 @@ def _text_bins(texts: DataFrame, resolution: Resolution) -> dict[str, dict[str,
     by_label = (total(F.when(F.col(LABEL) == label, F.col("n"))) for label in (0, 1))
     counted = texts.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(*by_label)
     limit = int(texts.sparkSession.conf.get(MAX_TEXTS_SETTING, str(DEFAULT_MAX_TEXTS)))
+    counted, size = materialize_measured(counted, total(F.octet_length("value")).alias("n_bytes"))
+    if size.n_bytes > MAX_TEXT_BYTES:
+        raise ValueError(f"Expected at most {MAX_TEXT_BYTES:,} bytes of different texts, not {size.n_bytes:,}")
     sizes = {name: {} for name in TEXT_INPUTS}
     for name, text, *counts in sorted(collect_small(counted, limit)):
         sizes[name][text] = counts

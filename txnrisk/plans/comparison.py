@@ -12,7 +12,7 @@ from txnrisk.operators.ensemble import TreeEnsemble
 from txnrisk.operators.features import with_features, with_weekly_batch
 from txnrisk.operators.ranking import compare_scores, ranking_quality
 from txnrisk.operators.split import time_split
-from txnrisk.plans.datasets import labelled, read_labels
+from txnrisk.plans.datasets import labelled
 from txnrisk.plans.features import LOOKBACK, featured_history
 from txnrisk.runtime import collect_small, concurrently, local_frame, materialize
 from txnrisk.sources.inputs import read_input
@@ -22,12 +22,16 @@ TREES_PER_STEP = 20
 
 
 def featured_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """The newest fifth of the labelled history with its features, and its size.
+    """`holdout_of` the input history."""
+    return holdout_of(read_input(spark, data_dir, "card_transactions"))
+
+
+def holdout_of(transactions: DataFrame) -> tuple[DataFrame, int]:
+    """The newest fifth of the labelled transactions with its features, and its size.
 
     Features are built only from a week before the holdout on, as nothing older can affect them.
     """
-    transactions = read_input(spark, data_dir, "card_transactions")
-    split = time_split(read_labels(spark, data_dir))
+    split = time_split(labelled(transactions).select("transaction_id", "event_ts", LABEL).distinct())
     if split.last_time is not None:
         transactions = transactions.where(F.col("event_ts") >= time_literal(split.last_time - LOOKBACK))
     return labelled(with_features(transactions)).where(~split.is_train), split.n_holdout

@@ -108,6 +108,13 @@ def measure(drifting: Batches, judged: Batches) -> tuple[DataFrame, DataFrame]:
     return psi.union(ks).union(quality_rows(quality, judged.baseline_name)), quality
 
 
+def store_metrics(
+    namespace: Namespace, metrics: DataFrame, baseline_name: str | None, checked_at: datetime | None = None
+) -> None:
+    """Replace the metrics table, and record which baseline its rows compare with."""
+    namespace.table(METRICS).replace(_stamped(metrics, checked_at), baseline=baseline_name)
+
+
 def keep_metrics(namespace: Namespace, metrics: DataFrame, run_at: datetime) -> None:
     """Add a run's metric rows to the history, in place of those of an earlier attempt."""
     history, rows = namespace.table(METRIC_HISTORY), metrics.select(time_literal(run_at).alias("run_at"), "*")
@@ -129,7 +136,7 @@ def run_monitor(
     """
     batches = Batches.of(predictions, _or_last_baseline(namespace, baseline_name) if keep_baseline else baseline_name)
     metrics, quality = measure(batches, batches)
-    namespace.table(METRICS).replace(_stamped(metrics, checked_at), baseline=batches.baseline_name)
+    store_metrics(namespace, metrics, batches.baseline_name, checked_at)
     return _report(namespace, batches, quality)
 
 

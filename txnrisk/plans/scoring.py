@@ -37,12 +37,23 @@ class ScoringResult:
     batches: list[dict]
 
 
-def store_predictions(namespace: Namespace, transactions: DataFrame) -> ScoringResult:
-    """Score transactions with the champion and replace the predictions table with them, in weekly batches."""
+def _champion_scores(models: Models) -> dict[str, Column]:
+    return {SCORE: models.champion().probability(), "model_version": F.lit(models.champion_version).cast("long")}
+
+
+def _as_stored(scored: DataFrame, table: Table) -> DataFrame:
+    return scored.select(*PREDICTION_COLUMNS, *{"model_version"} & table.current().columns.keys())
+
+
+def store_predictions(namespace: Namespace, transactions: DataFrame, with_version: bool = False) -> ScoringResult:
+    """Score transactions with the champion and replace the predictions table with them, in weekly batches.
+
+    With `with_version`, each row names its `model_version`, and so do the rows that later jobs add or rescore.
+    """
     models = Registry(namespace).models()
-    scored = with_features(transactions).withColumn(SCORE, models.champion().probability())
-    table = namespace.table(PREDICTIONS)
-    table.replace(with_weekly_batch(scored, transactions).select(*PREDICTION_COLUMNS))
+    scored = with_weekly_batch(with_features(transactions), transactions).withColumns(_champion_scores(models))
+    table, columns = namespace.table(PREDICTIONS), [*PREDICTION_COLUMNS, *["model_version"] * with_version]
+    table.replace(scored.select(*columns), model_version=models.champion_version)
 
     sizes = table.read().groupBy("batch").agg(F.count("*").alias("n_rows"), F.avg(SCORE).alias("mean_score"))
     result = ScoringResult(models.champion_version, [row.asDict() for row in sorted(collect_small(sizes))])
@@ -55,11 +66,9 @@ def append_batch(namespace: Namespace, transactions: DataFrame, batch: str) -> N
 
     An earlier batch of that name is replaced, so a retry adds no duplicates.
     """
-    score = Registry(namespace).models().champion().probability()
-    scored = with_features(transactions).withColumns(
-        {SCORE: score, LABEL: F.lit(None).cast("long"), "batch": F.lit(batch)}
-    )
-    namespace.table(PREDICTIONS).replace_where(F.col("batch") == batch, scored.select(*PREDICTION_COLUMNS), [batch])
+    table, scores = namespace.table(PREDICTIONS), _champion_scores(Registry(namespace).models())
+    scored = with_features(transactions).withColumns({**scores, LABEL: F.lit(None).cast("long"), "batch": F.lit(batch)})
+    table.replace_where(F.col("batch") == batch, _as_stored(scored, table), [batch])
 
 
 def refresh_predictions(namespace: Namespace) -> DataFrame:
@@ -78,13 +87,12 @@ def refresh_predictions(namespace: Namespace) -> DataFrame:
     fresh = refreshed_features(
         lambda nearby: transactions.read(nearby).withColumn("cause", F.lit("history")), materialize(corrected), places
     )
-    score = Registry(namespace).models().champion().probability()
-    fresh = materialize(fresh.withColumns({SCORE: score, "batch": batch}))
+    fresh = materialize(fresh.withColumns({**_champion_scores(Registry(namespace).models()), "batch": batch}))
 
     touched = [name for (name,) in collect_small(fresh.select("batch").union(places.select(batch)).distinct())]
     stale = materialize(matching(table.read(touched), fresh, key).select(*key, "batch", SCORE, LABEL))
     rescored = fresh.join(stale.drop("batch").toDF(*key, "old_probability", "old_label"), key, "left")
-    table.upsert(rescored.withColumn(LABEL, F.coalesce("old_label", LABEL)).select(*PREDICTION_COLUMNS), stale)
+    table.upsert(_as_stored(rescored.withColumn(LABEL, F.coalesce("old_label", LABEL)), table), stale)
     unscored.replace(places.limit(0))
     moved = rescored.where(F.abs(F.col(SCORE) - F.col("old_probability")) > SCORE_TOLERANCE)
     return moved.select("transaction_id", "old_probability", F.col(SCORE).alias("new_probability"), "cause")
@@ -95,7 +103,8 @@ def _renumber_weeks(predictions: Table, batch: Column) -> None:
     rows, is_weekly = predictions.read(), F.col("batch").rlike(rf"^{WEEKLY_BATCH_PREFIX}[\d-]+$")
     probe = rows.where(is_weekly).select((F.col("batch") == batch).alias("is_right")).first()
     if probe and not probe.is_right:
-        predictions.replace(rows.withColumn("batch", F.when(is_weekly, batch).otherwise(F.col("batch"))))
+        renamed = rows.withColumn("batch", F.when(is_weekly, batch).otherwise(F.col("batch")))
+        predictions.replace(renamed, **predictions.current().properties)
 
 
 def rescore_stale(namespace: Namespace, deliveries: DataFrame) -> DataFrame:
