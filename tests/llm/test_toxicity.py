@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
-from txnrisk.llm.block_max import DECIMALS, BlockMaxIndex
-from txnrisk.llm.queries import read_table, toxicity_scores
+from txnrisk.llm.block_max import DECIMALS, BlockMaxIndex, stacked
+from txnrisk.llm.queries import read_table, toxicity_model, toxicity_scores
 from txnrisk.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, tf_idf, with_toxicity
 
 LABELS = "doc_id long, toxic int"
@@ -21,13 +23,17 @@ COUNTS = st.dictionaries(st.integers(0, 7), st.integers(1, 3), min_size=1, max_s
 def test_the_index_finds_exactly_the_best_of_all_cosines(examples, query, k, block_size):
     idf = np.linspace(1, 3, 8)
 
+    def unit(counts):
+        row = tf_idf(stacked([tuple(np.array(sorted(counts.items())).T)], 8), idf)
+        return row.columns, row.values
+
     def dense(counts):
-        return np.bincount(*tf_idf(counts, idf), minlength=8)
+        return np.bincount(*unit(counts), minlength=8)
 
     cosines = [(dense(example) @ dense(query)).round(DECIMALS) for example in examples]
     expected = sorted((-cosine, row) for row, cosine in enumerate(cosines) if cosine > 0)[:k]
-    index = BlockMaxIndex([tf_idf(example, idf) for example in examples], 8, block_size)
-    rows, scores = index.search(tf_idf(query, idf), k)
+    index = BlockMaxIndex([unit(example) for example in examples], 8, block_size)
+    rows, scores = index.search(unit(query), k)
     assert rows.tolist() == [row for _, row in expected]
     assert scores == pytest.approx([-cosine for cosine, _ in expected])
 
@@ -41,6 +47,37 @@ def test_held_out_documents_get_accurate_and_calibrated_scores(spark, largest_sa
     assert score.mean() == pytest.approx(toxic.mean(), abs=0.015)
 
 
+def plain_terms(text):
+    words = re.findall(r"\w+", text.lower())
+    counts = Counter(words + [word[:size] + "*" for size in (3, 5, 7) for word in words if len(word) >= size])
+    return counts + Counter(term + "+" for term, count in counts.items() if count >= 3)
+
+
+def test_neighbours_equal_a_dense_search_over_every_word_of_the_examples(spark, larger_sample_dir):
+    docs = read_table(spark, larger_sample_dir, "documents").select("doc_id", "text")
+    docs = docs.union(table(spark, [(-1, "«The»—AND…of é_1")]))
+    model, texts = toxicity_model(spark, docs, larger_sample_dir), dict(docs.collect())
+    numbers = {term: number for number, term in enumerate(model.vocabulary.terms.to_pylist())}
+    counts = {doc_id: plain_terms(text) for doc_id, text in texts.items()}
+    assert {term for doc_id in model.example_ids for term in counts[doc_id] if term[-1] not in "*+"} <= numbers.keys()
+    frequencies = Counter(term for terms in counts.values() for term in terms)
+    emphasis = model.weights / [1 + np.log((1 + len(texts)) / (1 + frequencies[term])) for term in numbers]
+    assert np.isclose(emphasis, 1).mean() > 0.99 and emphasis.min() > 1 - 1e-9
+
+    def unit(doc_id):
+        known, vector = counts[doc_id].keys() & numbers.keys(), np.zeros(len(numbers))
+        vector[[numbers[term] for term in known]] = 1 + np.log([counts[doc_id][term] for term in known])
+        return vector * model.weights / (np.linalg.norm(vector * model.weights) or 1)
+
+    examples = np.array([unit(doc_id) for doc_id in model.example_ids]).T.copy()
+    for doc in with_toxicity(docs, model).select("doc_id", "neighbours").collect():
+        query = unit(doc.doc_id)
+        cosines = dict(zip(model.example_ids, query[query > 0] @ examples[query > 0]))
+        best = sorted((cosine for cosine in cosines.values() if cosine > 0), reverse=True)[:10]
+        assert [neighbour.similarity for neighbour in doc.neighbours] == pytest.approx(best, abs=1e-9)
+        assert [cosines[neighbour.doc_id] for neighbour in doc.neighbours] == pytest.approx(best, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     rng = random.Random(0)
@@ -57,7 +94,8 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark, corpus):
 
     scored = with_toxicity(docs, model).collect()
     assert [row.score > 0.7 for row in scored] == [False] * 3 + [True] * 4
-    assert len({row.score for row in scored}) == 2
+    assert scored[0].score == scored[1].score and len({row.score for row in scored[4:]}) == 1
+    assert len(scored[2].neighbours) == 10
     assert {row.fields for row in scored} == {"fields"}
     assert scored[0].neighbours == [] and "quorb" in scored[3].terms
     similarities = [neighbour.similarity for neighbour in scored[3].neighbours]

@@ -1,61 +1,96 @@
-"""Exact top-k search by dot product in a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact top-k search by cosine in a block-max inverted index (Ding and Suel, 2011)."""
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from txnrisk.llm.arrays import ranges, run_offsets
+from txnrisk.llm.arrays import offsets_of, ranges
+from txnrisk.llm.csr import Csr
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 512
+# A term that more than this share of the vectors have gets a weight for each of them instead of a long list.
+DENSE_SHARE = 1 / 16
+SHORT_LIST = 16
 # Scores are compared at this many decimals, so that the order of a sum cannot break a tie.
 DECIMALS = 10
+_POSITION_BITS = 28
+_LAST_POSITION = (1 << _POSITION_BITS) - 1
 
-# Distinct term numbers and their positive weights.
+# Distinct term numbers and their positive weights, of length one together.
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
+def stacked(vectors: Sequence[SparseVector], n_terms: int) -> Csr:
+    """The matrix with these rows."""
+    terms = np.concatenate([np.zeros(0, np.int64), *(terms for terms, _ in vectors)])
+    weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
+    return Csr(offsets_of([len(terms) for terms, _ in vectors]), terms, weights, n_terms)
+
+
+class _Block:
+    """The posting lists of some consecutive vectors, and each term's greatest weight among them."""
+
+    def __init__(self, vectors: Csr, first: int, is_dense: np.ndarray):
+        self.positions = first + np.arange(vectors.n_rows)
+        self.maxima = np.zeros(vectors.n_columns, np.float32)
+        np.maximum.at(self.maxima, vectors.columns, np.nextafter(vectors.values.astype(np.float32), np.inf))
+        self._dense = vectors.dense_columns(is_dense).T
+        lists = vectors.only(~is_dense[vectors.columns]).transposed()
+        self._offsets, self._rows = lists.offsets.astype(np.int32), lists.columns.astype(np.int32)
+        self._weights = lists.values
+
+    def scores(self, dense: np.ndarray, sparse: Csr) -> np.ndarray:
+        """The dot products of all the block's vectors with queries that are given in these two parts."""
+        scores, starts = dense @ self._dense, self._offsets[sparse.columns]
+        lengths = self._offsets[1:][sparse.columns] - starts
+        listed = np.flatnonzero(lengths)
+        lengths, postings = lengths[listed], ranges(starts[listed], lengths[listed])
+        cells = np.repeat(sparse.row_numbers()[listed] * len(self.positions), lengths) + self._rows[postings]
+        np.add.at(scores.reshape(-1), cells, np.repeat(sparse.values[listed], lengths) * self._weights[postings])
+        return scores
+
+
 class BlockMaxIndex:
-    """Posting lists cut into *segments*, one per term and block of consecutive vectors, that know their maximum.
+    """Posting lists cut into blocks of consecutive vectors, which know the maximum of each term.
 
-    Summing a query's segment maxima bounds the score of everything in a block. Blocks are scored best bound first,
-    and those that cannot beat the k-th best score so far are never read.
+    Summing a query's maxima bounds the score of everything in a block. A query visits blocks best bound first, and
+    never reads those that cannot beat its k-th best score so far. Queries that visit one block are scored together.
     """
 
     def __init__(self, vectors: Sequence[SparseVector], n_terms: int, block_size: int = BLOCK_SIZE):
-        terms = np.concatenate([np.zeros(0, np.int64), *(terms for terms, _ in vectors)])
-        order = np.argsort(terms, kind="stable")
-        self._rows = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])[order]
-        self._weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])[order]
-        self._n_blocks = len(vectors) // block_size + 1
-
-        cuts = run_offsets(terms[order] * self._n_blocks + self._rows // block_size)
-        self._starts, self._lengths = cuts[:-1], np.diff(cuts)
-        self._blocks = self._rows[self._starts] // block_size
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
-        self._first_segment = np.searchsorted(terms[order][self._starts], np.arange(n_terms + 1))
+        matrix = stacked(vectors, n_terms)
+        n_having = np.bincount(matrix.columns, minlength=n_terms)
+        self._is_dense = n_having > max(DENSE_SHARE * len(vectors), SHORT_LIST)
+        self._blocks = [
+            _Block(matrix.rows(first, min(first + block_size, len(vectors))), first, self._is_dense)
+            for first in range(0, len(vectors), block_size)
+        ]
 
     def search(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the positions and scores of the `k` best vectors that share a term. Earlier ones win ties."""
-        terms, weights = query
-        n_segments = self._first_segment[terms + 1] - self._first_segment[terms]
-        segments, factors = ranges(self._first_segment[terms], n_segments), np.repeat(weights, n_segments)
-        blocks = self._blocks[segments]
-        bounds = np.bincount(blocks, factors * self._maxima[segments], self._n_blocks).round(DECIMALS)
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        rows, scores, wave = np.zeros(0, np.int64), np.zeros(0), 2
-        while len(waiting):
-            is_open = np.zeros(self._n_blocks, bool)
-            is_open[waiting[:wave]] = True
-            opened = is_open[blocks]
-            lengths = self._lengths[segments[opened]]
-            postings = ranges(self._starts[segments[opened]], lengths)
-            found, slots = np.unique(self._rows[postings], return_inverse=True)
-            sums = np.bincount(slots, np.repeat(factors[opened], lengths) * self._weights[postings]).round(DECIMALS)
-
-            rows, scores = np.concatenate([rows, found]), np.concatenate([scores, sums])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, waiting, wave = rows[best], scores[best], waiting[wave:], 4 * wave
-            if len(rows) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return rows, scores
+        positions, scores = self.search_all(stacked([query], len(self._is_dense)), k)
+        return positions[positions >= 0], scores[positions >= 0]
+
+    def search_all(self, queries: Csr, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """`search` for each row of a matrix. A row with fewer results is filled up with position -1 and score 0."""
+        dense, sparse = queries.dense_columns(self._is_dense), queries.only(~self._is_dense[queries.columns])
+        rows, bounds = queries.row_numbers(), np.zeros((len(self._blocks), queries.n_rows))
+        for bound, block in zip(bounds, self._blocks):
+            bound += np.bincount(rows, queries.values * block.maxima[queries.columns], queries.n_rows)
+
+        # A result is one number, its rounded score and then its position, so that the greatest are the best.
+        best = np.zeros((queries.n_rows, k), np.int64)
+        for visited in np.argsort(-bounds, axis=0, kind="stable"):
+            bound = bounds[visited, np.arange(queries.n_rows)]
+            may_gain = (bound > 0) & (_rounded(bound) >= best.min(axis=1) >> _POSITION_BITS)
+            for number in np.unique(visited[may_gain]):
+                block, asking = self._blocks[number], np.flatnonzero(may_gain & (visited == number))
+                scores = block.scores(dense[asking], sparse.take(asking))
+                found = (_rounded(scores) << _POSITION_BITS | _LAST_POSITION - block.positions) * (scores > 0)
+                best[asking] = np.partition(np.hstack([best[asking], found]), -k, axis=1)[:, -k:]
+        best = np.sort(best, axis=1)[:, ::-1]
+        return np.where(best > 0, ~best & _LAST_POSITION, -1), (best >> _POSITION_BITS) / 10**DECIMALS
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores * 10**DECIMALS).astype(np.int64)

@@ -1,4 +1,4 @@
-"""Sparse integer matrices in compressed rows, with Gustavson's (1978) row-by-row product and transposition."""
+"""Sparse matrices in compressed rows, with Gustavson's (1978) transposition and row-by-row product of integers."""
 
 from dataclasses import dataclass
 
@@ -36,6 +36,23 @@ class Csr:
         offsets = self.offsets[start : end + 1] - stored.start
         return Csr(offsets, self.columns[stored], self.values[stored], self.n_columns)
 
+    def take(self, rows: np.ndarray) -> "Csr":
+        """The matrix of any rows."""
+        sizes = np.diff(self.offsets)[rows]
+        stored = ranges(self.offsets[rows], sizes)
+        return Csr(offsets_of(sizes), self.columns[stored], self.values[stored], self.n_columns)
+
+    def only(self, is_kept: np.ndarray) -> "Csr":
+        """The matrix with only some of its stored values."""
+        return Csr(offsets_of(is_kept)[self.offsets], self.columns[is_kept], self.values[is_kept], self.n_columns)
+
+    def dense_columns(self, is_wanted: np.ndarray) -> np.ndarray:
+        """Some of the columns as a dense matrix."""
+        wanted, stored = np.flatnonzero(is_wanted), self.only(is_wanted[self.columns])
+        dense = np.zeros((self.n_rows, len(wanted)), self.values.dtype)
+        dense[stored.row_numbers(), np.searchsorted(wanted, stored.columns)] = stored.values
+        return dense
+
     def transposed(self) -> "Csr":
         """Columns as rows."""
         order = np.argsort(self.columns, kind="stable")

@@ -74,19 +74,6 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def shipped(spark: SparkSession, model: T) -> Callable[[], T]:
-    """Broadcast a model of bounded size, and return a function that gives it to a task. A worker unpacks it once."""
-    parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(model)})
-
-    def unpacked() -> T:
-        contents = parcel.value
-        if "model" not in contents:
-            contents["model"] = cloudpickle.loads(contents["packed"])
-        return contents["model"]
-
-    return unpacked
-
-
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and idle ones count against their executor."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -114,16 +101,23 @@ def per_task(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> C
     return run
 
 
-def per_row(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
-    """Turn a function of plain values into one of columns, which are passed in Arrow batches.
+def per_batch(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+    """Turn a function of Arrow arrays into one of columns. It reaches the tasks `per_task`."""
+    run = per_task(spark, lambda batches: (function(*columns) for columns in batches))
 
-    The function is `shipped` with whatever model it refers to.
-    """
-    fetch, result_type = shipped(spark, function), DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return run(columns if isinstance(columns, tuple) else (columns,) for columns in batches)
+
+    return F.arrow_udf(apply, returns)
+
+
+def per_row(spark: SparkSession, function: Callable[..., Any], returns: str) -> Callable[..., Column]:
+    """Like `per_batch`, for a function of plain values. In a text, bytes that are not UTF-8 arrive as U+FFFD."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+    return per_batch(spark, lambda *columns: pa.array(map(function, *map(_values, columns)), arrow_type), returns)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        call = fetch()
-        return pa.array([call(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
 
-    return F.arrow_udf(apply, result_type)
+def _values(column: pa.Array) -> Iterator[Any]:
+    if not pa.types.is_string(column.type):
+        return (value.as_py() for value in column)
+    return (value.as_py().decode(errors="replace") if value.is_valid else None for value in column.cast(pa.binary()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnrisk.llm.arrays import text_slices
-from txnrisk.llm.frames import shipped
+from txnrisk.llm.frames import per_task
 
 SEQUENCE_TOKENS = 1024
 ID_TYPE = np.dtype("<u4")
@@ -105,15 +105,15 @@ def tokenized_pieces(
     `tokenizer_path` names a `tokenizers` JSON file where the application starts; executors get it by broadcast.
     Returns per piece the document's id, `start` (its ids before the piece), `length`, `ids` (little-endian
     unsigned 32-bit integers) and `doc_tokens`. A null or empty text is the end id alone. Every row is a document,
-    also if its id is null or repeated. Other columns are ignored.
+    also if its id is null or repeated. Bytes that are not UTF-8 are read as U+FFFD. Other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        encoder = shipped(docs.sparkSession, Encoder(file.read()))
+        encoder = Encoder(file.read())
     width, ending = ID_TYPE.itemsize, np.array([end_id], ID_TYPE).tobytes()
     names = ["id", "start", "length", "ids", "doc_tokens"]
 
     def pieces_of(text: str) -> Iterator[tuple[int, int, bytes, int]]:
-        ids = encoder().encode(text).tobytes() + ending
+        ids = encoder.encode(text).tobytes() + ending
         for start in range(0, len(ids) // width, max_tokens):
             piece = ids[start * width : (start + max_tokens) * width]
             yield start, len(piece) // width, piece, len(ids) // width
@@ -126,6 +126,6 @@ def tokenized_pieces(
                 rows, *columns = map(pa.array, zip(*pieces))
                 yield pa.record_batch([batch["id"].take(rows), *columns], names)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long"
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(per_task(docs.sparkSession, cut), schema).withColumnRenamed("id", id_col)

@@ -1,37 +1,36 @@
 """Toxicity scores from a text's nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, a text's neighbours share its topic and not its tone. So, as is usual for nearest-neighbour text
-classifiers, vectors use only the terms that the labels show to matter. Terms are words, stems (`abc*`, their first
-letters, which suits any language), and marks for either being used repeatedly (`abc*+`), since a cosine ignores
-sheer amount. Document frequencies come from the whole corpus.
+Every word of the indexed examples is a term. With plain weights, though, a text's neighbours share its topic and not
+its tone. So a term's inverse document frequency, from the whole corpus, is multiplied by an *emphasis* that is learnt
+from the labels. Stems and marks of repetition are further terms wherever the labels give them any.
 
 The examples sit in a block-max inverted index that every task holds, so scoring shuffles nothing. Neighbours vote
 with a weight that falls with their distance, and a logistic curve, fitted to each example's vote without itself,
 turns the vote into a probability.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from txnrisk.llm.block_max import BlockMaxIndex, SparseVector
-from txnrisk.llm.frames import content_key, per_row, with_fields
-from txnrisk.runtime import collect_small, materialize_measured, staged
+from txnrisk.llm.arrays import offsets_of
+from txnrisk.llm.block_max import BlockMaxIndex, stacked
+from txnrisk.llm.csr import Csr
+from txnrisk.llm.frames import content_key, per_batch, per_task, release_memory, with_fields
+from txnrisk.llm.terms import Vocabulary, all_terms
+from txnrisk.runtime import staged
 
 THRESHOLD = 0.7
-STEM_LETTERS = (3, 5, 7)
-REPEATED_FROM = 3
-NOMINATION_SHARE = 0.25
-COUNTED_TERMS = 400_000
+BYTES_PER_POSTING = 8
+QUERIES_AT_ONCE = 1_024
 VOTE_DECIMALS = 3
 
-_WORD = re.compile(r"\w+")
 _VERDICT = "score double, terms array<string>, neighbours array<struct<doc_id long, similarity double, toxic int>>"
 
 
@@ -39,60 +38,32 @@ _VERDICT = "score double, terms array<string>, neighbours array<struct<doc_id lo
 class ToxicitySettings:
     """What is learnt from, and how many neighbours vote.
 
-    `max_examples` and `max_postings` bound the labelled rows that are used and the entries of their index; beyond
-    them, examples are sampled by hash. A term must be commoner in toxic examples, with a likelihood-ratio statistic
-    of at least `min_evidence` (15.1 is p = 0.0001). Each toxic example nominates its `terms_per_example` strongest,
-    out of at most `max_terms`.
+    `max_examples` bounds the labelled rows from which emphasis and calibration are learnt. `max_postings` bounds those
+    that are indexed, reckoning a posting for every 8 bytes; both labels get equal room. Beyond either, rows are sampled
+    by hash. A term is emphasised, up to `max_emphasis` times, if its likelihood-ratio statistic against the labels is
+    at least `min_evidence` (15.1 is p = 0.0001).
     """
 
     n_neighbours: int = 10
     max_examples: int = 200_000
-    max_postings: int = 2_000_000
-    max_terms: int = 50_000
+    max_postings: int = 1_000_000
     min_evidence: float = 15.1
-    terms_per_example: int = 16
+    max_emphasis: float = 1_000.0
 
 
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
-
-
-def _term_counts(words: list[str]) -> Counter[str]:
-    counts = Counter(words)
-    for letters in STEM_LETTERS:
-        counts.update([word[:letters] + "*" for word in words if len(word) >= letters])
-    counts.update([term + "+" for term, count in counts.items() if count >= REPEATED_FROM])
-    return counts
-
-
-class Vocabulary:
-    """Numbered terms, and their counts in a text."""
-
-    def __init__(self, terms: Sequence[str]):
-        self.terms = sorted(terms)
-        self._numbers = {term: number for number, term in enumerate(self.terms)}
-        self._openings = {term.rstrip("*+")[: STEM_LETTERS[0]] for term in self.terms}
-
-    def counts(self, text: str | None) -> dict[int, int]:
-        """How often each term occurs, by its number."""
-        letters, openings = STEM_LETTERS[0], self._openings
-        counts = _term_counts([word for word in _words(text) if word[:letters] in openings])
-        return {self._numbers[term]: counts[term] for term in counts.keys() & self._numbers.keys()}
-
-
-def tf_idf(counts: dict[int, int], idf: np.ndarray) -> SparseVector:
-    """The unit vector of logarithmic term frequencies times inverse document frequencies."""
-    terms = np.array(sorted(counts), np.int64)
-    weights = (1 + np.log([counts[term] for term in terms.tolist()])) * idf[terms]
-    return terms, weights / np.linalg.norm(weights)
+def tf_idf(counts: Csr, weights: np.ndarray) -> Csr:
+    """Unit rows of logarithmic term frequencies times the terms' weights."""
+    rows, values = counts.row_numbers(), (1 + np.log(counts.values)) * weights[counts.columns]
+    return replace(counts, values=values / np.sqrt(np.bincount(rows, values**2))[rows])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, and the curve from their votes to a probability."""
+    """The indexed examples, and the curve from their votes to a probability. `is_telling` marks toxic terms."""
 
     vocabulary: Vocabulary
-    idf: np.ndarray
+    weights: np.ndarray
+    is_telling: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     labels: np.ndarray
@@ -101,26 +72,37 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
-    def neighbours(self, counts: dict[int, int], without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The positions and cosines of the nearest examples, leaving out the one whose id is `without`."""
-        if not counts:
-            return np.zeros(0, np.int64), np.zeros(0)
-        rows, cosines = self.index.search(tf_idf(counts, self.idf), self.n_neighbours + (without is not None))
-        kept = np.flatnonzero(self.example_ids[rows] != without)[: self.n_neighbours]
-        return rows[kept], cosines[kept]
-
-    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+    def verdicts(self, texts: pa.Array) -> pa.Array:
+        """Each text's score, and as evidence its telling terms and its neighbours."""
+        parts = []
+        for _, counts, positions, cosines in self._searched(texts, self.n_neighbours):
+            scores = 1 / (1 + np.exp(-self.slope * self._votes(positions, cosines) - self.intercept))
+            telling, is_found = counts.only(self.is_telling[counts.columns]), positions >= 0
+            terms = pa.ListArray.from_arrays(telling.offsets, self.vocabulary.terms.take(telling.columns))
+            fields = self.example_ids[positions[is_found]], cosines[is_found], self.labels[positions[is_found]]
+            found = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "toxic"])
+            neighbours = pa.ListArray.from_arrays(offsets_of(is_found.sum(axis=1)), found)
+            parts.append(pa.StructArray.from_arrays([scores, terms, neighbours], ["score", "terms", "neighbours"]))
+        return pa.concat_arrays(parts)
+
+    def votes_of_others(self, texts: pa.Array, own_ids: pa.Array) -> pa.Array:
+        """The vote on each example by its neighbours other than itself."""
+        votes = []
+        for first, _, positions, cosines in self._searched(texts, self.n_neighbours + 1):
+            is_other = np.append(self.example_ids, 0)[positions] != own_ids.to_numpy()[first:][: len(cosines), None]
+            votes.append(self._votes(positions, cosines * (is_other & (is_other.cumsum(axis=1) <= self.n_neighbours))))
+        return pa.array(np.concatenate(votes))
+
+    def _searched(self, texts: pa.Array, k: int) -> Iterator[tuple[int, Csr, np.ndarray, np.ndarray]]:
+        for first, counts in self.vocabulary.counts(texts):
+            for start in range(0, counts.n_rows, QUERIES_AT_ONCE):
+                some = counts.rows(start, min(start + QUERIES_AT_ONCE, counts.n_rows))
+                yield first + start, some, *self.index.search_all(tf_idf(some, self.weights), k)
+
+    def _votes(self, positions: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """The toxic share of the votes, each weighing its squared cosine. The base rate has one full vote."""
-        weights = cosines**2
-        return float((weights @ self.labels[rows] + self.base_rate) / (weights.sum() + 1))
-
-    def verdict(self, text: str | None) -> tuple:
-        """A text's score, and as evidence its terms and its neighbours."""
-        counts = self.vocabulary.counts(text)
-        rows, cosines = self.neighbours(counts)
-        score = 1 / (1 + np.exp(-self.slope * self.vote(rows, cosines) - self.intercept))
-        neighbours = zip(self.example_ids[rows].tolist(), cosines.tolist(), self.labels[rows].tolist())
-        return score, [self.vocabulary.terms[term] for term in sorted(counts)], list(neighbours)
+        toxic = (cosines**2 * np.append(self.labels, 0)[positions]).sum(axis=1)
+        return (toxic + self.base_rate) / ((cosines**2).sum(axis=1) + 1)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -131,70 +113,77 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return staged(labelled.groupBy("key", "toxic").agg(F.min("id").alias("id"), F.first("text").alias("text")))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples of each label a term occurs, summed within the task as far as memory allows."""
-    by_label = (Counter(), Counter())
+def _indexed(examples: DataFrame, max_postings: int) -> pa.Table:
+    """The examples for the index: of each label in turn, in the order of their keys, those that still fit."""
+    sizes = examples.select("key", "toxic", F.zeroifnull(F.octet_length("text")).alias("n")).toArrow().sort_by("key")
+    is_toxic, postings = sizes["toxic"].to_numpy() == 1, (sizes["n"].to_numpy() // BYTES_PER_POSTING + 1).tolist()
+    chosen, room = [], max_postings
+    for row in np.lexsort((is_toxic, np.where(is_toxic, is_toxic.cumsum(), (~is_toxic).cumsum()))).tolist():
+        if postings[row] <= room:
+            chosen.append(row)
+            room -= postings[row]
+    keys = examples.sparkSession.createDataFrame(sizes.take(np.array(chosen, int)).drop_columns("n"))
+    in_order = [(name, "ascending") for name in keys.columns]
+    return examples.join(F.broadcast(keys), keys.columns).toArrow().sort_by(in_order)
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for label, counts in enumerate(by_label):
-            if counts:
-                yield pa.record_batch({"term": [*counts], "toxic": [label] * len(counts), "n": [*counts.values()]})
-                counts.clear()
 
+def _count_having(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_having = np.zeros(2 * len(vocabulary.terms), np.int64)
     for batch in batches:
-        for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-            by_label[label].update(_term_counts(_words(text.as_py())).keys())
-            if len(by_label[label]) > COUNTED_TERMS:
-                yield from flush()
-    yield from flush()
-
-
-def _significant_terms(examples: DataFrame, n_toxic: int, n_clean: int, settings: ToxicitySettings) -> dict[str, float]:
-    """The terms that are significantly commoner in toxic examples, with their G statistic."""
-
-    def log_likelihood(toxic: Column, clean: Column) -> Column:
-        return sum(F.when(n > 0, n * F.ln(F.try_divide(n, toxic + clean))).otherwise(0) for n in (toxic, clean))
-
-    toxic, clean = F.col("in_toxic"), F.col("in_all") - F.col("in_toxic")
-    apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
-    strongest = (
-        examples.select("text", "toxic")
-        .mapInArrow(_count_terms, "term string, toxic long, n long")
-        .groupBy("term")
-        .agg(F.sum(F.col("n") * F.col("toxic")).alias("in_toxic"), F.sum("n").alias("in_all"))
-        .where(toxic * n_clean > clean * n_toxic)
-        .select("term", (2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))).alias("evidence"))
-        .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
-    )
-    return dict(strongest.collect())
+        for first, counts in vocabulary.counts(batch["text"]):
+            np.add.at(n_having, 2 * counts.columns + batch["toxic"].to_numpy()[first + counts.row_numbers()], 1)
+    yield pa.record_batch({"cell": np.flatnonzero(n_having), "n": n_having[n_having > 0]})
+
+
+def _document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """In how many of the texts with `toxic` 0, and with 1, each term occurs."""
+    count = per_task(texts.sparkSession, partial(_count_having, vocabulary))
+    cells = texts.select("text", "toxic").mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    return np.bincount(*(column.to_numpy() for column in cells.columns), 2 * len(vocabulary.terms)).reshape(-1, 2).T
+
+
+def _evidence(having: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The G statistic of each term, from the number of examples by label that have it, and of all."""
 
+    def log_likelihood(counts: np.ndarray) -> np.ndarray:
+        return (counts * np.log(np.maximum(counts, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
 
-def _nominated_terms(examples: DataFrame, evidence: dict[str, float], settings: ToxicitySettings) -> list[str]:
-    """The terms that are among the strongest of some toxic example, and not far weaker than its best.
+    return 2 * (log_likelihood(having) + log_likelihood(sizes[:, None] - having) - log_likelihood(sizes))
 
-    This leaves out the innocent words that are significant only because a toxic text has many near copies.
+
+def _leanings(counts: Csr, having: np.ndarray, sizes: np.ndarray, min_evidence: float) -> np.ndarray:
+    """How far each term points to toxic (up to 1) or to clean (down to -1).
+
+    That is the square of the shift in the toxic share that comes with it, times the credit that it gets beside the
+    strongest term of the examples that have it. So an innocent word gains little if a toxic text has many near copies.
     """
+    evidence = _evidence(having, sizes)
+    shift = having[1] / np.maximum(having.sum(axis=0), 1) - sizes[1] / max(sizes.sum(), 1)
+    strength = np.where(evidence >= min_evidence, evidence * shift**2, 0)
+    uses = counts.only(strength[counts.columns] > 0)
+    rows, strongest = uses.row_numbers(), np.zeros(counts.n_rows)
+    np.maximum.at(strongest, rows, strength[uses.columns])
+    credits = np.bincount(uses.columns, (strength[uses.columns] / strongest[rows]) ** 2, len(shift))
+    return shift * np.abs(shift) * credits / np.maximum(np.bincount(uses.columns, minlength=len(shift)), 1)
+
 
-    def nominate(text: str | None) -> list[str]:
-        significant = _term_counts(_words(text)).keys() & evidence.keys()
-        best = sorted(significant, key=lambda term: (-evidence[term], term))[: settings.terms_per_example]
-        return [term for term in best if evidence[term] > NOMINATION_SHARE * evidence[best[0]]]
+def _all_counts(vocabulary: Vocabulary, texts: pa.Array) -> Csr:
+    return stacked([row for _, counts in vocabulary.counts(texts) for row in _vectors(counts)], len(vocabulary.terms))
 
-    nominations = per_row(examples.sparkSession, nominate, "array<string>")("text")
-    nominated = examples.where("toxic = 1").select(F.explode(nominations).alias("term")).distinct()
-    return [row.term for row in collect_small(nominated, settings.max_terms)]
 
+def _vectors(matrix: Csr) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(matrix.columns[start:end], matrix.values[start:end]) for start, end in pairwise(matrix.offsets)]
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Smoothed inverse document frequencies over all texts. One extra term, which every text has, counts them."""
-    n_terms = len(vocabulary.terms)
-    present = per_row(texts.sparkSession, lambda text: [*vocabulary.counts(text), n_terms], "array<int>")("text")
-    frequencies = np.zeros(n_terms + 1)
-    for term, count in texts.select(F.explode(present).alias("term")).groupBy("term").count().collect():
-        frequencies[term] = count
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
+
+def _weighed_terms(
+    examples: DataFrame, indexed: pa.Array, sizes: np.ndarray, min_evidence: float
+) -> tuple[Vocabulary, np.ndarray]:
+    """All words of the indexed texts and their other terms that lean either way, with the leaning of each."""
+    candidates = Vocabulary(all_terms(indexed))
+    having = _document_frequencies(examples, candidates)
+    leanings = _leanings(_all_counts(candidates, indexed), having, sizes, min_evidence)
+    is_term = candidates.is_word | (leanings != 0)
+    return Vocabulary(candidates.terms.filter(is_term)), leanings[is_term]
 
 
 def _logistic_curve(tallies: Sequence[Row], n_toxic: int, n_clean: int) -> tuple[float, float]:
@@ -221,52 +210,54 @@ def fit_toxicity(
     """Index the documents that `labels` (integer `doc_id`, `toxic` 0 or 1) marks, and calibrate their votes.
 
     Labels that are null or name no document are ignored, and a document labelled both ways is toxic. Without
-    examples of both kinds there are no terms, and every text gets the smoothed share of toxic examples: one half
-    if there are none at all.
+    examples of both kinds no term is emphasised, and every text gets the smoothed share of toxic examples: one half
+    if there are none at all. Repeated rows are one example, but count each time in the document frequencies.
     """
-    spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    spark, texts = docs.sparkSession, docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
     examples = _examples(texts, labels, settings.max_examples)
-    n_toxic, n_clean = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    evidence = _significant_terms(examples, n_toxic, n_clean, settings)
-    vocabulary = Vocabulary(_nominated_terms(examples, evidence, settings))
-    idf = _inverse_frequencies(texts, vocabulary)
-
-    counts = per_row(spark, vocabulary.counts, "map<int, int>")("text")
-    counted, size = materialize_measured(
-        examples.select("key", "id", "toxic", counts.alias("counts")), F.sum(F.size("counts")).alias("n_postings")
-    )
-    stride = (size.n_postings or 0) // settings.max_postings + 1
-    indexed = counted.where((F.size("counts") > 0) & (F.pmod(F.xxhash64("key"), F.lit(stride)) == 0)).collect()
-    # Examples with the same terms share blocks, which tightens the bounds. The key orders ties without bias.
-    indexed.sort(key=lambda example: (sorted(example.counts), example.key, example.toxic))
+    n_clean, n_toxic = sizes = examples.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
+    indexed = _indexed(examples, settings.max_postings)
+    indexed_texts = indexed["text"].combine_chunks()
+    vocabulary, leanings = _weighed_terms(examples, indexed_texts, np.array(sizes), settings.min_evidence)
+    release_memory()
+
+    frequencies, _ = _document_frequencies(texts.withColumn("toxic", F.lit(0)), vocabulary)
+    emphasis = 1 + settings.max_emphasis * np.abs(leanings)
+    weights = emphasis * (1 + np.log((1 + texts.count()) / (1 + frequencies)))
+    vectors = _vectors(tf_idf(_all_counts(vocabulary, indexed_texts), weights))
+    # Examples that lean alike share blocks, which tightens the bounds.
+    order = np.argsort([round(float(leanings[terms] @ values), 1) for terms, values in vectors], kind="stable")
     model = ToxicityModel(
         vocabulary,
-        idf,
-        BlockMaxIndex([tf_idf(example.counts, idf) for example in indexed], len(idf)),
-        example_ids=np.array([example.id for example in indexed], np.int64),
-        labels=np.array([example.toxic for example in indexed], np.int64),
+        weights,
+        is_telling=(leanings > 0) & (emphasis >= 2),
+        index=BlockMaxIndex([vectors[row] for row in order], len(weights)),
+        example_ids=indexed["id"].to_numpy().astype(np.int64)[order],
+        labels=indexed["toxic"].to_numpy()[order],
         n_neighbours=settings.n_neighbours,
         base_rate=(n_toxic + 1) / (n_toxic + n_clean + 2),
     )
 
-    vote = per_row(spark, lambda pairs, own_id: model.vote(*model.neighbours(dict(pairs), own_id)), "double")
-    votes = counted.select(F.round(vote("counts", "id"), VOTE_DECIMALS).alias("vote"), "toxic")
+    vote = per_batch(spark, model.votes_of_others, "double")("text", "id")
+    votes = examples.select(F.round(vote, VOTE_DECIMALS).alias("vote"), "toxic")
     slope, intercept = _logistic_curve(sorted(votes.groupBy("vote", "toxic").count().collect()), n_toxic, n_clean)
     return replace(model, slope=slope, intercept=intercept)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add each text's `score`, and as evidence its `terms` and its `neighbours` (id, cosine, label), nearest first.
+    """Add each text's `score`, and as evidence its toxic `terms` and nearest `neighbours` (id, cosine, label).
 
-    The score depends on the whole text and on nothing else in the row. A text without any of the model's terms,
-    such as a null or empty one, has no neighbours and gets the rate found among such examples. The new columns
-    replace those of the same name; all others pass through.
+    The score depends on the whole text and on nothing else in the row, so repeated rows get the same. The cosine is
+    over the model's terms, and the example that was indexed first wins a tie. A text that shares no word with any
+    example, such as a null or empty one, has no neighbours and gets the score of the base rate. The new columns
+    replace those of the same name; all others pass through, and an empty table stays empty.
     """
-    return with_fields(docs, per_row(docs.sparkSession, model.verdict, _VERDICT)(text_col))
+    return with_fields(docs, per_batch(docs.sparkSession, model.verdicts, _VERDICT)(F.make_valid_utf8(text_col)))
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """Keep, unchanged, the rows whose text scores below `threshold`."""
-    return docs.where(per_row(docs.sparkSession, lambda text: model.verdict(text)[0], "double")(text_col) < threshold)
+    """Keep, unchanged, the rows whose text `with_toxicity` scores below `threshold`."""
+    score = per_batch(docs.sparkSession, lambda texts: model.verdicts(texts).field("score"), "double")
+    return docs.where(score(F.make_valid_utf8(text_col)) < threshold)
