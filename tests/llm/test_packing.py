@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
-from txnrisk.llm.cutting_stock import plan_patterns, price_columns
+from txnrisk.llm.cutting_stock import plan_patterns, price_columns, solve_relaxation
 from txnrisk.llm.packing import assemble_sequences, pack_pieces
 from txnrisk.llm.queries import TOKENIZER_FILE, packed_documents, read_table
 from txnrisk.llm.tokenization import tokenized_pieces
@@ -99,3 +99,23 @@ def test_patterns_place_every_piece_exactly_once(histogram):
 def test_column_generation_finds_the_optimum_where_longest_first_needs_11_for_9():
     plan = plan_patterns({51: 6000, 27: 6000, 26: 6000, 23: 12000}, 100)
     assert sum(n_sequences for _, n_sequences in plan) == 9000
+
+
+def test_a_narrow_histogram_is_solved_to_the_stated_gap():
+    lengths = np.random.default_rng(0).normal(350, 60, 2_000_000).round().astype(int).clip(1, 1024)
+    n_sequences = sum(count for _, count in plan_patterns(Counter(lengths.tolist()), 1024))
+    assert 1 - lengths.sum() / (1024 * n_sequences) < 0.017
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=8))
+def test_few_pieces_need_at_most_one_sequence_more_than_an_exhaustive_search(lengths):
+    fillings = {()}
+    for length in lengths:
+        opened = {(*filling, 0) for filling in fillings}
+        placed = ([*sums[:at], sums[at] + length, *sums[at + 1 :]] for sums in opened for at in range(len(sums)))
+        fillings = {tuple(sorted(filter(None, sums))) for sums in placed if max(sums) <= 20}
+    fewest = min(map(len, fillings))
+    _, usage = solve_relaxation(*np.unique(lengths, return_counts=True), 20)
+    assert usage.sum() <= fewest + 1e-6
+    assert fewest <= sum(count for _, count in plan_patterns(Counter(lengths), 20)) <= fewest + 1

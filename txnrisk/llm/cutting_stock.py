@@ -4,13 +4,18 @@ A *pattern* says how many pieces of each length share one sequence. The linear p
 possible while placing every piece. Its size depends only on the capacity, never on the number of pieces.
 """
 
+import itertools
+import logging
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 # The search stops when it could save no whole sequence, or less than this share of them.
-RELATIVE_GAP = 1e-5
-MAX_PIVOTS = 3_000
+RELATIVE_GAP = 1e-3
+# Rounding errors gather in the inverse of the basis, so it is computed afresh after this many pricings.
+PRICINGS_PER_INVERSION = 2_000
 PENDING_UPDATES = 48
 COLUMNS_PER_PRICING = 8
 EPSILON = 1e-7
@@ -96,22 +101,25 @@ class _BasisInverse:
             self._matrix -= self._left.T @ self._right
 
 
-def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def solve_relaxation(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, max_gap: float = RELATIVE_GAP
+) -> tuple[np.ndarray, np.ndarray]:
     """Return patterns and their fractional usage by the revised simplex method. `lengths` must ascend.
 
-    Every step is feasible, so running out of pivots costs a little padding and loses nothing.
+    Every pricing also gives a lower bound (Farley, 1990). The search ends only within the share `max_gap` of the best.
     """
     patterns, usage = _first_basis(lengths, demand, capacity)
-    basis = _BasisInverse(patterns)
-    lower_bound, pivots_left = lengths @ demand / capacity, MAX_PIVOTS
-    while pivots_left:
+    lower_bound = lengths @ demand / capacity
+    for n_pricings in itertools.count():
+        if n_pricings % PRICINGS_PER_INVERSION == 0:
+            basis = _BasisInverse(patterns)
         columns = price_columns(lengths, basis.prices, capacity, COLUMNS_PER_PRICING)
         best_value = columns[0] @ basis.prices
         lower_bound = max(lower_bound, basis.prices @ demand / max(best_value, 1))
-        is_settled = np.ceil(usage.sum() - EPSILON) <= np.ceil(lower_bound - EPSILON) * (1 + RELATIVE_GAP)
+        is_settled = np.ceil(usage.sum() - EPSILON) <= np.ceil(lower_bound - EPSILON) * (1 + max_gap)
         if is_settled or best_value <= 1 + 2 * EPSILON:
             break
-        while pivots_left and (values := columns @ basis.prices).max() > 1 + EPSILON:
+        while (values := columns @ basis.prices).max() > 1 + EPSILON:
             entering = columns[values.argmax()]
             direction = basis.times(entering)
             shrinking = np.flatnonzero(direction > EPSILON)
@@ -120,7 +128,7 @@ def solve_relaxation(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
             usage = np.maximum(usage - step * direction, 0)
             patterns[leaving], usage[leaving] = entering, step
             basis.exchange(leaving, direction)
-            pivots_left -= 1
+    logger.info("Planned %.1f sequences in %d pricings; %.1f are needed at least", usage.sum(), n_pricings, lower_bound)
     return patterns.astype(np.int64), usage
 
 
@@ -144,7 +152,7 @@ def _rounded(
         yield pattern, take(pattern, left.max())
 
 
-def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[PatternUse]:
+def plan_patterns(histogram: Mapping[int, int], capacity: int, max_gap: float = RELATIVE_GAP) -> list[PatternUse]:
     """Return patterns that together place exactly the pieces that `histogram` counts by length."""
     if not histogram:
         return []
@@ -153,5 +161,5 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[PatternUs
     lengths, demand = np.array(sorted(histogram.items())).T
     return [
         (dict(zip(lengths[pattern > 0].tolist(), pattern[pattern > 0].tolist())), count)
-        for pattern, count in _rounded(*solve_relaxation(lengths, demand, capacity), lengths, demand, capacity)
+        for pattern, count in _rounded(*solve_relaxation(lengths, demand, capacity, max_gap), lengths, demand, capacity)
     ]
