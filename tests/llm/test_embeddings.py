@@ -61,13 +61,41 @@ def test_near_copies_in_a_dense_region_all_meet(spark):
     rng = np.random.default_rng(2)
     region = np.eye(64)[0] + 0.045 * rng.standard_normal((1000, 64))
     vectors = np.concatenate([region, region[:200] + 0.005 * rng.standard_normal((200, 64))])
-    settings = DescentSettings(block_size=32, max_rounds=0, max_seedings=1)
+    settings = DescentSettings(block_size=32, min_recall=1.0)
     found = vector_groups(table(spark, enumerate(vectors.tolist()), VECTORS), settings).collect()
     expected = brute_force(vectors)
     assert sum(row.n_links for row in found) == sum(n_links for _, n_links, *_ in expected)
     assert bag(row[:4] for row in found) == bag(expected)
 
 
+def test_the_descent_finds_the_links_that_one_seeding_misses(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "TASK_VECTORS", 400)
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.standard_normal((40, 48)), 30, axis=0) + 0.15 * rng.standard_normal((1200, 48))
+    rows, n_true = table(spark, enumerate(vectors.tolist()), VECTORS), sum(row[1] for row in brute_force(vectors))
+    seeded, descended = (
+        vector_groups(rows, DescentSettings(block_size=64, max_rounds=rounds, max_seedings=1)).agg(F.sum("n_links"))
+        for rounds in (0, 8)
+    )
+    assert seeded.first()[0] < 0.6 * n_true and descended.first()[0] > 0.99 * n_true
+
+
+@pytest.mark.parametrize("spread", [0.65, 0], ids=["a mean cosine of 0.7", "parallel vectors"])
+def test_a_shared_direction_neither_unbalances_the_trees_nor_adds_rows(spark, monkeypatch, spread):
+    monkeypatch.setattr(nn_descent, "TASK_VECTORS", 500)
+    rng = np.random.default_rng(6)
+    vectors = (1 + spread * rng.standard_normal((4_000, 16))) * rng.uniform(1, 2, (4_000, 1))
+    nodes = table(spark, enumerate(vectors.tolist()), "node long, vector array<double>")
+    parts = nn_descent._seed_groups(nodes, len(vectors), 0, DescentSettings(block_size=16)).groupBy("group").count()
+    sizes = [size for _, size in parts.collect()]
+    assert sum(sizes) == nn_descent.MAX_TREES * len(vectors) and max(sizes) < 1.1 * 500
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(0, [1.0, 0, 0, 0, 0]), (1, [19.0, 6, 1, 1, 1]), (2, [19.0, -6, -1, -1, -1.000001])]
+    assert [row.n_links for row in sorted(vector_groups(table(spark, rows, VECTORS)).collect())] == [1, 1, 0]
+
+
 def test_a_large_group_does_not_carry_a_weak_search_through_the_audit(spark, monkeypatch):
     monkeypatch.setattr(nn_descent, "SEEDING_MISS_RATE", 0.9)
     rng = np.random.default_rng(3)

@@ -230,7 +230,7 @@ def vector_groups(
     others, whichever is lower. `DescentSettings` says when too low a share is an error. A vector that is null, empty,
     zero or has a null or non-finite component links with nothing, nor do vectors of different lengths. Every row
     counts, so repeated rows link with each other. A null id names no component, and is kept only if its whole
-    group has no id. Other columns are ignored.
+    group has no id. Other columns are ignored, and an empty table stays empty.
     """
     vector = F.col(vector_col)
     key = F.when(_is_usable(vector), F.unhex(F.sha2(F.to_json(vector), 256)))

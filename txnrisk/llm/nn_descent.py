@@ -1,26 +1,30 @@
 """A graph of each vector's nearest neighbours by NN-descent (Dong, Charikar and Li, 2011).
 
-Random hyperplanes give every vector its first neighbours. Each round then joins the graph with itself: the
-neighbours of a node, in both directions, meet in one small block and are compared, since a neighbour's neighbour is
-likely a neighbour. A list that fills up with links, pairs at or above the threshold, is doubled. When a round finds
-no new link, the graph is handed to the caller, who may ask for a fresh seeding to improve it.
+A few balanced random-projection trees give every vector a short first list, at a cost that is linear in the number of
+vectors however they are spread. Each round then joins the graph with itself: the neighbours of a node, in both
+directions, meet in one small block and are compared, since a neighbour's neighbour is likely a neighbour. A list that
+fills up with links, pairs at or above the threshold, is doubled. When a round finds no new link, the graph is handed to
+the caller, who may ask for a fresh seeding to improve it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.frames import per_row, with_lookup
-from txnrisk.llm.vector_blocks import LocalJoin
+from txnrisk.llm.frames import join_side, per_batch
+from txnrisk.llm.vector_blocks import LocalJoin, random_projections
 from txnrisk.runtime import materialize, materialize_measured, shuffle_partitions
 
-# A seeding has enough tables that a pair right at the threshold shares no bucket with this probability.
-SEEDING_MISS_RATE = 0.01
+# A lone pair has no neighbourhood to be found through. So a seeding has up to `MAX_TREES`, or as many as it takes for
+# a pair at the threshold, among evenly spread vectors, to share no leaf with this probability.
+SEEDING_MISS_RATE = 0.02
+MAX_TREES = 6
+# A part of a tree with this many vectors fits a task, which splits it further.
+TASK_VECTORS = 4_096
 # Seedings miss independently, so a search that is still short of its target after this many will not reach it.
 HOPELESS_SEEDINGS = 8
 NO_FLOOR = -2.0
@@ -57,8 +61,9 @@ class NeighbourGraph:
     connections: DataFrame
 
 
-def _compare(members: DataFrame, settings: DescentSettings) -> DataFrame:
-    local_join = LocalJoin(settings.threshold, settings.neighbours, settings.max_neighbours)
+def _compare(members: DataFrame, settings: DescentSettings, is_seeding: bool) -> DataFrame:
+    leaf_size = settings.block_size if is_seeding else None
+    local_join = LocalJoin(settings.threshold, settings.neighbours, settings.max_neighbours, leaf_size)
     return materialize(
         members.select("group", "node", "vector", "floor")
         .repartition(shuffle_partitions(members.sparkSession), "group")
@@ -68,33 +73,35 @@ def _compare(members: DataFrame, settings: DescentSettings) -> DataFrame:
 
 
 def _seed_groups(nodes: DataFrame, n_nodes: int, seed: int, settings: DescentSettings) -> DataFrame:
-    """Group vectors by the sides of random hyperplanes that they lie on.
+    """Grow the top of each tree: halve its parts at the median of a random projection, until each fits a task.
 
-    A crowded bucket is dealt into parts, and every two parts form a group. So all its pairs meet, as the number of
-    tables assumes, and no group outgrows a task.
+    Medians keep the parts equal in size, also where all vectors share a direction. Only projections move until then.
     """
-    n_bits = (2 * n_nodes // settings.block_size).bit_length()
-    together = (1 - math.acos(settings.threshold) / math.pi) ** n_bits
-    n_tables = math.ceil(math.log(SEEDING_MISS_RATE) / math.log1p(-together)) if together < 1 else 1
-    planes: dict[int, np.ndarray] = {}
-
-    def sides(vector: list[float]) -> np.ndarray:
-        if len(vector) not in planes:
-            planes[len(vector)] = np.random.default_rng(seed).standard_normal((n_tables, n_bits, len(vector)))
-        return (planes[len(vector)] @ (vector / np.abs(vector).max()) > 0) @ (1 << np.arange(n_bits))
-
-    codes = F.posexplode(per_row(nodes.sparkSession, sides, "array<long>")("vector")).alias("table", "code")
-    bucketed = nodes.select("node", "vector", codes).withColumn("group", F.xxhash64(F.size("vector"), "table", "code"))
-    crowded = bucketed.groupBy(F.col("group").alias("key")).count().where(F.col("count") > settings.block_size)
-
-    def tiled(bucket: Column) -> dict[str, Column]:
-        n_parts = F.ceil(bucket["count"] / settings.block_size)
-        part = F.pmod(F.xxhash64("node", "table", F.lit(seed)), n_parts)
-        others = F.filter(F.sequence(F.lit(0), n_parts - 1), lambda other: other != part)
-        tiles = F.transform(others, lambda other: F.xxhash64("group", F.least(part, other), F.greatest(part, other)))
-        return {"tiles": F.coalesce(tiles, F.array("group")), "floor": F.lit(NO_FLOOR)}
-
-    return with_lookup(bucketed, F.col("group"), crowded, tiled).withColumn("group", F.explode("tiles"))
+    spark = nodes.sparkSession
+
+    def levels_down_to(size: int) -> int:
+        return (max(n_nodes - 1, 0) // size).bit_length()
+
+    together = (1 - math.acos(settings.threshold) / math.pi) ** levels_down_to(settings.block_size)
+    n_trees = min(math.ceil(math.log(SEEDING_MISS_RATE) / math.log1p(-together)), MAX_TREES) if together < 1 else 1
+    n_levels = levels_down_to(max(TASK_VECTORS, settings.block_size))
+    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
+    root = F.xxhash64(F.lit(seed), "tree", "length")
+    if not n_levels:
+        members = nodes.select("node", "vector", F.size("vector").alias("length"), trees)
+        return members.withColumns({"group": root, "floor": F.lit(NO_FLOOR)})
+
+    project = per_batch(spark, partial(random_projections, seed, n_trees * n_levels), "array<double>")
+    projected = nodes.select("node", F.size("vector").alias("length"), project("vector", "node").alias("along"))
+    own = F.slice("along", F.col("tree") * n_levels + 1, n_levels)
+    parts = projected.select("*", trees).select("node", root.alias("group"), own.alias("along"))
+    for level in range(n_levels):
+        parts, along = materialize(parts), F.col("along")[0]
+        medians = join_side(parts.groupBy("group").agg(F.percentile_approx(along, 0.5, 200).alias("median")))
+        half, rest = F.xxhash64("group", along > F.col("median")), F.slice("along", 2, n_levels - level)
+        parts = parts.join(medians, "group").select("node", half.alias("group"), rest.alias("along"))
+    placed = parts.groupBy("node").agg(F.collect_list("group").alias("groups")).join(nodes, "node")
+    return placed.select("node", "vector", F.explode("groups").alias("group"), F.lit(NO_FLOOR).alias("floor"))
 
 
 def _neighbourhoods(nodes: DataFrame, lists: DataFrame, turn: int, settings: DescentSettings) -> DataFrame:
@@ -149,7 +156,7 @@ def neighbour_graphs(
     for seed in range(settings.max_seedings or HOPELESS_SEEDINGS):
         members = _seed_groups(nodes, n_nodes, seed, settings)
         for round_no in range(settings.max_rounds + 1):
-            offers.append(_compare(members, settings))
+            offers.append(_compare(members, settings, is_seeding=not round_no))
             candidates = offers[-1] if lists is None else offers[-1].union(lists.drop("floor"))
             n_before, (lists, n_links) = n_links, _best_lists(candidates, settings)
             if round_no and n_links == n_before:

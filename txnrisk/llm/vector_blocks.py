@@ -9,24 +9,49 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from txnrisk.llm.arrays import smallest_connected, whole_groups
+from txnrisk.llm.fingerprints import scrambled
 
 AUDIT_ROWS = 1024
 
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as unit rows in double precision. Scaling first keeps huge and tiny ones finite."""
+    """Vectors of one length as unit rows in double precision. Exact scaling first keeps extreme ones finite."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
+def random_projections(seed: int, n_directions: int, vectors: pa.ListArray, nodes: pa.Array) -> pa.Array:
+    """Each unit vector along random directions. A trace of its node keeps parallel vectors from tying at a median."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    along = np.repeat(scrambled(nodes.to_numpy().view(np.uint64))[:, None] * 2.0**-90, n_directions, axis=1)
+    for length in np.unique(lengths):
+        directions = np.random.default_rng(seed).standard_normal((length, n_directions))
+        along[lengths == length] += unit_rows(vectors.filter(lengths == length)) @ directions
+    return pa.ListArray.from_arrays(np.arange(len(along) + 1) * n_directions, along.ravel())
+
+
+def _leaves(units: np.ndarray, size: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """Halve the rows at the median of a random projection, until no part has more than `size`."""
+    parts = [np.arange(len(units))]
+    while len(parts[0]) > size:
+        along = units @ rng.standard_normal(units.shape[1])
+        parts = [half for part in parts for half in np.array_split(part[np.argsort(along[part], kind="stable")], 2)]
+    return [part for part in parts if len(part)]
+
+
 @dataclass(frozen=True)
 class LocalJoin:
-    """Compares the members of each group, and proposes to each the others that would improve its list."""
+    """Compares the members of each group, and proposes to each the others that would improve its list.
+
+    With a `leaf_size`, groups are parts of trees. They are split into leaves, and these only start the lists: a member
+    is offered its nearest `neighbours`, unless its leaf alone fills the largest list.
+    """
 
     threshold: float
     neighbours: int
     max_neighbours: int
+    leaf_size: int | None = None
 
     def _proposals(self, nodes: np.ndarray, units: np.ndarray, floors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         cosines = units @ units.T
@@ -34,6 +59,8 @@ class LocalJoin:
         nearest = np.argsort(-cosines, axis=1)[:, : self.max_neighbours]
         best = np.take_along_axis(cosines, nearest, axis=1)
         useful = best >= self.threshold
+        if self.leaf_size:
+            useful &= useful[:, -1:]
         useful[:, : self.neighbours] |= best[:, : self.neighbours] > floors[:, None]
         yield np.repeat(nodes, useful.sum(axis=1)), nodes[nearest[useful]], best[useful]
 
@@ -46,11 +73,13 @@ class LocalJoin:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cuts in whole_groups(batches, "group"):
             nodes, floors, vectors = batch["node"].to_numpy(), batch["floor"].to_numpy(), batch["vector"]
-            found = [
-                proposals
-                for start, end in pairwise(cuts)
-                for proposals in self._proposals(nodes[start:end], unit_rows(vectors[start:end]), floors[start:end])
-            ]
+            found = []
+            for start, end in pairwise(cuts):
+                units, blocks = unit_rows(vectors[start:end]), [slice(None)]
+                if self.leaf_size:
+                    blocks = _leaves(units, self.leaf_size, np.random.default_rng(abs(batch["group"][start].as_py())))
+                for block in blocks:
+                    found += self._proposals(nodes[start:end][block], units[block], floors[start:end][block])
             node, other, cosine = map(np.concatenate, zip(*found))
             yield pa.record_batch({"node": node, "other": other, "cosine": pa.array(cosine, from_pandas=True)})
 
