@@ -1,11 +1,12 @@
 import html
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from tests.llm.corpus import bag, prose, table, with_clashing_columns
-from txnrisk.llm.extraction import main_text, with_main_text
+from txnrisk.llm.extraction import Page, main_text, with_main_text
 from txnrisk.llm.queries import page_texts, read_table
 
 PAGES = "page_id long, url string, html string"
@@ -41,6 +42,66 @@ def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page)[0] == text
 
 
+STORY, MORE = (prose(random.Random(seed), 60) for seed in (8, 9))
+LAYOUTS = {
+    "<div class='content-sidebar-wrap'><article><p>{0}</article><div class=sidebar><p>{1} {1}</div></div>": "{0}",
+    "<div class='site right-sidebar'><article><p>{0}</article></div><div class=legal>All rights reserved</div>": "{0}",
+    "<div class=right-sidebar><h1>Title</h1><p>{0}</div><div id=comments><p>{1} {1} {1}</div>": "Title\n{0}",
+    "<article class='post comments-open'><p>{0}</article>": "{0}",
+    "<form><div class=content><p>{0}</div><input><label>Search</label></form>": "{0}",
+    "<article><p>{0}<section id=related-work><p>{1}</section><ul class=related><li>Other</ul></article>": "{0}\n{1}",
+    "<article><p>It closed at <span class=share-price>12.50</span> today.<p>{0}": "It closed at 12.50 today.\n{0}",
+    "<main><div class=intro>Hi {1:.9}.</div><div class=body>{0}</div><div class=outro>{1:.9}!</div></main>": (
+        "Hi {1:.9}.\n{0}\n{1:.9}!"
+    ),
+    "<div class=one>{0}</div><div class=ad>Buy</div><div class=two>{1}</div><div class=x>Print</div>": "{0}\n{1}",
+    "<article><header><h1>Title</h1><p class=byline>By us<p>{1}</header><p>{0}</article>": "Title\n{1}\n{0}",
+    "<article><p>{0}<ins class=adsbygoogle>Buy</ins><ol class=commentlist><li>{1} {1}</ol></article>": "{0}",
+    "<div class=cookie-notice>We use cookies</div><div class=ad>{0}</div>": "",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_name_that_sounds_like_furniture_deletes_no_article(layout):
+    assert main_text(layout.format(STORY, MORE))[0] == LAYOUTS[layout].format(STORY, MORE)
+
+
+def plain_vote(htmls):
+    ballots = defaultdict(list)
+    for kind, path, *digests in (ballot for page in htmls for ballot in Page(page).ballots()):
+        ballots[kind, path].append(digests)
+    turnout, winners = sum(len(cast) for (kind, _), cast in ballots.items() if kind == "lead"), defaultdict(list)
+    for (kind, path), cast in sorted(ballots.items(), key=lambda entry: (-len(entry[1]), entry[0])):
+        n_titles, n_sayings = (len(set(digests)) for digests in zip(*cast))
+        if len(cast) >= max(3, turnout / 4) and path != "body" and (kind != "furniture" or n_titles >= 3 * n_sayings):
+            winners[kind].append(path)
+    return [main_text(page, winners["lead"], winners["companion"], winners["furniture"]) for page in htmls]
+
+
+def test_hosts_with_several_layouts_equal_a_plain_vote(spark):
+    rng = random.Random(1)
+
+    def filled(layout, text, times):
+        texts = [(prose(rng, 60), prose(rng, 50)) for _ in range(times)]
+        return [(layout.format(*pair), text.format(*pair)) for pair in texts]
+
+    boxed = "<article><p>{0}<div class=k7>Support our work</div><div class=quote>{1:.30}.</div></article>"
+    halves, tied = "<div class=one>{0}</div><div class=two>{1}</div>", "<div class=b>{0}</div><div class=a>Few.</div>"
+    hosts = {
+        "mixed": [page for layout, text in LAYOUTS.items() for page in filled(layout, text, 3)],
+        "boxed": filled(boxed, "{0}\n{1:.30}.", 4) + filled("<section>{0}</section>", "{0}", 4),
+        "copies": filled(boxed, "{0}\nSupport our work\n{1:.30}.", 1) * 5,
+        "halves": filled(halves, "{0}\n{1}", 4) + filled(halves.replace("{1}", "End."), "{0}\nEnd.", 1),
+        "tied": filled("<div class=a>{0}", "{0}", 3) + filled("<div class=b>{0}", "{0}", 2) + filled(tied, "Few.", 1),
+    }
+    rows = [(n, f"http://{host}.example", page) for host, pages in hosts.items() for n, (page, _) in enumerate(pages)]
+    found = {(row.url, row.page_id): row[-2:] for row in with_main_text(table(spark, rows, PAGES)).collect()}
+    for host, pages in hosts.items():
+        extracted = [found[f"http://{host}.example", n] for n in range(len(pages))]
+        assert extracted == plain_vote([page for page, _ in pages])
+        assert [text for text, _ in extracted] == [text for _, text in pages]
+
+
 def test_deep_and_unbalanced_markup_is_read_whole():
     assert main_text("<i>" + "<div><b>" * 20_000 + "</i>" * 20_000 + "deep")[0] == "deep"
 

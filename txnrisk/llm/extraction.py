@@ -1,17 +1,21 @@
 """The main text of web pages, by the container paths on which the pages of a host agree.
 
-A page on its own can be misjudged: a long comment thread outweighs a short article. But a host builds its pages
-from a few layouts. So each page first votes for the path of its best-scoring container, the votes are counted per
-host, and the text is then extracted from the winning path.
+A page on its own can be misjudged: a long comment thread outweighs a short article, and a notice inside an article may
+have no telling name. But a host builds its pages from a few layouts. So each page first votes: for the *lead*, the path
+of its best-scoring container, and for *companions*, the siblings that hold more of the article. It also reports what
+the named boxes inside them say. Votes are counted per host, a box that says the same under many different titles is
+*furniture*, and the text is then extracted again by the winning paths.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import join_side, per_row, with_lookup
-from txnrisk.llm.markup import ROOT, Outline, outline_of
+from txnrisk.llm.markup import CONTAINERS, ROOT, Block, outline_of
+from txnrisk.llm.roles import Role
 from txnrisk.llm.urls import host_of
 from txnrisk.runtime import materialize
 
@@ -21,69 +25,164 @@ MIN_SHARE = 0.25
 # A container has its own prose in full and this much of its children's scores, so a mere wrapper never wins.
 INHERITED_SHARE = 0.6
 TAG_FACTORS = {"article": 4.0, "main": 1.2}
-
-
-def _tag(outline: Outline, container: int) -> str:
-    return outline.containers[container][1].partition(".")[0]
-
-
-def best_container(outline: Outline) -> int | None:
-    """The container that holds most prose most directly, widened to take in its title. None without any prose."""
-    scores, has_prose, has_heading = [0.0] * len(outline.containers), set(), set()
-    for block in outline.blocks:
-        scores[block.container] += max(len(block.text) - 2 * block.link_chars, 0)
-        (has_heading if block.is_heading else has_prose).add(block.container)
-    for container in range(len(scores) - 1, ROOT, -1):
-        scores[outline.containers[container][0]] += INHERITED_SHARE * scores[container]
-    best = max(range(len(scores)), key=lambda number: scores[number] * TAG_FACTORS.get(_tag(outline, number), 1))
-    if not scores[best]:
-        return None
-    if articles := [number for number in outline.lineage(best) if _tag(outline, number) == "article"]:
-        return articles[0]
-    parent = outline.containers[best][0]
-    return parent if parent != ROOT and parent in has_heading - has_prose else best
-
-
-def voted_path(html: str | None) -> str | None:
-    """The path that a page would choose on its own."""
-    outline = outline_of(html)
-    best = best_container(outline)
-    return None if best is None else outline.path(best)
-
-
-def main_text(html: str | None, paths: Sequence[str] | None = None) -> tuple[str, str | None]:
-    """A page's text under the first of `paths` that it has, or else under its own best, and the path used."""
-    outline = outline_of(html)
-    present = [container for container in map(outline.find, paths or ()) if container is not None]
-    chosen = present[0] if present else best_container(outline)
-    if chosen is None:
-        return "", None
-    inside = {chosen}
-    for container, (parent, _) in enumerate(outline.containers):
-        if parent in inside:
-            inside.add(container)
-    blocks = [block for block in outline.blocks if block.container in inside]
-    if chosen == ROOT:
-        # Without a container around the article, only their links tell menus from it.
-        blocks = [block for block in blocks if 2 * block.link_chars < len(block.text)]
-    return "\n".join(block.text for block in blocks), outline.path(chosen)
+# What is left of a score inside a suspect container, if that wraps something that looks like content, and if not.
+PENALTIES = {Role.LAYOUT: (0.8, 0.05), Role.INTRUSION: (0.02, 0.005)}
+# A page whose best container scores no more than this, and less than its own prose by far, has only furniture.
+FURNITURE_SCORE = 10
+# An unnamed sibling continues the lead if it has this share of its prose.
+COMPANION_SHARE = 0.25
+
+_BALLOTS = "array<struct<kind string, path string, title long, saying long>>"
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode(errors="replace")) >> 1
+
+
+class Page:
+    """A page's outline with each container's `score`, and `best`, the container that the page would choose alone."""
+
+    def __init__(self, html: str | None):
+        self.outline = outline_of(html)
+        containers, size = self.outline.containers, len(self.outline.containers)
+        self.scores, self.prose, self._penalties = [0.0] * size, [0] * size, [1.0] * size
+        self._wraps_content = [container.tag in TAG_FACTORS or container.role == Role.PART for container in containers]
+        for block in self.outline.blocks:
+            self.prose[block.container] += max(len(block.text) - 2 * block.link_chars, 0)
+            self._wraps_content[block.container] |= block.heading == "h1"
+        self.scores[:] = self.prose
+        for number in range(size - 1, ROOT, -1):
+            parent, _, tag, role = containers[number]
+            if role in PENALTIES:
+                self._penalties[number] = PENALTIES[role][not self._wraps_content[number]]
+            share = self._penalties[number] * (INHERITED_SHARE if tag in CONTAINERS else 1)
+            self.scores[parent] += share * self.scores[number]
+            self.prose[parent] += self.prose[number]
+            self._wraps_content[parent] |= self._wraps_content[number] and role != Role.INTRUSION
+        self._core = self._highest_scoring()
+        self.best = None if self._core is None else self._widened(self._core)
+
+    def companions(self, lead: int) -> list[int]:
+        """The siblings of a container that are named as parts of an article, or hold much prose and few links."""
+        if lead == ROOT or self.outline.containers[lead].tag in TAG_FACTORS:
+            return []
+        return [
+            number
+            for number in self._siblings(lead)
+            if (role := self.outline.containers[number].role) not in PENALTIES
+            and self.scores[number] > (0 if role == Role.PART else COMPANION_SHARE * self.scores[lead])
+        ]
+
+    def ballots(self) -> list[tuple]:
+        """The page's votes, and for each small named box in its content the digests of the title and of its text."""
+        if self.best is None:
+            return []
+        outline, chosen = self.outline, [self.best, *self.companions(self.best)]
+        kinds = ["lead", *["companion"] * len(chosen)]
+        votes = [(kind, outline.path(number), None, None) for kind, number in zip(kinds, chosen)]
+        blocks, sayings = self._blocks(chosen, ()), {}
+        for block in blocks:
+            if block.container not in chosen and "." in outline.containers[block.container].step:
+                sayings.setdefault(block.container, []).append(block)
+        if not sayings:
+            return votes
+        title = _digest(max(blocks, key=lambda block: (block.heading == "h1", len(block.text))).text)
+        keys, half = outline.keys(), sum(len(block.text) for block in blocks) / 2
+        texts = {n: "\n".join(b.text for b in said) for n, said in sayings.items() if not all(b.heading for b in said)}
+        return votes + [("furniture", keys[n], title, _digest(text)) for n, text in texts.items() if len(text) < half]
+
+    def text(self, leads: Sequence[str], companions: Sequence[str], furniture: set[str]) -> tuple[str, str | None]:
+        """The text under the first of `leads` that the page has, or else under its own best, and the path used."""
+        present = [number for number in map(self.outline.find, leads) if number is not None]
+        lead = present[0] if present else self.best
+        if lead is None:
+            return "", None
+        beside = self.companions(lead)
+        if present:
+            voted = set(map(self.outline.find, companions)).intersection(self._siblings(lead))
+            beside = [*voted, *(number for number in beside if self.outline.containers[number].role == Role.PART)]
+        return "\n".join(block.text for block in self._blocks([lead, *beside], furniture)), self.outline.path(lead)
+
+    def _siblings(self, of: int) -> list[int]:
+        parent = self.outline.containers[of].parent
+        return [n for n, other in enumerate(self.outline.containers) if other.parent == parent and n not in (of, ROOT)]
+
+    def _highest_scoring(self) -> int | None:
+        trust, ranks = [], []
+        for score, penalty, (parent, _, tag, _) in zip(self.scores, self._penalties, self.outline.containers):
+            trust.append(penalty * trust[parent] if trust else 1.0)
+            ranks.append(score * trust[-1] * TAG_FACTORS.get(tag, tag in CONTAINERS or tag in ("body", "form")))
+        if max(ranks[1:], default=0) > ranks[ROOT] / 2 and all(block.container for block in self.outline.blocks):
+            # The root cannot be voted for, so it leaves the lead to one of the containers that hold all its text.
+            ranks[ROOT] = 0
+        best = max(range(len(ranks)), key=ranks.__getitem__)
+        is_faint = ranks[best] <= min(FURNITURE_SCORE, 0.1 * self.prose[best])
+        if is_faint and not any(trust[block.container] > 0.5 for block in self._blocks([best], (), best)):
+            return None
+        return best if ranks[best] else None
+
+    def _widened(self, core: int) -> int:
+        """The article or main element around a container, or else the parent that holds its title."""
+        containers, lineage = self.outline.containers, self.outline.lineage(core)
+        for tag in TAG_FACTORS:
+            if around := [number for number in lineage if containers[number].tag == tag]:
+                return around[0]
+        parent = containers[core].parent
+        own = [block.heading for block in self.outline.blocks if block.container == parent]
+        return parent if parent != ROOT and own and all(own) else core
+
+    def _blocks(self, chosen: Sequence[int], furniture: Collection[str], core: int | None = None) -> list[Block]:
+        """The blocks in some containers, less the furniture inside. A suspect wrapper of the page's core is none."""
+        outline, inside = self.outline, set(chosen)
+        around_core = set(outline.lineage((self._core if core is None else core) or ROOT))
+        keys = outline.keys() if furniture else None
+        for number, (parent, _, _, role) in enumerate(outline.containers):
+            is_wrapper = number in around_core and self._wraps_content[number] and role != Role.INTRUSION
+            if parent in inside and (role not in PENALTIES or is_wrapper) and not (keys and keys[number] in furniture):
+                inside.add(number)
+        blocks = [block for block in outline.blocks if block.container in inside]
+        if ROOT in chosen:
+            # Without a container around the article, only their links tell menus from it.
+            return [block for block in blocks if 2 * block.link_chars < len(block.text)]
+        return blocks
+
+
+def main_text(
+    html: str | None,
+    leads: Sequence[str] | None = None,
+    companions: Sequence[str] | None = None,
+    furniture: Collection[str] | None = None,
+) -> tuple[str, str | None]:
+    """A page's text and the path that it came from, by what `host_paths` has found for its host, if anything."""
+    return Page(html).text(leads or (), companions or (), set(furniture or ()))
 
 
 def host_paths(pages: DataFrame, *, min_votes: int = MIN_VOTES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per `host`, the `paths` with at least `min_votes` and `min_share` of its votes, the most voted first.
+    """Per `host`, its winning `leads` and `companions`, the most voted first, and the path keys of its `furniture`.
 
-    The share bounds their number. The root is never among them, because every page has it.
+    To win takes `min_votes` and `min_share` of the host's voting pages, which bounds the lists. Furniture must also
+    have `min_votes` different titles for each thing that it says. The root never wins, because every page has it.
     """
-    vote = per_row(pages.sparkSession, voted_path, "string")
-    ballots = pages.select(host_of(F.col("url")).alias("host"), vote("html").alias("path"))
-    tallies = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))).dropna()
-    turnout = tallies.groupBy("host").agg(F.sum("votes").alias("turnout"))
+    vote = per_row(pages.sparkSession, lambda html: Page(html).ballots(), _BALLOTS)
+    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
+    is_repeated = (F.count_distinct("title") >= min_votes * F.count_distinct("saying")).alias("is_repeated")
+    tallies = materialize(
+        hosted.select("host", F.inline_outer(vote("html")))
+        .groupBy("host", "kind", "path")
+        .agg(F.count("*").alias("votes"), is_repeated)
+    )
+    turnout = tallies.where("kind = 'lead'").groupBy("host").agg(F.sum("votes").alias("turnout"))
+
+    def winning(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(-F.col("votes"), "path")))).path
+
     return (
         tallies.join(join_side(turnout, F.octet_length("host")), "host")
         .where((F.col("votes") >= min_votes) & (F.col("votes") >= min_share * F.col("turnout")))
-        .where(F.col("path").contains(" "))
+        .where("is_repeated AND path != 'body'")
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path"))).path.alias("paths"))
+        .agg(*(winning(kind) for kind in ("lead", "companion", "furniture")))
+        .toDF("host", "leads", "companions", "furniture")
     )
 
 
@@ -92,14 +191,14 @@ def with_main_text(pages: DataFrame, *, min_votes: int = MIN_VOTES, min_share: f
 
     A page without a host, or without any of its host's winning paths, falls back on its own best container. Null
     or empty html gives the empty text and a null path. Tied paths rank in byte order, and repeated rows each vote.
-    The new columns replace those of the same name; all others pass through.
+    The new columns replace those of the same name; all others pass through, and an empty table stays empty.
     """
     extract = per_row(pages.sparkSession, main_text, "text string, path string")
 
     def extracted(host: Column) -> dict[str, Column]:
-        result = extract("html", host.paths)
+        result = extract("html", host.leads, host.companions, host.furniture)
         return {"text": result.text, "path": result.path}
 
     winners = host_paths(pages, min_votes=min_votes, min_share=min_share).withColumnRenamed("host", "key")
-    row_bytes = F.octet_length(F.concat_ws(" ", "key", "paths"))
+    row_bytes = F.octet_length(F.concat_ws(" ", *winners.columns))
     return with_lookup(pages, host_of(F.col("url")), winners, extracted, row_bytes)

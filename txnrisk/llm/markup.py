@@ -6,6 +6,10 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
+from txnrisk.llm.roles import Role, role_of
+
 ROOT = 0
 ROOT_STEP = "body"
 
@@ -18,14 +22,7 @@ BLOCKS = CONTAINERS | HEADINGS | ITEMS | {
     "footer", "form", "header", "hgroup", "hr", "menu", "nav", "ol", "p", "pre", "summary", "table", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-FURNITURE = {"aside", "audio", "button", "dialog", "footer", "form", "menu", "nav", "select", "svg", "template", "video"}
-# Words in a class, id or role that mark page furniture.
-FURNITURE_WORDS = {
-    "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "footer", "masthead",
-    "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
-    "related", "replies", "reply", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe",
-}
+FURNITURE = {"aside", "audio", "button", "dialog", "footer", "menu", "nav", "select", "svg", "template", "video"}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -37,9 +34,10 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])|Header")
+_BYLINE_NAME = re.compile(r"byline|dateline|meta|author", re.IGNORECASE)
 # Class names that describe one page or its state, and not the part of the layout that carries them.
-_INCIDENTAL_NAME = re.compile(r"(?:has|with|without|no|is|tag|category|author)[-_]")
+_INCIDENTAL_NAME = re.compile(r"(?:has|with|without|no|is|tag|category|author)[-_]|.*[-_](?:open|closed|enabled)$")
 _SERIAL_NUMBER = re.compile(r"\d\w*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -50,7 +48,16 @@ class Block(NamedTuple):
     container: int
     text: str
     link_chars: int
-    is_heading: bool
+    heading: str | None
+
+
+class Container(NamedTuple):
+    """An element that can hold blocks, by its generalised `step` from its parent, such as `div.post-#`."""
+
+    parent: int
+    step: str
+    tag: str
+    role: Role
 
 
 class _Open(NamedTuple):
@@ -58,41 +65,49 @@ class _Open(NamedTuple):
 
     tag: str
     container: int = ROOT
-    furniture: str | None = None
+    is_furniture: bool = False
     in_header: bool = False
-    in_heading: bool = False
+    heading: str | None = None
     in_link: bool = False
+    is_muted: bool = False
+    inline_role: Role = Role.PLAIN
 
 
 @dataclass
 class Outline:
-    """A page's blocks in order, without furniture, and its tree of containers.
+    """A page's blocks in order, and its tree of containers.
 
-    A container is a generalised path of steps such as `div.post-#`, so siblings with one path are one container.
-    Parents have lower numbers than their children.
+    Siblings with one step are one container. Parents have lower numbers than their children.
     """
 
     blocks: list[Block] = field(default_factory=list)
-    containers: list[tuple[int, str]] = field(default_factory=lambda: [(ROOT, ROOT_STEP)])
+    containers: list[Container] = field(default_factory=lambda: [Container(ROOT, ROOT_STEP, ROOT_STEP, Role.PLAIN)])
     numbers: dict[tuple[int, str], int] = field(default_factory=dict)
 
-    def child(self, parent: int, step: str) -> int:
+    def number_of(self, container: Container) -> int:
         """The number of a container, which is added if it is new."""
-        if (parent, step) not in self.numbers:
-            self.numbers[parent, step] = len(self.containers)
-            self.containers.append((parent, step))
-        return self.numbers[parent, step]
+        number = self.numbers.setdefault((container.parent, container.step), len(self.containers))
+        if number == len(self.containers):
+            self.containers.append(container)
+        return number
 
     def lineage(self, container: int) -> list[int]:
         """A container and its ancestors, ending with the root."""
         chain = [container]
         while chain[-1] != ROOT:
-            chain.append(self.containers[chain[-1]][0])
+            chain.append(self.containers[chain[-1]].parent)
         return chain
 
     def path(self, container: int) -> str:
         """The steps from the root to a container, separated by spaces."""
-        return " ".join(self.containers[number][1] for number in reversed(self.lineage(container)))
+        return " ".join(self.containers[number].step for number in reversed(self.lineage(container)))
+
+    def keys(self) -> list[str]:
+        """A short digest of every container's path. All the paths themselves can be far longer than the page."""
+        keys = [""]
+        for container in self.containers[1:]:
+            keys.append(xxhash.xxh64_hexdigest(f"{keys[container.parent]} {container.step}".encode(errors="replace")))
+        return keys
 
     def find(self, path: str) -> int | None:
         """The container that `path` names, if the page has it."""
@@ -102,14 +117,17 @@ class Outline:
         return container
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's generalised classes (or id), the words of its names and role, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[str, str, Role, bool]:
+    """An element's generalised classes (or id), all its names, their role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in values.get("class", "").split() if not _INCIDENTAL_NAME.match(name)]
     ids = values.get("id", "").split()
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join([*classes, *ids, values.get("role", "")]))}
-    label = "".join(sorted({"." + _SERIAL_NUMBER.sub("#", name.lower()) for name in classes or ids}))
-    return label, words, "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
+    names = [*classes, *ids, *values.get("role", "").split()]
+    role = role_of(names)
+    # Siblings with one label are one container, so the label has to show whatever makes one of them suspect.
+    shown = names if role >= Role.LAYOUT else classes or ids
+    label = "".join(sorted({"." + _SERIAL_NUMBER.sub("#", name.lower()) for name in shown}))
+    return label, " ".join(names), role, "hidden" in values or bool(_HIDDEN_STYLE.search(values.get("style", "")))
 
 
 class _Reader:
@@ -121,7 +139,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         inside = self._stack[-1]
-        if not inside.furniture and (inside.in_heading or not inside.in_header):
+        if not (inside.is_furniture or inside.is_muted):
             self._parts.append(unescape(raw))
             self._link_chars += len(self._parts[-1]) * inside.in_link
 
@@ -129,7 +147,7 @@ class _Reader:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 inside = self._stack[-1]
-                self.outline.blocks.append(Block(inside.container, text, self._link_chars, inside.in_heading))
+                self.outline.blocks.append(Block(inside.container, text, self._link_chars, inside.heading))
             self._parts, self._link_chars = [], 0
 
     def close(self, tag: str) -> None:
@@ -160,34 +178,36 @@ class _Reader:
         self._stack.append(self._entered(self._stack[-1], tag, attributes))
 
     def _entered(self, parent: _Open, tag: str, attributes: str) -> _Open:
-        # Some sites wrap a whole page in a form, or in a layout class that sounds like furniture.
-        is_content = tag == "main" or tag == "article" and parent.furniture == "form"
-        if parent.furniture and not is_content:
-            return _Open(tag, parent.container, parent.furniture)
-        label, words, hidden = _describe(attributes) if attributes else ("", set(), False)
-        is_header = tag == "header" or tag in CONTAINERS and "header" in words
-        is_furniture = (
-            hidden
-            or tag in FURNITURE
-            or (is_header and parent.container == ROOT)
-            or (not is_content and tag not in HEADINGS and not words.isdisjoint(FURNITURE_WORDS))
-        )
-        is_container = tag in CONTAINERS and not is_furniture and not is_header
-        return _Open(
-            tag,
-            self.outline.child(parent.container, tag + label) if is_container else parent.container,
-            tag if is_furniture else None,
-            not is_content and (parent.in_header or is_header),
-            parent.in_heading or tag in HEADINGS,
-            parent.in_link or tag == "a",
-        )
+        if parent.is_furniture and tag != "main":
+            return _Open(tag, parent.container, is_furniture=True)
+        label, names, role, hidden = _describe(attributes) if attributes else ("", "", Role.PLAIN, False)
+        is_header = tag == "header" or tag in CONTAINERS and bool(_HEADER_NAME.search(names))
+        if hidden or tag in FURNITURE or tag == "header" and parent.container == ROOT:
+            return _Open(tag, parent.container, is_furniture=True)
+        if tag not in BLOCKS:
+            is_muted, inline_role = parent.is_muted or role >= Role.LAYOUT, max(role, parent.inline_role)
+            in_link = parent.in_link or tag == "a"
+            return _Open(tag, parent.container, False, parent.in_header, parent.heading, in_link, is_muted, inline_role)
+
+        if tag == "form" or is_header and parent.container == ROOT:
+            role, is_header = max(role, Role.LAYOUT), False
+        if parent.inline_role > max(role, Role.PART):
+            role, label = parent.inline_role, f"{label}.{parent.inline_role.name}"
+        container = parent.container
+        if tag not in HEADINGS and (role >= Role.LAYOUT or not is_header and (tag in CONTAINERS or label)):
+            container = self.outline.number_of(Container(container, tag + label, tag, role))
+        in_header = (parent.in_header or is_header) and tag not in ("article", "main")
+        heading = parent.heading or (tag if tag in HEADINGS else None)
+        is_muted = in_header and not heading and (tag != "p" or bool(_BYLINE_NAME.search(names)))
+        return _Open(tag, container, False, in_header, heading, parent.in_link, is_muted)
 
 
 def outline_of(html: str | None) -> Outline:
     """Read a whole page. Unclosed and misnested tags are tolerated, and null is an empty page.
 
     Character references are decoded, and white space inside a block becomes one space. Scripts, styles, comments,
-    hidden elements and furniture are left out. Of a header inside a container, only the headings stay.
+    hidden elements and those whose tag is furniture are left out. Of a header inside a container, the headings and
+    paragraphs stay. A name that sounds like furniture removes no block, and only gives its container a role.
     """
     reader, position, html = _Reader(), 0, html or ""
     for markup in _MARKUP.finditer(html):
