@@ -5,7 +5,7 @@ ending stay outside it, so they survive replacement and the result keeps its for
 """
 
 import ipaddress
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,9 +30,12 @@ TITLES = {
     **dict.fromkeys(["Frau", "Madame", "Miss", "Mme", "Mrs", "Ms", "Señora", "Sra"], "female_name"),
     **dict.fromkeys(["Herr", "Monsieur", "Mr", "Señor"], "male_name"),
     **dict.fromkeys(["Dr", "Prof"], "given_name"),
+    "السيدة": "female_name",
+    "السيد": "male_name",
 }
 # Phrases with which people give their name.
 INTRODUCTIONS = ("my name is ", "mein name ist ", "ich heiße ", "je m'appelle ", "me llamo ", "меня зовут ")
+PERSON_KINDS = {"family_name", "female_name", "given_name", "male_name"}
 NUMBER_KINDS = {"card", "iban", "national_id", "phone"}
 
 
@@ -100,12 +103,24 @@ _RULES = {
         ),
         _rule("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})(?![\w-])"),
         _rule("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})(\(?[0-9](?:\)?[ .-]?[0-9]){6,12})(?!\w)"),
+        _rule("phone", r"(?<![\w-]|[0-9] )0([1-9][0-9]{1,3} [0-9]{3,4} [0-9]{3,4})(?![\w-]| [0-9])"),
         _rule("street", r"\b[0-9]{1,5} (\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)??) (?:Avenue|Boulevard|Lane|Road|Street)\b"),
         _rule("street", r"\b(\p{Lu}\p{Ll}{2,30}?)(?:allee|gasse|strasse|straße) [0-9]{1,4}[a-z]?\b"),
     ],
 }
 _PRIVATE_KEY = regex.compile(r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=]{32,}+(?:\r?\n[A-Za-z0-9+/=]++(?=[\r\n]|\Z))*+)")
-_CAPITALISED = regex.compile(r"(?<![\w@])\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-\p{Lu}\p{L}++)?(?![\w@])")
+# Arabic has no capitals, so any of its words may be a name.
+_CAPITALISED = regex.compile(
+    r"(?<![\w@])[\p{Lu}\u0621-\u064A](?:['’]\p{Lu})?[\p{L}\p{M}]++(?:-\p{Lu}\p{L}++)?(?![\w@])"
+)
+# Chinese has no spaces either. A name there is one of the commonest surnames and one or two more characters.
+_HAN_SURNAME = "[王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗郑梁谢宋唐许韩冯邓曹]"
+_HAN_NAME = regex.compile(_HAN_SURNAME + r"\p{Han}{1,2}")
+_TITLED_HAN_NAME = regex.compile(_HAN_NAME.pattern + "?(?=先生|女士|小姐|教授|老师|医生)")
+# These words stand beside places and things as readily as beside people, so a context takes in the next word too.
+_FUNCTION_WORD = r"(?:at|de|en|for|from|in|is|nach|of|on|the|to|was|à|в|из|на)"
+_WORD_BEFORE = regex.compile(rf"(?r)(\w{{1,24}} {_FUNCTION_WORD}|\w{{1,24}}),? ")
+_WORD_AFTER = regex.compile(rf",? ((?:and|{_FUNCTION_WORD}) \w{{1,24}}|\w{{1,24}})")
 # Between the parts of a name may stand initials, and the particles of surnames.
 _GAP_IN_NAME = regex.compile(r"(?: \p{Lu}\.){0,2}(?: (?:al|bin|da|de|del|den|der|di|du|la|le|van|von)){0,2} ")
 _GAP_AFTER_TITLE = regex.compile(r"\.?" + _GAP_IN_NAME.pattern)
@@ -137,9 +152,12 @@ def _private_keys(text: str) -> Iterator[Mention]:
         yield Mention(*match.span(1), "secret", match[1])
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Names that a title, an introduction or a known given name marks, and every other use of their parts."""
-    words = list(_CAPITALISED.finditer(text))
+def _stem(lowered: str) -> str:
+    return lowered if lowered.isascii() else _GENDERED_ENDING.sub("", lowered)
+
+
+def _marked_names(text: str, words: "list[regex.Match]") -> dict[str, str]:
+    """The kinds, by value, of the name parts that a title, an introduction or a common given name marks."""
 
     def following(at: int, gap: regex.Pattern = _GAP_IN_NAME) -> list[str]:
         """The further parts of a name. Capitals throughout don't show where it ends, so then there is only one."""
@@ -165,19 +183,83 @@ def _names(text: str) -> Iterator[Mention]:
             continue
         for place, part in enumerate(parts, 1):
             kinds.setdefault(part, NAME_KINDS.get(part, given_kind if place < len(parts) else "family_name"))
+    titled = {} if text.isascii() else dict.fromkeys(_TITLED_HAN_NAME.findall(text), "family_name")
+    return {_stem(part) if kind == "family_name" else part: kind for part, kind in kinds.items()} | titled
+
+
+def _han_candidates(text: str) -> Iterator[tuple[int, str]]:
+    for match in () if text.isascii() else _HAN_NAME.finditer(text, overlapped=True):
+        yield from ((match.start(), match[0][:size]) for size in range(len(match[0]), 1, -1))
+
 
+def _names(text: str, kinds: Mapping[str, str] | None) -> Iterator[Mention]:
+    words = list(_CAPITALISED.finditer(text)) if kinds or kinds is None else []
+    kinds = _marked_names(text, words) if kinds is None else kinds
     for word in words if kinds else ():
-        if kind := kinds.get(lowered := word[0].lower()):
-            stem = _GENDERED_ENDING.sub("", lowered) if kind == "family_name" else lowered
-            yield Mention(word.start(), word.end() - len(lowered) + len(stem), kind, stem)
+        stem = _stem(lowered := word[0].lower())
+        if kind := kinds.get(value := lowered if lowered in kinds or kinds.get(stem) != "family_name" else stem):
+            yield Mention(word.start(), word.end() - len(lowered) + len(value), kind, value)
+    for start, name in _han_candidates(text) if kinds else ():
+        if name in kinds:
+            yield Mention(start, start + len(name), kinds[name], name)
 
 
-def find_mentions(text: str | None) -> list[Mention]:
-    """All mentions in a whole text, in order. Where they overlap, the earlier rule wins, and names come last."""
+def find_mentions(text: str | None, names: Mapping[str, str] | None = None) -> list[Mention]:
+    """All mentions in a whole text, in order. Where they overlap, the earlier rule wins, and names come last.
+
+    `names` gives the kind of each known name part by its value. By default, those that the text marks itself are known.
+    """
     text = text or ""
     kept, claimed = [], bytearray(len(text))
-    for mention in (*_private_keys(text), *_patterned(text), *_names(text)):
+    for mention in (*_private_keys(text), *_patterned(text), *_names(text, names)):
         if not any(claimed[mention.start : mention.end]):
             claimed[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
             kept.append(mention)
     return sorted(kept)
+
+
+class Survey(NamedTuple):
+    """What a text tells before the corpus's names are known. `names.py` describes its `pairs` and `words`."""
+
+    entities: list[tuple[str, str]]
+    pairs: list[tuple[str, str, str | None, str | None]]
+    words: list[tuple[str, int]]
+
+
+def survey(text: str | None) -> Survey:
+    """The kinds and values of a text's patterned entities and marked names, and its candidates for further names."""
+    text = text or ""
+    words = list(_CAPITALISED.finditer(text))
+    marked, uses, pairs, last_pair = _marked_names(text, words), {}, [], None
+    for at, word in enumerate(words):
+        lowered, start = word[0].lower(), word.start()
+        is_inner = start > 1 and text[start - 1] == " " and (text[start - 2].isalnum() or text[start - 2] == ",")
+        for value in {lowered, _stem(lowered)}:
+            uses[value] = max(uses.get(value, 0), int(is_inner))
+        if is_inner and _ends_pair(text, words, at):
+            first, after = words[at - 1], _WORD_AFTER.match(text, word.end())
+            before = _WORD_BEFORE.match(text, max(first.start() - 32, 0), first.start())
+            pair = first[0].lower(), _stem(lowered)
+            partner = last_pair[0] if before and last_pair and last_pair[1] + 1 == before.start() else None
+            pairs.append((*pair, before and f"<{before[1].lower()}", partner))
+            pairs.append((*pair, after and f">{after[1].lower()}", None))
+            uses |= dict.fromkeys(pair, 2)
+            last_pair = pair[1], word.end()
+    uses |= {name: 1 for _, name in _han_candidates(text)} | dict.fromkeys(marked, 2)
+    entities = {mention[2:] for mention in find_mentions(text, {})} | {(kind, value) for value, kind in marked.items()}
+    return Survey(sorted(entities), list(dict.fromkeys(pairs)), list(uses.items()))
+
+
+def _ends_pair(text: str, words: "list[regex.Match]", at: int) -> bool:
+    """Whether a word is the second of exactly two in a row with one capital each. Longer runs are mostly titles."""
+
+    def follows(n: int) -> bool:
+        return 0 < n < len(words) and bool(_GAP_IN_NAME.fullmatch(text, words[n - 1].end(), words[n].start()))
+
+    def is_plain(n: int) -> bool:
+        return words[n][0][0].isupper() and words[n][0][-1].islower() and words[n][0] not in TITLES
+
+    if not (follows(at) and is_plain(at) and is_plain(at - 1)) or follows(at + 1):
+        return False
+    # The capital of a word that opens a sentence says nothing.
+    return not follows(at - 1) or not text[max(words[at - 2].start() - 2, 0) : words[at - 2].start()].strip(" .!?\n")

@@ -12,14 +12,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.entities import NAME_KINDS, find_mentions
+from txnrisk.llm.entities import NAME_KINDS, PERSON_KINDS, find_mentions, survey
 from txnrisk.llm.frames import content_key, join_side, per_row, with_lookup
+from txnrisk.llm.names import learn_names, names_in_texts
 from txnrisk.llm.surrogates import draw, spelt_like
-from txnrisk.runtime import materialize, materialize_measured
+from txnrisk.runtime import materialize, materialize_measured, staged
 
 MAX_ATTEMPTS = 64
 
-_MENTIONS = "array<struct<start int, end int, kind string, value string>>"
+_SURVEY = """entities array<struct<kind string, value string>>,
+    pairs array<struct<given string, family string, context string, partner string>>,
+    words array<struct<value string, use int>>"""
 _REWRITTEN = "text string, replacements array<struct<start int, end int, kind string>>"
 
 
@@ -53,9 +56,11 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def _rewrite(text: str | None, edits: list[dict] | None) -> tuple[str | None, list[tuple]]:
     if edits is None:
         return None, []
+    surrogates = {(edit["kind"], edit["value"]): edit["surrogate"] for edit in edits}
+    names = {value: kind for kind, value in surrogates if kind in PERSON_KINDS}
     parts, replacements, position, growth = [], [], 0, 0
-    for start, end, kind, surrogate in map(dict.values, edits):
-        written = spelt_like(text[start:end], kind, surrogate)
+    for start, end, kind, value in find_mentions(text, names):
+        written = spelt_like(text[start:end], kind, surrogates[kind, value])
         parts += text[position:start], written
         replacements.append((start + growth, start + growth + len(written), kind))
         position, growth = end, growth + len(written) - (end - start)
@@ -67,16 +72,21 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, text_col: str = "text"
 
     Adds `replacements`: the kind of each surrogate and where it lies in the new text, in code points. It replaces a
     column of that name; all others pass through. Null, empty and clean texts come back unchanged with no
-    replacements, and equal texts get equal results. Whoever has `key` can test guesses at the real values.
+    replacements, equal texts get equal results, and an empty table stays empty. Names are learnt from all texts
+    together. Whoever has `key` can test guesses at the real values.
     """
     spark, text = docs.sparkSession, F.col(text_col)
-    found = docs.select(content_key(text).alias("key"), F.inline(per_row(spark, find_mentions, _MENTIONS)(text)))
-    mentions = materialize(found.distinct())
+    surveyed = docs.select(content_key(text).alias("key"), per_row(spark, survey, _SURVEY)(text).alias("survey"))
+    surveyed = staged(surveyed.select("key", "survey.*"))
+    entities, is_person = surveyed.select("key", F.inline("entities")), F.col("kind").isin(*PERSON_KINDS)
+    dictionary = learn_names(entities.where(is_person), surveyed.select(F.inline("pairs")))
+    names = names_in_texts(surveyed.select("key", F.inline("words")), dictionary)
+    mentions = materialize(entities.where(~is_person).union(names).distinct())
     surrogates = join_side(assign_surrogates(mentions, key), F.octet_length(F.concat("value", "surrogate")))
     edits = (
         mentions.join(surrogates, ["kind", "value"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "surrogate"))).alias("edits"))
+        .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("edits"))
     )
     rewrite = per_row(spark, _rewrite, _REWRITTEN)
 
