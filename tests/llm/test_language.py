@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,46 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_missing(spark
     assert found[9].confidence == pytest.approx(0.8 + 0.2 / 2)
 
 
+def test_a_language_without_training_text_is_not_taken_for_a_known_one(spark, larger_sample_dir):
+    italian = "Oggi la giunta ha approvato il bilancio, che prevede più fondi per gli asili e qualche piazza nuova."
+    rows = [(0, "http://a.it/", f"<html lang=it>{italian}"), (1, "//b.it/", italian), (2, "//c.com/", italian)]
+    model = fit_text_model(read_table(spark, larger_sample_dir, "documents"))
+    found = sorted(identify_languages(table(spark, rows, PAGES), model).collect())
+    assert [(page.language, page.text_language) for page in found] == [("it", "und"), ("it", "und"), ("und", "und")]
+
+
+def test_posteriors_equal_the_hierarchy_worked_out_in_memory(spark, model):
+    rng = random.Random(2)
+    hosts = [(rng.choice("ab"), rng.choice("xyz"), rng.choice(["fr", "com"])) for _ in range(60)]
+    texts = [prose(rng, rng.randint(1, 2), rng.choice([*SYLLABLES.values(), ["oi", "ach", "zz"]])) for _ in hosts]
+    declared = [rng.randrange(2) for _ in hosts]
+    pages = [f"<html lang={model.languages[said]}>{text}" for said, text in zip(declared, texts)]
+    rows = [(n, f"http://{'.'.join(host)}/", page) for n, (host, page) in enumerate(zip(hosts, pages))]
+    found = sorted(identify_languages(table(spark, rows, PAGES), model).collect())
+
+    def normalised(weights):
+        return weights / (weights.sum() or 1)
+
+    likelihoods = np.exp([model.with_background(text) for text in texts])
+    votes = {(n, *host): normalised(row[:2]) * (row[2] <= 1) for n, (host, row) in enumerate(zip(hosts, likelihoods))}
+    confusion = 4 * (0.8 * np.eye(2) + 0.1) + np.eye(2)[declared].T @ list(votes.values())
+    counts = {}
+    for depth in (4, 3, 2):
+        for member in [member for member in votes if len(member) == depth]:
+            counts[member[1:]] = counts.get(member[1:], 0) + votes[member]
+            votes[member[1:]] = normalised(counts[member[1:]])
+
+    def prior(member):
+        if len(member) == 1:
+            return np.array([0.1, 0.9] if member == ("fr",) else [0.5, 0.5])
+        return normalised(counts[member[1:]] - votes[member] + 4 * prior(member[1:]))
+
+    for page, host, row, said in zip(found, hosts, likelihoods, declared):
+        weights = row * [*prior((page.page_id, *host)) * (confusion / confusion.sum(axis=0))[said], 0.05 * 0.1]
+        assert page.probabilities == pytest.approx(dict(zip(["de", "fr", "und"], normalised(weights))))
+    assert {page.language for page in found} == {"de", "fr", "und"}
+
+
 def test_empty_tables_have_defined_results(spark, model):
     assert identify_languages(table(spark, [], PAGES), model).count() == 0
     untrained = fit_text_model(table(spark, [], "text string, lang string"))

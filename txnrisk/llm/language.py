@@ -6,6 +6,9 @@ The text's likelihood comes from a naive Bayes model of byte trigrams. The other
 themselves, with each text's own verdict as a soft count. How far a declaration can be trusted is counted over all
 pages. The prior of a host is smoothed towards its domain, the domain towards its suffix, and a country's suffix
 towards that country's language. Each level leaves out the one below, so no evidence counts twice.
+
+A *background* class stands for all languages without training text. It expects any trigram, so it wins where a text is
+full of trigrams that no known language has. Such a page takes its name from its declaration or its country.
 """
 
 import re
@@ -33,6 +36,10 @@ UNSEEN_SHARE = 0.02
 PRIOR_STRENGTH = 4.0
 # How often a declaration or a country suffix is taken to be right before any page is counted.
 ASSUMED_RELIABILITY = 0.8
+UNDETERMINED = "und"
+# The background's share of evenly spread trigrams, the rest being those of all known languages, and its prior odds.
+BACKGROUND_UNSEEN_SHARE = 0.7
+BACKGROUND_ODDS = 0.05
 
 # Country suffixes under which one language prevails.
 SUFFIX_LANGUAGES = {
@@ -57,16 +64,20 @@ def _trigram_buckets(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The log probability of each trigram bucket (rows) in each language (columns)."""
+    """The log probability of each trigram bucket (rows) in each language (columns), and last in the background."""
 
     languages: list[str]
     log_probabilities: np.ndarray
 
     def log_likelihoods(self, text: str | None) -> np.ndarray:
-        """Of a whole text, relative to its likeliest language. Every byte lies in three trigrams but counts once."""
+        """Of a whole text in each known language, relative to the likeliest."""
+        return self.with_background(text)[:-1]
+
+    def with_background(self, text: str | None) -> np.ndarray:
+        """`log_likelihoods`, and last that of the background. Every byte lies in three trigrams but counts once."""
         buckets, counts = np.unique(_trigram_buckets(text), return_counts=True)
         totals = counts @ self.log_probabilities[buckets] / TRIGRAM
-        return totals - totals.max()
+        return totals - totals[:-1].max()
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,16 +96,18 @@ def fit_text_model(labelled: DataFrame, *, text_col: str = "text", language_col:
     The model's size depends only on the number of languages, of which there may be 256. Without any, it knows the
     single language `und`, for undetermined.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(language_col).alias("language")).dropna()
+    rows = labelled.select(*map(F.make_valid_utf8, (text_col, language_col))).toDF("text", "language").dropna()
     partial = rows.mapInArrow(_count_trigrams, "language string, bucket long, n long")
     counted = materialize(partial.groupBy("language", "bucket").agg(F.sum("n").alias("n")))
     named = collect_small(counted.select("language").distinct(), MAX_LANGUAGES)
-    languages = sorted(row.language for row in named) or ["und"]
+    languages = sorted(row.language for row in named) or [UNDETERMINED]
 
     cells, counts = counted.toArrow(), np.zeros((1 << BUCKET_BITS, len(languages)))
     counts[cells["bucket"].to_numpy(), pc.index_in(cells["language"], pa.array(languages)).to_numpy()] = cells["n"]
     shares = (1 - UNSEEN_SHARE) * counts / np.maximum(counts.sum(axis=0), 1) + UNSEEN_SHARE / len(counts)
-    return TextModel(languages, np.log(shares).astype(np.float32))
+    background = (1 - BACKGROUND_UNSEEN_SHARE) * shares.mean(axis=1) + BACKGROUND_UNSEEN_SHARE / len(counts)
+    columns = np.column_stack([shares, background if named else shares])
+    return TextModel(languages, np.log(columns).astype(np.float32))
 
 
 def declared_language(html: Column) -> Column:
@@ -139,15 +152,19 @@ def _with_prior(members: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return with_lookup(members, F.col(key), table, others, row_bytes).withColumn("prior", _normalised("prior"))
 
 
+def _country_language(suffix: Column) -> Column:
+    countries = F.map_from_arrays(F.lit(list(SUFFIX_LANGUAGES)), F.lit(list(SUFFIX_LANGUAGES.values())))
+    return F.try_element_at(countries, suffix)
+
+
 def _with_host_prior(pages: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Pages vote in their host, hosts in their domain and domains in their suffix, so no large site sways others."""
     hosts = _summed(pages.where(F.col("host").isNotNull()), "host", len(languages))
     hosts = materialize(hosts.withColumn("domain", F.coalesce(domain_of(F.col("host")), "host")))
     domains = _summed(hosts, "domain", len(languages))
     domains = materialize(domains.withColumn("suffix", F.coalesce(suffix_of(F.col("domain")), F.lit(""))))
-    countries = F.map_from_arrays(F.lit(list(SUFFIX_LANGUAGES)), F.lit(list(SUFFIX_LANGUAGES.values())))
     suffixes = _summed(domains, "suffix", len(languages)).withColumn(
-        "prior", _leaning_towards(F.try_element_at(countries, F.col("suffix")), languages)
+        "prior", _leaning_towards(_country_language(F.col("suffix")), languages)
     )
     return _with_prior(pages, _with_prior(hosts, _with_prior(domains, suffixes, "suffix"), "domain"), "host")
 
@@ -164,41 +181,55 @@ def _declaration_likelihoods(pages: DataFrame, languages: Sequence[str]) -> Data
     return local_frame(pages.sparkSession, records, "declared string, declaration array<double>")
 
 
+def _background_log_odds(declared: Column, of_country: Column, languages: Sequence[str]) -> Column:
+    """The prior odds of the background, raised by each hint at an unknown language and lowered by declaring a known."""
+    for_unknown = np.log(ASSUMED_RELIABILITY / (1 - ASSUMED_RELIABILITY))
+    hinted = sum(F.when(~hint.isin(*languages), float(for_unknown)).otherwise(0.0) for hint in (declared, of_country))
+    misdeclared = F.when(declared.isin(*languages), (1 - ASSUMED_RELIABILITY) / len(languages)).otherwise(1.0)
+    return hinted + F.ln(BACKGROUND_ODDS * misdeclared)
+
+
 def identify_languages(pages: DataFrame, model: TextModel, *, id_col: str = "page_id") -> DataFrame:
     """Return per page (`url`, `html`) its likeliest `language`, that language's `confidence`, and the evidence.
 
     The evidence is the `host`, the `declared` language, and the `text_language` that the main text alone suggests;
-    `probabilities` has the whole posterior. Evidence that is null, empty or names an unknown language says nothing,
-    and without any the posterior is even. Ties go to the first language in byte order. Repeated rows are returned
-    and counted as often as they occur. Other columns are ignored.
+    `probabilities` has the whole posterior. Only a page with text can be in the background class. That is named by an
+    unknown language that the page declares, or else that its country speaks, or else `und`. Evidence that is null or
+    empty says nothing, and without any the posterior is even. Ties go to the first language in byte order. Repeated
+    rows are returned and counted as often as they occur. Other columns are ignored, and an empty table stays empty.
     """
-    languages = model.languages
-    names = F.lit(languages)
-    likelihoods = per_row(pages.sparkSession, lambda html: model.log_likelihoods(main_text(html)[0]), "array<double>")
+    languages, n_known = model.languages, len(model.languages)
+    likelihoods = per_row(pages.sparkSession, lambda html: model.with_background(main_text(html)[0]), "array<double>")
     evidence = staged(
         pages.select(
             F.col(id_col).alias("id"),
             host_of(F.col("url")).alias("host"),
             declared_language(F.col("html")).alias("declared"),
-            likelihoods("html").alias("text"),
+            likelihoods("html").alias("likelihoods"),
         )
-    )
-    has_text = F.array_min("text") < 0
-    voting = evidence.withColumn("vote", F.when(has_text, F.transform("text", lambda value: F.exp(value))))
+    ).withColumns({"text": F.slice("likelihoods", 1, n_known), "background": F.col("likelihoods")[n_known]})
+    has_text, is_known = F.exists("likelihoods", lambda value: value != 0), F.col("background") <= 0
+    voting = evidence.withColumn("vote", F.when(has_text & is_known, F.transform("text", lambda value: F.exp(value))))
     voting = voting.withColumn("vote", _normalised("vote"))
 
     def plus(total: Column, factor: Column) -> Column:
         return F.coalesce(F.zip_with(total, factor, lambda a, b: a + b), total)
 
     def likeliest(values: str) -> Column:
-        return F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
-
-    log_prior = F.transform("prior", lambda share: F.ln(share))
+        return F.get("names", (F.array_position(values, F.array_max(values)) - 1).cast("int"))
+
+    log_prior = F.transform(F.coalesce("prior", F.lit([1 / n_known] * n_known)), lambda share: F.ln(share))
+    hints = F.col("declared"), _country_language(suffix_of(F.col("host")))
+    stranger = F.coalesce(*(F.when(~hint.isin(*languages), hint) for hint in hints), F.lit(UNDETERMINED))
+    may_be_strange = has_text & ~stranger.isin(*languages)
+    known = plus(plus(F.col("text"), F.col("declaration")), log_prior)
+    background = F.col("background") + _background_log_odds(*hints, languages)
     return (
         _with_host_prior(voting, languages)
         .join(F.broadcast(_declaration_likelihoods(voting, languages)), "declared", "left")
-        .withColumn("fused", plus(plus(F.col("text"), F.col("declaration")), log_prior))
-        .withColumn("posterior", F.transform("fused", lambda value: F.exp(value)))
+        .withColumn("names", F.array_compact(F.array_append(F.lit(languages), F.when(may_be_strange, stranger))))
+        .withColumn("fused", F.array_compact(F.array_append(known, F.when(may_be_strange, background))))
+        .withColumn("posterior", F.transform("fused", lambda value: F.exp(value - F.greatest("background", F.lit(0)))))
         .withColumn("posterior", _normalised("posterior"))
         .select(
             F.col("id").alias(id_col),
@@ -206,7 +237,7 @@ def identify_languages(pages: DataFrame, model: TextModel, *, id_col: str = "pag
             F.array_max("posterior").alias("confidence"),
             "host",
             "declared",
-            F.when(has_text, likeliest("text")).alias("text_language"),
-            F.map_from_arrays(names, "posterior").alias("probabilities"),
+            F.when(has_text, F.when(is_known, likeliest("text")).otherwise(UNDETERMINED)).alias("text_language"),
+            F.map_from_arrays("names", "posterior").alias("probabilities"),
         )
     )
