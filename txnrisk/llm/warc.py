@@ -5,12 +5,14 @@ pushed down, and a record's block is decoded only if it passes them and the sche
 
 A schema may hold any of the columns in `RECORD_SCHEMA`. Any other string or long column stands for the header of
 its name, so `warc_ip_address` is `WARC-IP-Address`. Paths are local or anything that `pyarrow.fs` can open.
+`read_warc` and `write_warc` resolve one without a scheme as Spark does, on the cluster's default file system.
 """
 
 import fnmatch
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
 from txnrisk.llm.warc_format import Headers, encode_record, scan_records, split_head
+from txnrisk.sources.files import Folder
 
 RECORD_SCHEMA = (
     "record_type string, record_id string, target_uri string, date string, content_type string, content_length long,"
@@ -64,7 +67,9 @@ def _field_name(column: str) -> str:
 
 
 def _open_path(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    if path.startswith("file:") or ":/" not in path:
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", path))
+    return fs.FileSystem.from_uri(path)
 
 
 def _filtered_column(predicate: datasource.Filter) -> str:
@@ -246,7 +251,7 @@ def read_warc(spark: SparkSession, path: str, schema: str = RECORD_SCHEMA, where
     """
     register(spark)
     tasks = spark.sparkContext.defaultParallelism
-    records = spark.read.format("warc").schema(schema).option("min_partitions", tasks).load(path)
+    records = spark.read.format("warc").schema(schema).option("min_partitions", tasks).load(Folder(spark, path).path)
     # Later filters cannot pass this always-true, non-deterministic one, so every scan gets the same predicates.
     return records.where(where).where(F.spark_partition_id() >= 0)
 
@@ -258,4 +263,4 @@ def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
     with a random id and the time of writing.
     """
     register(records.sparkSession)
-    records.write.format("warc").mode("append").options(**options).save(path)
+    records.write.format("warc").mode("append").options(**options).save(Folder(records.sparkSession, path).path)
