@@ -12,21 +12,29 @@ from txnrisk.llm.frames import unused_name
 from txnrisk.llm.line_templates import drop_recurring_lines
 from txnrisk.llm.packing import pack_pieces
 from txnrisk.llm.queries import checksummed_pieces, read_table, toxicity_model
-from txnrisk.llm.simhash import drop_near_duplicates
+from txnrisk.llm.simhash import drop_near_duplicates, with_group_key
 from txnrisk.llm.toxicity import drop_toxic
 from txnrisk.runtime import staged
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples give a toxicity of 0.7 or more."""
+    """Drop the documents that their nearest labelled examples give a toxicity of 0.7 or more.
+
+    Null and empty texts get the score of the base rate. Repeated rows share their fate.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines whose template recurs. Changed documents get a new `n_chars`, or go if nothing is left of them."""
-    n_dropped = unused_name(docs, "n_lines_dropped")
+    """Remove lines whose template recurs. Changed documents get a new `n_chars`, or go if nothing is left of them.
+
+    Repeated rows, copies and near copies count as one text. They keep the lines that only they share, so that the next
+    stage can still tell that they are alike. The smallest id keeps a recurring line. Null and empty texts stay.
+    """
+    n_dropped, family = (unused_name(docs, name) for name in ("n_lines_dropped", "family"))
     changed = F.col(n_dropped) > 0
-    cleaned = drop_recurring_lines(docs, count_col=n_dropped).where(~changed | F.col("text").rlike(r"\S"))
+    cleaned = drop_recurring_lines(with_group_key(docs, family), count_col=n_dropped, family_col=family)
+    cleaned = cleaned.drop(family).where(~changed | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
     return cleaned.drop(n_dropped)
@@ -38,7 +46,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts have no words and stay. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -35,6 +35,19 @@ def test_each_stage_removes_its_own_cases_and_leaves_clean_documents_alone(spark
     assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
 
 
+def test_a_whole_run_drops_a_near_copy_of_long_lines_and_survives_invalid_text(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [prose(rng, 400) for _ in range(8)]
+    texts = [*(prose(rng, 60) for _ in range(20)), "\n".join(lines), "\n".join([*lines[:-1], lines[-1] + " indeed"])]
+    # The last text is Latin-1, made up for the test.
+    rows = [*enumerate(text.encode() for text in texts), (30, b"un caf\xe9 noir")]
+    docs = table(spark, rows, "doc_id long, raw binary").selectExpr("doc_id", "string(raw) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(n, 0) for n, _ in rows], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, [(1, texts[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {*range(21), 30} - {3}
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     schemas = {"documents": DOCUMENTS, "labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}
     for name, schema in schemas.items():

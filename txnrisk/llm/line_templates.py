@@ -62,7 +62,8 @@ def _lines_in_leaves(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     if_long = F.when(n_gaps + 1 > tree.long_line_tokens, tree.min_texts_of_long_line)
     return (
         texts.withColumn("key", content_key(F.col("text")))
-        .select("key", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("family", F.col("family" if "family" in texts.columns else "key"))
+        .select("key", "family", "id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.ltrim(line, F.lit(string.whitespace)) != "")
         .withColumn("line", _masked(line))
         .withColumn("leaf", F.xxhash64(n_gaps, route))
@@ -113,21 +114,21 @@ def _generalised(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
 def _parse(texts: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """Return the lines that might recur, each with its `template_key`, and the `template` of each such key."""
     lines = _lines_in_leaves(texts, tree)
-    visited = lines.groupBy("leaf", "min_texts").agg(F.count_distinct("key").alias("n_texts"))
+    visited = lines.groupBy("leaf", "min_texts").agg(F.count_distinct("family").alias("n_texts"))
     shared_leaves = visited.where("n_texts >= min_texts").select("leaf")
     candidates = staged(
         lines.join(join_side(shared_leaves), "leaf", "left_semi").withColumn("shape", content_key(F.col("line")))
     )
-    shapes = materialize(candidates.groupBy("shape", "leaf", "line").agg(F.count_distinct("key").alias("n_texts")))
+    shapes = materialize(candidates.groupBy("shape", "leaf", "line").agg(F.count_distinct("family").alias("n_texts")))
     templates = staged(_generalised(shapes, tree).withColumn("template_key", content_key(F.col("template"))))
     uses = candidates.drop("line", "leaf").join(join_side(templates.drop("template")), "shape")
     return materialize(uses.drop("shape")), templates.drop("shape")
 
 
 def _recurring(uses: DataFrame) -> DataFrame:
-    first = F.min(F.struct(F.col("id").isNull(), "id", "key")).key
+    first = F.min(F.struct(F.col("id").isNull(), "id", "family")).family
     counted = uses.groupBy("template_key", "min_texts").agg(
-        F.count_distinct("key").alias("n_texts"), first.alias("first_key")
+        F.count_distinct("family").alias("n_texts"), first.alias("first_family")
     )
     return counted.where("n_texts >= min_texts").drop("min_texts")
 
@@ -146,6 +147,7 @@ def drop_recurring_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     count_col: str = "n_lines_dropped",
+    family_col: str | None = None,
 ) -> DataFrame:
     """Remove from every text the lines whose template recurs, and put their number in `count_col`.
 
@@ -153,12 +155,16 @@ def drop_recurring_lines(
     from the corpus. Null ids rank last and a hash of the text decides ties. Equal texts get equal results, which
     leaves copies and repeated rows to document deduplication. Lines end at a line feed. Blank lines stay, as do
     lines that only repeat within one text. Null stays null, every row is returned, and other columns pass through.
+
+    `family_col` may name a column without nulls that equal texts agree in. Texts with one value there, such as near
+    copies, then count as one text. An empty table stays empty.
     """
     text = F.col(text_col)
-    uses, _ = _parse(docs.select(F.col(id_col).alias("id"), text.alias("text")), tree)
+    family = [F.col(family_col).alias("family")] if family_col else []
+    uses, _ = _parse(docs.select(F.col(id_col).alias("id"), text.alias("text"), *family), tree)
     dropped = uses.join(join_side(_recurring(uses)), "template_key")
     if keep_first:
-        dropped = dropped.where(F.col("key") != F.col("first_key"))
+        dropped = dropped.where(F.col("family") != F.col("first_family"))
     edits = dropped.groupBy("key").agg(F.collect_set("line_no").alias("line_nos"))
 
     def rewritten(edit: Column) -> dict[str, Column]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import ranges, run_offsets, smallest_connected, whole_groups
 from txnrisk.llm.components import smallest_in_component
-from txnrisk.llm.frames import join_side, unused_name, with_lookup
+from txnrisk.llm.frames import content_key, join_side, release_memory, unused_name, with_lookup
 from txnrisk.runtime import materialize, materialize_measured, shuffle_partitions
 
 BITS = 64
@@ -52,8 +52,9 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
     @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([of_text(encoded.as_py()) for encoded in texts], pa.int64())
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.array([of_text(encoded.as_py()) for encoded in texts], pa.int64()) for texts in batches)
+        release_memory()
 
     return simhash(text.cast("binary"))
 
@@ -116,6 +117,7 @@ class _HalfBall:
                     pending, n_pending = [], 0
         if pending:
             yield _forest(pending)
+        release_memory()
 
 
 def _fold(values: np.ndarray, bits: int) -> np.ndarray:
@@ -164,13 +166,21 @@ def simhash_groups(
     Fingerprints link at `max_distance` or fewer differing bits. Copies share a fingerprint and are searched once.
     Null and empty texts have fingerprint zero and link like any other. Repeated rows are returned as often as
     they occur. A null id names no component, so `component_id` is null only where all of a group's ids are.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table stays empty.
     """
     rows = docs.select(F.col(id_col).alias("value"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
     grouped = with_smallest_nearby(materialize(rows), max_distance)
     return grouped.select(F.col("value").alias(id_col), "fingerprint", F.col("smallest").alias("component_id"))
 
 
+def with_group_key(docs: DataFrame, group_col: str, *, text_col: str = "text") -> DataFrame:
+    """Add `group_col`, which is equal exactly within a group of `simhash_groups`. All other columns pass through."""
+    key = content_key(F.col(text_col))
+    groups = simhash_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), id_col="key")
+    linked = groups.where("key != component_id").select("key", "component_id").distinct()
+    return with_lookup(docs, key, linked, lambda group: {group_col: F.coalesce(group.component_id, key)})
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     *,
