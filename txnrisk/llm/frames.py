@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share: content keys, size-checked lookups, batched calls."""
 
+import gc
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any, TypeVar
 
@@ -17,6 +18,8 @@ T = TypeVar("T")
 BROADCAST_BYTES_SETTING = "spark.txnrisk.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 24 << 20
 NARROW_ROW_BYTES = 64
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 2 << 20
 
 
 def content_key(text: Column) -> Column:
@@ -74,6 +77,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session chooses a size, send texts to Python in small batches.
+
+    The JVM and its workers each copy a batch several times, outside the heap, and keep much of that memory afterwards.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and idle ones count against their executor."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -92,10 +104,12 @@ def per_task(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> C
 
     Each task unpacks its own copy and frees it at its end, so that later stages find the executor's memory empty.
     """
+    prefer_small_batches(spark)
     parcel = spark.sparkContext.broadcast(cloudpickle.dumps(function))
 
     def run(batches: Iterator) -> Iterator:
         yield from cloudpickle.loads(parcel.value)(batches)
+        gc.collect()
         release_memory()
 
     return run

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import ranges, run_offsets, smallest_connected, whole_groups
 from txnrisk.llm.components import smallest_in_component
-from txnrisk.llm.frames import content_key, join_side, release_memory, unused_name, with_lookup
+from txnrisk.llm.frames import content_key, join_side, prefer_small_batches, release_memory, unused_name, with_lookup
 from txnrisk.runtime import materialize, materialize_measured, shuffle_partitions
 
 BITS = 64
@@ -137,7 +137,8 @@ def with_smallest_nearby(fingerprinted: DataFrame, max_distance: int = MAX_DISTA
         )
     )
     ball = _HalfBall.sized_for(size.n_rows, max_distance)
-    links = (
+    # Were the links fed straight into the next Python step, every task would need a second worker, which then idles.
+    links = materialize(
         ball.with_folds(distinct.select("node"))
         .repartition(shuffle_partitions(distinct.sparkSession), "fold")
         .sortWithinPartitions("fold")
@@ -168,6 +169,7 @@ def simhash_groups(
     they occur. A null id names no component, so `component_id` is null only where all of a group's ids are.
     Other columns are ignored, and an empty table stays empty.
     """
+    prefer_small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("value"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
     grouped = with_smallest_nearby(materialize(rows), max_distance)
     return grouped.select(F.col("value").alias(id_col), "fingerprint", F.col("smallest").alias("component_id"))
@@ -194,6 +196,7 @@ def drop_near_duplicates(
     The smallest id stays, and null ids rank last. A hash of the text decides between rows with one id, and of rows
     that agree in both, any one stays.
     """
+    prefer_small_batches(docs.sparkSession)
     rank = F.struct(
         F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")
     )
