@@ -152,6 +152,7 @@ def with_benchmark_overlap(
     any of them; and the sorted, distinct `item_ids`. These replace columns of the same name. Null texts have no
     words and items without words match nothing. An item with a null id hits words but is not listed. Repeated
     items count once, and repeated documents each get the same answer.
+    An empty table stays empty, and an empty benchmark hits nothing.
     """
 
     def findings(overlap: Column) -> dict[str, Column]:
