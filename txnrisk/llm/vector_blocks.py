@@ -70,6 +70,19 @@ class LocalJoin:
             members, roots = smallest_connected(crowded[rows], columns)
             yield nodes[members], nodes[roots], np.full(len(members), np.nan)
 
+    def _stragglers(self, units: np.ndarray, leaves: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """Medians cut through a crowd. Members that got a leaf with few others also meet one that the crowd fills."""
+        n_close = np.zeros(len(units), np.int64)
+        for leaf in leaves:
+            n_close[leaf] = (units[leaf] @ units[leaf].T >= self.threshold).sum(axis=1)
+        waiting = np.flatnonzero(n_close <= self.max_neighbours)
+        for leaf in leaves:
+            if n_close[hub := leaf[n_close[leaf].argmax()]] > self.max_neighbours:
+                joins = (units[waiting] @ units[hub] >= self.threshold) & ~np.isin(waiting, leaf)
+                joining, waiting = waiting[joins], waiting[~joins]
+                for start in range(0, len(joining), self.leaf_size):
+                    yield np.concatenate([leaf, joining[start : start + self.leaf_size]])
+
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, cuts in whole_groups(batches, "group"):
             nodes, floors, vectors = batch["node"].to_numpy(), batch["floor"].to_numpy(), batch["vector"]
@@ -78,6 +91,7 @@ class LocalJoin:
                 units, blocks = unit_rows(vectors[start:end]), [slice(None)]
                 if self.leaf_size:
                     blocks = _leaves(units, self.leaf_size, np.random.default_rng(abs(batch["group"][start].as_py())))
+                    blocks += list(self._stragglers(units, blocks))
                 for block in blocks:
                     found += self._proposals(nodes[start:end][block], units[block], floors[start:end][block])
             node, other, cosine = map(np.concatenate, zip(*found))
