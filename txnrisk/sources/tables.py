@@ -328,7 +328,7 @@ class Table:
             rows.write.parquet(f"{self.folder.path}/{name}")
             return {"": [name]}
         rows, options = rows.withColumn(column, self.spec.partition()), {}
-        if self.spec.sorted_by:
+        if self.spec.sorted_by in rows.columns:
             rows = rows.sortWithinPartitions(column, self.spec.sorted_by)
             options = {"parquet.page.row.count.limit": PAGE_ROWS}
         rows.write.options(**options).partitionBy(column).parquet(f"{self.folder.path}/{name}")
