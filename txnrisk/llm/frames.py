@@ -105,10 +105,11 @@ def per_task(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> C
     Each task unpacks its own copy and frees it at its end, so that later stages find the executor's memory empty.
     """
     prefer_small_batches(spark)
-    parcel = spark.sparkContext.broadcast(cloudpickle.dumps(function))
+    pickled = cloudpickle.dumps(function)
+    parcel, size = spark.sparkContext.broadcast(pa.compress(pickled, "zstd", asbytes=True)), len(pickled)
 
     def run(batches: Iterator) -> Iterator:
-        yield from cloudpickle.loads(parcel.value)(batches)
+        yield from cloudpickle.loads(pa.decompress(parcel.value, size, "zstd", asbytes=True))(batches)
         gc.collect()
         release_memory()
 
