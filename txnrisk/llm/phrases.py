@@ -225,6 +225,12 @@ def best_collocations(scored: DataFrame, n_best: int = 2_000) -> DataFrame:
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long"))
         return ranked.where(F.col("rank") <= n_best)
 
-    # Heats keep a language that has most of the phrases from being sorted in one task.
+    # There are only a million scores, so counting them tells which is the lowest that can still rank.
+    scored = staged(scored)
+    n_better = F.sum("n").over(Window.partitionBy("lang").orderBy(F.desc("score"))) - F.col("n")
+    by_score = scored.groupBy("lang", "score").agg(F.count("*").alias("n")).withColumn("n_better", n_better)
+    lowest = by_score.where(F.col("n_better") < n_best).groupBy("lang").agg(F.min("score").alias("lowest"))
+    scored = scored.join(join_side(lowest, F.octet_length("lang")), "lang").where("score >= lowest").drop("lowest")
+    # Heats keep very many tied phrases from being sorted in one task.
     heats = scored.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession))))
     return first_of(first_of(heats, "lang", "heat"), "lang").drop("heat")
