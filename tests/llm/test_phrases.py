@@ -4,10 +4,11 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, table, with_clashing_columns
-from txnrisk.llm import fingerprints, queries, queries_sql
+from txnrisk.llm import fingerprints, phrases, queries, queries_sql
 from txnrisk.llm.phrases import best_collocations, collocations, frequent_phrases
 
 DOCUMENTS = "text string, lang string"
@@ -48,6 +49,14 @@ def test_counts_are_exact_however_many_fingerprints_collide(spark, fingerprint_b
     assert bag(found.collect()) == bag(by_counter(odd_rows(), 4, 3))
 
 
+def test_pointers_hold_when_a_block_arrives_in_another_order():
+    texts, counter = ["new york city", "a b a b", "york"], phrases._PhraseCounter(3, 1, 4, 64)
+    block = pa.Table.from_pylist([{"block": 0, "lang": b"en", "seed": 7, "text": text.encode()} for text in texts])
+    found = counter.verified(counter.spell_out(block.take([2, 0, 1]), counter.tally(block))).to_pylist()
+    counts = [("en", row["phrase"].decode(), row["count"]) for row in found]
+    assert bag(counts) == bag(by_counter([(text, "en") for text in texts], 3, 1))
+
+
 def test_the_texts_are_shuffled_once(spark, sample_dir):
     found = frequent_phrases(queries.read_table(spark, sample_dir, "documents"))
     found.collect()

@@ -35,7 +35,8 @@ class _Words:
     """The words of a block, lower-cased, each followed by one space. So a phrase is a stretch of `text`."""
 
     def __init__(self, texts: pa.ChunkedArray):
-        plain = np.frombuffer(b"\n".join([b"", *texts.to_pylist(), b""]).translate(_PLAIN), np.uint8)
+        # A shuffle hands a block's texts over in any order, and pointers must mean the same each time.
+        plain = np.frombuffer(b"\n".join([b"", *sorted(texts.to_pylist()), b""]).translate(_PLAIN), np.uint8)
         in_word = (plain != _BREAK) & (plain != _BLANK)
         befores, lasts = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
         self.offsets = offsets_of(lasts - befores + 1)
