@@ -8,9 +8,10 @@ from tests.awkward import awkward_tables, write_tables
 from tests.compare import assert_matches_sql
 from txnrisk.columns import FEATURE_COLUMNS, PREDICTION_COLUMNS
 from txnrisk.plans import recurring, scoring
+from txnrisk.plans.features import store_features
 from txnrisk.plans.shared_sql import MERGED, batched, featured, metrics, scored_by, settled, verdicts
 from txnrisk.sources.inputs import read_input
-from txnrisk.sources.layout import FEATURES, METRIC_HISTORY, PREDICTIONS
+from txnrisk.sources.layout import FEATURES, METRIC_HISTORY, PREDICTIONS, TRANSACTIONS
 
 RUNS = [datetime(2025, 12, 29), datetime(2026, 1, 19)]
 RELABELLED = f"""(SELECT merged.* REPLACE (coalesce(verdict.is_fraud, merged.is_fraud) AS is_fraud)
@@ -45,5 +46,16 @@ def test_every_run_equals_a_rebuild_and_a_rerun_changes_nothing(spark, tmp_path,
     assert [namespace.table(spec).current() for spec in (FEATURES, PREDICTIONS, METRIC_HISTORY)] == before
 
 
+def test_a_rerun_completes_a_refresh_that_stopped_between_predictions_and_features(spark, awkward_dir, stopping_before):
+    namespace = scoring.scored_namespace(spark, awkward_dir)
+    store_features(namespace, namespace.table(TRANSACTIONS).read())
+    deliveries = read_input(spark, awkward_dir, "txn_arrivals")
+    with stopping_before(FEATURES.name):
+        scoring.rescore_stale(namespace, deliveries, and_features=True)
+    scoring.rescore_stale(namespace, deliveries, and_features=True)
+    rebuilt = f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {featured(MERGED)}"
+    assert_matches_sql(namespace.table(FEATURES).read(), rebuilt, awkward_dir)
+
+
 def test_no_deliveries_give_no_runs(spark, empty_dir):
     assert recurring.incremental_refresh_run(spark, empty_dir).collect() == []

@@ -14,6 +14,7 @@ from txnrisk.plans.datasets import labelled
 from txnrisk.plans.promotion import gate_new_challenger, gate_registered_challenger
 from txnrisk.plans.training import search_settings, train_version
 from txnrisk.sources.feature_store import TRANSACTION_LOOKUPS
+from txnrisk.sources.layout import SEARCH_RESULTS
 from txnrisk.sources.registry import CHALLENGER, CHAMPION, Registry
 
 SMALL = BoostingParams(n_trees=4, learning_rate=0.3, max_depth=3)
@@ -133,6 +134,13 @@ def test_the_search_stores_its_winner_and_moves_no_alias(namespace, registry, ex
     assert len(registry.models().alias_moves) == 7
 
 
+def test_the_search_records_every_setting_of_its_candidates(namespace, registry, examples):
+    grid = [BoostingParams(2, 0.3, 2, leaf_shrinkage=shrinkage) for shrinkage in (0.03, 0.3)]
+    search_settings(namespace, examples, "regularisation", grid)
+    candidates = namespace.table(SEARCH_RESULTS).read().orderBy("candidate_no").collect()
+    assert [row.settings for row in candidates] == [params.recorded() for params in grid]
+
+
 def test_walking_forward_never_uses_labels_of_the_same_or_a_later_week(spark, awkward_dir, flipped_dir):
     first, second = (
         sorted(training.walk_forward_backtest(spark, folder, SMALL).drop(LABEL).collect())

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.columns import LABEL, PREDICTION_COLUMNS, SCORE
+from txnrisk.columns import FEATURE_COLUMNS, LABEL, PREDICTION_COLUMNS, SCORE
 from txnrisk.functions.clock import WEEKLY_BATCH_PREFIX, time_literal, week_start, weekly_batch
 from txnrisk.operators.ensemble import probability_by
 from txnrisk.operators.features import with_features, with_weekly_batch
@@ -19,7 +19,7 @@ from txnrisk.plans.transactions import loaded_namespace, merge_deliveries
 from txnrisk.runtime import collect_small, materialize
 from txnrisk.sources.feature_store import with_looked_up
 from txnrisk.sources.inputs import read_input
-from txnrisk.sources.layout import CHAMPION_EXPORT, PREDICTIONS, TRANSACTIONS, UNSCORED_CHANGES
+from txnrisk.sources.layout import CHAMPION_EXPORT, FEATURES, PREDICTIONS, TRANSACTIONS, UNSCORED_CHANGES
 from txnrisk.sources.registry import CHAMPION, TREES, VERSIONS, Models, Registry
 from txnrisk.sources.tables import Namespace, Table
 
@@ -71,11 +71,12 @@ def append_batch(namespace: Namespace, transactions: DataFrame, batch: str) -> N
     table.replace_where(F.col("batch") == batch, _as_stored(scored, table), [batch])
 
 
-def refresh_predictions(namespace: Namespace) -> DataFrame:
+def refresh_predictions(namespace: Namespace, and_features: bool = False) -> DataFrame:
     """After merges, make the weekly predictions equal to a rebuild, and return the stored ones whose score moved.
 
     Only changed transactions and the rows whose history they can touch are scored. History comes from the
     transaction table, and the noted changes are cleared last, so a rerun completes a run that was stopped.
+    With `and_features`, the same rows also update the feature table, which must have been current before the merges.
     """
     table, transactions, unscored = map(namespace.table, (PREDICTIONS, TRANSACTIONS, UNSCORED_CHANGES))
     key, places = ["transaction_id"], unscored.read()
@@ -93,6 +94,8 @@ def refresh_predictions(namespace: Namespace) -> DataFrame:
     stale = materialize(matching(table.read(touched), fresh, key).select(*key, "batch", SCORE, LABEL))
     rescored = fresh.join(stale.drop("batch").toDF(*key, "old_probability", "old_label"), key, "left")
     table.upsert(_as_stored(rescored.withColumn(LABEL, F.coalesce("old_label", LABEL)), table), stale)
+    if and_features:
+        namespace.table(FEATURES).upsert(fresh.select(*FEATURE_COLUMNS), places)
     unscored.replace(places.limit(0))
     moved = rescored.where(F.abs(F.col(SCORE) - F.col("old_probability")) > SCORE_TOLERANCE)
     return moved.select("transaction_id", "old_probability", F.col(SCORE).alias("new_probability"), "cause")
@@ -107,10 +110,10 @@ def _renumber_weeks(predictions: Table, batch: Column) -> None:
         predictions.replace(renamed, **predictions.current().properties)
 
 
-def rescore_stale(namespace: Namespace, deliveries: DataFrame) -> DataFrame:
+def rescore_stale(namespace: Namespace, deliveries: DataFrame, and_features: bool = False) -> DataFrame:
     """Merge deliveries into the transaction table, and then `refresh_predictions`."""
     merge_deliveries(namespace, deliveries)
-    return refresh_predictions(namespace)
+    return refresh_predictions(namespace, and_features)
 
 
 def score_requests(namespace: Namespace, requests: DataFrame) -> DataFrame:
