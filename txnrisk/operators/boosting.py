@@ -49,9 +49,9 @@ class BoostingParams:
     n_trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 5
-    leaf_shrinkage: float = 0.1
+    leaf_shrinkage: float = 0.03
     resolution: Resolution = Resolution()
-    inputs_per_split: int = 3
+    inputs_per_split: int = 2
     max_group_size: int = 25
     overlap_groups: bool = True
 
