@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.columns import DELIVERED_FIELDS, LABEL
 from txnrisk.functions.clock import week_start
+from txnrisk.operators.bloom import join_keys
 from txnrisk.operators.skew import BusyKeys, lookup_join
-from txnrisk.runtime import KEY_ROWS, as_join_side, materialize_measured
+from txnrisk.runtime import materialize_measured
 
 DELIVERY_ORDER = ("arrived_at", "arrival_id")
 FINDING_ORDER = ("labeled_at", "label_id")
@@ -43,15 +44,15 @@ def one_of(column: str, ids: Collection[int | None]) -> str:
 def matching(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key, which starts with a number or a date, occurs in `wanted`.
 
-    The range of the wanted keys reaches the scan, and so do very few ids themselves. Keys are broadcast if their
-    number allows, so that `stored` is not shuffled.
+    The range of the wanted keys reaches the scan, and so do very few ids themselves. The keys or a filter of them
+    are broadcast if their number allows, so that `stored` is not shuffled whole.
     """
     ends = F.min(key[0]).alias("lowest"), F.max(key[0]).alias("highest")
     keys, found = materialize_measured(wanted.select(*key), *ends)
     in_range = stored.where(F.col(key[0]).between(F.lit(found.lowest), F.lit(found.highest)))
     if found.n_rows <= FEW_IDS and isinstance(found.lowest, int):
         in_range = in_range.where(one_of(key[0], [row[0] for row in keys.collect()]))
-    return in_range.join(as_join_side(keys, found.n_rows, KEY_ROWS), list(key), "left_semi")
+    return join_keys(in_range, keys, found.n_rows, "left_semi")
 
 
 def last_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import week_start
+from txnrisk.operators.bloom import join_keys
 from txnrisk.operators.revisions import matching
-from txnrisk.runtime import KEY_ROWS, as_join_side, collect_small, local_frame, materialize_measured, scratch_path
+from txnrisk.runtime import collect_small, local_frame, materialize_measured, scratch_path
 from txnrisk.sources.catalog import Contents, NamedTable
 from txnrisk.sources.files import Folder
 
@@ -262,7 +263,7 @@ class Table:
             holding = self._folders_holding(pointer if may_move else pointer.within(found.partitions), places)
             crowded = pointer.crowded(found.partitions)
             outgoing = pointer.only(lambda value, path: value in crowded or (value, path.split("/")[0]) in holding)
-        kept = self._scan(outgoing).join(as_join_side(places.select(key), found.n_rows, KEY_ROWS), key, "left_anti")
+        kept = join_keys(self._scan(outgoing), places.select(key), found.n_rows, "left_anti")
         self._exchange(pointer, outgoing, self._write(self._gathered(rows).unionByName(kept)), {})
 
     def append(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], **properties: Any) -> None:
