@@ -45,7 +45,11 @@ def archive_pages(pages: DataFrame, path: str, *, min_revisit_bytes: int = 0) ->
         .where("n_pages > 1")
     )
     linked = with_lookup(
-        described, F.col("key"), originals, lambda original: {"refers_to": F.nullif(original.record_id, "record_id")}
+        described,
+        F.col("key"),
+        originals,
+        lambda original: {"refers_to": F.nullif(original.record_id, "record_id")},
+        sparse=True,
     )
     is_revisit = F.col("refers_to").isNotNull()
     records = linked.select(

@@ -159,6 +159,7 @@ def with_benchmark_overlap(
         spans = F.coalesce(overlap.spans, F.array())
         positions = F.transform(spans, lambda span: F.sequence(span.start, span.start + span.length - 1))
         return {
+            "n_words": F.size(words_of(text)).cast("long"),
             "spans": spans,
             "n_hit": F.size(F.array_distinct(F.flatten(positions))).cast("long"),
             "item_ids": F.coalesce(overlap.item_ids, F.array()),
@@ -166,8 +167,8 @@ def with_benchmark_overlap(
 
     text = F.col(text_col)
     overlaps = _overlaps(docs.select(text.alias("text")), items, window_words, shingle_words, min_containment)
-    counted = docs.withColumn("n_words", F.size(words_of(text)).cast("long"))
-    return with_lookup(counted, content_key(text), overlaps, findings, 32 * (F.size("spans") + F.size("item_ids")))
+    row_bytes = 32 * (F.size("spans") + F.size("item_ids"))
+    return with_lookup(docs, content_key(text), overlaps, findings, row_bytes, sparse=True)
 
 
 def drop_contaminated(

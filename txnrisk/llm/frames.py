@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from txnrisk.operators.bloom import sparse_join
 from txnrisk.runtime import materialize_measured
 
 T = TypeVar("T")
@@ -40,15 +41,21 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def _measured(rows: DataFrame, extra_bytes: Column | None) -> tuple[DataFrame, int, bool]:
+    """The rows computed once, their number, and whether they may be broadcast."""
+    row_bytes = F.lit(NARROW_ROW_BYTES) + (0 if extra_bytes is None else F.coalesce(extra_bytes, F.lit(0)))
+    stored, size = materialize_measured(rows, F.sum(row_bytes).alias("n_bytes"))
+    return stored, size.n_rows, (size.n_bytes or 0) <= broadcast_bytes(rows.sparkSession)
+
+
 def join_side(rows: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
     """Compute one side of a join once, and broadcast it if its measured size allows.
 
     `extra_bytes` is the size of a row's variable-length part. A side above `spark.txnrisk.broadcastBytes` enters
     its join through a plain shuffle, in which adaptive execution splits hot keys.
     """
-    row_bytes = F.lit(NARROW_ROW_BYTES) + (0 if extra_bytes is None else F.coalesce(extra_bytes, F.lit(0)))
-    stored, size = materialize_measured(rows, F.sum(row_bytes).alias("n_bytes"))
-    return F.broadcast(stored) if (size.n_bytes or 0) <= broadcast_bytes(rows.sparkSession) else stored.hint("merge")
+    stored, _, is_small = _measured(rows, extra_bytes)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
 def with_lookup(
@@ -57,16 +64,25 @@ def with_lookup(
     table: DataFrame,
     derive: Callable[[Column], Mapping[str, Column]],
     extra_bytes: Column | None = None,
+    *,
+    sparse: bool = False,
 ) -> DataFrame:
     """Look each row's `key` up in `table`, and add the columns that `derive` makes of the match.
 
     `table` has at most one row per value of its column `key`. `derive` gets its other columns as one struct, which
     is null without a match. Derived columns replace those of the same name; all others pass through.
+
+    `sparse` says that the rows are wide, that most have no match, and that they may be read twice. If the table is too
+    big to broadcast, a filter of its keys then keeps those rows out of the shuffle.
     """
     key_name, match_name = unused_name(rows, "lookup_key"), unused_name(rows, "lookup_match")
     values = F.struct(*(name for name in table.columns if name != "key"))
-    side = join_side(table, extra_bytes).select(F.col("key").alias(key_name), values.alias(match_name))
-    joined = rows.withColumn(key_name, key).join(side, key_name, "left")
+    stored, n_keys, is_small = _measured(table, extra_bytes)
+    keyed, side = rows.withColumn(key_name, key), stored.select(F.col("key").alias(key_name), values.alias(match_name))
+    if sparse and not is_small:
+        joined = sparse_join(keyed, side, n_keys, [key_name], "left", broadcast_bytes(rows.sparkSession))
+    else:
+        joined = keyed.join(F.broadcast(side) if is_small else side.hint("merge"), key_name, "left")
     return joined.withColumns(dict(derive(F.col(match_name)))).drop(key_name, match_name)
 
 

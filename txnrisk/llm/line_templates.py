@@ -179,4 +179,4 @@ def drop_recurring_lines(
             count_col: F.coalesce(F.array_size(edit.line_nos), F.lit(0)).cast("long"),
         }
 
-    return with_lookup(docs, content_key(text), edits, rewritten, 4 * F.size("line_nos"))
+    return with_lookup(docs, content_key(text), edits, rewritten, 4 * F.size("line_nos"), sparse=True)

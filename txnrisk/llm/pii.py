@@ -94,4 +94,4 @@ def replace_personal_data(docs: DataFrame, key: bytes, *, text_col: str = "text"
         result = rewrite(F.when(match.isNotNull(), text), match.edits)
         return {text_col: F.coalesce(result.text, text), "replacements": result.replacements}
 
-    return with_lookup(docs, content_key(text), edits, rewritten, F.octet_length(F.to_json("edits")))
+    return with_lookup(docs, content_key(text), edits, rewritten, F.octet_length(F.to_json("edits")), sparse=True)

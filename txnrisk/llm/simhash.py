@@ -180,7 +180,7 @@ def with_group_key(docs: DataFrame, group_col: str, *, text_col: str = "text") -
     key = content_key(F.col(text_col))
     groups = simhash_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), id_col="key")
     linked = groups.where("key != component_id").select("key", "component_id").distinct()
-    return with_lookup(docs, key, linked, lambda group: {group_col: F.coalesce(group.component_id, key)})
+    return with_lookup(docs, key, linked, lambda group: {group_col: F.coalesce(group.component_id, key)}, sparse=True)
 
 
 def drop_near_duplicates(

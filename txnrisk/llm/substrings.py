@@ -341,4 +341,4 @@ def with_repeats_removed(
         remainder = F.arrow_udf(_cut_out, "binary")(F.when(edit.isNotNull(), text), edit.spans)
         return {"removed_spans": F.coalesce(edit.spans, F.array()), "kept": F.coalesce(remainder, text)}
 
-    return with_lookup(docs, _document(id_col, text_col), edits, edited, 32 * F.size("spans"))
+    return with_lookup(docs, _document(id_col, text_col), edits, edited, 32 * F.size("spans"), sparse=True)
