@@ -3,11 +3,15 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import setting
 from tests.test_incremental import history
 from tests.test_scaling import rows_shuffled_so_far
 from txnrisk.operators import bloom
+from txnrisk.operators.features import with_features
+from txnrisk.plans import continuous, scoring
+from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import TRANSACTIONS
 from txnrisk.sources.tables import Namespace
 
@@ -46,3 +50,14 @@ def test_reclaiming_deletes_only_replaced_revisions_of_the_same_run(spark, tmp_p
     assert all(Path(file).name in left for file in of_earlier_run)
     assert not any(Path(file).name in left for file in replaced)
     assert sorted(table.read().collect()) == sorted(rows.collect())
+
+
+def test_a_week_under_the_same_champion_does_not_shuffle_the_earlier_ones(spark, awkward_dir, monkeypatch):
+    rows = history(spark, 3, 4_000).withColumn("amount", F.lit(1.0))
+    known = rows.selectExpr("transaction_id", "event_ts AS known_at")
+    findings = read_input(spark, awkward_dir, "label_arrivals")
+    namespace = scoring.registry_namespace(spark, awkward_dir)
+    loop = continuous.WeeklyLoop(namespace, with_features(rows), findings, known, "loop")
+    monkeypatch.setattr(loop, "_retrain", lambda _: None)
+    assert max(shuffles_of(spark, loop.run)) < 5_000
+    assert loop.run()[-1].n_labelled == 12_000
