@@ -1,28 +1,44 @@
 """How much the jobs shuffle, keep on disk and give to one task. All payments here are made up for the tests."""
 
+import random
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import registry_tables, write_tables
+from tests.compare import assert_matches_sql
 from tests.conftest import setting
-from tests.test_incremental import history
-from tests.test_scaling import rows_shuffled_so_far
-from txnrisk.operators import bloom
+from tests.test_incremental import END, history
+from txnrisk import runtime
+from txnrisk.operators import bloom, refresh, revisions
 from txnrisk.operators.features import with_features
-from txnrisk.plans import continuous, scoring
+from txnrisk.plans import continuous, scoring, scoring_sql
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import TRANSACTIONS
 from txnrisk.sources.tables import Namespace
 
+N_STORED = 12_000
+TASK_ROWS = 700
+
 
 def shuffles_of(spark, job):
     """The number of rows in each shuffle of a job, when Spark broadcasts only what it is told to."""
+    context, nothing = spark.sparkContext._jsc.sc(), spark._jvm.java.util.ArrayList()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(nothing, False, False, no_quantiles, nothing).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
     spark.range(1).collect()
-    last_stage, _ = next(rows_shuffled_so_far(spark))
+    last_before = next(newest_first()).stageId()
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         job()
-    return [n_rows for stage, n_rows in rows_shuffled_so_far(spark) if stage > last_stage]
+    return [stage.shuffleWriteRecords() for stage in takewhile(lambda new: new.stageId() > last_before, newest_first())]
 
 
 def compute(rows):
@@ -61,3 +77,30 @@ def test_a_week_under_the_same_champion_does_not_shuffle_the_earlier_ones(spark,
     monkeypatch.setattr(loop, "_retrain", lambda _: None)
     assert max(shuffles_of(spark, loop.run)) < 5_000
     assert loop.run()[-1].n_labelled == 12_000
+
+
+@pytest.fixture
+def large_history_dir(spark, tmp_path, monkeypatch):
+    """Three weeks with corrections in each, under limits so low that they take the paths meant for large tables."""
+    monkeypatch.setattr(runtime, "TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(revisions, "FEW_IDS", 2)
+    for module in (bloom, refresh):
+        monkeypatch.setattr(module, "KEY_ROWS", 10)
+    stored = [row.asDict() for row in history(spark, 3, N_STORED // 3).collect()]
+    corrected = [row | {"amount": 999.0} for row in stored[:30]]
+    new = [row | {"transaction_id": number, "event_ts": END} for number, row in enumerate(stored[30:50])]
+    deliveries = [row | {"arrival_id": number, "arrived_at": END} for number, row in enumerate(corrected + new)]
+    tables = registry_tables(random.Random(0)) | {"card_transactions": stored, "txn_arrivals": deliveries}
+    return write_tables(tmp_path / "large", tables)
+
+
+def whole_shuffles(spark, query, sql, data_dir):
+    """How often a query, which has to agree with its SQL, shuffles more than half of the history."""
+    results = []
+    shuffles = shuffles_of(spark, lambda: results.append(runtime.materialize(query(spark, data_dir))))
+    assert_matches_sql(results[0], sql, data_dir)
+    return sum(n_rows > N_STORED / 2 for n_rows in shuffles)
+
+
+def test_rescoring_shuffles_the_history_only_to_load_it_and_to_build_its_features(spark, large_history_dir):
+    assert whole_shuffles(spark, scoring.late_transaction_rescore, scoring_sql.STALE_SCORES, large_history_dir) == 2
