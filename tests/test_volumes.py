@@ -14,7 +14,7 @@ from tests.test_incremental import END, history
 from txnrisk import runtime
 from txnrisk.operators import bloom, refresh, revisions
 from txnrisk.operators.features import with_features
-from txnrisk.plans import continuous, scoring, scoring_sql
+from txnrisk.plans import continuous, scoring, scoring_sql, transactions
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import TRANSACTIONS
 from txnrisk.sources.tables import Namespace
@@ -104,3 +104,16 @@ def whole_shuffles(spark, query, sql, data_dir):
 
 def test_rescoring_shuffles_the_history_only_to_load_it_and_to_build_its_features(spark, large_history_dir):
     assert whole_shuffles(spark, scoring.late_transaction_rescore, scoring_sql.STALE_SCORES, large_history_dir) == 2
+
+
+def largest_writer(stored):
+    """The most rows that one task has written, going by the task's number in the file names."""
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    return max(n_rows for _, n_rows in stored.select(task.alias("task")).groupBy("task").count().collect())
+
+
+def test_a_stream_gets_its_history_from_bounded_tasks_with_a_customers_week_in_one_file(spark, large_history_dir):
+    stored = transactions.loaded_namespace(spark, large_history_dir).table(TRANSACTIONS).read()
+    assert largest_writer(stored) < 1.5 * TASK_ROWS
+    places = stored.select("customer_id", F.weekofyear("event_ts"), F.input_file_name().alias("file")).distinct()
+    assert places.count() - places.drop("file").distinct().count() < len(stored.inputFiles())
