@@ -14,7 +14,7 @@ from tests.test_incremental import END, history
 from txnrisk import runtime
 from txnrisk.operators import bloom, refresh, revisions
 from txnrisk.operators.features import with_features
-from txnrisk.plans import continuous, scoring, scoring_sql, transactions
+from txnrisk.plans import continuous, scoring, scoring_sql, transactions, transactions_sql
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import TRANSACTIONS
 from txnrisk.sources.tables import Namespace
@@ -117,3 +117,8 @@ def test_a_stream_gets_its_history_from_bounded_tasks_with_a_customers_week_in_o
     assert largest_writer(stored) < 1.5 * TASK_ROWS
     places = stored.select("customer_id", F.weekofyear("event_ts"), F.input_file_name().alias("file")).distinct()
     assert places.count() - places.drop("file").distinct().count() < len(stored.inputFiles())
+
+
+def test_a_merge_shuffles_the_history_only_to_load_it(spark, large_history_dir):
+    sql = transactions_sql.MERGED_TRANSACTIONS
+    assert whole_shuffles(spark, transactions.merge_arrivals, sql, large_history_dir) == 1
