@@ -3,20 +3,22 @@
 import random
 from itertools import takewhile
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import registry_tables, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import setting
 from tests.test_incremental import END, history
 from txnrisk import runtime
-from txnrisk.operators import bloom, refresh, revisions
+from txnrisk.operators import bloom, refresh, revisions, trailing
+from txnrisk.operators.boosting import BoostingParams
 from txnrisk.operators.features import with_features
-from txnrisk.plans import continuous, scoring, scoring_sql, transactions, transactions_sql
+from txnrisk.plans import continuous, lifecycle, scoring, scoring_sql, transactions, transactions_sql
 from txnrisk.sources.inputs import read_input
-from txnrisk.sources.layout import TRANSACTIONS
+from txnrisk.sources.layout import PREDICTIONS, TRANSACTIONS
 from txnrisk.sources.tables import Namespace
 
 N_STORED = 12_000
@@ -122,3 +124,13 @@ def test_a_stream_gets_its_history_from_bounded_tasks_with_a_customers_week_in_o
 def test_a_merge_shuffles_the_history_only_to_load_it(spark, large_history_dir):
     sql = transactions_sql.MERGED_TRANSACTIONS
     assert whole_shuffles(spark, transactions.merge_arrivals, sql, large_history_dir) == 1
+
+
+def test_a_deployment_builds_its_features_once(spark, namespace, awkward_dir):
+    rows = read_input(spark, awkward_dir, "card_transactions")
+    with patch.object(trailing, "with_trailing", wraps=trailing.with_trailing) as build:
+        lifecycle.deploy(namespace, rows, "first", BoostingParams(n_trees=2, max_depth=2))
+    assert build.call_count == 1
+    looked_up = namespace.table(PREDICTIONS).read().collect()
+    scoring.store_predictions(namespace, rows)
+    assert_same_rows(looked_up, namespace.table(PREDICTIONS).read().collect())

@@ -5,6 +5,7 @@ id, so a run that is started again with the same id goes on where it stopped.
 """
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,10 @@ from txnrisk.sources.registry import Registry
 from txnrisk.sources.tables import Namespace
 
 
-def scheduled_run(namespace: Namespace, transactions: DataFrame, run_id: str) -> MonitorResult:
-    """Score the transactions with the champion, then monitor the stored predictions."""
-    namespace.once(run_id, "score", lambda: store_predictions(namespace, transactions), ScoringResult)
+def scheduled_run(namespace: Namespace, transactions: DataFrame, run_id: str, published: bool = False) -> MonitorResult:
+    """Score the transactions with the champion, as `store_predictions` does, then monitor the stored predictions."""
+    score = partial(store_predictions, namespace, transactions, published=published)
+    namespace.once(run_id, "score", score, ScoringResult)
     predictions = settled(namespace.table(PREDICTIONS).read())
     return namespace.once(run_id, "monitor", lambda: run_monitor(namespace, predictions), MonitorResult)
 
@@ -45,7 +47,7 @@ def deploy(
         return train_version(namespace, SplitExamples.of(looked_up_examples(namespace, stored)), run_id, params)
 
     namespace.once(run_id, "train", train, TrainingResult)
-    return scheduled_run(namespace, stored, run_id)
+    return scheduled_run(namespace, stored, run_id, published=True)
 
 
 def retrain_if_needed(

@@ -45,13 +45,22 @@ def _as_stored(scored: DataFrame, table: Table) -> DataFrame:
     return scored.select(*PREDICTION_COLUMNS, *{"model_version"} & table.current().columns.keys())
 
 
-def store_predictions(namespace: Namespace, transactions: DataFrame, with_version: bool = False) -> ScoringResult:
+def store_predictions(
+    namespace: Namespace, transactions: DataFrame, with_version: bool = False, published: bool = False
+) -> ScoringResult:
     """Score transactions with the champion and replace the predictions table with them, in weekly batches.
 
     With `with_version`, each row names its `model_version`, and so do the rows that later jobs add or rescore.
+    `published` says that the transactions hold no copies and that the feature table is current for them, so that
+    their features are looked up and not built again.
     """
     models, spread = Registry(namespace).models(), Spread.of(transactions)
-    featured = with_features(transactions, n_tasks=spread.n_tasks)
+    if published:
+        labels = transactions.select("transaction_id", "event_ts", LABEL)
+        labels = labels.repartition(spread.n_tasks, "transaction_id") if spread.n_tasks else labels
+        featured = with_looked_up(namespace, labels, "event_ts", busy={})
+    else:
+        featured = with_features(transactions, n_tasks=spread.n_tasks)
     scored = with_weekly_batch(featured, transactions).withColumns(_champion_scores(models))
     table, columns = namespace.table(PREDICTIONS), [*PREDICTION_COLUMNS, *["model_version"] * with_version]
     table.replace(scored.select(*columns), arranged=spread.arranged, model_version=models.champion_version)
