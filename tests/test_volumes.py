@@ -16,7 +16,16 @@ from txnrisk import runtime
 from txnrisk.operators import bloom, refresh, revisions, trailing
 from txnrisk.operators.boosting import BoostingParams
 from txnrisk.operators.features import with_features
-from txnrisk.plans import continuous, lifecycle, scoring, scoring_sql, transactions, transactions_sql
+from txnrisk.plans import (
+    continuous,
+    features,
+    features_sql,
+    lifecycle,
+    scoring,
+    scoring_sql,
+    transactions,
+    transactions_sql,
+)
 from txnrisk.sources.inputs import read_input
 from txnrisk.sources.layout import PREDICTIONS, TRANSACTIONS
 from txnrisk.sources.tables import Namespace
@@ -134,3 +143,8 @@ def test_a_deployment_builds_its_features_once(spark, namespace, awkward_dir):
     looked_up = namespace.table(PREDICTIONS).read().collect()
     scoring.store_predictions(namespace, rows)
     assert_same_rows(looked_up, namespace.table(PREDICTIONS).read().collect())
+
+
+def test_a_feature_upsert_shuffles_the_history_only_to_build_it_and_to_check_its_key(spark, large_history_dir):
+    sql = features_sql.MERGED_FEATURES
+    assert whole_shuffles(spark, features.feature_table_upsert, sql, large_history_dir) == 2
