@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.conftest import setting
 from tests.test_incremental import END, history
 from txnrisk import runtime
-from txnrisk.operators import bloom, refresh, revisions, trailing
+from txnrisk.operators import bloom, kolmogorov, refresh, revisions, trailing
 from txnrisk.operators.boosting import BoostingParams
 from txnrisk.operators.features import with_features
 from txnrisk.plans import (
@@ -148,3 +148,24 @@ def test_a_deployment_builds_its_features_once(spark, namespace, awkward_dir):
 def test_a_feature_upsert_shuffles_the_history_only_to_build_it_and_to_check_its_key(spark, large_history_dir):
     sql = features_sql.MERGED_FEATURES
     assert whole_shuffles(spark, features.feature_table_upsert, sql, large_history_dir) == 2
+
+
+def test_ks_distances_stay_exact_when_only_the_decisive_values_are_shuffled(spark, monkeypatch):
+    odd = "array(NULL, 0D, -0D, 5e-324, -1.7e308, 1.7e308, double('inf'), double('nan'), 1D, 1.0000001D, 1.01D)"
+    rows = spark.range(0, 90_000, 1, 2).selectExpr(
+        "string(id % 3) AS batch",
+        "randn(1) + id % 3 / 5 AS shifted",
+        "randn(2) AS steady",
+        "1e9 + rand(3) AS narrow",
+        f"{odd}[int(rand(4) * (9 + id % 3))] AS odd",
+        "if(id % 3 = 0, NULL, id % 7) AS new",
+        "if(id % 3 = 1, NULL, id % 7) AS gone",
+    )
+
+    def distances(names):
+        return set(kolmogorov.ks_test(rows, names, "batch", "0").collect())
+
+    expected = distances(rows.columns[1:])
+    monkeypatch.setattr(kolmogorov, "MAX_ORDERED_ROWS", 0)
+    assert distances(rows.columns[1:]) == expected
+    assert max(shuffles_of(spark, lambda: distances(["shifted"]))) < 30_000
