@@ -169,3 +169,10 @@ def test_ks_distances_stay_exact_when_only_the_decisive_values_are_shuffled(spar
     monkeypatch.setattr(kolmogorov, "MAX_ORDERED_ROWS", 0)
     assert distances(rows.columns[1:]) == expected
     assert max(shuffles_of(spark, lambda: distances(["shifted"]))) < 30_000
+
+
+def test_a_load_takes_more_tasks_than_the_session_gives_a_shuffle(spark, large_history_dir):
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        stored = transactions.load_transactions(spark, large_history_dir, "large_load")
+    assert largest_writer(stored) < 1.5 * TASK_ROWS
+    assert_matches_sql(stored, transactions_sql.LOADED_TRANSACTIONS, large_history_dir)
