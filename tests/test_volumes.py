@@ -16,6 +16,7 @@ from txnrisk import runtime
 from txnrisk.operators import bloom, kolmogorov, refresh, revisions, trailing
 from txnrisk.operators.boosting import BoostingParams
 from txnrisk.operators.features import with_features
+from txnrisk.operators.skew import BUSY_ROWS_SETTING
 from txnrisk.plans import (
     continuous,
     features,
@@ -26,9 +27,9 @@ from txnrisk.plans import (
     transactions,
     transactions_sql,
 )
-from txnrisk.sources.inputs import read_input
+from txnrisk.sources.inputs import SCHEMAS, read_input
 from txnrisk.sources.layout import PREDICTIONS, TRANSACTIONS
-from txnrisk.sources.tables import Namespace
+from txnrisk.sources.tables import Namespace, Table
 
 N_STORED = 12_000
 TASK_ROWS = 700
@@ -176,3 +177,42 @@ def test_a_load_takes_more_tasks_than_the_session_gives_a_shuffle(spark, large_h
         stored = transactions.load_transactions(spark, large_history_dir, "large_load")
     assert largest_writer(stored) < 1.5 * TASK_ROWS
     assert_matches_sql(stored, transactions_sql.LOADED_TRANSACTIONS, large_history_dir)
+
+
+def test_a_heap_of_copies_does_not_cost_the_other_rows_a_second_shuffle(spark, namespace, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", TASK_ROWS)
+    rows = history(spark, 3, N_STORED // 3)
+    first = rows.where(F.col("transaction_id") == rows.first().transaction_id)
+    heap = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5_000)))).drop("copy")
+    with setting(spark, BUSY_ROWS_SETTING, "1000"):
+        shuffles = shuffles_of(spark, lambda: transactions.store_transactions(namespace, rows.union(heap)))
+    assert sum(n_rows > N_STORED / 2 for n_rows in shuffles) == 1
+    stored = namespace.table(TRANSACTIONS).read()
+    assert largest_writer(stored) < 1.5 * TASK_ROWS
+    assert max(shuffles) == N_STORED
+    assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def test_a_load_finds_copies_by_one_sort_and_without_hash_tables(spark, namespace, capsys):
+    with patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        transactions.store_transactions(namespace, history(spark, 2, 50))
+    replace.call_args.args[1].explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange "), plan.count("Sort "), plan.count("HashAggregate")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("busy_rows", ["2", "1000"], ids=["heaped", "few"])
+def test_a_load_drops_only_rows_that_are_equal_in_every_column(spark, namespace, busy_rows):
+    full = (1, END, 7, 0.0, "fuel", "online", 0)
+    with_a_null = [(*full[:n], None, *full[n + 1 :]) for n in (0, 2, 3, 4, 5, 6)]
+    different = [full, (1, END, 7, 0.0, "Fuel ", "online", 0), *with_a_null]
+    copies = [*different, (1, END, 7, -0.0, "fuel", "online", 0)]
+    rows = spark.createDataFrame(different + copies, SCHEMAS["card_transactions"])
+    with setting(spark, BUSY_ROWS_SETTING, busy_rows):
+        assert transactions.store_transactions(namespace, rows).n_rows == len(different)
+    assert_same_rows(namespace.table(TRANSACTIONS).read().collect(), different)
+
+
+def test_a_load_stores_a_zero_amount_without_a_sign(spark, namespace):
+    transactions.store_transactions(namespace, history(spark, 1, 10).withColumn("amount", F.lit(-0.0)))
+    assert [str(row.amount) for row in namespace.table(TRANSACTIONS).read().collect()] == ["0.0"] * 10
